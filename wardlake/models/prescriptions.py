@@ -1,0 +1,155 @@
+"""Learn which medications go with what, to point out prescriptions that are missing or out of place."""
+
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlake.models.results import save_with_report
+from wardlake.operators.baskets import build_baskets, count_patients, min_support
+from wardlake.operators.keyed import lookup, top_per_group, union_all
+from wardlake.operators.ranking import top_values
+from wardlake.operators.records import all_facts
+from wardlake.session import run_together, scratch_table
+from wardlake.sources.store import Store
+from wardlake.tables import CONDITIONS, FACT_TABLES, MEDICATIONS, PATIENTS, Table
+
+RECENT_FROM = datetime(2024, 10, 1, tzinfo=UTC)
+N_EXPECTED = 5
+
+# Nothing is learned about a text with fewer rows than this in relation to the patients.
+LEARNABLE = {"at_least": 2, "one_in": 2000}
+
+# Each cohort is taken to have this many more patients without the medication, which tames small cohorts.
+PRIOR_PATIENTS = 10
+
+# A text explains a medication if at least this many other patients have both.
+MIN_PRECEDENTS = 2
+
+EXPECTED = Table("expected_medications", "patient_id STRING, position INT, medication_text STRING, recorded BOOLEAN")
+HIT_RATES = Table("expected_medication_quality", "n_expected BIGINT, hit_rate DOUBLE, commonest_hit_rate DOUBLE")
+
+
+def expected_medications(
+    spark: SparkSession, path: str, output: str | None = None, recent_from: datetime = RECENT_FROM
+) -> DataFrame:
+    """The five likeliest medications of each recent patient, and whether each is ``recorded`` for them.
+
+    A patient is recent if their first condition was loaded at ``recent_from`` or later; the model learns from
+    the others. A medication's likelihood is its highest rate in the cohort of any of the patient's conditions,
+    or among all patients. The best five of each cohort therefore contain the best five of each patient.
+    """
+    store = Store(spark, path)
+    conditions = all_facts(store.read_all([CONDITIONS])).where("patient_id IS NOT NULL")
+    medications = all_facts(store.read_all([MEDICATIONS]))
+    patients = scratch_table(conditions.groupBy("patient_id").agg((F.min("ingested_at") >= recent_from).alias("is_recent")))
+    recent, earlier = (patients.where(test).select("patient_id") for test in ("is_recent", "NOT is_recent"))
+    n_earlier = earlier.count()
+
+    def distinct_texts(facts: DataFrame, of: DataFrame) -> DataFrame:
+        return facts.select("patient_id", "fact_text").distinct().join(of, "patient_id", "left_semi")
+
+    def learn_rates() -> DataFrame:
+        return scratch_table(_cohort_rates(conditions.unionByName(medications).join(earlier, "patient_id"), n_earlier))
+
+    def learn_commonest() -> list[tuple[str, int]]:
+        return top_values(distinct_texts(medications, earlier), "fact_text", N_EXPECTED).collect()
+
+    rates, commonest, recorded = run_together(
+        spark, [learn_rates, learn_commonest, partial(scratch_table, distinct_texts(medications, recent))]
+    )
+    overall = F.map_from_arrays(
+        F.lit([text for text, _ in commonest]).cast("ARRAY<STRING>"),
+        F.lit([n_takers / (n_earlier + PRIOR_PATIENTS) for _, n_takers in commonest]).cast("ARRAY<DOUBLE>"),
+    )
+    suggestions = [
+        distinct_texts(conditions, recent).withColumnRenamed("fact_text", "condition_text").join(rates, "condition_text"),
+        recent.select("patient_id", F.explode(overall).alias("fact_text", "rate")),
+    ]
+    likelihoods = union_all(suggestions).groupBy("patient_id", "fact_text").agg(F.expr("max(rate) AS rate"))
+    expected = (
+        top_per_group(likelihoods, ["patient_id"], [F.desc("rate"), "fact_text"], N_EXPECTED)
+        .join(recorded.selectExpr("*", "true AS found"), ["patient_id", "fact_text"], "left")
+        .selectExpr("patient_id", "position", "fact_text AS medication_text", "found IS NOT NULL AS recorded")
+    )
+    hits_of_commonest = recorded.where(F.col("fact_text").isin([text for text, _ in commonest]))
+    return save_with_report(expected, EXPECTED, partial(_hit_rates, hits_of_commonest), HIT_RATES, output)
+
+
+def unusual_prescriptions(spark: SparkSession, path: str) -> DataFrame:
+    """Score each prescription by how poorly the rest of the patient's record explains it.
+
+    ``expected_rate`` is the medication's highest rate among the other patients who share the gender, one
+    condition or one other medication with this patient, or among all others. ``explained_by_kind`` and
+    ``explained_by`` name that cohort, if it is not all patients. ``surprise`` is minus the rate's binary
+    logarithm: the prescriptions to review are those where it is highest.
+    """
+    store = Store(spark, path)
+    genders = store.read(PATIENTS).where("gender IS NOT NULL").selectExpr("patient_id", "'gender' AS kind", "gender AS fact_text")
+    traits = union_all([all_facts(store.read_all(FACT_TABLES)), genders])
+    prescriptions = store.read(MEDICATIONS)
+    n_patients, taken = run_together(
+        spark,
+        [
+            partial(count_patients, traits),
+            partial(scratch_table, prescriptions.select("patient_id", "medication_text").distinct()),
+        ],
+    )
+    baskets = build_baskets(traits, min_support(n_patients, **LEARNABLE))
+    overall = scratch_table(
+        taken.groupBy("medication_text").agg(
+            F.expr(f"(greatest(count(patient_id), 1) - 0.5D) / {n_patients + PRIOR_PATIENTS} AS overall_rate")
+        )
+    )
+    explanations = scratch_table(
+        baskets.count_pairs((item, range(baskets.n_items)) for item in baskets.items_of("medication"))
+        .where(f"item_a != item_b AND n_both > {MIN_PRECEDENTS}")
+        .join(baskets.cohort_sizes().selectExpr("item AS item_b", "n_patients"), "item_b")
+        .join(baskets.texts.selectExpr("item AS item_a", "fact_text AS medication_text"), "item_a")
+        .selectExpr("medication_text", f"(n_both - 1) / (n_patients - 1 + {PRIOR_PATIENTS}) AS rate", "item_b AS item")
+        .join(overall, "medication_text")
+        .where("rate > overall_rate")
+        .groupBy("medication_text")
+        .agg(F.expr("sort_array(collect_list(struct(rate, item)), false) AS best_first"))
+        .selectExpr("medication_text", "best_first.item AS explainers", "best_first.rate AS rates")
+    )
+    scored = (
+        taken.join(baskets.rows, "patient_id", "left")
+        .join(explanations, "medication_text", "left")
+        .withColumn("item", F.expr("get(array_intersect(explainers, items), 0)"))
+        .selectExpr("patient_id", "medication_text", "item", "rates[array_position(explainers, item) - 1] AS rate")
+        .join(overall, "medication_text")
+        .join(baskets.texts, "item", "left")
+        .selectExpr(
+            "patient_id",
+            "medication_text",
+            "kind AS explained_by_kind",
+            "fact_text AS explained_by",
+            "coalesce(rate, overall_rate) AS expected_rate",
+        )
+    )
+    found = lookup(prescriptions.drop("ingested_at"), scored, ["patient_id", "medication_text"])
+    return found.selectExpr("*", "-log2(expected_rate) AS surprise")
+
+
+def _cohort_rates(facts: DataFrame, n_patients: int) -> DataFrame:
+    """``(condition_text, fact_text, rate)``: the medications with the highest rates in each condition's cohort."""
+    baskets = build_baskets(facts, min_support(n_patients, **LEARNABLE))
+    together = baskets.count_pairs((item, baskets.items_of("medication")) for item in baskets.items_of("condition"))
+    return (
+        top_per_group(together, ["item_a"], [F.desc("n_both"), "item_b"], N_EXPECTED)
+        .join(baskets.cohort_sizes().selectExpr("item AS item_a", "fact_text AS condition_text", "n_patients"), "item_a")
+        .join(baskets.texts.withColumnRenamed("item", "item_b"), "item_b")
+        .selectExpr("condition_text", "fact_text", f"n_both / (n_patients + {PRIOR_PATIENTS}) AS rate")
+    )
+
+
+def _hit_rates(hits_of_commonest: DataFrame, expected: DataFrame) -> DataFrame:
+    """The model's share of hits, beside that of suggesting the five commonest medications to everyone."""
+    both = union_all([expected.select("recorded"), hits_of_commonest.selectExpr("true AS is_commonest")])
+    return both.selectExpr(
+        "count(recorded) AS n_expected",
+        "try_divide(count_if(recorded), count(recorded)) AS hit_rate",
+        "try_divide(count(is_commonest), count(recorded)) AS commonest_hit_rate",
+    )
