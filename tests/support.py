@@ -3,6 +3,7 @@
 import inspect
 import json
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from wardlake.sources.store import Store
+
 ARROW_TYPES = {
     "STRING": pa.string(),
     "BIGINT": pa.int64(),
@@ -113,3 +116,39 @@ def assert_matches_sql(frame, statement, folder):
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert_same_rows(as_tuples(found), as_tuples(wanted))
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def dying_after(table):
+    """Expect the job in this block to die right after it has written the files of ``table``."""
+    write_files = Store.write_files
+
+    def write_and_die(store, written, rows, path):
+        write_files(store, written, rows, path)
+        if written.name == table.name:
+            raise Stopped("the job died")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the job died"):
+        patch.setattr(Store, "write_files", write_and_die)
+        yield
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def files_under(folder):
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file())

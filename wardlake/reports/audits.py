@@ -31,7 +31,7 @@ def extraction_coverage(spark: SparkSession, path: str) -> DataFrame:
         END"""
     )
     return (
-        bundle_entries(read_accepted(spark, path))
+        bundle_entries(read_accepted(Store(spark, path)))
         .withColumn("points_to_medication", json_has("entry", "$.resource.medicationReference"))
         .groupBy("resource_type", outcome.alias("outcome"))
         .agg(F.expr("count(*) AS n_entries"), F.expr("count(DISTINCT delivery_id) AS n_deliveries"))
@@ -40,7 +40,7 @@ def extraction_coverage(spark: SparkSession, path: str) -> DataFrame:
 
 def misattributed_facts(spark: SparkSession, path: str) -> DataFrame:
     """Facts that go to the bundle's first Patient although their subject is someone else."""
-    bundles = read_accepted(spark, path).withColumn("patient_ids", resource_values("Patient", "id"))
+    bundles = read_accepted(Store(spark, path)).withColumn("patient_ids", resource_values("Patient", "id"))
     return (
         bundle_entries(bundles, subject="subject.reference")
         .withColumn("subject_id", F.regexp_replace("subject", SUBJECT_PREFIX, ""))
@@ -61,7 +61,7 @@ def referenced_medications(spark: SparkSession, path: str) -> DataFrame:
 
     The text is null if the bundle has no such Medication or that has no text.
     """
-    bundles = read_accepted(spark, path).withColumns(
+    bundles = read_accepted(Store(spark, path)).withColumns(
         {
             "addresses": F.transform(resource_values("Medication", "id"), _medication_address),
             "texts": resource_values("Medication", "code.text"),
@@ -88,7 +88,7 @@ def gender_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """
     claims = [
         Store(spark, path).read(PATIENTS).selectExpr("patient_id", "gender", "true AS is_stored"),
-        read_accepted(spark, path).selectExpr("patient_id", "gender", "false AS is_stored"),
+        read_accepted(Store(spark, path)).selectExpr("patient_id", "gender", "false AS is_stored"),
     ]
     return (
         union_all(claims)

@@ -12,9 +12,9 @@ from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, DELIVERIES, MEDICATIONS, FactTable
 
 
-def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+def read_accepted(store: Store) -> DataFrame:
     """The parsed form of each accepted delivery."""
-    return accepted_bundles(Store(spark, path).read_documents(DELIVERIES))
+    return accepted_bundles(store.read_documents(DELIVERIES))
 
 
 def scan_bundles(spark: SparkSession, path: str) -> DataFrame:
@@ -31,19 +31,19 @@ def scan_bundles(spark: SparkSession, path: str) -> DataFrame:
 
 def explode_entries(spark: SparkSession, path: str) -> DataFrame:
     """Each entry of the accepted bundles, with its resource's type and id and the table it is routed to."""
-    entries = bundle_entries(read_accepted(spark, path), resource_id="id")
+    entries = bundle_entries(read_accepted(Store(spark, path)), resource_id="id")
     return entries.select("delivery_id", "pos", "resource_type", "resource_id", "route")
 
 
 def route_resources(spark: SparkSession, path: str) -> DataFrame:
     """``(delivery_id, route, n_entries)``: how many entries each accepted bundle sends to each table."""
-    entries = bundle_entries(read_accepted(spark, path))
+    entries = bundle_entries(read_accepted(Store(spark, path)))
     return entries.groupBy("delivery_id", "route").agg(F.expr("count(*) AS n_entries"))
 
 
 def first_patient(spark: SparkSession, path: str) -> DataFrame:
     """The Patient resource that owns each accepted bundle, in full, as JSON."""
-    return read_accepted(spark, path).selectExpr(
+    return read_accepted(Store(spark, path)).selectExpr(
         "delivery_id",
         "patient_pos AS pos",
         "to_json(variant_get(document, concat('$[0].entry[', patient_pos, '].resource'))) AS resource",
@@ -52,17 +52,17 @@ def first_patient(spark: SparkSession, path: str) -> DataFrame:
 
 def extract_patients(spark: SparkSession, path: str) -> DataFrame:
     """Id and gender of each accepted bundle's first Patient. Only an absent gender becomes ``unknown``."""
-    return read_accepted(spark, path).selectExpr("delivery_id", "patient_pos AS pos", "patient_id", "gender")
+    return read_accepted(Store(spark, path)).selectExpr("delivery_id", "patient_pos AS pos", "patient_id", "gender")
 
 
 def drop_empty_text(spark: SparkSession, path: str) -> DataFrame:
     """The Conditions and MedicationRequests that have a text, still uncleaned. White space is a text."""
-    return bundle_facts(read_accepted(spark, path)).select("delivery_id", "pos", "kind", "raw_text")
+    return bundle_facts(read_accepted(Store(spark, path))).select("delivery_id", "pos", "kind", "raw_text")
 
 
 def cleaned_texts(spark: SparkSession, path: str) -> DataFrame:
     """``(kind, raw_text, fact_text, n_entries)``: each delivered spelling and what cleaning makes of it."""
-    facts = bundle_facts(read_accepted(spark, path))
+    facts = bundle_facts(read_accepted(Store(spark, path)))
     return facts.groupBy("kind", "raw_text", "fact_text").agg(F.expr("count(*) AS n_entries"))
 
 
@@ -77,5 +77,5 @@ def extract_medications(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, path: str, table: FactTable) -> DataFrame:
-    facts = bundle_facts(read_accepted(spark, path)).where(F.col("kind") == table.kind)
+    facts = bundle_facts(read_accepted(Store(spark, path))).where(F.col("kind") == table.kind)
     return facts.selectExpr("delivery_id", "pos", "patient_id", f"fact_text AS {table.detail}")

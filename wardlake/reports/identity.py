@@ -23,7 +23,7 @@ def linked_patient_ids(spark: SparkSession, path: str) -> DataFrame:
     The ids of a name are tied to the lowest of them, so a name with n ids gives n - 1 links.
     """
     mentions = checkpoint(
-        read_accepted(spark, path)
+        read_accepted(Store(spark, path))
         .select("file_name", F.explode(resource_values("Patient", "id")).alias("patient_id"))
         .where("patient_id != ''")
         .distinct()
