@@ -1,4 +1,4 @@
-"""Checksums of file contents, as lower-case hex."""
+"""Checksums of file contents, in lower-case hex, and of groups of rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,19 @@ def blob_sha1(content: Column | str) -> Column:
     """The hash that source listings carry: SHA-1 of ``blob <size>``, a zero byte and the bytes."""
     header = F.concat(F.lit("blob "), F.octet_length(content).cast("string"), F.lit("\0"))
     return F.sha1(F.concat(header.cast("binary"), content))
+
+
+def multiset_checksum(*columns: str) -> Column:
+    """Aggregate: a 126-bit checksum of a group's rows that ignores their order and respects repeats.
+
+    It adds up slices of two hashes of each row, so it is combined before the shuffle like any sum. The
+    slices have 21 bits, which leaves room for four trillion rows in a group.
+    """
+    # A hash passes over nulls, so where they stand is hashed too.
+    values = ", ".join(f"{column}, isnull({column})" for column in columns)
+    sums = (
+        f"sum(shiftright(xxhash64({seed}, {values}), {shift}) & {(1 << 21) - 1})"
+        for seed in (1, 2)
+        for shift in (0, 21, 42)
+    )
+    return F.expr(f"array({', '.join(sums)})")

@@ -4,9 +4,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cleaning replaces each character of the first string by the one at the same place in the second.
-UNWANTED_CHARACTERS = "/\\[]"
-REPLACEMENT_CHARACTERS = "--()"
+# What cleaning puts in place of slashes, backslashes and square brackets.
+CLEANING = {"/": "-", "\\": "-", "[": "(", "]": ")"}
+
+# What a bulk load puts in place of line breaks.
+LINE_BREAKS = {"\r": " ", "\n": " "}
 
 # Spaces, tabs, line breaks and no-break spaces.
 BLANKS = "[ \t\r\n\u00a0]+"
@@ -14,13 +16,12 @@ BLANKS = "[ \t\r\n\u00a0]+"
 
 def clean_text(text: Column | str) -> Column:
     """Turn slashes and backslashes into hyphens, and square brackets into round ones."""
-    return F.translate(text, UNWANTED_CHARACTERS, REPLACEMENT_CHARACTERS)
+    return _replace_each(text, CLEANING)
 
 
 def bulk_safe(text: Column | str) -> Column:
     """The text as it survives a bulk load: each CR and each LF is a space, and empty text is null."""
-    space = F.lit(" ")
-    return F.nullif(F.replace(F.replace(text, F.lit("\r"), space), F.lit("\n"), space), F.lit(""))
+    return F.nullif(_replace_each(text, LINE_BREAKS), F.lit(""))
 
 
 def normal_form(text: Column | str) -> Column:
@@ -32,5 +33,12 @@ def normal_form(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(composed), BLANKS, " "))
 
 
+def _replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
+    """Like ``translate``, which is slower because it rebuilds every text character by character."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _compose_accents(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFC")

@@ -1,15 +1,13 @@
 """Typed look-ups in parsed JSON."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
 
 
-def json_string(value: Column | str, path: str) -> Column:
-    """The JSON string at ``path``. A number, an object or any other JSON value gives null."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
+def strict_get(variant: str, path: str, shape: str) -> str:
+    """SQL for the JSON value at ``path`` as type ``shape``, with null for each part that has another shape.
 
-
-def json_has(value: Column | str, path: str) -> Column:
-    """Whether ``path`` exists. A key whose value is JSON null does."""
-    return F.try_variant_get(value, path, "variant").isNotNull()
+    Asked for a string, Spark would also spell out a number or an object. Only a JSON string converts to
+    binary, so strings are read as that and then cast back.
+    """
+    as_binary = re.sub(r"\bstring\b", "binary", shape)
+    return f"CAST(try_variant_get({variant}, '{path}', '{as_binary}') AS {shape})"

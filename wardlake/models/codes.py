@@ -36,7 +36,9 @@ def backfill_condition_codes(
     later bundle shows the answer, and ``unlabelled`` if not.
     """
     store = Store(spark, path)
-    entries = bundle_entries(accepted_bundles(store.read_documents(DELIVERIES)), code="code.coding[0].code")
+    entries = bundle_entries(
+        accepted_bundles(store.read_documents(DELIVERIES)), "code: struct<coding: array<struct<code: string>>>"
+    ).selectExpr("*", "get(resource.code.coding, 0).code AS code")
     examples = entries.where("kind = 'condition' AND raw_text IS NOT NULL AND code IS NOT NULL").select(
         clean_text("raw_text").alias("condition_text"), "code", (F.col("arrived_at") < test_from).alias("is_early")
     )
@@ -85,7 +87,7 @@ def _vote(known: DataFrame, unknown: DataFrame) -> DataFrame:
         .agg(most_frequent("known_code", "count").alias("code"), F.expr(f"{FULL_VOTE} DIV count(*) AS vote"))
     )
     return (
-        lookup(_fragments(unknown, "text_id"), ballots, ["fragment"], "inner")
+        lookup(_fragments(unknown, "text_id"), ballots.hint("merge"), ["fragment"], "inner")
         .groupBy("text_id", "code")
         .agg(F.expr("sum(vote) AS votes"))
         .groupBy("text_id")

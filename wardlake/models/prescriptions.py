@@ -24,8 +24,10 @@ LEARNABLE = {"at_least": 2, "one_in": 2000}
 # Each cohort is taken to have this many more patients without the medication, which tames small cohorts.
 PRIOR_PATIENTS = 10
 
-# A text explains a medication if at least this many other patients have both.
+# A text explains a medication if at least this many other patients have both, and if that is this many
+# standard deviations more than chance would give.
 MIN_PRECEDENTS = 2
+MIN_DEVIATIONS = 3
 
 EXPECTED = Table("expected_medications", "patient_id STRING, position INT, medication_text STRING, recorded BOOLEAN")
 HIT_RATES = Table("expected_medication_quality", "n_expected BIGINT, hit_rate DOUBLE, commonest_hit_rate DOUBLE")
@@ -107,9 +109,9 @@ def unusual_prescriptions(spark: SparkSession, path: str) -> DataFrame:
         .where(f"item_a != item_b AND n_both > {MIN_PRECEDENTS}")
         .join(baskets.cohort_sizes().selectExpr("item AS item_b", "n_patients"), "item_b")
         .join(baskets.texts.selectExpr("item AS item_a", "fact_text AS medication_text"), "item_a")
-        .selectExpr("medication_text", f"(n_both - 1) / (n_patients - 1 + {PRIOR_PATIENTS}) AS rate", "item_b AS item")
+        .selectExpr("medication_text", f"(n_both - 1) / (n_patients - 1 + {PRIOR_PATIENTS}) AS rate", "item_b AS item", "n_patients")
         .join(overall, "medication_text")
-        .where("rate > overall_rate")
+        .where(f"rate > overall_rate + {MIN_DEVIATIONS} * sqrt(overall_rate / n_patients)")
         .groupBy("medication_text")
         .agg(F.expr("sort_array(collect_list(struct(rate, item)), false) AS best_first"))
         .selectExpr("medication_text", "best_first.item AS explainers", "best_first.rate AS rates")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
-from wardlake.functions.variants import json_string
+from wardlake.functions.variants import strict_get
 from wardlake.operators.keyed import first_per_key
 from wardlake.tables import FACT_TABLES, PATIENTS
 
@@ -24,13 +24,13 @@ LOAD_ORDER = ("arrived_at", "file_name", "delivery_id")
 REJECTIONS = (
     ("error", "not exactly one UTF-8 JSON document", "NOT is_json"),
     ("error", "the root is no object", "root IS NULL"),
-    ("error", "entry is no array", "root.entry IS NULL AND try_variant_get(document, '$[0].entry') IS NOT NULL"),
-    ("error", "an entry or its resource is no object", "array_contains(entries.is_broken, true)"),
+    ("error", "entry is no array", "root.entry IS NULL AND isnotnull(variant_get(document, '$[0].entry'))"),
+    ("error", "an entry or its resource is no object", "array_contains(flaws, 'resource')"),
     ("no_patient", "no resource is a Patient", "patient_pos IS NULL"),
-    ("error", "the patient id is an object or array", "schema_of_variant(patient.id) RLIKE '^(OBJECT|ARRAY)'"),
-    ("error", "the gender is an object or array", "schema_of_variant(patient.gender) RLIKE '^(OBJECT|ARRAY)'"),
-    ("error", "the concept of a fact is no object", "array_contains(entries.has_broken_concept, true)"),
-    ("error", "the text of a fact is no string", "exists(entries, e -> schema_of_variant(e.text) != 'STRING')"),
+    ("error", "the patient id is nested", "schema_of_variant(patient.id) RLIKE '^(OBJECT|ARRAY)'"),
+    ("error", "the gender is nested", "schema_of_variant(patient.gender) RLIKE '^(OBJECT|ARRAY)'"),
+    ("error", "the concept of a fact is no object", "array_contains(flaws, 'concept')"),
+    ("error", "the text of a fact is no string", "array_contains(flaws, 'text')"),
 )
 
 
@@ -44,15 +44,18 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores the rest. So the text is put into an array, with
     its own hash as the second element: only a file with exactly one value leaves that hash in place.
+
+    Of repeated keys the last wins. Spark offers that only as a session setting, which is switched on here.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    kept = [column for column in files.columns if column != "content"]
-    return files.selectExpr(
-        *kept,
-        "xxhash64(content) AS seal",
-        """CASE WHEN is_valid_utf8(string(content))
-           THEN try_parse_json(concat('[', string(content), ',', xxhash64(content), ']')) END AS document""",
-    ).selectExpr(*kept, "document", "try_variant_get(document, '$[1]', 'bigint') <=> seal AS is_json")
+    return (
+        files.selectExpr("* EXCEPT (content)", "string(content) AS text", "xxhash64(content) AS seal")
+        .selectExpr(
+            "* EXCEPT (text)",
+            "if(is_valid_utf8(text), try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document",
+        )
+        .selectExpr("* EXCEPT (seal)", "try_variant_get(document, '$[1]', 'bigint') <=> seal AS is_json")
+    )
 
 
 def parse_bundles(files: DataFrame) -> DataFrame:
@@ -61,32 +64,32 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     * ``status``: ``ok``, ``no_patient`` or ``error``, and a ``reason`` unless it is ``ok``;
     * ``patient_pos``, ``patient_id`` and ``gender`` of the first Patient, who owns all facts of the file;
     * ``facts``: ``(pos, kind, raw_text)`` of each Condition and MedicationRequest with a non-empty text;
-    * ``document``: the parsed file, for :func:`bundle_entries`.
+    * ``document``: the parsed file, for :func:`bundle_entries` and :func:`resources_of_type`.
 
     Patient and facts are meaningful only where the status is ``ok``.
     """
-    kept = [column for column in files.columns if column != "content"]
-    concepts = ", ".join(f"{table.concept}: struct<text: variant>" for table in FACT_TABLES)
-    shape = f"struct<entry: array<struct<resource: struct<resourceType: string, {concepts}>>>>"
     verdicts = " ".join(
         f"WHEN {test} THEN struct('{status}' AS status, '{reason}' AS reason)"
         for status, reason, test in REJECTIONS
     )
+    fact = f"struct(pos, {_kind('e.resource')} AS kind, {_raw_text('e.resource')} AS raw_text)"
+    patient = _look_up("patient_pos", "resource", "struct<id: variant, gender: variant>")
     judged = (
         parse_documents(files)
-        .selectExpr("*", f"try_variant_get(document, '$[0]', '{shape}') AS root")
+        .selectExpr("*", f"{strict_get('document', '$[0]', f'struct<entry: {_entries_type()}>')} AS root")
         .selectExpr(
             "*",
-            f"transform(root.entry, (e, pos) -> {_entry_summary()}) AS entries",
+            f"transform(root.entry, (e, pos) -> {_flaw()}) AS flaws",
+            f"filter(transform(root.entry, (e, pos) -> {fact}), fact -> fact.raw_text != '') AS facts",
             "int(nullif(array_position(root.entry.resource.resourceType, 'Patient'), 0) - 1) AS patient_pos",
         )
-        .selectExpr("*", f"{_resource('patient_pos', as_type='struct<id: variant, gender: variant>')} AS patient")
+        .selectExpr("*", f"{patient} AS patient")
         .selectExpr("*", f"CASE {verdicts} END AS rejection")
     )
     # The optimizer copies the definition of a column into each filter on it, which would parse a file many
     # times over. It cannot do so with the output of a generator, so the results pass through inline().
     return judged.selectExpr(
-        *kept,
+        *(column for column in files.columns if column != "content"),
         "document",
         f"""inline(array(struct(
             coalesce(rejection.status, 'ok') AS status,
@@ -94,40 +97,11 @@ def parse_bundles(files: DataFrame) -> DataFrame:
             patient_pos,
             string(patient.id) AS patient_id,
             if(patient.gender IS NULL, '{DEFAULT_GENDER}', string(patient.gender)) AS gender,
-            filter(
-                transform(entries, e -> struct(e.pos AS pos, e.kind AS kind, string(e.text) AS raw_text)),
-                fact -> fact.raw_text != ''
-            ) AS facts
+            facts
         )))""",
     )
 
 
-def _resource(pos: str, field: str = "", as_type: str = "variant") -> str:
-    """SQL for the resource of the entry at ``pos``, or for one of its fields."""
-    return f"try_variant_get(document, concat('$[0].entry[', {pos}, '].resource{field}'), '{as_type}')"
-
-
-def _entry_summary() -> str:
-    """SQL that describes the entry ``e`` at ``pos``.
-
-    The cast to a struct gives null both for an absent key and for a value of the wrong shape. Only in that
-    rare case is the document consulted again, to tell the two apart.
-    """
-    kind, text, broken_concept = [], [], []
-    for table in FACT_TABLES:
-        when, concept = f"WHEN '{table.resource_type}' THEN", f"e.resource.{table.concept}"
-        kind.append(f"{when} '{table.kind}'")
-        text.append(f"{when} {concept}.text")
-        broken_concept.append(f"{when} {concept} IS NULL AND {_resource('pos', f'.{table.concept}')} IS NOT NULL")
-    return f"""struct(
-        pos AS pos,
-        e IS NULL OR (e.resource IS NULL AND {_resource("pos")} IS NOT NULL) AS is_broken,
-        CASE e.resource.resourceType {" ".join(kind)} END AS kind,
-        CASE e.resource.resourceType {" ".join(text)} END AS text,
-        CASE e.resource.resourceType {" ".join(broken_concept)} END AS has_broken_concept
-    )"""
-
-
 def accepted_bundles(files: DataFrame) -> DataFrame:
     """The result of :func:`parse_bundles` for the files that are ``ok``."""
     return parse_bundles(files).where("status = 'ok'").drop("status", "reason")
@@ -145,7 +119,7 @@ def loadable_bundles(deliveries: DataFrame, ledger: DataFrame | None = None) ->
 
 
 def bundle_facts(bundles: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per fact, in document order, with ``pos``, ``kind``, ``raw_text`` and the cleaned ``fact_text``.
+    """One row per fact, in document order: ``pos``, ``kind``, ``raw_text`` and the cleaned ``fact_text``.
 
     With ``keep_empty``, a bundle without facts gives one row in which these are null.
     """
@@ -153,38 +127,76 @@ def bundle_facts(bundles: DataFrame, keep_empty: bool = False) -> DataFrame:
     return facts.withColumn("fact_text", clean_text("raw_text"))
 
 
-def resource_values(resource_type: str, field: str) -> Column:
-    """For each resource of one type in a parsed bundle, in order: its ``field`` if that is a string, or null."""
-    shape = "variant"
-    for name in reversed(field.split(".")):
-        shape = f"struct<{name}: {shape}>"
-    shape = f"array<struct<resource: struct<resourceType: string, {shape.removeprefix('struct<')}>>"
-    entries = f"try_variant_get(document, '$[0].entry', '{shape}')"
-    values = F.expr(f"filter({entries}, e -> e.resource.resourceType = '{resource_type}').resource.{field}")
-    return F.transform(values, lambda value: json_string(value, "$"))
-
-
-def bundle_entries(bundles: DataFrame, **fields: str) -> DataFrame:
+def bundle_entries(bundles: DataFrame, fields: str = "id: string") -> DataFrame:
     """One row per entry of each accepted bundle, whatever its type.
 
-    Adds ``pos``, the variant ``entry``, ``resource_type``, and ``route``: the table that the entry is meant
-    for, or ``ignored``. Entries for a fact table also have a ``kind`` and, if they have text, ``raw_text``.
-    Each keyword adds a column with that field of the resource, where it is a string: ``subject="subject.reference"``.
+    Adds ``pos``, ``resource_type``, the struct ``resource`` with the given ``fields``, and ``route``: the
+    table that the entry is meant for, or ``ignored``. Entries for a fact table also have a ``kind`` and,
+    unless their text is absent or empty, a ``raw_text``.
     """
-    route = F.when(F.expr("pos = patient_pos"), PATIENTS.name)
-    kinds, texts = [], []
-    for table in FACT_TABLES:
-        matches = F.expr(f"resource_type = '{table.resource_type}'")
-        route = route.when(matches, table.name)
-        kinds.append(F.when(matches, table.kind))
-        texts.append(F.when(matches, json_string("entry", f"$.resource.{table.concept}.text")))
-    strings = {"resource_type": "resourceType", **fields}
+    routes = " ".join(f"WHEN kind = '{table.kind}' THEN '{table.name}'" for table in FACT_TABLES)
     return (
         bundles.selectExpr(
-            "* EXCEPT (document, facts)",
-            "posexplode(try_variant_get(document, '$[0].entry', 'array<variant>')) AS (pos, entry)",
+            "* EXCEPT (document, facts)", f"{_resources()} AS basic", f"{_resources(fields)} AS wanted"
         )
-        .withColumns({name: json_string("entry", f"$.resource.{field}") for name, field in strings.items()})
-        .withColumns({"route": route.otherwise("ignored"), "kind": F.coalesce(*kinds), "raw_text": F.coalesce(*texts)})
-        .withColumn("raw_text", F.expr("nullif(raw_text, '')"))
+        .selectExpr("* EXCEPT (basic, wanted)", "posexplode(arrays_zip(basic, wanted)) AS (pos, views)")
+        .selectExpr(
+            "* EXCEPT (views)",
+            "views.basic.resourceType AS resource_type",
+            f"{_kind('views.basic')} AS kind",
+            f"nullif({_raw_text('views.basic')}, '') AS raw_text",
+            "views.wanted AS resource",
+        )
+        .selectExpr(
+            "*", f"CASE WHEN pos = patient_pos THEN '{PATIENTS.name}' {routes} ELSE 'ignored' END AS route"
+        )
+    )
+
+
+def resources_of_type(resource_type: str, fields: str) -> Column:
+    """A parsed bundle's resources of one type, in order, as an array of structs with the given ``fields``."""
+    return F.expr(f"filter({_resources(fields)}, resource -> resource.resourceType = '{resource_type}')")
+
+
+def _entries_type(fields: str | None = None) -> str:
+    """The type of a bundle's entries with the given fields of their resources, or with those of facts."""
+    fields = fields or ", ".join(f"{table.concept}: struct<text: string>" for table in FACT_TABLES)
+    return f"array<struct<resource: struct<resourceType: string, {fields}>>>"
+
+
+def _resources(fields: str | None = None) -> str:
+    return f"{strict_get('document', '$[0].entry', _entries_type(fields))}.resource"
+
+
+def _kind(resource: str) -> str:
+    cases = (f"WHEN '{table.resource_type}' THEN '{table.kind}'" for table in FACT_TABLES)
+    return f"CASE {resource}.resourceType {' '.join(cases)} END"
+
+
+def _raw_text(resource: str) -> str:
+    cases = (f"WHEN '{table.resource_type}' THEN {resource}.{table.concept}.text" for table in FACT_TABLES)
+    return f"CASE {resource}.resourceType {' '.join(cases)} END"
+
+
+def _flaw() -> str:
+    """SQL that names the part of the entry ``e`` at ``pos`` which has the wrong shape, if any has.
+
+    The typed entry holds null both for an absent key and for a value of the wrong shape. Only in that rare
+    case is the document consulted again, to tell the two apart.
+    """
+
+    def spoilt(path: str) -> str:
+        return f"e.{path} IS NULL AND {_look_up('pos', path, 'variant')} IS NOT NULL"
+
+    of_facts = " ".join(
+        f"""WHEN e.resource.resourceType = '{table.resource_type}' THEN CASE
+            WHEN {spoilt(f"resource.{table.concept}")} THEN 'concept'
+            WHEN {spoilt(f"resource.{table.concept}.text")} THEN 'text'
+        END"""
+        for table in FACT_TABLES
     )
+    return f"CASE WHEN e IS NULL OR {spoilt('resource')} THEN 'resource' {of_facts} END"
+
+
+def _look_up(pos: str, path: str, as_type: str) -> str:
+    return f"try_variant_get(document, concat('$[0].entry[', {pos}, '].{path}'), '{as_type}')"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.keyed import top_per_group, union_all
+from wardlake.operators.keyed import lookup, top_per_group, union_all
 from wardlake.operators.records import Records, all_rows, rows_per_patient
 from wardlake.session import literal_rows, scratch_table
 from wardlake.tables import FACT_TABLES, PATIENTS
@@ -70,20 +70,14 @@ def split_valid(records: Records) -> tuple[Records, DataFrame]:
     """Separate the rows that pass the checks from patients without a usable id and facts without a patient.
 
     Returns the kept tables, and the other rows in the form of :func:`all_rows` with a ``reason``. The facts
-    are joined to the orphan ids, not to the patients: while orphans are few, no fact is shuffled.
+    are joined to the offending ids, not to the patients: while those are few, no fact is shuffled.
     """
-    orphan_ids = scratch_table(
-        rows_per_patient(records).where(f"patient_rows = 0 AND NOT {INVALID_ID}").select("patient_id")
-    )
+    unusable = rows_per_patient(records).where(f"patient_rows = 0 OR {INVALID_ID}")
+    unusable_ids = scratch_table(unusable.select("patient_id"))
     kept = {**records, PATIENTS: records[PATIENTS].where(f"NOT {INVALID_ID}")}
-    without_id = {PATIENTS: records[PATIENTS].where(INVALID_ID)}
-    orphans = {}
+    others = {PATIENTS: records[PATIENTS].where(INVALID_ID)}
     for table in FACT_TABLES:
-        kept[table] = records[table].where(f"NOT {INVALID_ID}").join(orphan_ids, "patient_id", "left_anti")
-        without_id[table] = records[table].where(INVALID_ID)
-        orphans[table] = records[table].join(orphan_ids, "patient_id", "left_semi")
-    set_aside = union_all(
-        all_rows(rows).withColumn("reason", F.lit(reason))
-        for rows, reason in [(without_id, INVALID_ID_REASON), (orphans, ORPHAN_REASON)]
-    )
-    return kept, set_aside
+        kept[table] = lookup(records[table], unusable_ids, ["patient_id"], "left_anti")
+        others[table] = lookup(records[table], unusable_ids, ["patient_id"], "left_semi")
+    reason = f"if(item != '', '{ORPHAN_REASON}', '{INVALID_ID_REASON}') AS reason"
+    return kept, all_rows(others).selectExpr("*", reason)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.checksums import multiset_checksum
 from wardlake.operators.keyed import lookup
 from wardlake.operators.records import Records, all_facts, rows_per_patient
 from wardlake.session import run_together, scratch_table, work_folder
@@ -64,16 +65,14 @@ def replayed_loads(spark: SparkSession, path: str, output: str | None = None) ->
 def find_replays(facts: DataFrame) -> DataFrame:
     """The loads, each a patient's rows of one kind and load time, with the same texts as an earlier one.
 
-    A load is compared by its size and by two independent sums of 64-bit hashes of its texts. Sums ignore
-    order, respect repeats and are added up before the shuffle, so no load is ever gathered in one place.
+    Loads are compared by size and checksum, so none is ever gathered in one place.
     """
-    fingerprints = [F.expr(f"sum(CAST(xxhash64({seed}, fact_text) AS DECIMAL(20))) AS sum_{seed}") for seed in (1, 2)]
     loads = scratch_table(
         facts.where("patient_id IS NOT NULL")
         .groupBy("kind", "patient_id", "ingested_at")
-        .agg(F.expr("count(*) AS n_rows"), *fingerprints)
+        .agg(F.expr("count(*) AS n_rows"), multiset_checksum("fact_text").alias("checksum"))
     )
-    content = ["kind", "patient_id", "n_rows", "sum_1", "sum_2"]
+    content = ["kind", "patient_id", "n_rows", "checksum"]
     originals = (
         loads.groupBy(*content)
         .agg(F.expr("min(ingested_at) AS original_at"), F.expr("count(*) AS n_loads"))

@@ -3,12 +3,11 @@
 References between the entries of a bundle are resolved within the bundle's own row, without a join.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
-from wardlake.functions.variants import json_has
-from wardlake.operators.bundles import bundle_entries, resource_values
+from wardlake.operators.bundles import bundle_entries, resources_of_type
 from wardlake.operators.keyed import union_all
 from wardlake.reports.extraction import cleaned_texts, read_accepted
 from wardlake.sources.store import Store
@@ -25,14 +24,13 @@ def extraction_coverage(spark: SparkSession, path: str) -> DataFrame:
         """CASE
             WHEN route = 'patients' OR raw_text IS NOT NULL THEN 'extracted'
             WHEN resource_type = 'Patient' THEN 'later_patient'
-            WHEN route = 'medications' AND points_to_medication THEN 'reference_only'
+            WHEN route = 'medications' AND resource.medicationReference IS NOT NULL THEN 'reference_only'
             WHEN kind IS NOT NULL THEN 'no_text'
             ELSE 'other_type'
         END"""
     )
     return (
-        bundle_entries(read_accepted(Store(spark, path)))
-        .withColumn("points_to_medication", json_has("entry", "$.resource.medicationReference"))
+        bundle_entries(read_accepted(Store(spark, path)), "medicationReference: variant")
         .groupBy("resource_type", outcome.alias("outcome"))
         .agg(F.expr("count(*) AS n_entries"), F.expr("count(DISTINCT delivery_id) AS n_deliveries"))
     )
@@ -40,11 +38,12 @@ def extraction_coverage(spark: SparkSession, path: str) -> DataFrame:
 
 def misattributed_facts(spark: SparkSession, path: str) -> DataFrame:
     """Facts that go to the bundle's first Patient although their subject is someone else."""
-    bundles = read_accepted(Store(spark, path)).withColumn("patient_ids", resource_values("Patient", "id"))
+    patient_ids = resources_of_type("Patient", "id: string")["id"]
+    bundles = read_accepted(Store(spark, path)).withColumn("patient_ids", patient_ids)
     return (
-        bundle_entries(bundles, subject="subject.reference")
-        .withColumn("subject_id", F.regexp_replace("subject", SUBJECT_PREFIX, ""))
-        .where("raw_text IS NOT NULL AND subject IS NOT NULL AND NOT subject_id <=> patient_id")
+        bundle_entries(bundles, "subject: struct<reference: string>")
+        .withColumn("subject_id", F.regexp_replace("resource.subject.reference", SUBJECT_PREFIX, ""))
+        .where("raw_text IS NOT NULL AND subject_id IS NOT NULL AND NOT subject_id <=> patient_id")
         .selectExpr(
             "delivery_id",
             "pos",
@@ -61,15 +60,16 @@ def referenced_medications(spark: SparkSession, path: str) -> DataFrame:
 
     The text is null if the bundle has no such Medication or that has no text.
     """
-    bundles = read_accepted(Store(spark, path)).withColumns(
-        {
-            "addresses": F.transform(resource_values("Medication", "id"), _medication_address),
-            "texts": resource_values("Medication", "code.text"),
-        }
+    medications = resources_of_type("Medication", "id: string, code: struct<text: string>")
+    bundles = (
+        read_accepted(Store(spark, path))
+        .withColumn("targets", medications)
+        .selectExpr("*", f"transform(targets.id, id -> concat('{MEDICATION_PREFIX}', id)) AS addresses")
     )
-    text = F.expr("nullif(get(texts, int(array_position(addresses, address)) - 1), '')")
+    text = F.expr("nullif(get(targets, int(array_position(addresses, address)) - 1).code.text, '')")
     return (
-        bundle_entries(bundles, address="medicationReference.reference")
+        bundle_entries(bundles, "medicationReference: struct<reference: string>")
+        .withColumn("address", F.col("resource.medicationReference.reference"))
         .where("kind = 'medication' AND raw_text IS NULL AND address IS NOT NULL")
         .select("delivery_id", "pos", "patient_id", clean_text(text).alias("medication_text"))
     )
@@ -99,7 +99,3 @@ def gender_conflicts(spark: SparkSession, path: str) -> DataFrame:
         .where("n_genders > 1")
         .drop("n_genders")
     )
-
-
-def _medication_address(medication_id: Column) -> Column:
-    return F.concat(F.lit(MEDICATION_PREFIX), medication_id)

@@ -31,8 +31,8 @@ def scan_bundles(spark: SparkSession, path: str) -> DataFrame:
 
 def explode_entries(spark: SparkSession, path: str) -> DataFrame:
     """Each entry of the accepted bundles, with its resource's type and id and the table it is routed to."""
-    entries = bundle_entries(read_accepted(Store(spark, path)), resource_id="id")
-    return entries.select("delivery_id", "pos", "resource_type", "resource_id", "route")
+    entries = bundle_entries(read_accepted(Store(spark, path)), "id: string")
+    return entries.selectExpr("delivery_id", "pos", "resource_type", "resource.id AS resource_id", "route")
 
 
 def route_resources(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.bundles import resource_values
+from wardlake.operators.bundles import resources_of_type
 from wardlake.operators.components import with_components
 from wardlake.operators.keyed import with_group_totals
 from wardlake.operators.records import all_facts
@@ -24,7 +24,7 @@ def linked_patient_ids(spark: SparkSession, path: str) -> DataFrame:
     """
     mentions = checkpoint(
         read_accepted(Store(spark, path))
-        .select("file_name", F.explode(resource_values("Patient", "id")).alias("patient_id"))
+        .select("file_name", F.explode(resources_of_type("Patient", "id: string")["id"]).alias("patient_id"))
         .where("patient_id != ''")
         .distinct()
     )
