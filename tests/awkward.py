@@ -29,7 +29,7 @@ def coded(text, code):
 
 ACCEPTED = {
     "repeats": bundle(
-        patient("p1"), condition("Asthma"), condition("Asthma"), condition("Otitis [left]"), prescription("Syrup 5 MG/ML")
+        patient("p1"), *[condition("Asthma")] * 2, condition("Otitis [left]"), prescription("Syrup 5 MG/ML")
     ),
     "patient last": bundle(
         condition("Asthma"),
@@ -88,9 +88,10 @@ ACCEPTED = {
         resource("Observation", id="m3", code={"text": "No medication"}),
         patient("n9"),
     ),
-    "coded": bundle(patient("n10"), coded("Asthma", "45"), coded("Asthma", "45"), coded("Asthma", "11"), coded("Gout", 7)),
+    "coded": bundle(patient("n10"), *[coded("Asthma", "45")] * 2, coded("Asthma", "11"), coded("Gout", 7)),
     "repeated keys": b'{"entry": 1, "entry": [{"resource": {"resourceType": "Patient", "id": {}, "id": "r"}}]}',
-    "escapes": b' \r\n{"\\u0065ntry": [{"resource": {"resourceType": "P\\u0061tient", "id": "\\ud83d\\ude00\\/"}}]}\t\n',
+    "escapes": b' \r\n{"\\u0065ntry": [{"resource": {"resourceType": "Patient", "id": "\\ud83d\\ude00\\/"}}]}\t\n',
+    "escaped type": b'{"entry": [{"resource": {"resourceType": "P\\u0061tient", "id": "e"}}]}',
     "_underscore": bundle(patient("n11"), condition('Line\r\nbreak, "quoted"')),
     ".dot": bundle(patient("n12")),
     "José 100% +a,b's [1]*": bundle(patient("n13", "não informado"), prescription("薬")),
@@ -142,16 +143,16 @@ TEXTS = [
     "asthma",
     "Asthma ",
     "Astma",
-    " ASTHMA ",
+    " ASTHMA\u00a0",
     "Café spots",
-    "Café  spots",
+    "Cafe\u0301  spots",
     'Line\r\nbreak, "quoted"',
-    "Line  break, \"quoted\"",
+    'Line  break, "quoted"',
     "NULL",
     " ",
     "",
     "\U0001f600",
-    "Ａ",
+    "\uff21",
     "#1\t100%_",
     "long note " * 500,
     "long note " * 250 + "lang note " + "long note " * 249,
@@ -184,9 +185,13 @@ def _deliveries():
     )
 
 
+def _source_hash(content):
+    return hashlib.sha1(b"blob %d\0%s" % (len(content), content)).hexdigest()
+
+
 def _listing(deliveries):
     rows = [
-        (name, "file", len(content), hashlib.sha1(b"blob %d\0%s" % (len(content), content)).hexdigest(), day(371, hours=n))
+        (name, "file", len(content), _source_hash(content), day(371, hours=n))
         for n, (_, name, _, content) in enumerate(deliveries)
         if name != "unlisted.json" and content != b"broken"
     ]
@@ -252,8 +257,8 @@ def _transfers():
 
 
 def _requests():
-    asked = [(kind, text) for kind in ("condition", "medication", "Condition", "", None) for text in [*TEXTS, "%", None]]
-    rows = numbered((kind, text, day(372)) for kind, text in asked)
+    kinds = ["condition", "medication", "Condition", "", None]
+    rows = numbered((kind, text, day(372)) for kind in kinds for text in [*TEXTS, "%", None])
     return rows + rows[:3]
 
 
@@ -265,8 +270,14 @@ TABLES = {
     PATIENTS: _patients(),
     CONDITIONS: _facts(seed=1),
     MEDICATIONS: _facts(seed=2),
-    LEDGER: [("loaded.json", day(1)), ("old.json", day(200)), ("old.json ", day(201)), ('a,"b"\r.json', day(364)), ("", day(5))],
-    SUMMARY_OF[CONDITIONS]: [("Asthma", 1, day(9)), ("Gone", 5, day(9)), ("Ａ", 2, day(9))],
+    LEDGER: [
+        ("loaded.json", day(1)),
+        ("old.json", day(200)),
+        ("old.json ", day(201)),
+        ('a,"b"\r.json', day(364)),
+        ("", day(5)),
+    ],
+    SUMMARY_OF[CONDITIONS]: [("Asthma", 1, day(9)), ("Gone", 5, day(9)), ("\uff21", 2, day(9))],
     SUMMARY_OF[MEDICATIONS]: [("Gout", 7, day(9))],
     SUMMARY_OF[PATIENTS]: [("unknown", 4, day(9)), ("M", 3, day(9)), ("", 1, day(9))],
 }

@@ -29,8 +29,8 @@ def test_pending_files_are_downloaded(spark, awkward_data, tmp_path):
     store = Store(spark, awkward_data)
     found = download_pending(store.read(LISTING), store.read(LEDGER), str(host), Store(spark, tmp_path / "saved"))
     pending = by_hand.listed_names(awkward_data) - by_hand.ledger_names(awkward_data)
-    expected = [(name, True, *describe(served[name])) if name in served else (name, False, None, None) for name in pending]
-    assert_same_rows(found, expected)
+    fetched = [(name, True, *describe(served[name])) for name in pending & served.keys()]
+    assert_same_rows(found, fetched + [(name, False, None, None) for name in pending - served.keys()])
 
 
 @pytest.fixture

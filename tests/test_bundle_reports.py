@@ -59,7 +59,10 @@ def test_scan_bundles(spark, data):
 
 
 def test_entries_and_their_routes(spark, data):
-    entries = [(d.delivery_id, pos, type_, string_at(found, "id"), route) for d, pos, found, type_, route in entries_of(data)]
+    entries = [
+        (d.delivery_id, pos, resource_type, string_at(found, "id"), route)
+        for d, pos, found, resource_type, route in entries_of(data)
+    ]
     assert_same_rows(extraction.explode_entries(spark, data), entries)
     routed = Counter((entry[0], entry[-1]) for entry in entries)
     assert_same_rows(extraction.route_resources(spark, data), [(*key, n) for key, n in routed.items()])
@@ -123,7 +126,8 @@ def test_misattributed_facts(spark, data):
 def test_referenced_medications(spark, data):
     expected = []
     for d in accepted(data):
-        texts = {f"Medication/{m.get('id')}": string_at(m, "code", "text") for _, m in reversed(d.of_type("Medication"))}
+        last_to_first = reversed(d.of_type("Medication"))
+        texts = {f"Medication/{found.get('id')}": string_at(found, "code", "text") for _, found in last_to_first}
         for pos, request in d.of_type("MedicationRequest"):
             address = string_at(request, "medicationReference", "reference")
             if address is not None and not string_at(request, "medicationCodeableConcept", "text"):

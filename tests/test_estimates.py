@@ -34,7 +34,8 @@ def assert_dominant_texts_found(spark, folder):
 def test_cohort_sizes(spark, data):
     groups = {}
     for table in FACT_TABLES:
-        groups |= {(table.kind, text): rows for text, rows in by_hand.grouped(read_table(data, table), lambda r: r[2]).items()}
+        by_text = by_hand.grouped(read_table(data, table), lambda row: row[2])
+        groups |= {(table.kind, text): rows for text, rows in by_text.items()}
     assert_close_patient_counts(rows_of(estimates.approx_cohort_sizes(spark, data)), groups)
 
 
@@ -66,7 +67,8 @@ def test_record_sizes(spark, data):
             sizes, previous = sorted(counts[row[0]] for row in patients), 0
             for percentile in estimates.PERCENTILES:
                 n, estimate = found.pop((table.kind, gender, percentile))
-                near = [s for place, s in enumerate(sizes, start=1) if abs(place - n * percentile / 100) <= 0.005 * n + 1]
+                rank = n * percentile / 100
+                near = [size for place, size in enumerate(sizes, start=1) if abs(place - rank) <= 0.005 * n + 1]
                 assert n == len(sizes)
                 assert previous <= estimate
                 assert estimate in near

@@ -36,7 +36,7 @@ def original(spark, awkward_data):
 
 @pytest.fixture(scope="module")
 def after_one_run(original):
-    store = trials.branch(original)
+    store = original.branch()
     load_deliveries(original.read(DELIVERIES), store, RUN_TIME)
     return contents(store)
 
@@ -57,7 +57,7 @@ def test_facts_are_numbered_in_load_order(spark, data):
 
 
 def test_a_run_reports_and_archives_and_a_second_one_adds_nothing(spark, original, awkward_data):
-    store = trials.branch(original)
+    store = original.branch()
     report = ingest(RecordedSource(original), store, RUN_TIME)
     assert astuple(report)[1:] == ingest_run_summary(spark, awkward_data).first()[1:]
 
@@ -84,14 +84,14 @@ def test_daily_runs_count_what_they_were_offered(spark, data):
 
 
 def test_daily_runs_end_with_the_same_store_as_one_run(original, after_one_run):
-    store = trials.branch(original)
+    store = original.branch()
     load_by_day(original.read(DELIVERIES), store)
     assert contents(store) == after_one_run
 
 
 @pytest.mark.parametrize("table", LOADER_TABLES, ids=lambda table: table.name)
 def test_a_restart_after_any_write_equals_an_uninterrupted_run(spark, original, after_one_run, table):
-    path = trials.branch(original).path
+    path = original.branch().path
     with dying_after(table):
         load_deliveries(original.read(DELIVERIES), Store(spark, path), RUN_TIME)
     load_deliveries(original.read(DELIVERIES), Store(spark, path), RUN_TIME)

@@ -48,7 +48,7 @@ def assert_finds_similar(found, records):
 
 def test_spelling_variants(spark, data):
     def normal(text):
-        return re.sub("[ \t\r\n ]+", " ", unicodedata.normalize("NFC", text).lower()).strip(" ")
+        return re.sub("[ \t\r\n\u00a0]+", " ", unicodedata.normalize("NFC", text).lower()).strip(" ")
 
     expected = []
     for table in FACT_TABLES:

@@ -111,7 +111,8 @@ def test_the_gate_refuses_then_migrates_then_skips(spark, data):
     n_kept = with_total(by_hand.valid_rows(data))
     first, last = ("refused", "skipped") if n_kept["total"] else ("migrated", "migrated")
     expected = [(1, name, first, n, 0) for name, n in n_stored.items()]
-    expected += [(turn, name, outcome, n, n) for turn, outcome in [(2, "migrated"), (3, last)] for name, n in n_kept.items()]
+    expected += [(2, name, "migrated", n, n) for name, n in n_kept.items()]
+    expected += [(3, name, last, n, n) for name, n in n_kept.items()]
     assert_same_rows(trials.migration_gate(spark, data), expected)
 
 
@@ -222,7 +223,7 @@ def test_a_failed_publication_leaves_all_old_summaries(sound, target):
 
 def test_a_full_refresh_equals_its_stages(spark, data, tmp_path):
     original = Store(spark, data)
-    loaded = trials.branch(original)
+    loaded = original.branch()
     ingest(RecordedSource(original), loaded, RUN_TIME)
     kept = by_hand.valid_rows(write_tables(tmp_path / "loaded", {t: rows_of(loaded.read(t)) for t in STORED_TABLES}))
     tables = {table: [(0, *row) if table in FACT_TABLES else row for row in rows] for table, rows in kept.items()}

@@ -7,7 +7,6 @@ import pytest
 from tests import awkward, by_hand
 from tests.support import RUN_TIME, assert_matches_sql, assert_same_rows, dying_after, rows_of, sql_of, write_tables
 from wardlake.plans.ingest import load_deliveries, rejected_files
-from wardlake.plans.trials import branch
 from wardlake.plans.upkeep import compact
 from wardlake.reports.dashboard import dashboard_dataset
 from wardlake.sources.store import Store
@@ -26,15 +25,19 @@ RESULT_TABLES = {
 }
 
 
+def hour_of_arrival(delivery):
+    return delivery.arrived_at.replace(minute=0, second=0, microsecond=0)
+
+
 def assert_final_result(job, result, folder):
     if job is not monitoring.stream_ingest_health:
         assert_matches_sql(result, sql_of(dashboard_dataset if job is summaries.stream_dashboard else job), folder)
         return
     expected = []
-    hours = by_hand.grouped(by_hand.deliveries(folder), lambda d: d.arrived_at.replace(minute=0, second=0, microsecond=0))
-    for hour, arrived in hours.items():
+    for hour, arrived in by_hand.grouped(by_hand.deliveries(folder), hour_of_arrival).items():
         counts = [sum(d.status == status for d in arrived) for status in ("ok", "no_patient", "error")]
-        expected.append((hour, len(arrived), sum(len(d.content) for d in arrived), *counts, sum(counts[1:]) / len(arrived)))
+        n_bytes = sum(len(d.content) for d in arrived)
+        expected.append((hour, len(arrived), n_bytes, *counts, sum(counts[1:]) / len(arrived)))
     assert_same_rows(result, expected)
 
 
@@ -89,7 +92,7 @@ def test_loading_in_one_batch(spark, data):
 
 
 def test_loading_in_several_batches_with_two_deaths(spark, awkward_data, tmp_path, monkeypatch):
-    feed, output = str(tmp_path), branch(Store(spark, awkward_data)).path
+    feed, output = str(tmp_path), Store(spark, awkward_data).branch().path
     rows = sorted(awkward.TABLES[DELIVERIES], key=lambda row: (row[2], row[1], row[0]))
     write_tables(feed, {DELIVERIES: rows[:20]})
     with dying_after(CONDITIONS):
@@ -118,4 +121,5 @@ def test_the_dashboard_follows_a_store_through_failed_loads_and_compaction(spark
         load_deliveries(deliveries, store, RUN_TIME)
     load_deliveries(deliveries, store, RUN_TIME)
     compact(store)
-    assert_same_rows(summaries.stream_dashboard(spark, store.path, output), rows_of(dashboard_dataset(spark, store.path)))
+    figures = summaries.stream_dashboard(spark, store.path, output)
+    assert_same_rows(figures, rows_of(dashboard_dataset(spark, store.path)))

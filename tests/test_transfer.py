@@ -18,8 +18,8 @@ WIDTHS = {table.name: len(table.value_columns) for table in STORED_TABLES}
 
 
 def csv_line(row):
-    line = io.StringIO()
-    csv.writer(line).writerow([*(re.sub("[\r\n]", " ", text or "") for text in row[:-1]), row[-1].strftime(TIME_FORMAT)])
+    line, texts = io.StringIO(), [re.sub("[\r\n]", " ", text or "") for text in row[:-1]]
+    csv.writer(line).writerow([*texts, row[-1].strftime(TIME_FORMAT)])
     return line.getvalue().removesuffix("\r\n")
 
 

@@ -4,7 +4,6 @@ from collections import Counter
 
 from tests import by_hand
 from tests.support import assert_same_rows, read_table, rows_of
-from wardlake.plans.trials import branch
 from wardlake.plans.upkeep import N_SHARDS, compact, read_shards, replayed_loads, shard_by_patient
 from wardlake.sources.store import Store
 from wardlake.tables import CLINICAL_TABLES, CONDITIONS, FACT_TABLES
@@ -39,7 +38,7 @@ def test_replays_are_found_and_left_out_of_the_copies(spark, data, tmp_path):
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, awkward_data):
-    store = branch(Store(spark, awkward_data))
+    store = Store(spark, awkward_data).branch()
     store.append(CONDITIONS, store.read(CONDITIONS).repartition(5))
     compact(store)
     assert_same_rows(store.read(CONDITIONS), 2 * read_table(awkward_data, CONDITIONS))

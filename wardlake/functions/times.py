@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever time zone the session has."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+# Trial runs and previews take place at a fixed time unless told otherwise, so that their results can be compared.
+TRIAL_TIME = datetime(2025, 1, 11, tzinfo=UTC)
+
 
 def run_timestamp(run_time: datetime) -> Column:
     """The one load time, in whole seconds, that all rows of a run carry."""

@@ -1 +1 @@
-"""Small models learned from a store. Each returns its predictions and reports on their quality."""
+"""Small models that are learned from a store by aggregation and applied by joins."""

@@ -22,7 +22,9 @@ FRAGMENT_LENGTHS = (4, 8, 16)
 # A fragment's vote is this divided by its number of codes, in whole numbers so that sums are exact.
 FULL_VOTE = 1_000_000
 
-CODES = Table("condition_codes", "condition_text STRING, role STRING, code STRING, held_out_code STRING, is_learnable BOOLEAN")
+CODES = Table(
+    "condition_codes", "condition_text STRING, role STRING, code STRING, held_out_code STRING, is_learnable BOOLEAN"
+)
 ACCURACY = Table("condition_code_quality", "n_test_texts BIGINT, n_learnable BIGINT, accuracy DOUBLE")
 
 
@@ -36,34 +38,15 @@ def backfill_condition_codes(
     later bundle shows the answer, and ``unlabelled`` if not.
     """
     store = Store(spark, path)
-    entries = bundle_entries(
-        accepted_bundles(store.read_documents(DELIVERIES)), "code: struct<coding: array<struct<code: string>>>"
-    ).selectExpr("*", "get(resource.code.coding, 0).code AS code")
-    examples = entries.where("kind = 'condition' AND raw_text IS NOT NULL AND code IS NOT NULL").select(
-        clean_text("raw_text").alias("condition_text"), "code", (F.col("arrived_at") < test_from).alias("is_early")
-    )
-    texts = checkpoint(
-        union_all([examples, store.read(CONDITIONS).select("condition_text")])
-        .groupBy("condition_text", "code", "is_early")
-        .count()
-        .groupBy("condition_text")
-        .agg(
-            most_frequent("code", "if(is_early, count, NULL)").alias("known_code"),
-            most_frequent("code", "if(NOT is_early, count, NULL)").alias("held_out_code"),
-            F.expr("bool_or(code IS NULL) AS is_stored"),
-        )
-        .withColumns({"normal_text": normal_form("condition_text"), "text_id": F.monotonically_increasing_id()})
-    )
-    known = texts.where("known_code IS NOT NULL")
+    examples = _examples(store.read_documents(DELIVERIES), test_from)
+    texts = checkpoint(_distinct_texts(examples, store.read(CONDITIONS)))
+    known, stored = texts.where("role = 'known'"), texts.where("is_stored")
     learned = known.selectExpr("known_code AS held_out_code", "true AS is_learnable").distinct()
     commonest = top_values(known, "known_code", 1).select("known_code").scalar()
     coded = (
-        lookup(texts.where("is_stored"), learned, ["held_out_code"])
-        .join(_vote(known, texts.where("is_stored AND known_code IS NULL")), "text_id", "left")
+        lookup(stored, learned, ["held_out_code"])
+        .join(_vote(known, stored.where("role != 'known'")), "text_id", "left")
         .withColumn("code", F.coalesce("known_code", "voted_code", commonest))
-        .selectExpr(
-            "*", "CASE WHEN known_code IS NOT NULL THEN 'known' WHEN held_out_code IS NOT NULL THEN 'test' ELSE 'unlabelled' END AS role"
-        )
     )
     return save_with_report(coded, CODES, assess, ACCURACY, output).select("condition_text", "role", "code")
 
@@ -77,6 +60,38 @@ def assess(codes: DataFrame) -> DataFrame:
     )
 
 
+def _examples(deliveries: DataFrame, test_from: datetime) -> DataFrame:
+    """``(condition_text, code, is_early)`` for each extracted condition whose first coding has a code."""
+    return (
+        bundle_entries(accepted_bundles(deliveries), "code: struct<coding: array<struct<code: string>>>")
+        .where("kind = 'condition'")
+        .select(
+            clean_text("raw_text").alias("condition_text"),
+            F.expr("get(resource.code.coding, 0).code AS code"),
+            (F.col("arrived_at") < test_from).alias("is_early"),
+        )
+        .dropna()
+    )
+
+
+def _distinct_texts(examples: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each stored or delivered text with its role, and its most frequent code in the early and later examples."""
+    role = "CASE WHEN isnotnull(known_code) THEN 'known' WHEN isnotnull(held_out_code) THEN 'test' END"
+    return (
+        union_all([examples, conditions.select("condition_text")])
+        .groupBy("condition_text", "code", "is_early")
+        .count()
+        .groupBy("condition_text")
+        .agg(
+            most_frequent("code", "if(is_early, count, NULL)").alias("known_code"),
+            most_frequent("code", "if(NOT is_early, count, NULL)").alias("held_out_code"),
+            F.expr("bool_or(code IS NULL) AS is_stored"),
+        )
+        .withColumn("normal_text", normal_form("condition_text"))
+        .selectExpr("*", f"coalesce({role}, 'unlabelled') AS role", "monotonically_increasing_id() AS text_id")
+    )
+
+
 def _vote(known: DataFrame, unknown: DataFrame) -> DataFrame:
     """``(text_id, voted_code)``. A fragment votes for one code only, so no two texts are ever compared."""
     ballots = (
@@ -86,6 +101,7 @@ def _vote(known: DataFrame, unknown: DataFrame) -> DataFrame:
         .groupBy("fragment")
         .agg(most_frequent("known_code", "count").alias("code"), F.expr(f"{FULL_VOTE} DIV count(*) AS vote"))
     )
+    # Spark's size estimates do not grow with explode(), so it might otherwise broadcast all fragments.
     return (
         lookup(_fragments(unknown, "text_id"), ballots.hint("merge"), ["fragment"], "inner")
         .groupBy("text_id", "code")
@@ -99,4 +115,5 @@ def _fragments(texts: DataFrame, label: str) -> DataFrame:
     """The hashes of all distinct runs of characters of the given lengths, from the whole of each text."""
     padded = F.concat(F.lit(" "), "normal_text", F.lit(" "))
     runs = F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in FRAGMENT_LENGTHS))
-    return texts.select(label, F.explode(F.array_distinct(runs)).alias("run")).selectExpr(label, "xxhash64(run) AS fragment")
+    distinct_runs = texts.select(label, F.explode(F.array_distinct(runs)).alias("run"))
+    return distinct_runs.selectExpr(label, "xxhash64(run) AS fragment")

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import constant_array
 from wardlake.models.results import save_with_report
-from wardlake.operators.baskets import Block, blocks, build_baskets, count_patients, min_support
+from wardlake.operators.baskets import Block, Support, blocks, build_baskets, count_patients
 from wardlake.operators.keyed import top_per_group
 from wardlake.operators.records import all_facts
 from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, Table
 
 N_SEGMENTS = 12
-COMMON_ONE_IN = 200
+COMMON_ENOUGH = Support(at_least=1, one_in=200)
 LEADING_CONDITIONS = 5
 
 # The start is picked among the cohorts of this many of the most common conditions per segment.
@@ -45,7 +45,7 @@ def patient_segments(
 ) -> DataFrame:
     """``(patient_id, n_texts, segment)`` for each id with a condition that one patient in 200 has."""
     facts = all_facts(Store(spark, path).read_all([CONDITIONS]))
-    support = min_support(count_patients(facts), COMMON_ONE_IN)
+    support = COMMON_ENOUGH.among(count_patients(facts))
     baskets = build_baskets(facts, support)
     sizes = dict(baskets.cohort_sizes().where(f"n_patients >= {support}").select("item", "n_patients").collect())
     is_common = constant_array((item in sizes for item in range(baskets.n_items)), "BOOLEAN")

@@ -6,8 +6,8 @@ numbers of their common texts, whose length has that bound even for an id that h
 Each task then tallies its own baskets, and only its totals are shuffled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
 
@@ -28,6 +28,23 @@ FAMILIES_PER_PASS = 20_000
 # Among the baskets with all items of the first part, how many have each item of the second?
 Question = tuple[tuple[int, ...], Sequence[int]]
 
+# The frequent sets that are equal but for their last item: what they share, and their last items in order.
+Family = tuple[Sequence[int], Sequence[int]]
+
+
+@dataclass(frozen=True)
+class Support:
+    """A threshold that grows with the population: ``at_least`` many patients, and ``one_in`` so many of all."""
+
+    at_least: int
+    one_in: int
+
+    def among(self, n_patients: int) -> int:
+        return max(self.at_least, -(-n_patients // self.one_in))
+
+
+COMMON = Support(at_least=3, one_in=1000)
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -47,47 +64,44 @@ class Baskets:
     def items_of(self, kind: str) -> range:
         return self.ranges.get(kind, range(0))
 
+    def of_patients(self, patients: DataFrame) -> "Baskets":
+        return replace(self, rows=self.rows.join(patients, "patient_id", "left_semi"))
+
     def cohort_sizes(self) -> DataFrame:
         """``(item, kind, fact_text, n_patients)`` for each item."""
-        sizes = self.rows.selectExpr("explode(items) AS item").groupBy("item").agg(F.expr("count(*) AS n_patients"))
-        return self.texts.join(sizes, "item")
+        items = self.rows.selectExpr("explode(items) AS item")
+        return self.texts.join(items.groupBy("item").agg(F.expr("count(*) AS n_patients")), "item")
 
-    def count_pairs(self, partners: Iterable[tuple[int, Sequence[int]]]) -> DataFrame:
-        """``(item_a, item_b, n_both)`` for each item and each of its given partners that it occurs with."""
-        tallies = self._tally([((item,), others) for item, others in partners])
-        pairs = tallies.selectExpr("base[0] AS item_a", "item AS item_b", "n")
-        return pairs.groupBy("item_a", "item_b").agg(F.expr("sum(n) AS n_both"))
+    def count_pairs(self, items_a: range, items_b: range) -> DataFrame:
+        """``(item_a, item_b, n_both)`` for the items of the two ranges that some patient has together."""
+        return _total_pairs(self._tally(lambda: (((item,), items_b) for item in items_a)))
 
     def frequent_pairs(self, min_patients: int) -> DataFrame:
         """``(item_a, item_b, n_both)``, with ``item_a < item_b``, for the pairs that enough patients have."""
-        later = ((item, range(item + 1, self.n_items)) for item in range(self.n_items))
-        return self.count_pairs(later).where(f"n_both >= {min_patients}")
+        single_items = ((), range(self.n_items))
+        return _total_pairs(self._tally(partial(_extensions, [single_items]))).where(f"n_both >= {min_patients}")
 
     def frequent_sets(self, min_patients: int) -> DataFrame:
         """``(items, n_patients)`` for all sets of two or more items that enough patients have in full.
 
-        Sets grow by one item per pass. A set is only tried with the last items of its siblings, the frequent
-        sets that differ from it in that place alone (Agrawal and Srikant, 1994).
+        Sets grow by one item per pass, and each is only tried with the last items of its own family (Agrawal
+        and Srikant, 1994). The number of frequent sets does not grow with the number of patients.
         """
-        pairs = self.frequent_pairs(min_patients)
-        found = [checkpoint(pairs.selectExpr("array(item_a) AS base", "item_b AS item", "n_both AS n_patients"))]
-        level = found[:]
+
+        def extend(families: Sequence[Family]) -> DataFrame:
+            tallies = self._tally(partial(_extensions, families))
+            totals = tallies.groupBy("base", "item").agg(F.expr("sum(n) AS n_patients"))
+            return checkpoint(totals.where(f"n_patients >= {min_patients}"))
+
+        found, level = [], [extend([((), range(self.n_items))])]
         while level:
-            families = union_all(level).groupBy("base").agg(F.expr("sort_array(collect_list(item)) AS items"))
-            level = [
-                checkpoint(self._extend(some).where(f"n_patients >= {min_patients}"))
-                for some in batched(families.where("size(items) > 1").toLocalIterator(), FAMILIES_PER_PASS)
-            ]
             found += level
+            grouped = union_all(level).groupBy("base").agg(F.expr("sort_array(collect_list(item)) AS items"))
+            extensible = map(tuple, grouped.where("size(items) > 1").toLocalIterator())
+            level = [extend(families) for families in batched(extensible, FAMILIES_PER_PASS)]
         return union_all(found).selectExpr("array_append(base, item) AS items", "n_patients")
 
-    def _extend(self, families: Iterable[tuple[list[int], list[int]]]) -> DataFrame:
-        questions = [
-            ((*base, item), items[place:]) for base, items in families for place, item in enumerate(items[:-1], start=1)
-        ]
-        return self._tally(questions).groupBy("base", "item").agg(F.expr("sum(n) AS n_patients"))
-
-    def _tally(self, questions: Sequence[Question]) -> DataFrame:
+    def _tally(self, questions: Callable[[], Iterable[Question]]) -> DataFrame:
         answer = partial(_answer_questions, questions, self.n_items)
         return self.rows.select("items").mapInArrow(answer, "base ARRAY<INT>, item INT, n BIGINT")
 
@@ -97,16 +111,12 @@ def count_patients(facts: DataFrame) -> int:
     return facts.selectExpr("count(DISTINCT patient_id)").first()[0]
 
 
-def min_support(n_patients: int, one_in: int, at_least: int = 1) -> int:
-    """The fewest patients that are both ``at_least`` many and ``one_in`` so many of all."""
-    return max(at_least, -(-n_patients // one_in))
-
-
 def build_baskets(facts: DataFrame, min_rows: int) -> Baskets:
     """Baskets of the texts with at least ``min_rows`` rows, which include all that so many patients have."""
     identified = facts.where("patient_id IS NOT NULL").select("patient_id", "kind", "fact_text")
     common = identified.groupBy("kind", "fact_text").count().where(f"count >= {min_rows}")
-    texts = scratch_table(common.selectExpr("row_number() OVER (ORDER BY kind, fact_text) - 1 AS item", "kind", "fact_text"))
+    number = "row_number() OVER (ORDER BY kind, fact_text) - 1"
+    texts = scratch_table(common.selectExpr(f"{number} AS item", "kind", "fact_text"))
     baskets = (
         identified.join(texts, ["kind", "fact_text"])
         .groupBy("patient_id")
@@ -158,17 +168,33 @@ def blocks(batches: Iterable[pa.RecordBatch], n_items: int) -> Iterator[Block]:
         yield Block(pa.concat_arrays(held), n_items)
 
 
+def _total_pairs(tallies: DataFrame) -> DataFrame:
+    pairs = tallies.selectExpr("base[0] AS item_a", "item AS item_b", "n")
+    return pairs.groupBy("item_a", "item_b").agg(F.expr("sum(n) AS n_both"))
+
+
+def _extensions(families: Iterable[Family]) -> Iterator[Question]:
+    for base, last_items in families:
+        for place, item in enumerate(last_items[:-1], start=1):
+            yield (*base, item), last_items[place:]
+
+
 def _answer_questions(
-    questions: Sequence[Question], n_items: int, batches: Iterable[pa.RecordBatch]
+    questions: Callable[[], Iterable[Question]], n_items: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, n_items):
-        for some in batched(questions, max(1, ITEMS_PER_BLOCK // n_items)):
-            items, counts = [], []
-            for base, candidates in some:
-                wanted = np.fromiter(candidates, np.int32)
-                tally = block.column_sums(block.having(base))[wanted]
-                items.append(wanted[tally > 0])
-                counts.append(tally[tally > 0])
-            bases = pa.array([base for base, _ in some], pa.list_(pa.int32()))
-            asked = np.repeat(np.arange(len(some)), [len(found) for found in items])
-            yield pa.record_batch({"base": bases.take(asked), "item": np.concatenate(items), "n": np.concatenate(counts)})
+        for some in batched(questions(), max(1, ITEMS_PER_BLOCK // n_items)):
+            yield _answers(block, some)
+
+
+def _answers(block: Block, questions: Sequence[Question]) -> pa.RecordBatch:
+    """``(base, item, n)`` for each count above zero."""
+    items, counts = [], []
+    for base, candidates in questions:
+        wanted = np.fromiter(candidates, np.int32)
+        tally = block.column_sums(block.having(base))[wanted]
+        items.append(wanted[tally > 0])
+        counts.append(tally[tally > 0])
+    bases = pa.array([base for base, _ in questions], pa.list_(pa.int32()))
+    asked = np.repeat(np.arange(len(questions)), [len(found) for found in items])
+    return pa.record_batch({"base": bases.take(asked), "item": np.concatenate(items), "n": np.concatenate(counts)})

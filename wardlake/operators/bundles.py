@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
 from wardlake.functions.variants import strict_get
-from wardlake.operators.keyed import first_per_key
 from wardlake.tables import FACT_TABLES, PATIENTS
 
 BUNDLE_SUFFIX = ".json"
@@ -17,9 +16,6 @@ BUNDLE_SUFFIX = ".json"
 # The gender of a patient whose resource has no such key.
 DEFAULT_GENDER = "unknown"
 
-# The order in which deliveries are loaded.
-LOAD_ORDER = ("arrived_at", "file_name", "delivery_id")
-
 # Status, reason and test of each way in which a file is rejected. The first that applies counts.
 REJECTIONS = (
     ("error", "not exactly one UTF-8 JSON document", "NOT is_json"),
@@ -107,17 +103,6 @@ def accepted_bundles(files: DataFrame) -> DataFrame:
     return parse_bundles(files).where("status = 'ok'").drop("status", "reason")
 
 
-def loadable_bundles(deliveries: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The first accepted delivery of each bundle name, leaving out the names in ``ledger``."""
-    accepted = accepted_bundles(deliveries.where(is_bundle_name("file_name"))).drop("document")
-    first = first_per_key(accepted, ["file_name"], LOAD_ORDER)
-    if ledger is None:
-        return first
-    # An anti join would be pushed down to the scan, where it would shuffle the raw bytes.
-    loaded = ledger.selectExpr("file_name", "true AS is_loaded")
-    return first.join(loaded, "file_name", "left").where("is_loaded IS NULL").drop("is_loaded")
-
-
 def bundle_facts(bundles: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per fact, in document order: ``pos``, ``kind``, ``raw_text`` and the cleaned ``fact_text``.
 

@@ -4,18 +4,10 @@ Both sides of each join are aggregated first. An id with a third of all facts, o
 ``patients``, therefore reaches the join with one row per distinct text or gender.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The genders that the dashboard counts by name. Any other value but null is counted as "other".
-NAMED_GENDERS = ("male", "female")
-GENDER_GROUPS = (*NAMED_GENDERS, "other")
-
-
-def gender_group(gender: str) -> Column:
-    """The dashboard group of the gender in this column. A null gender belongs to none."""
-    value = F.col(gender)
-    return F.when(~value.isin(*NAMED_GENDERS), "other").otherwise(value)
+from wardlake.operators.keyed import having_key_in
 
 
 def patient_genders(patients: DataFrame) -> DataFrame:
@@ -31,7 +23,7 @@ def patient_texts(facts: DataFrame) -> DataFrame:
 
 def cohort(patients: DataFrame, facts: DataFrame) -> DataFrame:
     """The rows of ``patients`` whose id has at least one of the given facts."""
-    return patients.join(facts.select("patient_id").distinct(), "patient_id", "left_semi")
+    return having_key_in(patients, facts, "patient_id")
 
 
 def gender_splits(patients: DataFrame, facts: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from wardlake.session import checkpoint
 MAX_LINKS_IN_TASK = 1_000_000
 
 
-def with_components(nodes: DataFrame, key: str, links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def with_components(
+    nodes: DataFrame, key: str, links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK
+) -> DataFrame:
     """Add a column ``component`` that is equal for the nodes which ``links (a, b)`` connect.
 
     Its value is the ``key`` of some node of the component. In each pass every node merges into the neighbour

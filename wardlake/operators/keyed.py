@@ -39,6 +39,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null ``key`` occurs in ``others``. It may be hot on both sides."""
+    return lookup(rows, others.select(key).dropna().distinct(), [key], "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to each row, like a window, but without gathering a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)

@@ -1,7 +1,7 @@
 """Find pairs of patients whose sets of elements are nearly the same.
 
 MinHash bands propose pairs (Broder, 1997), and each proposal is then measured on the whole sets. A pair at the
-threshold is proposed with a probability of 99.2%, and more similar ones with more.
+threshold is proposed with a probability of 99.5%, and more similar ones with more.
 """
 
 from fractions import Fraction
@@ -13,7 +13,7 @@ from wardlake.operators.keyed import lookup, with_group_totals
 from wardlake.session import checkpoint, scratch_table
 
 MIN_SIMILARITY = Fraction(4, 5)
-BANDS = 16
+BANDS = 18
 HASHES_PER_BAND = 6
 
 # A record with more rows than this is cut into pieces, so that no task has to hold it whole.
@@ -81,10 +81,8 @@ def _divide(buckets: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _proposals(buckets: DataFrame) -> DataFrame:
     """The pairs that share a bucket, unless their sizes or parity words prove that they differ too much."""
-    a, b = (
-        buckets.selectExpr("bucket", f"patient_id AS patient_{side}", f"size AS size_{side}", f"parity AS parity_{side}")
-        for side in "ab"
-    )
+    members = buckets.select("bucket", "patient_id", "size", "parity")
+    a, b = (members.toDF("bucket", f"patient_{side}", f"size_{side}", f"parity_{side}") for side in "ab")
     differing = "greatest(abs(size_a - size_b), bit_count(parity_a ^ parity_b))"
     return (
         a.join(b, "bucket")

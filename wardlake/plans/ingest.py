@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import run_timestamp, utc_date
-from wardlake.operators.bundles import LOAD_ORDER, bundle_facts, is_bundle_name, parse_bundles
-from wardlake.operators.keyed import lookup
+from wardlake.operators.bundles import is_bundle_name, parse_bundles
 from wardlake.operators.listing import file_states, listed_bundles, pending_files, run_totals
-from wardlake.operators.merge import new_patients
-from wardlake.operators.numbering import in_order, next_id, number_rows
+from wardlake.operators.loading import LOAD_ORDER, new_patients, numbered_facts, skip_loaded
+from wardlake.operators.numbering import in_order
 from wardlake.session import checkpoint, run_together, scratch_table
 from wardlake.sources.archive import Archive, daily_starts
 from wardlake.sources.bundle_sources import BundleSource
@@ -73,7 +72,7 @@ def load_deliveries(deliveries: DataFrame, store: Store, run_time: datetime, mar
     run_id = uuid.uuid4().hex
     offered = deliveries.where(is_bundle_name("file_name")).select(*DELIVERIES.columns)
     verdicts = checkpoint(parse_bundles(offered).drop("document", "patient_pos"))
-    decided = in_order(_skip_loaded(verdicts, store.read(LEDGER)), *LOAD_ORDER).withColumns(
+    decided = in_order(skip_loaded(verdicts, store.read(LEDGER)), *LOAD_ORDER).withColumns(
         {"run_id": F.lit(run_id), "ingested_at": run_timestamp(run_time)}
     )
     loaded = decided.where("status = 'ok'")
@@ -128,29 +127,6 @@ def rejected_files(store: Store) -> DataFrame:
     return rejected.select("delivery_id", "file_name", "status", "reason", "ingested_at")
 
 
-def numbered_facts(bundles: DataFrame, table: FactTable, stored: DataFrame) -> DataFrame:
-    """The facts for ``table`` in bundles that are :func:`in_order`, numbered on from the stored ids."""
-    facts = bundle_facts(bundles).where(F.col("kind") == table.kind)
-    return number_rows(facts.withColumnRenamed("fact_text", table.detail), next_id(stored))
-
-
-def _skip_loaded(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Mark the deliveries whose name is in the ledger by their turn, and blank all that are not loaded."""
-    turn = "struct(arrived_at, delivery_id)"
-    first_accepted = verdicts.where("status = 'ok'").groupBy("file_name").agg(F.expr(f"min({turn}) AS load_turn"))
-    return (
-        lookup(verdicts, first_accepted, ["file_name"])
-        .join(ledger.selectExpr("file_name", "true AS was_loaded"), "file_name", "left")
-        .withColumn("status", F.expr(f"if(was_loaded OR {turn} > load_turn, 'skipped', status)"))
-        .selectExpr(
-            *LOAD_ORDER,
-            "status",
-            "if(status = 'skipped', NULL, reason) AS reason",
-            *(f"if(status = 'ok', {column}, NULL) AS {column}" for column in ("patient_id", "gender", "facts")),
-        )
-    )
-
-
 def _append_patients(batch: Batch, decided: DataFrame) -> None:
     """Write the load log, and from it the patients that the run introduces."""
     introductions = new_patients(decided.where("status = 'ok'"), batch.store.read(PATIENTS))

@@ -5,12 +5,12 @@ target in the shared folder, and returns the outcome as read back from there. A
 files, so a trial costs no more than the job itself.
 """
 
-from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.times import TRIAL_TIME
 from wardlake.operators.integrity import split_valid
 from wardlake.operators.reconcile import explain_differences
 from wardlake.operators.records import all_facts, all_rows, for_bulk_load, row_counts, summary_rows
@@ -21,31 +21,13 @@ from wardlake.plans.refresh import refresh
 from wardlake.session import literal_rows, run_together, work_folder
 from wardlake.sources.bundle_sources import RecordedSource
 from wardlake.sources.store import Store
-from wardlake.tables import (
-    CLINICAL_TABLES,
-    DELIVERIES,
-    FACT_TABLES,
-    STORED_TABLES,
-    SUMMARY_TABLES,
-    TARGET_TABLES,
-    Table,
-)
-
-# Trials run at a fixed time unless told otherwise, so that their results can be compared.
-TRIAL_TIME = datetime(2025, 1, 11, tzinfo=UTC)
-
-
-def branch(store: Store, tables: Iterable[Table] = STORED_TABLES) -> Store:
-    """A new store in the shared folder that starts with those of the given tables that ``store`` has."""
-    copy = Store(store.spark, work_folder(store.spark, "trial"))
-    copy.link(store, filter(store.exists, tables))
-    return copy
+from wardlake.tables import CLINICAL_TABLES, DELIVERIES, FACT_TABLES, STORED_TABLES, SUMMARY_TABLES, TARGET_TABLES
 
 
 def ingest_incremental(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
     """Load the listed bundles that the ledger lacks. Returns each row added to the four tables."""
     original = Store(spark, path)
-    store = branch(original)
+    store = original.branch()
     ingest(RecordedSource(original), store, run_time)
     return all_rows(store.read_added(STORED_TABLES, since=original))
 
@@ -53,20 +35,20 @@ def ingest_incremental(spark: SparkSession, path: str, run_time: datetime = TRIA
 def ingest_daily_runs(spark: SparkSession, path: str) -> DataFrame:
     """Load the deliveries with one run per day. Returns what each run was offered and what it added."""
     original = Store(spark, path)
-    return load_by_day(original.read_documents(DELIVERIES), branch(original))
+    return load_by_day(original.read_documents(DELIVERIES), original.branch())
 
 
 def append_facts(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
     """Load all deliveries, listed or not. Returns the appended conditions and medications with their ids."""
     original = Store(spark, path)
-    store = branch(original)
+    store = original.branch()
     load_deliveries(original.read_documents(DELIVERIES), store, run_time)
     return all_facts(store.read_added(FACT_TABLES, since=original)).drop("table_name")
 
 
 def create_tables(spark: SparkSession, path: str) -> DataFrame:
     """Add the missing ones of a target's seven tables to the stored four. Returns each table's row count."""
-    store = branch(Store(spark, path))
+    store = Store(spark, path).branch()
     store.create_tables(TARGET_TABLES)
     return row_counts(store.read_all(TARGET_TABLES))
 
@@ -74,7 +56,7 @@ def create_tables(spark: SparkSession, path: str) -> DataFrame:
 def publish_aggregates(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
     """Upsert the current counts into the published summaries. Returns all rows of the three tables."""
     store = Store(spark, path)
-    target = branch(store, SUMMARY_TABLES)
+    target = store.branch(SUMMARY_TABLES)
     publish(store.read_all(CLINICAL_TABLES), target, run_time)
     return summary_rows(target.read_all(SUMMARY_TABLES))
 
@@ -121,8 +103,8 @@ def full_refresh(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME
     Returns the target's summary rows, and under the table name ``row_counts`` the sizes of its four tables.
     """
     original = Store(spark, path)
-    target = branch(original, SUMMARY_TABLES)
-    refresh(RecordedSource(original), branch(original), target, run_time)
+    target = original.branch(SUMMARY_TABLES)
+    refresh(RecordedSource(original), original.branch(), target, run_time)
     sizes = row_counts(target.read_all(STORED_TABLES)).toDF("label", "count")
     summaries = summary_rows(target.read_all(SUMMARY_TABLES)).drop("ingested_at")
     return summaries.unionByName(sizes.selectExpr("'row_counts' AS table_name", "*"))

@@ -11,7 +11,7 @@ from wardlake.operators.records import Records, all_facts, rows_per_patient
 from wardlake.session import run_together, scratch_table, work_folder
 from wardlake.sources.folders import escape_glob
 from wardlake.sources.store import Store
-from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, STORED_TABLES
+from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, STORED_TABLES, StoredTable
 
 N_SHARDS = 16
 
@@ -38,11 +38,12 @@ def shard_by_patient(spark: SparkSession, path: str, output: str | None = None,
 
 def read_shards(spark: SparkSession, path: str, shard: int | None = None) -> Records:
     """The clinical tables of one shard, which opens no file of the others, or by default of all shards."""
-    wanted = "true" if shard is None else f"shard = {shard:d}"
-    return {
-        table: spark.read.schema(f"{table.schema}, shard INT").parquet(escape_glob(f"{path}/{table.name}")).where(wanted)
-        for table in CLINICAL_TABLES
-    }
+
+    def read(table: StoredTable) -> DataFrame:
+        rows = spark.read.schema(f"{table.schema}, shard INT").parquet(escape_glob(f"{path}/{table.name}"))
+        return rows if shard is None else rows.where(F.col("shard") == shard)
+
+    return {table: read(table) for table in CLINICAL_TABLES}
 
 
 def replayed_loads(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:

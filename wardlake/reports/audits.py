@@ -78,7 +78,8 @@ def referenced_medications(spark: SparkSession, path: str) -> DataFrame:
 def merged_spellings(spark: SparkSession, path: str) -> DataFrame:
     """The delivered spellings that cleaning turns into the same label as another, with their counts."""
     n_spellings = F.count("*").over(Window.partitionBy("kind", "fact_text"))
-    return cleaned_texts(spark, path).withColumn("n_spellings", n_spellings).where("n_spellings > 1").drop("n_spellings")
+    spellings = cleaned_texts(spark, path).withColumn("n_spellings", n_spellings)
+    return spellings.where("n_spellings > 1").drop("n_spellings")
 
 
 def gender_conflicts(spark: SparkSession, path: str) -> DataFrame:

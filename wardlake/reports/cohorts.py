@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import percentage
 from wardlake.operators.cohorts import gender_splits, patient_genders
-from wardlake.operators.keyed import top_per_group, union_all
+from wardlake.operators.keyed import lookup, top_per_group, union_all
 from wardlake.operators.ranking import TOP_K, top_texts, with_rank
 from wardlake.operators.records import all_facts
 from wardlake.session import checkpoint, literal_rows
@@ -22,6 +22,13 @@ MIN_COHORT_FOR_ODDS = 20
 # The quantile of the normal distribution for a 95% confidence interval.
 Z_95 = 1.96
 
+QUADRANTS = {
+    "n_both": "has_condition AND has_medication",
+    "condition_only": "has_condition AND NOT has_medication",
+    "medication_only": "NOT has_condition AND has_medication",
+    "n_neither": "NOT has_condition AND NOT has_medication",
+}
+
 
 def gender_share(spark: SparkSession, path: str) -> DataFrame:
     """``(kind, fact_text, gender, count, total, pct)``: the pie chart of every cohort."""
@@ -49,9 +56,9 @@ def fact_prevalence(spark: SparkSession, path: str) -> DataFrame:
     """Every text counted and ranked both by rows and by patients, to show where repeats distort the ranking."""
     patients, facts = _patients_and_facts(spark, path)
     per_patient = facts.groupBy("kind", "fact_text", "patient_id").count()
-    copies = patients.groupBy("patient_id").agg(F.expr("count(*) AS n_copies"))
+    copies = patients.where("patient_id IS NOT NULL").groupBy("patient_id").agg(F.expr("count(*) AS n_copies"))
     counts = checkpoint(
-        per_patient.join(copies, "patient_id", "left")
+        lookup(per_patient, copies, ["patient_id"])
         .groupBy("kind", "fact_text")
         .agg(F.expr("sum(count) AS n_rows"), F.expr("coalesce(sum(n_copies), 0) AS n_patients"))
     )
@@ -111,36 +118,44 @@ def cohort_overlap(spark: SparkSession, path: str) -> DataFrame:
     """
     patients, facts = _patients_and_facts(spark, path)
     leaders = checkpoint(top_texts(facts, ["kind"]).select("kind", "fact_text", "position"))
+    grid = _count_quadrants(_leader_masks(patients, facts, leaders))
+    for table in FACT_TABLES:
+        names = leaders.where(F.col("kind") == table.kind).select("position", "fact_text")
+        grid = grid.join(F.broadcast(names.toDF(f"{table.kind}_position", table.detail)), f"{table.kind}_position")
+    return grid.select("condition_text", "medication_text", *QUADRANTS)
+
+
+def _leader_masks(patients: DataFrame, facts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``(condition_mask, medication_mask, n_patients)``, with bit n set for the leader at position n."""
     marks = facts.where("patient_id IS NOT NULL").join(F.broadcast(leaders), ["kind", "fact_text"])
-    kinds = [table.kind for table in FACT_TABLES]
-    masks = (
-        union_all([marks.select("patient_id", "kind", "position"), patients.select("patient_id")])
+    return (
+        union_all([marks.selectExpr("patient_id", "kind", "shiftleft(1, position) AS bit"), patients])
         .groupBy("patient_id")
         .agg(
-            *(F.expr(f"bit_or(if(kind = '{kind}', shiftleft(1, position), 0)) AS {kind}_mask") for kind in kinds),
+            F.expr("bit_or(if(kind = 'condition', bit, 0)) AS condition_mask"),
+            F.expr("bit_or(if(kind = 'medication', bit, 0)) AS medication_mask"),
             F.expr("count_if(kind IS NULL) AS n_patients"),
         )
         .groupBy("condition_mask", "medication_mask")
         .agg(F.expr("sum(n_patients) AS n_patients"))
     )
-    nobody = literal_rows(spark, [(0, 0, 0)], "condition_mask INT, medication_mask INT, n_patients BIGINT")
-    cells = masks.unionByName(nobody)
-    for kind in kinds:
-        cells = cells.selectExpr("*", f"explode(sequence(1, {TOP_K})) AS {kind}_position")
-        cells = cells.selectExpr("*", f"getbit({kind}_mask, {kind}_position) = 1 AS has_{kind}")
-    quadrants = {
-        "n_both": "has_condition AND has_medication",
-        "condition_only": "has_condition AND NOT has_medication",
-        "medication_only": "NOT has_condition AND has_medication",
-        "n_neither": "NOT has_condition AND NOT has_medication",
-    }
-    grid = cells.groupBy("condition_position", "medication_position").agg(
-        *(F.expr(f"sum(if({test}, n_patients, 0)) AS {name}") for name, test in quadrants.items())
+
+
+def _count_quadrants(masks: DataFrame) -> DataFrame:
+    """The four counts for each pair of positions. A row without patients makes sure that every pair appears."""
+    nobody = literal_rows(masks.sparkSession, [(0, 0, 0)], masks.schema.toDDL())
+    return (
+        masks.unionByName(nobody)
+        .selectExpr("*", f"explode(sequence(1, {TOP_K})) AS condition_position")
+        .selectExpr("*", f"explode(sequence(1, {TOP_K})) AS medication_position")
+        .selectExpr(
+            "*",
+            "getbit(condition_mask, condition_position) = 1 AS has_condition",
+            "getbit(medication_mask, medication_position) = 1 AS has_medication",
+        )
+        .groupBy("condition_position", "medication_position")
+        .agg(*(F.expr(f"sum(if({test}, n_patients, 0)) AS {name}") for name, test in QUADRANTS.items()))
     )
-    for kind in kinds:
-        names = leaders.where(f"kind = '{kind}'").selectExpr(f"position AS {kind}_position", f"fact_text AS {kind}_text")
-        grid = grid.join(F.broadcast(names), f"{kind}_position")
-    return grid.select("condition_text", "medication_text", *quadrants)
 
 
 def _patients_and_facts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

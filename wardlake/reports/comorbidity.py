@@ -1,4 +1,4 @@
-"""Which conditions occur together, and with which medications.
+"""Which conditions occur together.
 
 Here a patient is any non-null id in ``conditions``, and has a text if any of their rows does. Thresholds grow
 with the number of patients, which keeps the results about the same size at any scale.
@@ -7,24 +7,21 @@ with the number of patients, which keeps the results about the same size at any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.baskets import Baskets, build_baskets, count_patients, min_support
+from wardlake.operators.baskets import COMMON, Baskets, Support, build_baskets, count_patients
 from wardlake.operators.components import with_components
-from wardlake.operators.keyed import lookup, top_per_group, with_group_totals
+from wardlake.operators.keyed import with_group_totals
 from wardlake.operators.pagerank import pagerank
 from wardlake.operators.records import all_facts
-from wardlake.session import checkpoint, scratch_table
+from wardlake.session import checkpoint
 from wardlake.sources.store import Store
-from wardlake.tables import CONDITIONS, MEDICATIONS
+from wardlake.tables import CONDITIONS
 
-# How many patients make a condition or a pair common, and how many a larger set frequent.
-COMMON = {"at_least": 3, "one_in": 1000}
-FREQUENT_SET = {"at_least": 5, "one_in": 200}
+# How many patients make a set of conditions frequent.
+FREQUENT_SET = Support(at_least=5, one_in=200)
 
 # Two conditions are of one family if at least one in this many patients with either has both.
 FAMILY_OVERLAP_ONE_IN = 10
 
-MEDICATIONS_PER_CONDITION = 5
-
 
 def comorbidity_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Each common pair of conditions, with its ``lift``: how much more often it occurs than by chance."""
@@ -52,7 +49,7 @@ def comorbidity_groups(spark: SparkSession, path: str) -> DataFrame:
     """Each common condition with its family: all that chains of strongly overlapping cohorts connect it to."""
     baskets, _, support = _condition_baskets(spark, path, COMMON)
     common = checkpoint(baskets.cohort_sizes().where(f"n_patients >= {support}"))
-    pairs = _describe_pairs(baskets.frequent_pairs(COMMON["at_least"]), common)
+    pairs = _describe_pairs(baskets.frequent_pairs(COMMON.at_least), common)
     links = pairs.where(f"{FAMILY_OVERLAP_ONE_IN} * n_both >= n_a + n_b - n_both")
     members = with_components(common, "item", links.selectExpr("item_a AS a", "item_b AS b"))
     return with_group_totals(
@@ -67,73 +64,11 @@ def condition_centrality(spark: SparkSession, path: str) -> DataFrame:
     return scores.join(baskets.texts, "item").selectExpr("fact_text AS condition_text", "n_links", "score")
 
 
-def medications_per_condition(spark: SparkSession, path: str, k: int = MEDICATIONS_PER_CONDITION) -> DataFrame:
-    """For each common condition, the medications that most of its patients have, with share and lift.
-
-    Common medications are counted in baskets. A rare one can only enter a list whose last place it could
-    reach with all its patients, so it is counted for those conditions alone. The result is exact.
-    """
-    store = Store(spark, path)
-    conditions = all_facts(store.read_all([CONDITIONS]))
-    n_patients = count_patients(conditions)
-    support = min_support(n_patients, **COMMON)
-    prescribed = scratch_table(
-        all_facts(store.read_all([MEDICATIONS]))
-        .select("patient_id", "kind", "fact_text")
-        .distinct()
-        .join(conditions.select("patient_id").distinct(), "patient_id")
-    )
-    baskets = build_baskets(conditions.select(*prescribed.columns).unionByName(prescribed), support)
-    common = checkpoint(
-        baskets.cohort_sizes()
-        .where(f"kind = 'condition' AND n_patients >= {support}")
-        .selectExpr("item AS item_a", "fact_text AS condition_text", "n_patients AS n_condition")
-    )
-    takers = scratch_table(prescribed.groupBy("fact_text").agg(F.expr("count(*) AS n_takers")))
-
-    def best(counts: DataFrame) -> DataFrame:
-        pairs = counts.select("item_a", "fact_text", "n_both")
-        return top_per_group(pairs, ["item_a"], [F.desc("n_both"), "fact_text"], k)
-
-    together = baskets.count_pairs((item, baskets.items_of("medication")) for item in baskets.items_of("condition"))
-    leaders = checkpoint(best(together.join(baskets.texts.withColumnRenamed("item", "item_b"), "item_b")))
-    bars = common.join(leaders.where(f"position = {k}"), "item_a", "left").selectExpr("item_a", "coalesce(n_both, 1) AS bar")
-    outsiders = _count_outsiders(baskets, prescribed, takers.where(f"n_takers < {support}"), bars)
-    return (
-        best(leaders.drop("position").unionByName(outsiders))
-        .join(common, "item_a")
-        .join(takers, "fact_text")
-        .selectExpr(
-            "condition_text",
-            "position",
-            "fact_text AS medication_text",
-            "n_both",
-            "n_condition",
-            "n_both / n_condition AS share",
-            f"n_both / n_condition / (n_takers / {max(n_patients, 1)}) AS lift",
-        )
-    )
-
-
-def _count_outsiders(baskets: Baskets, prescribed: DataFrame, rare: DataFrame, bars: DataFrame) -> DataFrame:
-    """``(item_a, fact_text, n_both)`` for each rare medication with enough takers to reach a condition's bar."""
-    lowest_bar = bars.agg(F.min("bar")).first()[0] or 1
-    contenders = lookup(prescribed, rare.where(f"n_takers >= {lowest_bar}"), ["fact_text"], "inner")
-    return (
-        contenders.join(baskets.rows, "patient_id")
-        .selectExpr("fact_text", "n_takers", "explode(items) AS item_a")
-        .join(bars, "item_a")
-        .where("n_takers >= bar")
-        .groupBy("item_a", "fact_text")
-        .agg(F.expr("count(*) AS n_both"))
-    )
-
-
-def _condition_baskets(spark: SparkSession, path: str, rule: dict[str, int]) -> tuple[Baskets, int, int]:
+def _condition_baskets(spark: SparkSession, path: str, rule: Support) -> tuple[Baskets, int, int]:
     """The baskets of conditions, the number of patients, and how many of them the ``rule`` asks for."""
     facts = all_facts(Store(spark, path).read_all([CONDITIONS]))
     n_patients = count_patients(facts)
-    support = min_support(n_patients, **rule)
+    support = rule.among(n_patients)
     return build_baskets(facts, support), n_patients, support
 
 

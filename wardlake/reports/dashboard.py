@@ -1,9 +1,8 @@
 """The figures of the dashboard's main page. Rankings count rows, not patients, and compare text exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlake.operators.cohorts import GENDER_GROUPS, gender_group
+from wardlake.operators.genders import gender_section, summarize_genders
 from wardlake.operators.keyed import union_all
 from wardlake.operators.ranking import TOP_K, top_texts, top_values
 from wardlake.operators.records import all_facts
@@ -36,20 +35,6 @@ def gender_summary(spark: SparkSession, path: str) -> DataFrame:
     return summarize_genders(gender_counts(spark, path))
 
 
-def summarize_genders(counts: DataFrame) -> DataFrame:
-    """Fold ``(gender, count)`` rows into one row with a column for each of the dashboard's groups."""
-    grouped = counts.withColumn("gender", gender_group("gender"))
-    return grouped.selectExpr(*(f"sum(if(gender = '{group}', count, 0)) AS {group}" for group in GENDER_GROUPS))
-
-
-def gender_section(counts: DataFrame) -> DataFrame:
-    """The three rows of the main page's section ``gender``, from ``(gender, count)`` rows."""
-    cells = ", ".join(f"{position}, '{group}', {group}" for position, group in enumerate(GENDER_GROUPS, start=1))
-    return summarize_genders(counts).selectExpr(
-        "'gender' AS section", f"stack({len(GENDER_GROUPS)}, {cells}) AS (position, label, count)"
-    )
-
-
 def dashboard_dataset(spark: SparkSession, path: str) -> DataFrame:
     """``(section, position, label, count)``: both top-ten lists and the patients by gender."""
     facts = all_facts(Store(spark, path).read_all(FACT_TABLES))

@@ -19,6 +19,9 @@ DOMINANT_SHARE = 0.005
 COUNTERS = 10_000
 COUNT_ERROR = 0.0005
 
+# The sketches of this many tasks are merged in one, before a last task merges the results.
+SKETCHES_PER_MERGE = 1000
+
 PERCENTILES = (25, 50, 75, 90, 99)
 
 # The rank of an estimated percentile is off by at most the number of rows divided by this.
@@ -41,10 +44,10 @@ def approx_frequent_texts(spark: SparkSession, path: str) -> DataFrame:
     The cut is lowered by the sketch's error, so no dominant text is missed and one just below may appear.
     """
     cut = DOMINANT_SHARE - COUNT_ERROR
-    most_texts = int(1 / (cut - COUNT_ERROR)) + 1
+    leaders = f"approx_top_k_estimate(sketch, {int(1 / (cut - COUNT_ERROR)) + 1})"
     return union_all(
-        rows.selectExpr(f"approx_top_k({table.detail}, {most_texts}, {COUNTERS}) AS leaders", "count(*) AS total_rows")
-        .selectExpr(f"'{table.kind}' AS kind", "inline(leaders) AS (fact_text, approx_rows)", "total_rows")
+        _text_sketch(rows, table.detail)
+        .selectExpr(f"'{table.kind}' AS kind", f"inline({leaders}) AS (fact_text, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * cut)
         for table, rows in Store(spark, path).read_all(FACT_TABLES).items()
     )
@@ -96,6 +99,17 @@ def roll_up_days(days: DataFrame) -> DataFrame:
     )
 
 
+def _text_sketch(rows: DataFrame, column: str) -> DataFrame:
+    """One row ``(sketch, total_rows)`` for a table that has rows, merged from those of its tasks in two steps."""
+    return (
+        rows.selectExpr(column, f"spark_partition_id() DIV {SKETCHES_PER_MERGE} AS merger")
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {COUNTERS}) AS sketch"), F.expr("count(*) AS n_rows"))
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {COUNTERS}) AS sketch"), F.expr("sum(n_rows) AS total_rows"))
+    )
+
+
 def _patient_sketch() -> Column:
     """Aggregate: a sketch of the non-null patient ids. They are hashed first, as sketches ignore ``''``."""
     return F.expr(f"hll_sketch_agg(if(patient_id IS NULL, NULL, xxhash64(patient_id)), {SKETCH_PRECISION})")

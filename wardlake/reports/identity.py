@@ -28,7 +28,7 @@ def linked_patient_ids(spark: SparkSession, path: str) -> DataFrame:
         .where("patient_id != ''")
         .distinct()
     )
-    links = with_group_totals(mentions, ["file_name"], F.expr("min(patient_id) AS b")).selectExpr("patient_id AS a", "b")
+    links = with_group_totals(mentions.withColumnRenamed("patient_id", "a"), ["file_name"], F.expr("min(a) AS b"))
     members = with_components(mentions.select("patient_id").distinct(), "patient_id", links)
     return with_group_totals(
         members, ["component"], F.expr("min(patient_id) AS group_id"), F.expr("count(*) AS group_size")

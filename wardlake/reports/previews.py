@@ -3,18 +3,16 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import run_timestamp
-from wardlake.operators.bundles import LOAD_ORDER, bundle_facts, loadable_bundles
+from wardlake.functions.times import TRIAL_TIME, run_timestamp
+from wardlake.operators.bundles import bundle_facts
 from wardlake.operators.keyed import top_per_group, union_all
-from wardlake.operators.merge import new_patients
+from wardlake.operators.loading import LOAD_ORDER, loadable_bundles, new_patients, numbered_facts
 from wardlake.operators.numbering import in_order
 from wardlake.operators.ranking import TOP_K, top_texts
 from wardlake.operators.records import all_facts
-from wardlake.plans.ingest import numbered_facts
-from wardlake.plans.trials import TRIAL_TIME
 from wardlake.session import checkpoint, run_together
 from wardlake.sources.store import Store
 from wardlake.tables import DELIVERIES, FACT_TABLES, LEDGER, PATIENTS
@@ -42,17 +40,16 @@ def mark_files_processed(spark: SparkSession, path: str, run_time: datetime = TR
 def stamp_ingestion_time(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
     """Each waiting file with the load time that its rows would get, and the seconds it has waited by then."""
     stamped = _waiting(Store(spark, path)).withColumn("ingested_at", run_timestamp(run_time))
-    return stamped.selectExpr(
-        "file_name", "arrived_at", "ingested_at", "unix_seconds(ingested_at) - unix_seconds(arrived_at) AS waited_seconds"
-    )
+    waited = "unix_seconds(ingested_at) - unix_seconds(arrived_at)"
+    return stamped.selectExpr("file_name", "arrived_at", "ingested_at", f"{waited} AS waited_seconds")
 
 
 def assign_row_ids(spark: SparkSession, path: str) -> DataFrame:
     """``(kind, id, file_name, pos)``: the id of each new fact, in load order and without gaps."""
     store = Store(spark, path)
     bundles = in_order(_waiting(store).select(*LOAD_ORDER, "facts"), *LOAD_ORDER)
-    numbered = run_together(spark, [partial(numbered_facts, bundles, table, store.read(table)) for table in FACT_TABLES])
-    return union_all(facts.select("kind", "id", "file_name", "pos") for facts in numbered)
+    numberings = [partial(numbered_facts, bundles, table, store.read(table)) for table in FACT_TABLES]
+    return union_all(facts.select("kind", "id", "file_name", "pos") for facts in run_together(spark, numberings))
 
 
 def dashboard_rank_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -71,21 +68,22 @@ def dashboard_rank_changes(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("kind", "fact_text")
         .agg(F.expr("count(is_stored) AS count_before"), F.expr("count(*) AS count_after"))
     )
-    times = ("before", "after")
     leaders = union_all(
-        top_per_group(counts.where(f"count_{time} > 0"), ["kind"], [F.desc(f"count_{time}"), "fact_text"], TOP_K)
-        for time in times
+        top_per_group(counts.where(f"{count} > 0"), ["kind"], [F.desc(count), "fact_text"], TOP_K)
+        for count in ("count_before", "count_after")
     )
-    positions = [
-        F.expr(
-            f"""if(count_{time} = 0, NULL, int(count_if(
-                rival.count_{time} > count_{time} OR (rival.count_{time} = count_{time} AND rival.fact_text <= fact_text)
-            ))) AS position_{time}"""
-        )
-        for time in times
-    ]
-    rivals = counts.selectExpr("kind", "struct(fact_text, count_before, count_after) AS rival")
-    return rivals.join(F.broadcast(leaders.drop("position").distinct()), "kind").groupBy(*counts.columns).agg(*positions)
+    return (
+        counts.selectExpr("kind", "struct(fact_text, count_before, count_after) AS rival")
+        .join(F.broadcast(leaders.drop("position").distinct()), "kind")
+        .groupBy(*counts.columns)
+        .agg(_position("count_before").alias("position_before"), _position("count_after").alias("position_after"))
+    )
+
+
+def _position(count: str) -> Column:
+    """Aggregate: the number of rivals that are not behind a text, itself included. Null without rows."""
+    not_behind = f"rival.{count} > {count} OR (rival.{count} = {count} AND rival.fact_text <= fact_text)"
+    return F.expr(f"if({count} > 0, int(count_if({not_behind})), NULL)")
 
 
 def _waiting(store: Store) -> DataFrame:

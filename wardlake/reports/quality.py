@@ -41,4 +41,5 @@ def orphan_medications(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _orphan_ids(store: Store, table: FactTable) -> DataFrame:
-    return store.read(table).select("patient_id").distinct().join(store.read(PATIENTS), "patient_id", "left_anti")
+    used, known = (store.read(source).select("patient_id").distinct() for source in (table, PATIENTS))
+    return used.join(known, "patient_id", "left_anti")

@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import run_timestamp
+from wardlake.functions.times import TRIAL_TIME, run_timestamp
 from wardlake.operators.keyed import top_per_group, union_all
 from wardlake.operators.merge import merge_counts
 from wardlake.operators.ranking import TOP_K
 from wardlake.operators.records import summary_rows
-from wardlake.plans.trials import TRIAL_TIME
 from wardlake.session import checkpoint
 from wardlake.sources.store import Store
 from wardlake.tables import PATIENTS, SUMMARY_OF, SUMMARY_TABLES

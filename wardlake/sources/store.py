@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.session import run_together, work_folder
 from wardlake.sources.folders import Folder, escape_glob
-from wardlake.tables import KeyedTable, Table
+from wardlake.tables import STORED_TABLES, KeyedTable, Table
 
 
 class Store:
@@ -119,6 +119,12 @@ class Store:
             for table in tables:
                 self.folder.write_text(f"{batch.name}/{table.name}.link", "\n".join(other.locations(table)))
 
+    def branch(self, tables: Iterable[Table] = STORED_TABLES) -> "Store":
+        """A new store in the shared folder, linked to those of the given tables that this one has."""
+        branched = Store(self.spark, work_folder(self.spark, "branch"))
+        branched.link(self, filter(self.exists, tables))
+        return branched
+
     def append(self, table: Table, rows: DataFrame) -> None:
         with self.batch() as batch:
             batch.append(table, rows)

@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, load_deliveries
-from wardlake.plans.trials import branch
 from wardlake.sources.store import Store, spread
 from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream
 from wardlake.tables import DELIVERIES
@@ -19,7 +18,7 @@ def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pac
     Returns one row per loaded file, with its patient and its numbers of facts.
     """
     source = Store(spark, path)
-    store = Store(spark, output) if output else branch(source)
+    store = Store(spark, output) if output else source.branch()
     store.create_tables(LOADER_TABLES)
 
     def load(deliveries: DataFrame, mark: str) -> None:

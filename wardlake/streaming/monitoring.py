@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import SECONDS_PER_HOUR, utc_hour
 from wardlake.operators.bundles import is_bundle_name, parse_bundles
-from wardlake.operators.keyed import union_all, with_group_totals
+from wardlake.operators.keyed import having_key_in, union_all, with_group_totals
 from wardlake.operators.listing import bundle_sightings, pending_files
 from wardlake.operators.merge import upsert
-from wardlake.session import checkpoint
 from wardlake.sources.store import Store
-from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream
+from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream, upsert_stream
 from wardlake.tables import DELIVERIES, LEDGER, LISTING, Table
 
 # A listed file is overdue if its download takes longer than this.
@@ -35,7 +34,9 @@ DELAYS = Table(
 FILE_EVENTS = Table("file_events", "file_name STRING, listed_at TIMESTAMP, arrived_at TIMESTAMP")
 
 
-def stream_pending_files(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
+def stream_pending_files(
+    spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE
+) -> DataFrame:
     """A download queue to which each listed bundle that the ledger lacks is appended once."""
     source, store = Store(spark, path), Store.at_or_new(spark, output, QUEUE.name)
     store.create_tables([QUEUE])
@@ -50,13 +51,13 @@ def stream_pending_files(spark: SparkSession, path: str, output: str | None = No
     return store.read(QUEUE)
 
 
-def stream_ingest_health(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
+def stream_ingest_health(
+    spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE
+) -> DataFrame:
     """For each UTC hour: the deliveries, their bytes, their counts by status and the share rejected."""
-    source, store = Store(spark, path), Store.at_or_new(spark, output, HEALTH.name)
-    store.create_tables([HEALTH])
-    deliveries = source.read_stream(DELIVERIES, pace.max_files).selectExpr("*", "octet_length(content) AS size")
+    deliveries = Store(spark, path).read_stream(DELIVERIES, pace.max_files)
     hours = (
-        parse_bundles(deliveries)
+        parse_bundles(deliveries.selectExpr("*", "octet_length(content) AS size"))
         .groupBy(utc_hour("arrived_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_deliveries"),
@@ -65,13 +66,7 @@ def stream_ingest_health(spark: SparkSession, path: str, output: str | None = No
         )
         .selectExpr("*", "(n_deliveries - n_ok) / n_deliveries AS reject_rate")
     )
-
-    def merge(changed: DataFrame, mark: str) -> None:
-        with store.batch(mark) as batch:
-            batch.replace(HEALTH, upsert(store.read(HEALTH), checkpoint(changed), ["hour_start"]))
-
-    run_stream(HEALTH.name, hours, store, merge, pace)
-    return store.read(HEALTH)
+    return upsert_stream(hours, ["hour_start"], Store.at_or_new(spark, output, HEALTH.name), HEALTH, pace)
 
 
 def stream_fetch_delay(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -89,7 +84,7 @@ def stream_fetch_delay(spark: SparkSession, path: str, output: str | None = None
         reduced = events.groupBy("file_name", "arrived_at").agg(F.expr("min(listed_at) AS listed_at"))
         with store.batch(mark) as batch:
             new = batch.append(FILE_EVENTS, pending_files(reduced, source.read(LEDGER)))
-            history = store.read(FILE_EVENTS).join(new, "file_name", "left_semi").unionByName(new)
+            history = having_key_in(store.read(FILE_EVENTS), new, "file_name").unionByName(new)
             batch.replace(DELAYS, upsert(store.read(DELAYS), _delays(history), ["file_name"]))
 
     run_stream(DELAYS.name, union_all([sightings, deliveries.select("file_name", "arrived_at")]), store, match, pace)

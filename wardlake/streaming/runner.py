@@ -3,12 +3,15 @@
 No job here sets a watermark: a row counts however late it comes, and a name or id is never forgotten.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wardlake.operators.merge import upsert
+from wardlake.session import checkpoint
 from wardlake.sources.store import Store
+from wardlake.tables import Table
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,9 @@ class Pace:
 UNTIL_DONE = Pace()
 
 
-def run_stream(name: str, rows: DataFrame, output: Store, apply: Callable[[DataFrame, str], object], pace: Pace) -> None:
+def run_stream(
+    name: str, rows: DataFrame, output: Store, apply: Callable[[DataFrame, str], object], pace: Pace
+) -> None:
     """Call ``apply(rows, mark)`` for each micro-batch, going on from the checkpoint kept in ``output``.
 
     ``apply`` must commit its writes as one batch of ``output`` with that mark. If Spark delivers a micro-batch
@@ -54,3 +59,15 @@ def run_stream(name: str, rows: DataFrame, output: Store, apply: Callable[[DataF
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def upsert_stream(totals: DataFrame, keys: Sequence[str], output: Store, table: Table, pace: Pace) -> DataFrame:
+    """Keep ``table`` equal to a streaming aggregation by upserting its changed ``keys``. Returns the table."""
+
+    def merge(changed: DataFrame, mark: str) -> None:
+        with output.batch(mark) as batch:
+            batch.replace(table, upsert(output.read(table), checkpoint(changed), keys))
+
+    output.create_tables([table])
+    run_stream(table.name, totals, output, merge, pace)
+    return output.read(table)

@@ -6,20 +6,19 @@ Each job follows the tables under ``path``, keeps its result in the store ``outp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.cohorts import gender_group
-from wardlake.operators.keyed import lookup, top_per_group, union_all
-from wardlake.operators.merge import upsert
+from wardlake.operators.genders import gender_group, gender_section
+from wardlake.operators.keyed import having_key_in, lookup, top_per_group, union_all
 from wardlake.operators.ranking import TOP_K
 from wardlake.operators.records import all_facts
-from wardlake.reports.dashboard import gender_section
 from wardlake.session import checkpoint, scratch_table
 from wardlake.sources.store import Store
-from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream
+from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream, upsert_stream
 from wardlake.tables import CONDITIONS, FACT_TABLES, PATIENTS, Table
 
 FIGURES = Table("dashboard_figures", "section STRING, position INT, label STRING, count BIGINT")
 FACT_COUNTS = Table(
-    "fact_counts", "kind STRING, fact_text STRING, count BIGINT, first_ingested_at TIMESTAMP, last_ingested_at TIMESTAMP"
+    "fact_counts",
+    "kind STRING, fact_text STRING, count BIGINT, first_ingested_at TIMESTAMP, last_ingested_at TIMESTAMP",
 )
 COHORT_GENDERS = Table("cohort_genders", "condition_text STRING, gender STRING, n_patients BIGINT")
 
@@ -34,9 +33,10 @@ def stream_dashboard(spark: SparkSession, path: str, output: str | None = None,
     """
     source, store = Store(spark, path), Store.at_or_new(spark, output, FIGURES.name)
     store.create_tables([FIGURES])
+    patients = source.read_stream(PATIENTS, pace.max_files)
     labels = [
         _fact_stream(source, pace).selectExpr("table_name AS section", "fact_text AS label"),
-        source.read_stream(PATIENTS, pace.max_files).select(F.lit("gender").alias("section"), gender_group("gender").alias("label")),
+        patients.select(F.lit("gender").alias("section"), gender_group("gender").alias("label")),
     ]
 
     def refresh(changed: DataFrame, mark: str | None) -> None:
@@ -53,26 +53,23 @@ def stream_dashboard(spark: SparkSession, path: str, output: str | None = None,
     return store.read(FIGURES)
 
 
-def stream_summary_upsert(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
+def stream_summary_upsert(
+    spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE
+) -> DataFrame:
     """Every text's number of rows and its earliest and latest load time. Changed texts are upserted."""
-    store = Store.at_or_new(spark, output, FACT_COUNTS.name)
-    store.create_tables([FACT_COUNTS])
     keys = ["kind", "fact_text"]
-    counts = _fact_stream(Store(spark, path), pace).groupBy(*keys).agg(
+    facts = _fact_stream(Store(spark, path), pace)
+    counts = facts.groupBy(*keys).agg(
         F.expr("count(*) AS count"),
         F.expr("min(ingested_at) AS first_ingested_at"),
         F.expr("max(ingested_at) AS last_ingested_at"),
     )
-
-    def merge(changed: DataFrame, mark: str) -> None:
-        with store.batch(mark) as batch:
-            batch.replace(FACT_COUNTS, upsert(store.read(FACT_COUNTS), checkpoint(changed), keys))
-
-    run_stream(FACT_COUNTS.name, counts, store, merge, pace)
-    return store.read(FACT_COUNTS)
+    return upsert_stream(counts, keys, Store.at_or_new(spark, output, FACT_COUNTS.name), FACT_COUNTS, pace)
 
 
-def stream_cohort_genders(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
+def stream_cohort_genders(
+    spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE
+) -> DataFrame:
     """Every condition's distinct patients per gender, whichever of patient and condition arrives first.
 
     A stream-stream join would hold every pair in executor state for ever and send all rows of a hot patient
@@ -83,16 +80,16 @@ def stream_cohort_genders(spark: SparkSession, path: str, output: str | None = N
     store.create_tables([STATEMENTS, COHORT_GENDERS])
     arrivals = union_all(source.read_stream(table, pace.max_files) for table in (PATIENTS, CONDITIONS))
 
-    def add(statements: DataFrame, mark: str) -> None:
-        arrived = scratch_table(statements.distinct())
-        old = store.read(STATEMENTS).join(arrived, "patient_id", "left_semi")
+    def add(rows: DataFrame, mark: str) -> None:
+        arrived = scratch_table(rows.select(*STATEMENTS.columns).distinct())
+        old = having_key_in(store.read(STATEMENTS), arrived, "patient_id")
         with store.batch(mark) as batch:
             new = batch.append(STATEMENTS, lookup(arrived, old, STATEMENTS.columns, "left_anti"))
             gains = [_memberships(new, old.unionByName(new)), _memberships(old, new), store.read(COHORT_GENDERS)]
             totals = union_all(gains).groupBy("condition_text", "gender").agg(F.expr("sum(n_patients) AS n_patients"))
             batch.replace(COHORT_GENDERS, totals)
 
-    run_stream(COHORT_GENDERS.name, arrivals.where("patient_id IS NOT NULL").select(*STATEMENTS.columns), store, add, pace)
+    run_stream(COHORT_GENDERS.name, arrivals.where("patient_id IS NOT NULL"), store, add, pace)
     return store.read(COHORT_GENDERS)
 
 
