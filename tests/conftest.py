@@ -9,6 +9,8 @@ from tests import awkward
 from tests.support import write_tables
 from wardlake.session import build_session
 
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        # Spares each of the many tiny writes a checksum file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and daylight saving shows up any result that depends on the zone.

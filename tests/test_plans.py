@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings
+from wardlake.operators import keyed
 from wardlake.operators.integrity import split_valid
-from wardlake.operators.keyed import first_per_key, with_group_totals
 from wardlake.reports import audits, dashboard, extraction, files, previews
 from wardlake.reports.drilldown import drill_down
 from wardlake.session import shared_folder
@@ -77,7 +77,7 @@ def test_setting_orphans_aside_shuffles_no_fact_even_if_the_patients_are_too_man
 
 def test_first_rows_are_picked_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") > 5)
-    assert re.search("WindowGroupLimit .* Partial", plan_of(first_per_key(rows, ["key"], ["id"])))
+    assert re.search("WindowGroupLimit .* Partial", plan_of(keyed.first_per_key(rows, ["key"], ["id"])))
 
 
 def test_a_hot_group_is_split_over_several_tasks(spark):
@@ -89,8 +89,9 @@ def test_a_hot_group_is_split_over_several_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, AS_IF_LARGE | thresholds):
-        joined = with_group_totals(rows, ["key"], F.expr("count(*) AS n")).withColumn("task", F.spark_partition_id())
-        hot = [row for row in joined.toArrow().to_pylist() if row["key"] == 0]
+        joined = keyed.with_group_totals(rows, ["key"], F.expr("count(*) AS n"))
+        placed = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    hot = [row for row in placed if row["key"] == 0]
     assert {row["n"] for row in hot} == {30_000}
     assert len({row["task"] for row in hot}) > 2
 
@@ -101,3 +102,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+@pytest.mark.parametrize("max_words", [0, 100])
+def test_heavy_rows_are_selected_without_a_shuffle_while_the_bitmap_is_small(spark, plan_of, monkeypatch, max_words):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_WORDS", max_words)
+    ids = [-200, -65, -64, -1, 0, 1, 63, 64, 127]
+    with settings(spark, AS_IF_LARGE):
+        rows = spark.range(-200, 200)
+        selected = keyed.select_by_id(rows, rows.where(F.col("id").isin(ids)), "id")
+        assert ("hashpartitioning" in plan_of(selected)) == (max_words == 0)
+        assert sorted(row.id for row in selected.collect()) == ids

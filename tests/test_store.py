@@ -68,3 +68,15 @@ def test_a_linked_store_never_touches_the_original(spark, store, new_row, tmp_pa
     linked.append(LEDGER, new_row)
     assert_same_rows(Store(spark, linked.path).read(LEDGER), [OLD, NEW])
     assert files_under(tmp_path) == before
+
+
+def test_obsolete_folders_are_those_that_no_table_is_read_from(store, new_row):
+    store.append(LEDGER, new_row)
+    store.create_tables([PATIENTS])
+    store.replace({LEDGER: new_row})
+    store.append(LEDGER, new_row)
+    with dying_after(LEDGER):
+        store.append(LEDGER, new_row)
+    superseded, unfinished = (path.removeprefix(store.path) for path in store.obsolete_folders())
+    assert superseded == "/batches/0000000001/processed_files.added"
+    assert unfinished.startswith("/staging/")

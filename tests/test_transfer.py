@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, read_table, rows_of
+from tests.support import assert_same_rows, read_table, rows_of, write_tables
 from wardlake.plans.transfer import TRANSFER_LOG, export_csv, import_csv, load_csv
 from wardlake.reports.inventory import sanitize_for_export, scan_table
 from wardlake.sources.store import Store
@@ -68,3 +68,10 @@ def test_transfer_files_load_wholly_or_not_at_all_and_only_once(spark, data, tmp
     ids = sorted(row[0] for row in rows_of(store.read(CONDITIONS)))
     assert ids == list(range(1, len(ids) + 1))
     assert_same_rows(load_csv(spark, data, str(tmp_path)), expected)
+
+
+def test_a_file_with_bare_line_feeds_fails_instead_of_passing_for_a_header(spark, tmp_path):
+    content = "file_name,ingested_at\na.json,2024-01-01 00:00:00\n"
+    folder = write_tables(tmp_path, {TRANSFERS: [(1, "processed_files", content)]})
+    assert_same_rows(load_csv(spark, folder, folder), [])
+    assert_same_rows(Store(spark, folder).read(TRANSFER_LOG), [(1, "processed_files", "line ends are not CRLF")])

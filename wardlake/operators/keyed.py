@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.session import scratch_table
+
+# The largest bitmap of ids that is broadcast, in words of 64 bits. It takes about 200 MB on an executor.
+MAX_BROADCAST_WORDS = 4_000_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null in its rows."""
@@ -44,6 +49,21 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).dropna().distinct(), [key], "left_semi")
 
 
+def select_by_id(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is in ``wanted``, for rows too heavy to shuffle, such as whole files.
+
+    The ids are packed into a bitmap, which holds a quarter of a billion consecutive ones within the size that
+    is broadcast. Only beyond that size are the rows shuffled.
+    """
+    word, bit = f"shiftright({key}, 6)", f"int({key} & 63)"
+    bitmap = scratch_table(
+        wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+    )
+    if bitmap.count() <= MAX_BROADCAST_WORDS:
+        bitmap = F.broadcast(bitmap)
+    return rows.join(bitmap, F.expr(f"{word} = word AND getbit(bits, {bit}) = 1"), "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to each row, like a window, but without gathering a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)

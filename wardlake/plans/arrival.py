@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.checksums import sha256
 from wardlake.operators.bundles import parse_bundles
 from wardlake.operators.listing import listed_bundles, pending_files
-from wardlake.session import checkpoint, work_folder
+from wardlake.session import checkpoint, scratch_table, work_folder
 from wardlake.sources.archive import Archive
 from wardlake.sources.fetch import fetch
 from wardlake.sources.store import Store
@@ -42,7 +42,7 @@ def classify_bundles(spark: SparkSession, path: str, output: str | None = None)
     Returns ``(delivery_id, file_name, status, reason)`` for all deliveries.
     """
     deliveries = Store(spark, path).read_documents(DELIVERIES).selectExpr("*", "content AS raw")
-    verdicts = checkpoint(
+    verdicts = scratch_table(
         parse_bundles(deliveries)
         .selectExpr("*", "if(status = 'ok', NULL, raw) AS content")
         .select(*QUARANTINE.columns)

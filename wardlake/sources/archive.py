@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import utc_date
+from wardlake.operators.keyed import select_by_id
 from wardlake.sources.folders import Folder, escape_glob
 from wardlake.tables import DELIVERIES, Table
 
@@ -53,6 +54,7 @@ class Archive:
         if labels and self.folder.find("run_label=*"):
             earliest = run_label(datetime.combine(min(labels), datetime.min.time(), UTC))
             landed = self.read().where(F.col("run_label") >= earliest)
-            new = new.join(landed, ["delivery_id", "file_name", "arrived_at"], "left_anti")
+            absent = deliveries.join(landed, ["delivery_id", "file_name", "arrived_at"], "left_anti")
+            new = select_by_id(new, absent, DELIVERIES.key)
         landing = new.withColumn("landing", F.lit(uuid.uuid4().hex))
         landing.write.partitionBy("run_label", "landing").mode("append").parquet(self.folder.url)

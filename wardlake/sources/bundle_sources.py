@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import run_timestamp
+from wardlake.operators.keyed import select_by_id
 from wardlake.sources.fetch import fetch, list_folder
 from wardlake.sources.folders import Folder
 from wardlake.sources.store import Store
@@ -37,8 +38,9 @@ class RecordedSource:
         return self.store.read(LISTING)
 
     def deliver(self, names: DataFrame, run_time: datetime) -> DataFrame:
-        wanted = self.store.read_documents(DELIVERIES).join(names, "file_name", "left_semi")
-        return wanted.selectExpr("*", "string(NULL) AS error")
+        wanted = self.store.read(DELIVERIES).join(names, "file_name", "left_semi")
+        deliveries = select_by_id(self.store.read_documents(DELIVERIES), wanted, DELIVERIES.key)
+        return deliveries.selectExpr("*", "string(NULL) AS error")
 
 
 @dataclass(frozen=True)

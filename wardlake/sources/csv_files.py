@@ -68,8 +68,9 @@ def parse_transfers(files: DataFrame) -> DataFrame:
         .selectExpr(
             *(column for column in files.columns if column != "content"),
             "transform(typed, r -> struct(r.item, r.detail, r.ingested_at)) AS records",
-            """CASE
+            r"""CASE
                 WHEN width IS NULL THEN 'unknown table'
+                WHEN contains(substring_index(content, '\r\n', 1), '\n') THEN 'line ends are not CRLF'
                 WHEN NOT quotes_close THEN 'unclosed quote'
                 WHEN exists(fields, f -> size(f) != width) THEN 'wrong number of fields'
                 WHEN exists(typed, r -> r.has_time AND r.ingested_at IS NULL) THEN 'invalid time'

@@ -33,7 +33,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._entries = self.folder.find("batches/*/*")
+        self._entries = self.folder.find("batches/*/*.*")
         self._commit_lock = threading.Lock()
 
     @classmethod
@@ -56,7 +56,7 @@ class Store:
         """The files and folders that hold a table's current rows."""
         found = []
         for entry in reversed(self._entries):
-            name, _, form = entry.rpartition("/")[2].rpartition(".")
+            name, form = _name_and_form(entry)
             if name != table.name:
                 continue
             if form == "link":
@@ -67,6 +67,17 @@ class Store:
         initial = f"{table.name}.parquet"
         return found + [f"{self.path}/{initial}"] if self.folder.exists(initial) else found
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded table versions and unfinished batches, which may go once no job or stream uses them."""
+        obsolete, replaced = self.folder.find("staging/*"), set()
+        for entry in reversed(self._entries):
+            name, form = _name_and_form(entry)
+            if name in replaced:
+                obsolete.append(entry)
+            elif form in ("whole", "link"):
+                replaced.add(name)
+        return sorted(f"{self.path}/{entry}" for entry in obsolete)
+
     def read(self, table: Table) -> DataFrame:
         locations = self.locations(table)
         if not locations:
@@ -181,3 +192,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def _name_and_form(entry: str) -> list[str]:
+    """``['patients', 'added']`` for ``batches/0000000007/patients.added``."""
+    return entry.rpartition("/")[2].rsplit(".", 1)
