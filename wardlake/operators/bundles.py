@@ -60,7 +60,7 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     * ``status``: ``ok``, ``no_patient`` or ``error``, and a ``reason`` unless it is ``ok``;
     * ``patient_pos``, ``patient_id`` and ``gender`` of the first Patient, who owns all facts of the file;
     * ``facts``: ``(pos, kind, raw_text)`` of each Condition and MedicationRequest with a non-empty text;
-    * ``document``: the parsed file, for :func:`bundle_entries` and :func:`resources_of_type`.
+    * ``document`` and ``resources``: the parsed file, for :func:`bundle_entries` and :func:`resources_of_type`.
 
     Patient and facts are meaningful only where the status is ``ok``.
     """
@@ -68,11 +68,13 @@ def parse_bundles(files: DataFrame) -> DataFrame:
         f"WHEN {test} THEN struct('{status}' AS status, '{reason}' AS reason)"
         for status, reason, test in REJECTIONS
     )
+    concepts = ", ".join(f"{table.concept}: struct<text: string>" for table in FACT_TABLES)
+    root = strict_get("document", "$[0]", f"struct<entry: {_entries_type(f'resourceType: string, {concepts}')}>")
     fact = f"struct(pos, {_kind('e.resource')} AS kind, {_raw_text('e.resource')} AS raw_text)"
     patient = _look_up("patient_pos", "resource", "struct<id: variant, gender: variant>")
     judged = (
         parse_documents(files)
-        .selectExpr("*", f"{strict_get('document', '$[0]', f'struct<entry: {_entries_type()}>')} AS root")
+        .selectExpr("*", f"{root} AS root")
         .selectExpr(
             "*",
             f"transform(root.entry, (e, pos) -> {_flaw()}) AS flaws",
@@ -87,6 +89,7 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     return judged.selectExpr(
         *(column for column in files.columns if column != "content"),
         "document",
+        "root.entry.resource AS resources",
         f"""inline(array(struct(
             coalesce(rejection.status, 'ok') AS status,
             rejection.reason AS reason,
@@ -121,16 +124,14 @@ def bundle_entries(bundles: DataFrame, fields: str = "id: string") -> DataFrame:
     """
     routes = " ".join(f"WHEN kind = '{table.kind}' THEN '{table.name}'" for table in FACT_TABLES)
     return (
-        bundles.selectExpr(
-            "* EXCEPT (document, facts)", f"{_resources()} AS basic", f"{_resources(fields)} AS wanted"
-        )
-        .selectExpr("* EXCEPT (basic, wanted)", "posexplode(arrays_zip(basic, wanted)) AS (pos, views)")
+        bundles.selectExpr("* EXCEPT (document, facts)", f"{_resource_fields(fields)} AS wanted")
+        .selectExpr("* EXCEPT (resources, wanted)", "posexplode(arrays_zip(resources, wanted)) AS (pos, entry)")
         .selectExpr(
-            "* EXCEPT (views)",
-            "views.basic.resourceType AS resource_type",
-            f"{_kind('views.basic')} AS kind",
-            f"nullif({_raw_text('views.basic')}, '') AS raw_text",
-            "views.wanted AS resource",
+            "* EXCEPT (entry)",
+            "entry.resources.resourceType AS resource_type",
+            f"{_kind('entry.resources')} AS kind",
+            f"nullif({_raw_text('entry.resources')}, '') AS raw_text",
+            "entry.wanted AS resource",
         )
         .selectExpr(
             "*", f"CASE WHEN pos = patient_pos THEN '{PATIENTS.name}' {routes} ELSE 'ignored' END AS route"
@@ -140,16 +141,15 @@ def bundle_entries(bundles: DataFrame, fields: str = "id: string") -> DataFrame:
 
 def resources_of_type(resource_type: str, fields: str) -> Column:
     """A parsed bundle's resources of one type, in order, as an array of structs with the given ``fields``."""
-    return F.expr(f"filter({_resources(fields)}, resource -> resource.resourceType = '{resource_type}')")
+    return F.expr(f"filter({_resource_fields(fields)}, (r, pos) -> resources[pos].resourceType = '{resource_type}')")
 
 
-def _entries_type(fields: str | None = None) -> str:
-    """The type of a bundle's entries with the given fields of their resources, or with those of facts."""
-    fields = fields or ", ".join(f"{table.concept}: struct<text: string>" for table in FACT_TABLES)
-    return f"array<struct<resource: struct<resourceType: string, {fields}>>>"
+def _entries_type(fields: str) -> str:
+    return f"array<struct<resource: struct<{fields}>>>"
 
 
-def _resources(fields: str | None = None) -> str:
+def _resource_fields(fields: str) -> str:
+    """SQL for an array with the given fields of each entry's resource."""
     return f"{strict_get('document', '$[0].entry', _entries_type(fields))}.resource"
 
 

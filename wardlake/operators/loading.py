@@ -31,7 +31,7 @@ def skip_loaded(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def loadable_bundles(deliveries: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The first accepted delivery of each bundle name, leaving out the names in ``ledger``."""
-    accepted = accepted_bundles(deliveries.where(is_bundle_name("file_name"))).drop("document")
+    accepted = accepted_bundles(deliveries.where(is_bundle_name("file_name"))).drop("document", "resources")
     first = first_per_key(accepted, ["file_name"], LOAD_ORDER)
     if ledger is None:
         return first

@@ -71,7 +71,7 @@ def load_deliveries(deliveries: DataFrame, store: Store, run_time: datetime, mar
     store.create_tables(LOADER_TABLES)
     run_id = uuid.uuid4().hex
     offered = deliveries.where(is_bundle_name("file_name")).select(*DELIVERIES.columns)
-    verdicts = checkpoint(parse_bundles(offered).drop("document", "patient_pos"))
+    verdicts = checkpoint(parse_bundles(offered).drop("document", "resources", "patient_pos"))
     decided = in_order(skip_loaded(verdicts, store.read(LEDGER)), *LOAD_ORDER).withColumns(
         {"run_id": F.lit(run_id), "ingested_at": run_timestamp(run_time)}
     )
