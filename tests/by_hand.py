@@ -48,7 +48,7 @@ def _require(value, expected_type):
     return value
 
 
-def judge(delivery):
+def classify(delivery):
     """Fill in a delivery's status and, if it is sound, its patient and its ``(pos, kind, raw_text)`` facts."""
     try:
         root = json.loads(delivery.content.decode(), parse_constant=lambda word: _require(word, ()))
@@ -74,9 +74,9 @@ def judge(delivery):
 
 @cache
 def deliveries(folder):
-    """All deliveries, judged, in load order."""
-    judged = (judge(Delivery(*row)) for row in read_table(folder, DELIVERIES))
-    return sorted(judged, key=lambda delivery: (delivery.arrived_at, delivery.file_name, delivery.delivery_id))
+    """All deliveries, classified, in load order."""
+    classified = (classify(Delivery(*row)) for row in read_table(folder, DELIVERIES))
+    return sorted(classified, key=lambda delivery: (delivery.arrived_at, delivery.file_name, delivery.delivery_id))
 
 
 def accepted(folder):

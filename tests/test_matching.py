@@ -103,3 +103,12 @@ def test_similar_sets_at_the_threshold_with_a_common_core_and_giants(spark, max_
     rows = [(owner, element) for owner, record in records.items() for element in record]
     members = spark.createDataFrame(rows + rows[-500:], "patient_id STRING, element BIGINT")
     assert_finds_similar(rows_of(similarity.similar_sets(members, 10, max_bucket_size)), records)
+
+
+def test_groups_of_equal_sets_give_every_pair_once(spark):
+    records = {f"{n} of many": set(range(12)) for n in range(250)} | {f"{n} of few": set(range(13)) for n in range(120)}
+    records |= {"0 alone": set(range(1, 13)), "unlike": set(range(50, 62)), "unlike too": set(range(50, 62))}
+    rows = [(owner, element) for owner, record in records.items() for element in record]
+    found = rows_of(similarity.similar_sets(spark.createDataFrame(rows, "patient_id STRING, element BIGINT"), 10))
+    assert_finds_similar(found, records)
+    assert len(found) == 371 * 370 // 2 + 1

@@ -6,6 +6,7 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, day, numbered, rows_of, write_tables
@@ -56,10 +57,10 @@ def table_of(spark, folders, table, rows):
 
 @FEW_TABLES
 @given(contents=st.lists(FILES, min_size=15, max_size=25))
-def test_any_bundle_is_judged_as_by_hand(spark, tmp_path_factory, contents):
+def test_any_bundle_is_classified_as_by_hand(spark, tmp_path_factory, contents):
     rows = numbered(("a.json", day(0), content) for content in contents)
     for found in parse_bundles(table_of(spark, tmp_path_factory, DELIVERIES, rows)).drop("document").collect():
-        expected = by_hand.judge(by_hand.Delivery(*rows[found.delivery_id - 1]))
+        expected = by_hand.classify(by_hand.Delivery(*rows[found.delivery_id - 1]))
         assert found.status == expected.status
         if found.status == "ok":
             assert (found.patient_id, found.gender) == (expected.patient_id, expected.gender)
@@ -87,9 +88,12 @@ def test_missing_rows_are_the_multiset_difference(spark, tmp_path_factory, share
     assert_same_rows(found, (Counter(wanted) - Counter(present)).elements())
 
 
-def test_very_many_missing_copies_of_one_row_all_come_back(spark):
-    copies = spark.range(2 * merge.COPIES_PER_PIECE + 10).selectExpr("TIMESTAMP '2024-01-01' AS ingested_at")
-    assert merge.missing_rows(copies, copies.limit(3)).count() == 2 * merge.COPIES_PER_PIECE + 7
+def test_very_many_missing_copies_of_one_row_come_back_from_several_tasks(spark):
+    copies = spark.range(8 * merge.COPIES_PER_PIECE + 10).selectExpr("TIMESTAMP '2024-01-01' AS ingested_at")
+    per_task = merge.missing_rows(copies, copies.limit(3)).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in rows_of(per_task)]
+    assert sum(counts) == 8 * merge.COPIES_PER_PIECE + 7
+    assert len(counts) > 1
 
 
 def test_ids_have_no_gaps_across_uneven_and_empty_partitions(spark):

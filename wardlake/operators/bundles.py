@@ -1,4 +1,4 @@
-"""Parse, judge and flatten FHIR bundles, inside the scan and without a shuffle.
+"""Parse, classify and flatten FHIR bundles, inside the scan and without a shuffle.
 
 Bundles are read as variants. ``from_json`` would not do: it accepts text after the document, turns numbers
 into strings and cannot tell an absent key, which is harmless, from a null one, which spoils the file.
@@ -55,7 +55,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
 
 def parse_bundles(files: DataFrame) -> DataFrame:
-    """Judge each file as a whole and pull out what the loader needs. ``content`` is replaced by:
+    """Classify each file as a whole and pull out what the loader needs. ``content`` is replaced by:
 
     * ``status``: ``ok``, ``no_patient`` or ``error``, and a ``reason`` unless it is ``ok``;
     * ``patient_pos``, ``patient_id`` and ``gender`` of the first Patient, who owns all facts of the file;
@@ -72,7 +72,7 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     root = strict_get("document", "$[0]", f"struct<entry: {_entries_type(f'resourceType: string, {concepts}')}>")
     fact = f"struct(pos, {_kind('e.resource')} AS kind, {_raw_text('e.resource')} AS raw_text)"
     patient = _look_up("patient_pos", "resource", "struct<id: variant, gender: variant>")
-    judged = (
+    classified = (
         parse_documents(files)
         .selectExpr("*", f"{root} AS root")
         .selectExpr(
@@ -86,7 +86,7 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     )
     # The optimizer copies the definition of a column into each filter on it, which would parse a file many
     # times over. It cannot do so with the output of a generator, so the results pass through inline().
-    return judged.selectExpr(
+    return classified.selectExpr(
         *(column for column in files.columns if column != "content"),
         "document",
         "root.entry.resource AS resources",
@@ -133,9 +133,7 @@ def bundle_entries(bundles: DataFrame, fields: str = "id: string") -> DataFrame:
             f"nullif({_raw_text('entry.resources')}, '') AS raw_text",
             "entry.wanted AS resource",
         )
-        .selectExpr(
-            "*", f"CASE WHEN pos = patient_pos THEN '{PATIENTS.name}' {routes} ELSE 'ignored' END AS route"
-        )
+        .selectExpr("*", f"CASE WHEN pos = patient_pos THEN '{PATIENTS.name}' {routes} ELSE 'ignored' END AS route")
     )
 
 

@@ -17,6 +17,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply over all cores.
+
+    The number of partitions is fixed, since adaptive execution would merge them for their small present size.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in a new column ``position``.
 

@@ -1,7 +1,8 @@
 """Find pairs of patients whose sets of elements are nearly the same.
 
 MinHash bands propose pairs (Broder, 1997), and each proposal is then measured on the whole sets. A pair at the
-threshold is proposed with a probability of 99.5%, and more similar ones with more.
+threshold is proposed with a probability of 99.5%, and more similar ones with more. Of patients with equal sets
+only one takes part in the search, and stands for the others.
 """
 
 from fractions import Fraction
@@ -9,7 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.keyed import lookup, with_group_totals
+from wardlake.functions.checksums import multiset_checksum
+from wardlake.operators.keyed import deal_out, lookup, with_group_totals
 from wardlake.session import checkpoint, scratch_table
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -22,6 +24,9 @@ ROWS_PER_PIECE = 10_000
 # A bucket with more patients than this is divided further before its members are compared.
 MAX_BUCKET_SIZE = 200
 
+# Patients with equal sets are written into the result in blocks of about this many.
+COPIES_PER_BLOCK = 100
+
 
 def similar_sets(members: DataFrame, min_size: int, max_bucket_size: int = MAX_BUCKET_SIZE) -> DataFrame:
     """``(patient_a, patient_b, similarity)`` from ``members (patient_id, element)``, which may repeat.
@@ -30,13 +35,17 @@ def similar_sets(members: DataFrame, min_size: int, max_bucket_size: int = MAX_B
     """
     pieces = checkpoint(_set_pieces(members))
     sketches = checkpoint(_sketches(_elements(pieces)).where(f"size >= {min_size}"))
-    buckets = sketches.selectExpr("* EXCEPT (bands)", "explode(bands) AS bucket")
-    shared = scratch_table(buckets.groupBy("bucket").count().where("count > 1"))
-    small = lookup(buckets, shared.where(f"count <= {max_bucket_size}"), ["bucket"], "left_semi")
-    crowded = shared.where(f"count > {max_bucket_size}")
-    if not crowded.isEmpty():
-        small = small.unionByName(_divide(checkpoint(lookup(buckets, crowded, ["bucket"], "left_semi")), pieces))
-    return _measure(scratch_table(_proposals(checkpoint(small))), pieces)
+    equals = scratch_table(
+        sketches.groupBy("checksum")
+        .agg(F.expr("min(patient_id) AS delegate"), F.expr("count(*) AS n_copies"))
+        .where("n_copies > 1")
+    )
+    grouped = lookup(sketches, equals, ["checksum"])
+    searched = grouped.where("delegate IS NULL OR delegate = patient_id")
+    buckets = checkpoint(_shared_buckets(searched, pieces, max_bucket_size))
+    found = _measure(scratch_table(_proposals(buckets)), pieces)
+    identical = equals.selectExpr("delegate AS patient_a", "delegate AS patient_b", "1D AS similarity")
+    return _for_all_copies(found.unionByName(identical), grouped.where("delegate IS NOT NULL"))
 
 
 def _set_pieces(members: DataFrame) -> DataFrame:
@@ -55,16 +64,28 @@ def _elements(pieces: DataFrame) -> DataFrame:
 
 
 def _sketches(elements: DataFrame) -> DataFrame:
-    """Each set's size, its band hashes, and a ``parity`` word in which each element flips one bit."""
+    """Each set's size, checksum and band hashes, and a ``parity`` word in which each element flips one bit."""
     minima = [f"min(hash(element, {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
     bands = ", ".join(f"xxhash64({band}, {', '.join(minima[band::BANDS])})" for band in range(BANDS))
     return elements.groupBy("patient_id").agg(
         F.expr("count(*) AS size"),
+        multiset_checksum("element").alias("checksum"),
         F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS parity"),
         F.expr(f"array({bands}) AS bands"),
     )
 
 
+def _shared_buckets(sketches: DataFrame, pieces: DataFrame, max_bucket_size: int) -> DataFrame:
+    """``(patient_id, size, parity, bucket)`` for each band hash that more than one patient has."""
+    buckets = sketches.selectExpr("patient_id", "size", "parity", "explode(bands) AS bucket")
+    shared = scratch_table(buckets.groupBy("bucket").count().where("count > 1"))
+    small = lookup(buckets, shared.where(f"count <= {max_bucket_size}"), ["bucket"], "left_semi")
+    crowded = shared.where(f"count > {max_bucket_size}")
+    if crowded.isEmpty():
+        return small
+    return small.unionByName(_divide(checkpoint(lookup(buckets, crowded, ["bucket"], "left_semi")), pieces))
+
+
 def _divide(buckets: DataFrame, pieces: DataFrame) -> DataFrame:
     """Divide crowded buckets by their members' rarest elements, which separates no similar pair.
 
@@ -105,6 +126,24 @@ def _measure(proposals: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
+def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Repeat each pair for all patients that its two members stand for. A large group is shared out in blocks."""
+    n_blocks = f"coalesce(n_copies, 1) DIV {COPIES_PER_BLOCK} + 1"
+    of_a = copies.selectExpr("delegate AS patient_a", "patient_id AS copy_a")
+    of_b = copies.selectExpr(
+        "delegate AS patient_b", "patient_id AS copy_b", f"pmod(xxhash64(patient_id), {n_blocks}) AS block"
+    )
+    sized = lookup(pairs, copies.selectExpr("delegate AS patient_b", "n_copies").distinct(), ["patient_b"])
+    blocks = sized.join(of_a, "patient_a", "left").selectExpr("*", f"explode(sequence(0, {n_blocks} - 1)) AS block")
+    return (
+        deal_out(blocks, "patient_b", "block")
+        .join(of_b, ["patient_b", "block"], "left")
+        .where("patient_a != patient_b OR copy_a < copy_b")
+        .selectExpr("coalesce(copy_a, patient_a) AS a", "coalesce(copy_b, patient_b) AS b", "similarity")
+        .selectExpr("least(a, b) AS patient_a", "greatest(a, b) AS patient_b", "similarity")
+    )
+
+
 def _reaches_threshold(part: str, whole: str) -> str:
     """SQL for ``part / whole >= MIN_SIMILARITY``, in integers so that a pair at the threshold counts."""
     return f"{MIN_SIMILARITY.denominator} * ({part}) >= {MIN_SIMILARITY.numerator} * ({whole})"

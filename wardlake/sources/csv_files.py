@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, table: StoredTable, path: str) -> DataFrame:
 def parse_transfers(files: DataFrame) -> DataFrame:
     """Replace the ``content`` of each CSV file by its ``records`` and the ``reason`` why it fails, if it does.
 
-    A record is ``(item, detail, ingested_at)``. A file is judged within its own row, so nothing is shuffled.
+    A record is ``(item, detail, ingested_at)``. A file is checked within its own row, so nothing is shuffled.
     Spark's CSV functions are of no use here, since they forgive an unclosed quote.
     """
     widths = ", ".join(f"'{table.name}', {len(table.value_columns)}" for table in STORED_TABLES)

@@ -103,9 +103,7 @@ class Store:
         reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(
-            f"{escape_glob(self.path)}/{{{table.name}.parquet,batches/*/{table.name}.added}}"
-        )
+        return reader.parquet(f"{escape_glob(self.path)}/{{{table.name}.parquet,batches/*/{table.name}.added}}")
 
     @contextmanager
     def batch(self, mark: str | None = None) -> Iterator["Batch"]:
