@@ -32,7 +32,8 @@ def test_load_ask_and_migrate(run, tmp_path):
     database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     assert [run("migrate", store, database) for _ in range(2)] == ["migrated\n", "skipped\n"]
 
-    run("job", "export_csv", store, tmp_path / "export")
+    run("migrate", database, tmp_path / "back")
+    run("job", "export_csv", tmp_path / "back", tmp_path / "export")
     run("import-csv", copy, tmp_path / "export")
     run("report", "top_medications", copy, "--output", tmp_path / "top")
     assert pq.read_table(tmp_path / "top").to_pylist() == [{"medication_text": "Salve", "count": 1}]
@@ -43,5 +44,11 @@ def test_invalid_tables_give_their_own_exit_status(run, awkward_data, tmp_path):
     assert run("migrate", awkward_data, tmp_path, status=EXIT_INVALID_DATA) == "refused\n"
 
 
+def test_a_missing_table_is_named_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "top_conditions", str(tmp_path)])
+    assert "has no table conditions" in capsys.readouterr().err
+
+
 def test_everything_that_runs_by_name_is_documented():
     assert all(function.__doc__ for function in (catalog.REPORTS | catalog.JOBS | catalog.STREAMS).values())

@@ -19,8 +19,8 @@ from wardlake.tables import CONDITIONS
 # How many patients make a set of conditions frequent.
 FREQUENT_SET = Support(at_least=5, one_in=200)
 
-# Two conditions are of one family if at least one in this many patients with either has both.
-FAMILY_OVERLAP_ONE_IN = 10
+# Two conditions are of one family if so many of the patients with either have both.
+FAMILY_LINK = Support(at_least=3, one_in=10)
 
 
 def comorbidity_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -49,8 +49,8 @@ def comorbidity_groups(spark: SparkSession, path: str) -> DataFrame:
     """Each common condition with its family: all that chains of strongly overlapping cohorts connect it to."""
     baskets, _, support = _condition_baskets(spark, path, COMMON)
     common = checkpoint(baskets.cohort_sizes().where(f"n_patients >= {support}"))
-    pairs = _describe_pairs(baskets.frequent_pairs(COMMON.at_least), common)
-    links = pairs.where(f"{FAMILY_OVERLAP_ONE_IN} * n_both >= n_a + n_b - n_both")
+    pairs = _describe_pairs(baskets.frequent_pairs(FAMILY_LINK.at_least), common)
+    links = pairs.where(f"{FAMILY_LINK.one_in} * n_both >= n_a + n_b - n_both")
     members = with_components(common, "item", links.selectExpr("item_a AS a", "item_b AS b"))
     return with_group_totals(
         members, ["component"], F.expr("min(fact_text) AS group_label"), F.expr("count(*) AS group_size")

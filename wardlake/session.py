@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load run compiles more classes than the default cache holds, so each run would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's state has a row for each distinct text, free notes included, and so is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
