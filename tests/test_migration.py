@@ -32,10 +32,12 @@ from wardlake.plans.ingest import ingest
 from wardlake.plans.migration import (
     MIGRATION_REPORT,
     SET_ASIDE,
+    MigrationError,
     Outcome,
     catch_up,
     count_rows,
     fit_for_keys,
+    is_migrated,
     merge_into_database,
     migrate,
 )
@@ -152,6 +154,15 @@ def test_a_migration_that_stopped_inside_any_table_is_finished(sound, target, ta
     assert target.read(SUMMARY_OF[CONDITIONS]).count() == 10
 
 
+def test_a_target_that_loses_rows_gets_no_summaries_and_is_not_skipped(sound, folder, monkeypatch):
+    append = folder.append
+    with monkeypatch.context() as patch, pytest.raises(MigrationError):
+        patch.setattr(folder, "append", lambda table, rows: append(table, rows.limit(2)))
+        migrate(sound, folder, RUN_TIME)
+    assert not any(map(folder.has_rows, SUMMARY_TABLES))
+    assert not is_migrated(folder)
+
+
 def test_catching_up_adds_only_what_is_missing(sound, sound_in_june, target):
     migrate(sound_in_june, target, RUN_TIME)
     old_rows = set(rows_of(target.read(CONDITIONS)))

@@ -48,6 +48,10 @@ class Store:
     def exists(self, table: Table) -> bool:
         return bool(self.locations(table))
 
+    def has_rows(self, table: Table) -> bool:
+        rows = scan(self.spark, table, self.locations(table))
+        return bool(rows.inputFiles()) and not rows.isEmpty()
+
     def has_mark(self, label: str) -> bool:
         """Whether a batch with this label was committed."""
         return any(entry.endswith(f"/{label}.mark") for entry in self._entries)
