@@ -98,6 +98,19 @@ def test_a_restart_after_any_write_equals_an_uninterrupted_run(spark, original,
     assert contents(Store(spark, path)) == after_one_run
 
 
+def test_losing_all_shuffle_output_at_each_write_changes_no_row_and_no_id(spark, original, after_one_run, monkeypatch):
+    environment, write_files = spark._jvm.org.apache.spark.SparkEnv.get(), Store.write_files
+
+    def lose_executor_and_write(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        write_files(*arguments)
+
+    monkeypatch.setattr(Store, "write_files", lose_executor_and_write)
+    store = original.branch()
+    load_deliveries(original.read_documents(DELIVERIES), store, RUN_TIME)
+    assert contents(store) == after_one_run
+
+
 def test_a_folder_is_loaded_in_order_of_name(spark, awkward_data, tmp_path):
     latest = {d.file_name: d for d in by_hand.deliveries(awkward_data)}
     folder = tmp_path / "in box"

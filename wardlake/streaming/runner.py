@@ -66,7 +66,7 @@ def upsert_stream(totals: DataFrame, keys: Sequence[str], output: Store, table:
 
     def merge(changed: DataFrame, mark: str) -> None:
         with output.batch(mark) as batch:
-            batch.replace(table, upsert(output.read(table), checkpoint(changed), keys))
+            batch.replace(table, upsert(output.read(table), checkpoint(changed), keys).hint("rebalance"))
 
     output.create_tables([table])
     run_stream(table.name, totals, output, merge, pace)
