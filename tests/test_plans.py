@@ -5,9 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
-from wardlake.operators import keyed
-from wardlake.operators.integrity import split_valid
+from tests.support import assert_same_rows, rows_of, settings
+from wardlake.operators import integrity, keyed
 from wardlake.reports import audits, dashboard, extraction, files, previews
 from wardlake.reports.drilldown import drill_down
 from wardlake.session import shared_folder
@@ -70,9 +69,18 @@ def test_a_drill_down_pushes_its_text_into_the_scan(spark, large, plan_of):
 
 
 def test_setting_orphans_aside_shuffles_no_fact_even_if_the_patients_are_too_many_to_broadcast(spark, large, plan_of):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        kept, _ = split_valid(Store(spark, large).read_all(CLINICAL_TABLES))
-        assert "hashpartitioning" not in plan_of(kept[CONDITIONS])
+    kept, _ = integrity.split_valid(Store(spark, large).read_all(CLINICAL_TABLES))
+    assert "hashpartitioning" not in plan_of(kept[CONDITIONS])
+
+
+def test_too_many_orphans_for_a_broadcast_are_joined_once_with_the_same_result(spark, large, plan_of, monkeypatch):
+    records = Store(spark, large).read_all(CLINICAL_TABLES)
+    expected_kept, expected_aside = integrity.split_valid(records)
+    monkeypatch.setattr(integrity, "MAX_BROADCAST_BYTES", 0)
+    kept, set_aside = integrity.split_valid(records)
+    assert "Join" not in plan_of(kept[CONDITIONS])
+    assert_same_rows(kept[CONDITIONS], rows_of(expected_kept[CONDITIONS]))
+    assert_same_rows(set_aside, rows_of(expected_aside))
 
 
 def test_first_rows_are_picked_before_the_shuffle(spark, plan_of):

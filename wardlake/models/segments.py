@@ -85,10 +85,9 @@ def _group_means(vectors: DataFrame, n_items: int, grouping: Grouping) -> tuple[
     partial_sums = vectors.select("items").mapInArrow(
         partial(_sum_groups, grouping, n_items), "group BIGINT, coordinate BIGINT, total BIGINT"
     )
-    sums = partial_sums.groupBy("group", "coordinate").sum("total").toArrow().sort_by(
-        [("group", "ascending"), ("coordinate", "ascending")]
-    )
-    totals = sums["sum(total)"].to_numpy().reshape(-1, n_items + 1)
+    sums = partial_sums.groupBy("group", "coordinate").agg(F.expr("sum(total) AS total")).toArrow()
+    in_order = sums.sort_by([("group", "ascending"), ("coordinate", "ascending")])
+    totals = in_order["total"].to_numpy().reshape(-1, n_items + 1)
     return totals[:, :-1] / totals[:, -1:] / RESOLUTION, totals[:, -1]
 
 

@@ -1,8 +1,8 @@
 """Count which texts patients have together, without pairing up the rows of any patient.
 
-Only common texts can be common together. A text that one patient in s has is one of at most s times the mean
-record size such texts, however many patients there are. So each patient is reduced to a *basket*, the sorted
-numbers of their common texts, whose length has that bound even for an id that holds a third of all rows.
+Only common texts can be common together, and they are few however many patients there are: with twelve rows per
+patient, at most 12,000 texts can each belong to one patient in 1,000. So each patient is reduced to a *basket*, the
+sorted numbers of their common texts, whose length has that bound even for an id that holds a third of all rows.
 Each task then tallies its own baskets, and only its totals are shuffled.
 """
 

@@ -24,6 +24,10 @@ CHECKS = {
 # The number of offending ids that a report shows for each check.
 SAMPLE_SIZE = 5
 
+# The most memory that the offending ids may take as a broadcast, and what an id takes beyond its own bytes.
+MAX_BROADCAST_BYTES = 200 * 1024 * 1024
+OVERHEAD_BYTES_PER_ID = 150
+
 
 def violations(records: Records) -> DataFrame:
     """``(check_name, patient_id, n_rows)`` for each id that fails a check. One aggregation, no join."""
@@ -70,14 +74,20 @@ def split_valid(records: Records) -> tuple[Records, DataFrame]:
     """Separate the rows that pass the checks from patients without a usable id and facts without a patient.
 
     Returns the kept tables, and the other rows in the form of :func:`all_rows` with a ``reason``. The facts
-    are joined to the offending ids, not to the patients: while those are few, no fact is shuffled.
+    are joined to the offending ids, not to the patients. While those fit into a broadcast, no fact is shuffled.
+    Beyond that the facts are shuffled once and saved, since a migration reads them several times.
     """
     unusable = rows_per_patient(records).where(f"patient_rows = 0 OR {INVALID_ID}")
-    unusable_ids = scratch_table(unusable.select("patient_id"))
+    unusable_ids = scratch_table(unusable.selectExpr("patient_id", "true AS is_unusable"))
+    n_bytes = unusable_ids.selectExpr(f"sum(octet_length(patient_id) + {OVERHEAD_BYTES_PER_ID})").first()[0] or 0
     kept = {**records, PATIENTS: records[PATIENTS].where(f"NOT {INVALID_ID}")}
     others = {PATIENTS: records[PATIENTS].where(INVALID_ID)}
     for table in FACT_TABLES:
-        kept[table] = lookup(records[table], unusable_ids, ["patient_id"], "left_anti")
-        others[table] = lookup(records[table], unusable_ids, ["patient_id"], "left_semi")
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            flagged = lookup(records[table], F.broadcast(unusable_ids), ["patient_id"])
+        else:
+            flagged = scratch_table(lookup(records[table], unusable_ids, ["patient_id"]))
+        kept[table] = flagged.where("is_unusable IS NULL").drop("is_unusable")
+        others[table] = flagged.where("is_unusable")
     reason = f"if(item != '', '{ORPHAN_REASON}', '{INVALID_ID_REASON}') AS reason"
     return kept, all_rows(others).selectExpr("*", reason)

@@ -15,6 +15,8 @@ from wardlake.operators.keyed import deal_out, lookup, with_group_totals
 from wardlake.session import checkpoint, scratch_table
 
 MIN_SIMILARITY = Fraction(4, 5)
+
+# Keep the product above 100. Spark compiles fewer aggregates into a single method, too long for the JVM to optimise.
 BANDS = 18
 HASHES_PER_BAND = 6
 
