@@ -35,6 +35,15 @@ def with_components(
     return checkpoint(_relabel(nodes.withColumn("component", F.col(key)), "component", roots))
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the links ``(a, b)`` to a forest inside one task, in which ``root`` is the smallest node of each tree."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -56,9 +65,5 @@ def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in links]).dictionary_encode()
     a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(ends.dictionary)), a, b)
     yield pa.record_batch({"node": ends.dictionary, "parent": ends.dictionary.take(root)})

@@ -10,6 +10,9 @@ from wardlake.session import scratch_table
 
 # The largest bitmap of ids that is broadcast, in words of 64 bits. It takes about 200 MB on an executor.
 MAX_BROADCAST_WORDS = 4_000_000
+# The largest other table that is broadcast, and what a hash table spends on a row besides its values.
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 48
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -52,6 +55,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a saved table, and mark it for broadcast if it is within bounds. A larger one will be shuffled."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    size = table.select(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null ``key`` occurs in ``others``. It may be hot on both sides."""
     return lookup(rows, others.select(key).dropna().distinct(), [key], "left_semi")
