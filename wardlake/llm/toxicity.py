@@ -4,8 +4,9 @@ A text is the weighted average of the vectors of its character n-grams, so a mis
 shares most of its vectors with the word it hides. Embeddings and softmax are trained together, in numpy.
 
 Toxic words are a tiny part of a toxic text, and a vector for every n-gram would learn the rest by heart. So Spark
-first counts in which training texts each n-gram occurs. Those that go with the label get a vector of their own; all
-others share one, and weigh little in the average. Scoring reads every text whole and shuffles nothing.
+first counts in which training texts each n-gram occurs. Those that go with the label get a vector of their own, and
+weigh the more in the average the more clearly they do. All others share one vector and weigh little. Scoring reads
+every text whole and shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,10 @@ THRESHOLD = 0.3
 # The first two embeddings: that of all n-grams without their own, and that of the end of a text.
 SHARED, END = 0, 1
 SHARED_WEIGHT, END_WEIGHT = 0.002, 10.0
+# An n-gram has weight 1 at this log ratio of its rates in toxic and clean texts, given at least this G statistic.
+FULL_LOG_RATIO, FULL_EVIDENCE = 5, 30
 LEARNING_RATE = 0.05
+BAGS = "id long, toxic int, rows array<int>, counts array<long>"
 SCORING_BYTES, TRAINING_BYTES = 4 << 20, 256 << 10
 
 
@@ -37,24 +41,25 @@ class Training:
     """How to train.
 
     At most ``max_rows_per_class`` toxic and as many clean documents are used, chosen by a hash of their ids and
-    weighted back to their true shares. Only their counts of at most ``max_subwords`` n-grams reach the Spark
-    application's main process. ``min_evidence`` is the G statistic that earns an n-gram its own vector.
+    weighted back to their true shares. Only their counts of at most ``max_subwords`` n-grams are collected.
+    ``min_evidence`` is the G statistic that earns an n-gram its own vector.
     """
 
     max_rows_per_class: int = 4000
     max_subwords: int = 4000
-    min_evidence: float = 16.0
+    min_evidence: float = 10.0
     dimension: int = 8
-    steps: int = 300
+    steps: int = 100
     decay: float = 0.01
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has the rows ``SHARED`` and ``END``, and then one for each of the hash ``buckets``."""
+    """``weights`` and ``embeddings`` have the rows ``SHARED`` and ``END``, and then one for each of ``buckets``."""
 
     buckets: np.ndarray
+    weights: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
 
@@ -68,7 +73,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             # The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors.
             logits = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-            values = _weights(len(logits))[:, np.newaxis] * np.stack([logits, np.ones_like(logits)], axis=1)
+            values = self.weights[:, np.newaxis] * np.stack([logits, np.ones_like(logits)], axis=1)
             rows, scores = _row_of_bucket(self.buckets), np.empty(len(texts))
             for slab in text_slabs(texts, SCORING_BYTES):
                 total, weight = (subword_sums(texts[slab], rows, values) + values[END]).T
@@ -100,9 +105,9 @@ def train(
     classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
     chosen = F.broadcast(union_all(bounded_sample(rows, training.max_rows_per_class, "id") for rows in classes))
     examples = scratch_table(first_per_key(deal_out(texts.join(chosen, "id"), "id"), ["id"], ["text"]))
-    buckets = _telling_buckets(examples, sampled, training)
-    bags = examples.mapInArrow(partial(_bags, buckets), "toxic int, rows array<int>, counts array<long>").toArrow()
-    return ToxicityModel(buckets, *_fit(bags, 2 + len(buckets), available / np.maximum(sampled, 1), training))
+    buckets, weights = _telling_buckets(examples, sampled, training)
+    bags = examples.withColumn("id", F.xxhash64("id")).mapInArrow(partial(_bags, buckets), BAGS).toArrow().sort_by("id")
+    return ToxicityModel(buckets, weights, *_fit(bags, weights, available / np.maximum(sampled, 1), training))
 
 
 def drop_toxic(
@@ -112,8 +117,8 @@ def drop_toxic(
     return docs.where(model.score(text_column) < threshold)
 
 
-def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Training) -> np.ndarray:
-    """The buckets whose presence in a text speaks most for its being toxic."""
+def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose presence in a text speaks most for its being toxic, and the weights of all embeddings."""
     counts = examples.mapInArrow(_presence, "bucket long, clean long, toxic long").groupBy("bucket").sum()
     clean, toxic = F.col("sum(clean)"), F.col("sum(toxic)")
     all_clean, all_toxic = (F.lit(int(size)) for size in class_sizes)
@@ -124,8 +129,11 @@ def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Tra
     split = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
     evidence = 2 * (split - log_likelihood(all_clean, all_toxic))
     telling = counts.where((evidence >= training.min_evidence) & (toxic * all_clean > clean * all_toxic))
+    log_ratio = F.log((toxic + 0.5) * all_clean / ((clean + 0.5) * all_toxic))
+    weight = F.pow(log_ratio / FULL_LOG_RATIO, 2) * F.least(evidence / FULL_EVIDENCE, F.lit(1.0))
     best = telling.orderBy(evidence.desc(), "bucket").limit(training.max_subwords)
-    return np.array(sorted(row.bucket for row in best.collect()), np.int64)
+    weights = dict(best.select("bucket", F.greatest(weight, F.lit(SHARED_WEIGHT))).collect())
+    return np.array(list(weights), np.int64), np.array([SHARED_WEIGHT, END_WEIGHT, *weights.values()])
 
 
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +155,15 @@ def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         counts = np.bincount(index, np.concatenate([count, np.ones(len(examples))])).astype(np.int64)
         by_text = partial(pa.ListArray.from_arrays, np.searchsorted(entries, starts).astype(np.int32))
         rows = (entries % BUCKETS).astype(np.int32)
-        yield pa.record_batch({"toxic": examples["toxic"], "rows": by_text(rows), "counts": by_text(counts)})
+        labelled = examples.select(["id", "toxic"])
+        yield labelled.append_column("rows", by_text(rows)).append_column("counts", by_text(counts))
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[slab] for batch in batches for slab in text_slabs(batch["text"], TRAINING_BYTES))
 
 
-def _fit(bags: pa.Table, size: int, class_weights: np.ndarray, training: Training) -> list[np.ndarray]:
+def _fit(bags: pa.Table, weights: np.ndarray, class_weights: np.ndarray, training: Training) -> list[np.ndarray]:
     """Minimise the cross-entropy over embeddings and output layer at once, by Adam on all examples.
 
     An empty, clean text is added to the examples, so that there is always one.
@@ -162,13 +171,13 @@ def _fit(bags: pa.Table, size: int, class_weights: np.ndarray, training: Trainin
     rows, counts = (bags[column].combine_chunks() for column in ("rows", "counts"))
     example = np.append(rows.value_parent_indices(), len(bags))
     row = np.append(rows.flatten(), END)
-    share = np.append(counts.flatten(), 1) * _weights(size)[row]
+    share = np.append(counts.flatten(), 1) * weights[row]
     share /= np.bincount(example, share)[example]
     label = np.append(bags["toxic"].to_numpy(), 0)
     importance = np.maximum(class_weights, 1)[label, np.newaxis]
     importance /= importance.mean()
 
-    random = np.random.default_rng(training.seed)
+    size, random = len(weights), np.random.default_rng(training.seed)
     parameters = [random.normal(0, 0.01, (size, training.dimension)), random.normal(0, 1, (training.dimension, 2))]
     embeddings, output = parameters
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
@@ -186,10 +195,6 @@ def _fit(bags: pa.Table, size: int, class_weights: np.ndarray, training: Trainin
     return parameters
 
 
-def _weights(size: int) -> np.ndarray:
-    return np.concatenate([[SHARED_WEIGHT, END_WEIGHT], np.ones(size - 2)])
-
-
 def _row_of_bucket(buckets: np.ndarray) -> np.ndarray:
     rows = np.full(BUCKETS, SHARED, np.min_scalar_type(2 + len(buckets)))
     rows[buckets] = 2 + np.arange(len(buckets))
