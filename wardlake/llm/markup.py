@@ -55,7 +55,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element:
-    """A node of a page. ``key`` stands for its place in the tree together with its tags and text below."""
+    """A node of a page.
+
+    ``key`` is a hash of the path to it and of the tags and text below it, ``place`` one of that path and its class.
+    """
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag, self.parent = tag, parent
@@ -64,6 +67,7 @@ class Element:
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.block = self if tag in BLOCKS or parent is None else parent.block
         self.path = _hash(f"{parent and parent.path}/{tag}") if self.block is self else parent.path
+        self.place = self.path ^ _hash(attributes.get("class", ""))
         self.parts = [tag]
         self.size = self.link_size = self.key = 0
         self.has_headline, self.has_main = tag == "h1", tag == "main"
@@ -98,7 +102,7 @@ class Page:
                 continue
             if is_end:
                 self._end(tag)
-            elif not attributes.endswith("/"):
+            elif not _closes_itself(attributes):
                 self._start(tag, attributes)
         self._close_from(0)
         self._spare_wrappers()
@@ -152,12 +156,17 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
         name = name.lower()
         yield _bounded_references(html[position : token.start()]), bool(slash), name, attributes
         position = token.end()
-        if name in RAW_TEXT and not slash and not attributes.endswith("/"):
+        if name in RAW_TEXT and not slash and not _closes_itself(attributes):
             end = re.compile(rf"</{name}[\s/>]", re.IGNORECASE).search(html, position)
             position = end.start() if end else len(html)
     yield _bounded_references(html[position:]), False, "", ""
 
 
+def _closes_itself(attributes: str) -> bool:
+    """The slash in ``<a href=/>`` belongs to the value."""
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
 def _bounded_references(text: str) -> str:
     """Python refuses numbers of thousands of digits. Eight significant ones are just as far beyond Unicode."""
     return re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text

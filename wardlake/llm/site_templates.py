@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing what each site repeats on its pages.
 
 Every block of a page is hashed with all that is below it, Spark counts the hashes per host, and subtrees that recur
-on many of a host's pages are deleted. Counting cannot see what changes from page to page, such as adverts and
-comments, or the template of a host with one page. There the page's own markup decides.
+on many of a host's pages are deleted. Counting cannot see what is new on every page, such as comments, or the
+template of a host with few pages. So a check follows, which drops what the page's own markup calls furniture.
 
 Only hashes are shuffled for counting, by host and hash, so a huge host spreads over all tasks. A host's template is
 at most ``1 / min_share`` times as large as its average page, however many pages it has.
@@ -12,7 +12,9 @@ import re
 from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlake.llm.markup import ARTICLE, BODY, MAIN, Element, Page
 from wardlake.llm.texts import whole_text
-from wardlake.operators.keyed import broadcast_if_small, lookup
+from wardlake.operators.keyed import broadcast_if_small, lookup, with_group_totals
 from wardlake.session import scratch_table
 
-SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), "in_article": pa.bool_()}))
+SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), "place": pa.int64(), "in_article": pa.bool_()}))
 OUTLINE = pa.struct({"text": pa.string(), "subtrees": SUBTREES})
 EXTRACT = pa.struct({"text": pa.string(), "template_chars": pa.int64()})
 # Every page reports this subtree, so its count is the number of the host's pages.
@@ -40,13 +42,22 @@ class Recurrence:
     min_pages: int
     min_share: float
 
-    def is_met(self, pages: Column, host_pages: Column) -> Column:
-        return (pages >= self.min_pages) & (pages >= self.min_share * host_pages)
+    def is_met(self) -> Column:
+        return F.col("pages") >= F.greatest(F.lit(self.min_pages), self.min_share * F.col("host_pages"))
 
 
-AROUND_ARTICLE = Recurrence(min_pages=3, min_share=0.5)
-# Articles quote each other, so it takes more to delete a part of one.
-INSIDE_ARTICLE = Recurrence(min_pages=5, min_share=0.9)
+@dataclass(frozen=True)
+class Thresholds:
+    """How often a subtree must recur, depending on where it stands.
+
+    Articles quote each other, so it takes the most to delete a part of one. It takes the least in a place outside
+    articles of whose subtrees ``rotation_share`` recur, for there the site rotates its menus or adverts.
+    """
+
+    inside_article: Recurrence = Recurrence(min_pages=5, min_share=0.9)
+    rotating: Recurrence = Recurrence(min_pages=3, min_share=0.005)
+    elsewhere: Recurrence = Recurrence(min_pages=3, min_share=0.5)
+    rotation_share: float = 0.8
 
 
 def host(url: Column | str) -> Column:
@@ -55,9 +66,7 @@ def host(url: Column | str) -> Column:
     return F.nullif(F.lower(name), F.lit(""))
 
 
-def site_templates(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = INSIDE_ARTICLE
-) -> DataFrame:
+def site_templates(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """``(host, template)``: the hashes of the subtrees that recur among ``pages (url, html)``.
 
     Pages with the same text count once, so that the copies of an article do not make it a template.
@@ -70,13 +79,22 @@ def site_templates(
     hosted = pages.select(host("url").alias("host"), "html").where("host IS NOT NULL")
     outlines = hosted.select("host", outline(whole_text("html")).alias("outline"))
     subtrees = outlines.select("host", F.xxhash64("outline.text").alias("content"), F.inline_outer("outline.subtrees"))
-    counts = subtrees.groupBy("host", "subtree", "in_article").agg(F.count_distinct("content").alias("pages"))
-    counts = scratch_table(counts.where(F.col("pages") >= min(around.min_pages, inside.min_pages)))
-    is_page = F.col("subtree") == WHOLE_PAGE
-    shares = lookup(counts.where(~is_page), counts.where(is_page).selectExpr("host", "pages AS host_pages"), ["host"])
-    counted = F.col("pages"), F.col("host_pages")
-    recurring = shares.where(F.when(F.col("in_article"), inside.is_met(*counted)).otherwise(around.is_met(*counted)))
-    return scratch_table(recurring.groupBy("host").agg(F.collect_set("subtree").alias("template")))
+    place = ["host", "place", "in_article"]
+    counts = subtrees.groupBy(*place, "subtree").agg(F.count_distinct("content").alias("pages"))
+    # Of the subtrees that occur once, only their number in each place is kept.
+    counts = counts.groupBy(*place, F.expr("if(pages > 1, subtree, NULL) AS subtree"))
+    counts = scratch_table(counts.agg(F.sum("pages").alias("pages")))
+
+    recurring_share = F.expr("sum(pages) FILTER (WHERE subtree IS NOT NULL) / sum(pages) AS recurring_share")
+    host_pages = counts.where(F.col("subtree") == WHOLE_PAGE).selectExpr("host", "pages AS host_pages")
+    repeated = with_group_totals(counts, place, recurring_share).where(F.col("subtree") != WHOLE_PAGE)
+    is_template = (
+        F.when(F.col("in_article"), thresholds.inside_article.is_met())
+        .when(F.col("recurring_share") >= thresholds.rotation_share, thresholds.rotating.is_met())
+        .otherwise(thresholds.elsewhere.is_met())
+    )
+    found = lookup(repeated, host_pages, ["host"]).where(is_template)
+    return scratch_table(found.groupBy("host").agg(F.collect_set("subtree").alias("template")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_column: str = "page_id") -> DataFrame:
@@ -94,23 +112,25 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_c
     @F.arrow_udf(from_arrow_type(EXTRACT))
     def extract(htmls: pa.Array, known: pa.Array) -> pa.Array:
         pairs = zip(htmls, known, strict=True)
-        return pa.array([_extract(Page(html.as_py()), set(keys.as_py() or ())) for html, keys in pairs], EXTRACT)
+        return pa.array([_extract(Page(html.as_py()), keys.values.to_numpy()) for html, keys in pairs], EXTRACT)
 
     templates = site_templates(pages) if templates is None else templates
     hosted = pages.select(F.col(id_column).alias("id"), "url", "html", host("url").alias("host"))
-    joined = lookup(hosted, broadcast_if_small(templates), ["host"])
-    extracted = joined.select("id", "url", extract(whole_text("html"), "template").alias("extracted"))
+    extraction = extract(whole_text("html"), F.coalesce("template", F.array())).alias("extracted")
+    extracted = lookup(hosted, broadcast_if_small(templates), ["host"]).select("id", "url", extraction)
     return extracted.select(F.col("id").alias(id_column), "url", "extracted.*")
 
 
-def _outline(page: Page) -> tuple[str, list[tuple[int, bool]]]:
+def _outline(page: Page) -> tuple[str, list[tuple[int, int, bool]]]:
     blocks = (element for element in page.elements[1:] if element.block is element and element.size)
-    return _main_text(page, ()), [(WHOLE_PAGE, False), *{(block.key, block.zone == ARTICLE) for block in blocks}]
+    subtrees = {(block.key, block.place, block.zone == ARTICLE) for block in blocks}
+    return _main_text(page, ()), [(WHOLE_PAGE, WHOLE_PAGE, False), *subtrees]
 
 
-def _extract(page: Page, template: Container[int]) -> tuple[str, int]:
+def _extract(page: Page, template: np.ndarray) -> tuple[str, int]:
     """If most of an article recurs, headline and all, the host holds versions of one article, which stay whole."""
-    deleted = _with_descendants(page, {element for element in page.elements if element.key in template})
+    in_template = np.isin([element.key for element in page.elements], template)
+    deleted = _with_descendants(page, set(compress(page.elements, in_template)))
     article = [(element, len(text)) for element, text in page.texts if element.zone == ARTICLE]
     lost = [(element, size) for element, size in article if element in deleted]
     own_headline = any(element.block.tag == "h1" and element not in deleted for element, _ in article)
