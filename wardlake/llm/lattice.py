@@ -1,6 +1,5 @@
 """The lattice of all ways to cut words into the pieces of a vocabulary, summed in log space (Kudo, 2018)."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from wardlake.llm.batches import concatenated
 
 # Flattens the head of Zipf's law, by which ranks become probabilities.
 RANK_OFFSET = 10
+WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Pieces:
@@ -44,7 +44,7 @@ class Pieces:
         model = SentencePieceProcessor(model_file=str(model_file))
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ids = [number for number in range(model.vocab_size()) if not any(test(number) for test in special)]
-        scores = {model.id_to_piece(number).replace("\N{LOWER ONE EIGHTH BLOCK}", " "): model.get_score(number) for number in ids}
+        scores = {model.id_to_piece(number).replace(WORD_START, " "): model.get_score(number) for number in ids}
         if all(score.is_integer() for score in scores.values()):
             for group in ([p for p in scores if len(p) == 1], [p for p in scores if len(p) > 1]):
                 scores |= {piece: -np.log(rank + RANK_OFFSET) for rank, piece in enumerate(group)}

@@ -76,7 +76,7 @@ def _creative_commons(code: str) -> tuple[Template, Template]:
 TEMPLATES = (
     *(Template(spdx, f"Licensed under {name}", key_words) for spdx, name, key_words in NAMES),
     *(template for code in CC_LICENSES for template in _creative_commons(code)),
-    *(Template(spdx, GNU_HEADER.format(kind, version), f"GNU {kind} {version}") for spdx, kind, version in GNU_LICENSES),
+    *(Template(spdx, GNU_HEADER.format(*name), " ".join(["GNU", *name])) for spdx, *name in GNU_LICENSES),
     Template("Apache-2.0", APACHE_HEADER, "Apache 2"),
     Template("MPL-2.0", MPL_HEADER, "Mozilla 2"),
     Template("MIT", MIT_GRANT, "granted restriction"),

@@ -146,7 +146,8 @@ def _common_words(words: DataFrame, limit: int) -> pa.Table:
 def _sums_by_row(texts: DataFrame, words: DataFrame, common: pa.Table) -> DataFrame:
     @F.arrow_udf(from_arrow_type(TALLY))
     def tally(batch: pa.Array) -> pa.Array:
-        return pa.chunked_array([_tally(batch[s], common) for s in text_slabs(batch, TEXT_BYTES)], TALLY).combine_chunks()
+        tallies = [_tally(batch[slab], common) for slab in text_slabs(batch, TEXT_BYTES)]
+        return pa.chunked_array(tallies, TALLY).combine_chunks()
 
     tallied = texts.select("id", "training", tally("text").alias("tally"))
     tallied = scratch_table(tallied.select("id", "training", "tally.*", F.monotonically_increasing_id().alias("row")))

@@ -79,7 +79,8 @@ def recall(vectors: DataFrame, queries: DataFrame, search: Neighbours = Neighbou
 def _usable(vectors: DataFrame, queries: DataFrame, search: Neighbours) -> tuple[DataFrame, DataFrame, int]:
     def usable(rows: DataFrame) -> DataFrame:
         named = rows.select(F.col(search.id_column).cast("long"), search.vector_column).toDF("id", "vector")
-        return named.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
+        is_sound = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+        return named.where("id IS NOT NULL").where(is_sound)
 
     vectors, queries = usable(vectors), usable(queries)
     return vectors, queries, vectors.union(queries).selectExpr("coalesce(max(size(vector)), 1)").first()[0]

@@ -98,7 +98,7 @@ def personal_data_spans(spark: SparkSession, path: str) -> DataFrame:
     """Per document the counts and a digest of the plain identifiers, and all spans, the disguised ones included."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     found = read_table(spark, path, "documents").select("doc_id", personal_data("text").alias("found"))
     return found.withColumn("plain", F.expr("filter(found, span -> NOT span.disguised)")).select(

@@ -114,7 +114,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     """The headers of all but the first page of each payload, with that page as ``original``."""
     digests = "unhex(sha1(payload)) AS sha1", "length(payload) AS size"
     headers = scratch_table(pages.selectExpr("key", "page_id", "url", *digests, "monotonically_increasing_id() AS row"))
-    groups = headers.groupBy("sha1").agg(F.min(F.struct("key", "row", "url")).alias("original"), F.count("*").alias("n"))
+    groups = headers.groupBy("sha1").agg(F.expr("min(struct(key, row, url)) AS original"), F.expr("count(*) AS n"))
     joined = lookup(headers, groups.where("n > 1").drop("n"), ["sha1"], "inner")
     return scratch_table(joined.where("row != original.row"))
 
