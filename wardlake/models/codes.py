@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text, normal_form
-from wardlake.models.results import save_with_report
+from wardlake.models.results import save_with_report, warn_if_untrained
 from wardlake.operators.bundles import accepted_bundles, bundle_entries
 from wardlake.operators.keyed import lookup, union_all
 from wardlake.operators.ranking import most_frequent, top_values
@@ -41,6 +41,7 @@ def backfill_condition_codes(
     examples = _examples(store.read_documents(DELIVERIES), test_from)
     texts = checkpoint(_distinct_texts(examples, store.read(CONDITIONS)))
     known, stored = texts.where("role = 'known'"), texts.where("is_stored")
+    warn_if_untrained(known.count(), test_from)
     learned = known.selectExpr("known_code AS held_out_code", "true AS is_learnable").distinct()
     commonest = top_values(known, "known_code", 1).select("known_code").scalar()
     coded = (

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.models.results import save_with_report
+from wardlake.models.results import save_with_report, warn_if_untrained
 from wardlake.operators.keyed import first_per_key
 from wardlake.operators.records import all_facts
 from wardlake.session import checkpoint, run_together, scratch_table
@@ -51,6 +51,7 @@ def estimate_missing_gender(
     evidence, (n_female, n_train) = run_together(
         spark, [partial(checkpoint, features.distinct().join(patients, "patient_id")), totals.first]
     )
+    warn_if_untrained(n_train, test_from)
     female_share = (n_female + 1) / (n_train + 2)
     weights = scratch_table(_learn_weights(evidence.where("role = 'train'"), female_share))
     log_odds = f"{_logit(female_share)}D + coalesce(sum(weight), 0) * {LOG_ODDS_UNIT}D"

@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.models.results import save_with_report
-from wardlake.operators.baskets import Baskets, Support, build_baskets
+from wardlake.models.results import save_with_report, warn_if_untrained
 from wardlake.operators.cohorts import patient_texts
 from wardlake.operators.keyed import top_per_group, union_all
 from wardlake.operators.ranking import top_values
 from wardlake.operators.records import all_facts
+from wardlake.operators.together import Pairing
 from wardlake.session import run_together, scratch_table
 from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, MEDICATIONS, Table
@@ -23,8 +23,8 @@ from wardlake.tables import CONDITIONS, MEDICATIONS, Table
 RECENT_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 N_EXPECTED = 5
 
-# Nothing is learned about a text that fewer patients have.
-LEARNABLE = Support(at_least=2, one_in=2000)
+# A condition and a medication go together once this many patients have both, however many others there are.
+MIN_PATIENTS = 2
 
 # Each cohort is taken to have this many more patients without the medication, which tames small cohorts.
 PRIOR_PATIENTS = 10
@@ -53,13 +53,13 @@ def expected_medications(
         spark, [earlier.count, top_values(taken_earlier, "fact_text", N_EXPECTED).collect]
     )
     overall_rates = {text: n_takers / (n_earlier + PRIOR_PATIENTS) for text, n_takers in most_taken}
-    support = LEARNABLE.among(n_earlier)
-    baskets = build_baskets(union_all([conditions, taken_earlier]), support)
-    rates = scratch_table(_cohort_rates(baskets.of_patients(earlier), support))
+    warn_if_untrained(n_earlier, recent_from)
+    diagnosed = conditions.selectExpr("patient_id", "xxhash64(fact_text) AS a").distinct()
+    diagnosed = scratch_table(diagnosed.join(patients, "patient_id"))
+    rates = scratch_table(_cohort_rates(diagnosed.where("NOT is_recent").drop("is_recent"), taken_earlier))
 
-    by_condition = baskets.of_patients(recent).rows.selectExpr("patient_id", "explode(items) AS item")
     expected = (
-        _likeliest(union_all([by_condition.join(rates, "item"), _suggest_to_all(recent, overall_rates)]))
+        _likeliest(union_all([diagnosed.where("is_recent").join(rates, "a"), _suggest_to_all(recent, overall_rates)]))
         .join(recorded, ["patient_id", "fact_text"], "left")
         .selectExpr("patient_id", "position", "fact_text AS medication_text", "kind IS NOT NULL AS recorded")
     )
@@ -67,15 +67,13 @@ def expected_medications(
     return save_with_report(expected, EXPECTED, partial(_hit_rates, hits_of_commonest), HIT_RATES, output)
 
 
-def _cohort_rates(baskets: Baskets, support: int) -> DataFrame:
-    """``(item, fact_text, rate)``: the medications with the highest rates in the cohort of each condition."""
-    together = baskets.count_pairs(baskets.items_of("condition"), baskets.items_of("medication"))
-    cohorts = baskets.cohort_sizes().where(f"n_patients >= {support}").selectExpr("item AS item_a", "n_patients")
+def _cohort_rates(diagnosed: DataFrame, taken: DataFrame) -> DataFrame:
+    """``(a, fact_text, rate)``: the medications with the highest rates in the cohort of each condition ``a``."""
+    together = Pairing(diagnosed, taken.selectExpr("patient_id", "fact_text AS b"), MIN_PATIENTS).counts()
     return (
-        top_per_group(together, ["item_a"], [F.desc("n_both"), "item_b"], N_EXPECTED)
-        .join(cohorts, "item_a")
-        .join(baskets.texts.withColumnRenamed("item", "item_b"), "item_b")
-        .selectExpr("item_a AS item", "fact_text", f"n_both / (n_patients + {PRIOR_PATIENTS}) AS rate")
+        top_per_group(together, ["a"], [F.desc("n_both"), "b"], N_EXPECTED)
+        .join(diagnosed.groupBy("a").agg(F.expr("count(*) AS n_patients")), "a")
+        .selectExpr("a", "b AS fact_text", f"n_both / (n_patients + {PRIOR_PATIENTS}) AS rate")
     )
 
 

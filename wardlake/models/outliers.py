@@ -2,7 +2,8 @@
 
 A patient's *traits* are their gender, conditions and medications. A trait explains a medication if the
 patients with that trait take it clearly more often than patients do in general. Every rate leaves out the
-patient who is being scored, so that no prescription can explain itself.
+patient who is being scored, so that no prescription can explain itself. A rare trait counts like a common
+one, however many other patients there are.
 """
 
 from functools import partial
@@ -10,16 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.baskets import Baskets, Support, build_baskets, count_patients
+from wardlake.operators.baskets import count_patients
 from wardlake.operators.keyed import lookup, union_all
 from wardlake.operators.records import all_facts
+from wardlake.operators.together import Pairing
 from wardlake.session import run_together, scratch_table
 from wardlake.sources.store import Store
 from wardlake.tables import FACT_TABLES, MEDICATIONS, PATIENTS
 
-# A trait that fewer patients have explains nothing.
-LEARNABLE = Support(at_least=3, one_in=2000)
-
 # Each cohort is taken to have this many more patients without the medication, which tames small cohorts.
 PRIOR_PATIENTS = 10
 
@@ -38,56 +37,49 @@ def unusual_prescriptions(spark: SparkSession, path: str) -> DataFrame:
     store = Store(spark, path)
     prescriptions = store.read(MEDICATIONS).drop("ingested_at")
     genders = store.read(PATIENTS).selectExpr("patient_id", "'gender' AS kind", "gender AS fact_text")
-    traits = union_all([all_facts(store.read_all(FACT_TABLES)), genders.where("fact_text IS NOT NULL")])
-    n_patients, taken = run_together(
-        spark, [partial(count_patients, traits), partial(scratch_table, prescriptions.drop("id").distinct())]
+    facts = union_all([all_facts(store.read_all(FACT_TABLES)), genders.where("fact_text IS NOT NULL")])
+    distinct = facts.select("patient_id", "kind", "fact_text").distinct()
+    traits = scratch_table(distinct.withColumn("trait", F.xxhash64("kind", "fact_text")))
+    taken = traits.where("kind = 'medication'").selectExpr("patient_id", "trait AS a")
+    n_patients, cohorts, pairing = run_together(
+        spark,
+        [
+            partial(count_patients, traits),
+            partial(scratch_table, traits.groupBy("trait", "kind", "fact_text").agg(F.expr("count(patient_id) AS n"))),
+            partial(Pairing, taken, traits.selectExpr("patient_id", "trait AS b"), MIN_PRECEDENTS + 1),
+        ],
     )
-    baskets = build_baskets(traits, LEARNABLE.among(n_patients))
-    overall = scratch_table(_overall_rates(taken, n_patients))
+    # Half a taker is added, which keeps the rate above zero.
+    overall_rate = f"(greatest(n - 1, 0) + 0.5D) / {n_patients + PRIOR_PATIENTS} AS overall_rate"
+    medications = cohorts.where("kind = 'medication'")
+    overall = medications.selectExpr("trait AS a", "fact_text AS medication_text", overall_rate)
+    explanations = scratch_table(_explanations(pairing.counts(), cohorts, overall))
     scored = (
-        _best_explanations(taken, baskets, scratch_table(_learn_explanations(baskets, overall)))
-        .join(overall, "medication_text")
-        .selectExpr("* EXCEPT (rate, overall_rate)", "coalesce(rate, overall_rate) AS expected_rate")
-        .selectExpr("*", "-log2(expected_rate) AS surprise")
-    )
-    return lookup(prescriptions, scored, ["patient_id", "medication_text"])
-
-
-def _overall_rates(taken: DataFrame, n_patients: int) -> DataFrame:
-    """Each medication's rate among all patients. Half a taker is added, which keeps the rate above zero."""
-    n_others = "greatest(count(patient_id) - 1, 0)"
-    rate = F.expr(f"({n_others} + 0.5D) / {n_patients + PRIOR_PATIENTS} AS overall_rate")
-    return taken.groupBy("medication_text").agg(rate)
-
-
-def _learn_explanations(baskets: Baskets, overall: DataFrame) -> DataFrame:
-    """For each medication, aligned arrays of its ``explainers`` and their ``rates``, best first."""
-    return (
-        baskets.count_pairs(baskets.items_of("medication"), range(baskets.n_items))
-        .where(f"item_a != item_b AND n_both - 1 >= {MIN_PRECEDENTS}")
-        .join(baskets.texts.selectExpr("item AS item_a", "fact_text AS medication_text"), "item_a")
-        .join(baskets.cohort_sizes().selectExpr("item AS item_b", "n_patients"), "item_b")
-        .join(overall, "medication_text")
-        .selectExpr("*", f"(n_both - 1) / (n_patients - 1 + {PRIOR_PATIENTS}) AS rate")
-        .where(f"rate > overall_rate + {MIN_DEVIATIONS} * sqrt(overall_rate / n_patients)")
-        .groupBy("medication_text")
-        .agg(F.expr("sort_array(collect_list(struct(rate, item_b)), false) AS best_first"))
-        .selectExpr("medication_text", "best_first.item_b AS explainers", "best_first.rate AS rates")
-    )
-
-
-def _best_explanations(taken: DataFrame, baskets: Baskets, explanations: DataFrame) -> DataFrame:
-    """For each patient and medication, the first of its explainers that is in the patient's basket."""
-    return (
-        taken.join(baskets.rows, "patient_id", "left")
-        .join(explanations, "medication_text", "left")
-        .withColumn("item", F.expr("get(array_intersect(explainers, items), 0)"))
-        .join(baskets.texts, "item", "left")
+        union_all([taken, pairing.holders(explanations)])
+        .groupBy("patient_id", "a")
+        .agg(F.expr("max(struct(rate, b)) AS best"))
+        .withColumn("trait", F.col("best.b"))
+        .join(overall, "a")
+        .join(cohorts, "trait", "left")
         .selectExpr(
             "patient_id",
             "medication_text",
             "kind AS explained_by_kind",
             "fact_text AS explained_by",
-            "get(rates, int(array_position(explainers, item)) - 1) AS rate",
+            "coalesce(best.rate, overall_rate) AS expected_rate",
         )
+        .selectExpr("*", "-log2(expected_rate) AS surprise")
+    )
+    return lookup(prescriptions, scored, ["patient_id", "medication_text"])
+
+
+def _explanations(together: DataFrame, cohorts: DataFrame, overall: DataFrame) -> DataFrame:
+    """``(a, b, rate)`` for each medication and each trait that explains it."""
+    return (
+        together.where("a != b")
+        .join(cohorts.selectExpr("trait AS b", "n"), "b")
+        .join(overall, "a")
+        .selectExpr("*", f"(n_both - 1) / (n - 1 + {PRIOR_PATIENTS}) AS rate")
+        .where(f"rate > overall_rate + {MIN_DEVIATIONS} * sqrt(overall_rate / n)")
+        .select("a", "b", "rate")
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,12 @@ from wardlake.tables import Table
 log = logging.getLogger(__name__)
 
 
+def warn_if_untrained(n_examples: int, split_at: datetime) -> None:
+    """A model without examples still answers, so its user has to be told."""
+    if not n_examples:
+        log.warning("Nothing to learn from before %s, so the results mean nothing. Choose a later split.", split_at)
+
+
 def save_with_report(
     predictions: DataFrame,
     table: Table,

@@ -13,6 +13,8 @@ MAX_BROADCAST_WORDS = 4_000_000
 # The largest other table that is broadcast, and what a hash table spends on a row besides its values.
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
+# A key with more pairs of rows than this is joined in several pieces.
+PAIRS_PER_PIECE = 1_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -67,6 +69,34 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).dropna().distinct(), [key], "left_semi")
 
 
+def mentioned_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose non-null ``key`` occurs in a saved batch. For a small batch, they are not shuffled."""
+    return lookup(stored, broadcast_if_small(batch.select(key).dropna().distinct()), [key], "left_semi")
+
+
+def pair_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """For each ``key``, its rows on the left as ``n_left``, and as ``n_pairs`` those that a join would give."""
+    sides = union_all([left.selectExpr(key, "1 AS on_left"), right.selectExpr(key, "1 AS on_right")]).groupBy(key)
+    return sides.agg(F.expr("count(on_left) AS n_left"), F.expr("double(count(on_left)) * count(on_right) AS n_pairs"))
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution sees only the small input of such a key, not its large output. So its left rows are dealt
+    into pieces by the column ``spread_by``, and each piece meets a copy of its right rows.
+    """
+    sizes = pair_sizes(left, right, key).selectExpr(key, f"least(n_left, ceil(n_pairs / {PAIRS_PER_PIECE})) AS pieces")
+    large = scratch_table(sizes.where("pieces > 1"))
+    if large.isEmpty():
+        return left.join(right, key)
+    large = broadcast_if_small(large)
+    dealt = lookup(left, large, [key]).withColumn("piece", F.expr(f"pmod(xxhash64({spread_by}), coalesce(pieces, 1))"))
+    copied = lookup(right, large, [key]).withColumn("piece", F.expr("explode(sequence(0, coalesce(pieces, 1) - 1))"))
+    dealt, copied = (deal_out(side.drop("pieces"), key, "piece") for side in (dealt, copied))
+    return dealt.join(copied, [key, "piece"]).drop("piece")
+
+
 def select_by_id(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose integer ``key`` is in ``wanted``, for rows too heavy to shuffle, such as whole files.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.checksums import multiset_checksum
-from wardlake.operators.keyed import deal_out, lookup, with_group_totals
+from wardlake.operators.keyed import deal_out, lookup, pair_up, with_group_totals
 from wardlake.session import checkpoint, scratch_table
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -45,19 +45,18 @@ def similar_sets(members: DataFrame, min_size: int, max_bucket_size: int = MAX_B
     grouped = lookup(sketches, equals, ["checksum"])
     searched = grouped.where("delegate IS NULL OR delegate = patient_id")
     buckets = checkpoint(_shared_buckets(searched, pieces, max_bucket_size))
-    found = _measure(scratch_table(_proposals(buckets)), pieces)
+    found = _measure(scratch_table(_proposals(buckets)), pieces.drop("piece"))
     identical = equals.selectExpr("delegate AS patient_a", "delegate AS patient_b", "1D AS similarity")
     return _for_all_copies(found.unionByName(identical), grouped.where("delegate IS NOT NULL"))
 
 
 def _set_pieces(members: DataFrame) -> DataFrame:
-    """``(patient_id, elements)``: each set as one array, or if it is very large as several disjoint ones."""
+    """``(patient_id, piece, elements)``: each set as one array, or if it is very large as several disjoint ones."""
     large = scratch_table(members.groupBy("patient_id").count().where(f"count > {ROWS_PER_PIECE}"))
     return (
         members.join(large, "patient_id", "left")
         .groupBy("patient_id", F.expr(f"pmod(element, count DIV {ROWS_PER_PIECE} + 1) AS piece"))
         .agg(F.expr("collect_set(element) AS elements"))
-        .drop("piece")
     )
 
 
@@ -92,23 +91,29 @@ def _divide(buckets: DataFrame, pieces: DataFrame) -> DataFrame:
     """Divide crowded buckets by their members' rarest elements, which separates no similar pair.
 
     Two similar sets must share one of the rarest fifth of their elements, plus one (Chaudhuri, Ganti and
-    Kaushik, 2006). Patients who only have a common core alike no longer meet.
+    Kaushik, 2006). Patients who only have a common core alike no longer meet. Each piece of a set is ranked on its
+    own; all elements up to the latest end of a piece's rarest fifth include that of the whole set.
     """
-    elements = _elements(pieces.join(buckets.select("patient_id", "size").distinct(), "patient_id"))
-    ranked = with_group_totals(elements, ["element"], F.expr("count(*) AS n_holders")).withColumn(
-        "n_rarer", F.row_number().over(Window.partitionBy("patient_id").orderBy("n_holders", "element")) - 1
-    )
-    rarest = ranked.where(_reaches_threshold("size - n_rarer", "size")).select("patient_id", "element")
+    crowded = pieces.join(buckets, "patient_id", "left_semi").selectExpr("*", "size(elements) AS size")
+    counted = with_group_totals(_elements(crowded), ["element"], F.expr("count(*) AS n_holders"))
+    elements = checkpoint(counted.withColumn("rarity", F.struct("n_holders", "element")))
+    n_rarer = F.row_number().over(Window.partitionBy("patient_id", "piece").orderBy("rarity")) - 1
+    fifths = elements.withColumn("n_rarer", n_rarer).where(_reaches_threshold("size - n_rarer", "size"))
+    ends = fifths.groupBy("patient_id").agg(F.expr("max(rarity) AS last_rarity"))
+    rarest = lookup(elements, ends, ["patient_id"]).where("rarity <= last_rarity").select("patient_id", "element")
     return buckets.join(rarest, "patient_id").withColumn("bucket", F.xxhash64("bucket", "element")).drop("element")
 
 
 def _proposals(buckets: DataFrame) -> DataFrame:
-    """The pairs that share a bucket, unless their sizes or parity words prove that they differ too much."""
+    """The pairs that share a bucket, unless their sizes or parity words prove that they differ too much.
+
+    A bucket that is still crowded is compared in blocks, by several tasks.
+    """
     members = buckets.select("bucket", "patient_id", "size", "parity")
     a, b = (members.toDF("bucket", f"patient_{side}", f"size_{side}", f"parity_{side}") for side in "ab")
     differing = "greatest(abs(size_a - size_b), bit_count(parity_a ^ parity_b))"
     return (
-        a.join(b, "bucket")
+        pair_up(a, b, "bucket", spread_by="patient_a")
         .where(_reaches_threshold(f"size_a + size_b - {differing}", f"size_a + size_b + {differing}"))
         .where("patient_a < patient_b")
         .selectExpr("patient_a", "patient_b", "size_a + size_b AS total_size")

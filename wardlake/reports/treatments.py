@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.baskets import COMMON, Baskets, build_baskets
 from wardlake.operators.cohorts import patient_texts
-from wardlake.operators.keyed import lookup, top_per_group, union_all
+from wardlake.operators.keyed import lookup, pair_up, top_per_group, union_all
 from wardlake.operators.records import all_facts
 from wardlake.session import checkpoint, run_together, scratch_table
 from wardlake.sources.store import Store
@@ -41,7 +41,7 @@ def medications_per_condition(spark: SparkSession, path: str, k: int = MEDICATIO
     common, takers, leaders = run_together(spark, [partial(scratch_table, step) for step in steps])
 
     last_places = common.join(leaders.where(f"position = {k}"), "item_a", "left")
-    bars = checkpoint(last_places.selectExpr("item_a", "coalesce(n_both, 1) AS bar"))
+    bars = checkpoint(last_places.selectExpr("item_a", "coalesce(n_both, 1) AS bar").where(f"bar < {support}"))
     outsiders = _count_outsiders(baskets, taken, takers.where(f"n_takers < {support}"), bars)
     return (
         _best(union_all([leaders, outsiders]), k)
@@ -66,12 +66,14 @@ def _best(counts: DataFrame, k: int) -> DataFrame:
 
 def _count_outsiders(baskets: Baskets, taken: DataFrame, rare: DataFrame, bars: DataFrame) -> DataFrame:
     """``(item_a, fact_text, n_both)`` for each rare medication with enough takers to reach a condition's bar."""
-    lowest_bar = bars.agg(F.min("bar")).first()[0] or 1
+    lowest_bar = bars.agg(F.min("bar")).first()[0]
+    contenders = scratch_table(lookup(taken, rare.where(F.col("n_takers") >= lowest_bar), ["fact_text"], "inner"))
+    conditions = baskets.items_of("condition")
+    of_basket = f"explode(filter(items, item -> item >= {conditions.start} AND item < {conditions.stop})) AS item_a"
+    takers = contenders.select("patient_id").distinct()
+    open_lists = baskets.of_patients(takers).rows.selectExpr("patient_id", of_basket)
     return (
-        lookup(taken, rare.where(f"n_takers >= {lowest_bar}"), ["fact_text"], "inner")
-        .join(baskets.rows, "patient_id")
-        .selectExpr("fact_text", "n_takers", "explode(items) AS item_a")
-        .join(bars, "item_a")
+        pair_up(contenders, scratch_table(open_lists.join(bars, "item_a")), "patient_id", spread_by="fact_text")
         .where("n_takers >= bar")
         .groupBy("item_a", "fact_text")
         .agg(F.expr("count(*) AS n_both"))
