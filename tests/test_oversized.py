@@ -1,0 +1,34 @@
+"""A valid bundle is loaded whatever its size, and an oversized one is judged like any other."""
+
+from tests.support import RUN_TIME, assert_same_rows, bundle, condition, patient, resource, rows_of, write_tables
+from wardlake.operators import oversized
+from wardlake.plans.arrival import classify_bundles
+from wardlake.plans.ingest import LOAD_LOG, load_deliveries
+from wardlake.reports import audits, extraction
+from wardlake.sources.store import Store
+from wardlake.tables import CONDITIONS, DELIVERIES
+
+
+def test_bundles_with_large_attachments_load_unless_they_are_cut_off(spark, tmp_path):
+    def with_scans(name, *megabytes):
+        return bundle(patient(name), *(resource("Binary", data="A" * (n << 20)) for n in megabytes), condition("Gout"))
+
+    files = {"one": with_scans("one", 25), "many": with_scans("many", *[15] * 9), "small": with_scans("small")}
+    files["cut"] = files["one"][:-1]
+    for number, (name, content) in enumerate(files.items()):
+        write_tables(tmp_path, {DELIVERIES: [(number, f"{name}.json", RUN_TIME, content)]})
+    store = Store(spark, tmp_path)
+    load_deliveries(store.read(DELIVERIES), store, RUN_TIME)
+    rejected = store.read(LOAD_LOG).where("status != 'ok'")
+    assert_same_rows(rejected.select("file_name", "status"), [("cut.json", "error")])
+    loaded = store.read(CONDITIONS).select("patient_id", "condition_text")
+    assert_same_rows(loaded, [("one", "Gout"), ("many", "Gout"), ("small", "Gout")])
+
+
+def test_both_parsers_agree_on_every_awkward_bundle(spark, awkward_data, monkeypatch):
+    reports = [classify_bundles, extraction.scan_bundles, extraction.explode_entries, extraction.first_patient]
+    reports += [extraction.drop_empty_text, audits.misattributed_facts, audits.referenced_medications]
+    expected = [rows_of(report(spark, awkward_data)) for report in reports]
+    monkeypatch.setattr(oversized, "MAX_ORDINARY_BYTES", 0)
+    for report, rows in zip(reports, expected, strict=True):
+        assert_same_rows(report(spark, awkward_data), rows)

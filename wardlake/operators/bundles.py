@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
 from wardlake.functions.variants import strict_get
+from wardlake.operators.oversized import with_parsable_content
 from wardlake.tables import FACT_TABLES, PATIENTS
 
 BUNDLE_SUFFIX = ".json"
@@ -42,10 +43,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
     its own hash as the second element: only a file with exactly one value leaves that hash in place.
 
     Of repeated keys the last wins. Spark offers that only as a session setting, which is switched on here.
+    Of a file that is too large for that parser, ``document`` holds only the parts that the library reads.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
-        files.selectExpr("* EXCEPT (content)", "string(content) AS text", "xxhash64(content) AS seal")
+        with_parsable_content(files)
+        .selectExpr("* EXCEPT (content)", "string(content) AS text", "xxhash64(content) AS seal")
         .selectExpr(
             "* EXCEPT (text)",
             "if(is_valid_utf8(text), try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document",

@@ -1,0 +1,65 @@
+"""A second parser for the few bundles that are too large for Spark's, usually because of a scanned attachment."""
+
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Spark refuses a JSON string with more characters than this. A smaller file reaches none of its size limits.
+MAX_STRING_CHARS = 20_000_000
+MAX_ORDINARY_BYTES = MAX_STRING_CHARS
+
+# What the library reads of every resource, and what else of those that it loads or audits.
+COMMON_FIELDS = ("resourceType", "id", "subject")
+FIELDS_BY_TYPE = {
+    "Patient": ("gender",),
+    "Condition": ("code",),
+    "Medication": ("code",),
+    "MedicationRequest": ("medicationCodeableConcept", "medicationReference"),
+}
+
+
+def with_parsable_content(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of each oversized file by the parts of it that are read, each of them in full.
+
+    The whole file is checked just as strictly first; if it is no JSON document, its content becomes empty. Ordinary
+    files pass by untouched, and a batch without an oversized file starts no Python worker.
+    """
+    is_oversized = F.coalesce(F.octet_length("content"), F.lit(0)) > MAX_ORDINARY_BYTES
+    oversized = files.where(is_oversized)
+    if not files.isStreaming and not oversized.count():
+        return files
+
+    @F.arrow_udf("binary")
+    def read_parts(contents: pa.Array) -> pa.Array:
+        return pa.array([_read_parts(content.as_buffer()) for content in contents], pa.binary())
+
+    return files.where(~is_oversized).unionByName(oversized.withColumn("content", read_parts("content")))
+
+
+def _read_parts(content: pa.Buffer) -> bytes:
+    """A part of the wrong shape becomes null, which is just as wrong."""
+    try:
+        root = json.loads(str(content, "utf-8"), parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return b""
+    if not isinstance(root, dict):
+        return b"null"
+    entries = [_read_entry(entry) for entry in root["entry"]] if isinstance(root.get("entry"), list) else None
+    return json.dumps({"entry": entries} if "entry" in root else {}).encode()
+
+
+def _read_entry(entry: object) -> dict | None:
+    resource = entry.get("resource", {}) if isinstance(entry, dict) else None
+    if not isinstance(resource, dict):
+        return None
+    resource_type = str(resource.get("resourceType"))
+    wanted = {*COMMON_FIELDS, *FIELDS_BY_TYPE.get(resource_type, ())}
+    if resource_type == "Patient":
+        wanted |= {name for name, value in resource.items() if len(json.dumps(value)) < MAX_STRING_CHARS}
+    return {"resource": {name: value for name, value in resource.items() if name in wanted}}
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
