@@ -2,16 +2,17 @@
 
 import hashlib
 import io
+import tracemalloc
 import urllib.error
 
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, day, write_tables
 from wardlake.plans.arrival import download_pending, land_raw_files
 from wardlake.sources import fetch
 from wardlake.sources.store import Store
-from wardlake.tables import LEDGER, LISTING
+from wardlake.tables import DELIVERIES, LEDGER, LISTING
 
 
 def describe(content):
@@ -75,3 +76,23 @@ def test_landing_twice_archives_each_delivery_once(spark, data, tmp_path):
     for _ in range(2):
         assert_same_rows(land_raw_files(spark, data, str(tmp_path)), expected)
     assert len(list(tmp_path.glob("run_label=*"))) == len(days)
+
+
+def test_a_late_delivery_joins_the_run_of_its_day(spark, tmp_path):
+    for number, hour in enumerate((9, 7)):
+        folder = write_tables(tmp_path, {DELIVERIES: [(number, "a.json", day(0, hours=hour), b"{}")]})
+        landed = land_raw_files(spark, folder, str(tmp_path / "archive"))
+    assert_same_rows(landed.select("run_label"), [("data_process_20240101_Hs09-00",)] * 2)
+
+
+def test_a_folder_is_listed_in_bounded_memory(tmp_path, monkeypatch):
+    monkeypatch.setattr(fetch, "FILES_PER_TASK", 10)
+    for number in range(5000):
+        (tmp_path / f"{number}.json").touch()
+    next(fetch._list_entries(f"file:{tmp_path}", [None]))
+    tracemalloc.start()
+    n_listed = sum(map(len, fetch._list_entries(f"file:{tmp_path}", [None])))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_listed == 5000
+    assert peak_bytes < 100_000

@@ -46,12 +46,17 @@ class Archive:
         return self.spark.read.schema(RAW_FILES.schema).parquet(escape_glob(path))
 
     def land(self, deliveries: DataFrame) -> None:
-        """Archive recorded deliveries, with each UTC day as one run. Those already there are left out."""
-        labels = {start.date(): run_label(start) for start in daily_starts(deliveries)}
+        """Archive recorded deliveries, with each UTC day as one run. Those already there are left out.
+
+        A day keeps the label that it was first archived under, also if an earlier delivery turns up later.
+        """
+        runs = [name.removeprefix("run_label=") for name in self.folder.find("run_label=*")]
+        archived = {datetime.strptime(label, RUN_LABEL_FORMAT).date(): label for label in reversed(runs)}
+        labels = {start.date(): archived.get(start.date(), run_label(start)) for start in daily_starts(deliveries)}
         pairs = ", ".join(f"'{day}', '{label}'" for day, label in labels.items())
         label_of_day = F.expr(f"CAST(map({pairs}) AS MAP<STRING, STRING>)")
         new = deliveries.withColumn("run_label", label_of_day[utc_date("arrived_at").cast("string")])
-        if labels and self.folder.find("run_label=*"):
+        if labels and runs:
             earliest = run_label(datetime.combine(min(labels), datetime.min.time(), UTC))
             landed = self.read().where(F.col("run_label") >= earliest)
             absent = deliveries.join(landed, ["delivery_id", "file_name", "arrived_at"], "left_anti")

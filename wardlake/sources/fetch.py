@@ -5,6 +5,7 @@ file before a join can rule it out, and cannot read from a web server. A loader
 """
 
 import http.client
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -26,7 +27,8 @@ HTTP_RETRY_PAUSES_SECONDS = (1, 4)
 def list_folder(spark: SparkSession, url: str) -> DataFrame:
     """``(name, type, size, listed_at)`` for each entry of one folder, without descending into subfolders.
 
-    A file system lists a folder sequentially, so one task asks for the names. It opens no file.
+    A file system lists a folder sequentially, so one task asks for the names. It opens no file. The names of a
+    local or mounted folder are passed on as they come; Arrow offers those of other file systems only all at once.
     """
     entries = spark.range(0, 1, 1, 1).mapInArrow(partial(_list_entries, url), "name STRING, type STRING, size BIGINT")
     return entries.selectExpr("*", "current_timestamp() AS listed_at")
@@ -101,12 +103,18 @@ def _fetch_batches(base_url: str, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _list_entries(url: str, triggers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = open_folder(url)
-    schema = pa.schema({"name": pa.string(), "type": pa.string(), "size": pa.int64()})
+    entry = pa.struct({"name": pa.string(), "type": pa.string(), "size": pa.int64()})
     for _ in triggers:
-        for entries in batched(files.get_file_info(fs.FileSelector(folder)), FILES_PER_TASK):
-            rows = [
-                {"name": entry.base_name, "type": "file" if entry.is_file else "dir", "size": entry.size}
-                for entry in entries
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        for entries in batched(_entries(*open_folder(url)), FILES_PER_TASK):
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, entry))
+
+
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, str, int | None]]:
+    if not isinstance(files, fs.LocalFileSystem):
+        for entry in files.get_file_info(fs.FileSelector(folder)):
+            yield entry.base_name, "file" if entry.is_file else "dir", entry.size
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            found = files.get_file_info(entry.path)
+            yield entry.name, "file" if found.is_file else "dir", found.size
