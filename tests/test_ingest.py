@@ -8,6 +8,7 @@ import pytest
 from tests import by_hand
 from tests.support import RUN_TIME, assert_same_rows, bundle, condition, dying_after, patient, read_table, rows_of
 from wardlake.operators.records import all_rows
+from wardlake.plans import ingest as loader
 from wardlake.plans import trials
 from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, ingest, load_by_day, load_deliveries, rejected_files, run_log
 from wardlake.reports.files import ingest_run_summary
@@ -154,3 +155,28 @@ def test_missing_tables_are_created_beside_the_stored_ones(spark, awkward_data):
     stored = [(table.name, len(read_table(awkward_data, table))) for table in STORED_TABLES]
     created = [("aggregated_conditions", 0), ("aggregated_medications", 0), ("gender_stats", 0)]
     assert_same_rows(trials.create_tables(spark, awkward_data), stored + created)
+
+
+def test_watching_picks_up_added_and_repaired_files_and_outlasts_a_failed_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader, "LISTING_RETRY_PAUSES_SECONDS", (0,))
+    folder, store = tmp_path / "inbox", Store(spark, tmp_path / "store")
+    with pytest.raises(Exception, match="No such file"):
+        loader.watch(FolderSource(spark, str(folder)), store)
+
+    later = {"b.json": bundle(patient("b"), condition("Gout")), "c.json": bundle(patient("a")), "d.json": b"{}"}
+    changes = [{"a.json": bundle(patient("a")), "b.json": b"{"}, None, later, {}]
+
+    class Changing(FolderSource):
+        def listing(self):
+            if (files := changes.pop(0)) is None:
+                raise ConnectionError("the source is busy")
+            for name, content in files.items():
+                (folder / name).write_bytes(content)
+            return super().listing()
+
+    folder.mkdir()
+    loaded = [(1, "a.json", "ok", "a", True, 0, 0), (2, "b.json", "ok", "b", True, 1, 0)]
+    loaded += [(2, "c.json", "ok", "a", False, 0, 0)]
+    rejected = [(1, "b.json", "error"), (2, "d.json", "no_patient"), (3, "d.json", "no_patient")]
+    expected = loaded + [(*row, None, False, 0, 0) for row in rejected]
+    assert_same_rows(loader.watch(Changing(spark, str(folder)), store), expected)

@@ -3,7 +3,8 @@
 import pytest
 
 from tests.support import assert_same_rows, day, dying_after, files_under, write_tables
-from wardlake.sources.store import Store
+from wardlake.sources.folders import Folder, matching_paths
+from wardlake.sources.store import BATCHES_PER_SUMMARY, Store
 from wardlake.tables import LEDGER, PATIENTS
 
 OLD = ("old.json", day(1))
@@ -80,3 +81,21 @@ def test_obsolete_folders_are_those_that_no_table_is_read_from(store, new_row):
     superseded, unfinished = (path.removeprefix(store.path) for path in store.obsolete_folders())
     assert superseded == "/batches/0000000001/processed_files.added"
     assert unfinished.startswith("/staging/")
+
+
+def test_opening_a_store_lists_only_its_latest_batches(spark, store, new_row, monkeypatch):
+    store.replace({LEDGER: new_row})
+    [pattern] = store.patterns_from_now(LEDGER)
+    for number in range(3 * BATCHES_PER_SUMMARY):
+        with store.batch(f"busy-{number}" if number else "idle-0"):
+            pass
+    store.append(LEDGER, new_row)
+
+    listed, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda *arguments: listed.extend(found := find(*arguments)) or found)
+    reopened = Store(spark, store.path)
+    assert len(listed) == 3
+    assert reopened.last_batch == store.last_batch
+    assert reopened.has_mark("idle-0") and reopened.has_mark(f"busy-{number}")
+    assert_same_rows(reopened.read(LEDGER), [NEW, NEW])
+    assert matching_paths(spark, pattern) == sorted(reopened.locations(LEDGER))

@@ -1,19 +1,32 @@
 """A stream's result depends neither on the order of rows, nor on the cuts between batches, nor on stops."""
 
 import random
+import shutil
 
 import pytest
 
 from tests import awkward, by_hand
-from tests.support import RUN_TIME, assert_matches_sql, assert_same_rows, dying_after, rows_of, sql_of, write_tables
+from tests.support import (
+    RUN_TIME,
+    assert_matches_sql,
+    assert_same_rows,
+    bundle,
+    day,
+    dying_after,
+    numbered,
+    patient,
+    rows_of,
+    sql_of,
+    write_tables,
+)
 from wardlake.plans.ingest import load_deliveries, rejected_files
 from wardlake.plans.upkeep import compact
-from wardlake.reports.dashboard import dashboard_dataset
+from wardlake.reports.dashboard import count_by_text, dashboard_dataset
 from wardlake.sources.store import Store
-from wardlake.streaming import monitoring, summaries
+from wardlake.streaming import monitoring, results, summaries
 from wardlake.streaming.ingest import stream_ingest
 from wardlake.streaming.runner import Pace
-from wardlake.tables import CONDITIONS, DELIVERIES, LEDGER, LISTING, MEDICATIONS, PATIENTS
+from wardlake.tables import CONDITIONS, DELIVERIES, FACT_TABLES, LEDGER, LISTING, MEDICATIONS, PATIENTS
 
 RESULT_TABLES = {
     summaries.stream_dashboard: summaries.FIGURES,
@@ -123,3 +136,64 @@ def test_the_dashboard_follows_a_store_through_failed_loads_and_compaction(spark
     compact(store)
     figures = summaries.stream_dashboard(spark, store.path, output)
     assert_same_rows(figures, rows_of(dashboard_dataset(spark, store.path)))
+
+
+def test_an_earlier_delivery_in_a_later_file_wins_in_any_cut_and_across_a_restart(spark, tmp_path, monkeypatch):
+    parts = [
+        [(1, "a.json", day(5), bundle(patient("a"))), (2, "c.json", day(4), bundle(patient("shared")))],
+        [(3, "first.json", day(0), bundle(patient("first"))), (4, "b.json", day(4), bundle(patient("shared")))],
+        [(5, "a.json", day(2), bundle(patient("early")))],
+    ]
+    for part in parts:
+        feed = write_tables(tmp_path / "a feed, 100%", {DELIVERIES: part})
+    winners = [("first.json", 3, "first", True), ("a.json", 5, "early", True)]
+    winners += [("b.json", 4, "shared", True), ("c.json", 2, "shared", False)]
+    expected, output = [(*row, 0, 0) for row in winners], str(tmp_path / "store")
+    assert_same_rows(stream_ingest(spark, feed), expected)
+
+    with dying_after(LEDGER):
+        stream_ingest(spark, feed, output, Pace(max_files=1))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the job died"):
+        stop_after_commit(patch)
+        stream_ingest(spark, feed, output)
+    assert_same_rows(stream_ingest(spark, feed, output, Pace(max_files=1)), expected)
+
+
+def test_a_new_stream_sees_replaced_linked_and_compacted_tables_once(spark, awkward_data, tmp_path):
+    def assert_current(store, output=None):
+        counted = summaries.stream_summary_upsert(spark, store.path, output).select("kind", "fact_text", "count")
+        assert_same_rows(counted, rows_of(count_by_text(spark, store.path)))
+
+    facts, replaced = Store(spark, awkward_data).read_all(FACT_TABLES), Store(spark, tmp_path / "replaced")
+    replaced.replace(facts)
+    replaced.append(CONDITIONS, facts[CONDITIONS])
+    assert_current(replaced, str(tmp_path / "running"))
+
+    branch = replaced.branch()
+    branch.append(MEDICATIONS, facts[MEDICATIONS])
+    assert_current(branch)
+
+    compact(replaced)
+    replaced.append(MEDICATIONS, facts[MEDICATIONS])
+    assert_current(replaced, str(tmp_path / "running"))
+
+    def obsolete(folder, names):
+        return [name for name in names if f"file:{folder}/{name}" in superseded]
+
+    superseded = replaced.obsolete_folders()
+    assert superseded
+    assert_current(Store(spark, shutil.copytree(tmp_path / "replaced", tmp_path / "tidied", ignore=obsolete)))
+
+
+@pytest.mark.parametrize("job", [summaries.stream_summary_upsert, summaries.stream_cohort_genders])
+def test_a_micro_batch_writes_only_its_own_keys_until_the_changes_are_folded(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(results, "FOLD_EVERY", 3)
+    table, output = RESULT_TABLES[job], str(tmp_path / "output")
+    rows = {CONDITIONS: numbered(("p", f"Text {n}", day(0)) for n in range(50)), MEDICATIONS: []}
+    feed = write_tables(tmp_path / "feed", {**rows, PATIENTS: [(owner, "male", day(0)) for owner in "pqr"]})
+    job(spark, feed, output)
+    for owner, n_written in (("q", 1), ("r", 50)):
+        before = Store(spark, output)
+        write_tables(feed, {CONDITIONS: [(0, owner, "Text 7", day(1))]})
+        assert_final_result(job, job(spark, feed, output), feed)
+        assert Store(spark, output).read_added([table], since=before)[table].count() == n_written

@@ -43,3 +43,13 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, awkward_data):
     compact(store)
     assert_same_rows(store.read(CONDITIONS), 2 * read_table(awkward_data, CONDITIONS))
     assert len(store.read(CONDITIONS).inputFiles()) == 1
+
+
+def test_compacting_to_a_file_size_reports_the_files_and_can_be_repeated(spark, sample_data):
+    folder = str(sample_data / "sf0.01")
+    store = Store(spark, folder).branch()
+    store.replace({CONDITIONS: store.read(CONDITIONS).repartition(20)})
+    first, second = (compact(store, 200_000).where("table_name = 'conditions'").first() for _ in range(2))
+    assert 20 == first.files_before > first.files_after == second.files_before >= second.files_after > 1
+    assert_same_rows(store.read(CONDITIONS), read_table(folder, CONDITIONS))
+    assert store.next_id(CONDITIONS) == max(read_table(folder, CONDITIONS))[0] + 1

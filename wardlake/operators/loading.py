@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.bundles import accepted_bundles, bundle_facts, is_bundle_name
 from wardlake.operators.keyed import first_per_key, lookup
-from wardlake.operators.numbering import next_id, number_rows
+from wardlake.operators.numbering import number_rows
 from wardlake.tables import FactTable
 
 # The order in which deliveries are loaded.
@@ -52,7 +52,7 @@ def new_patients(bundles: DataFrame, patients: DataFrame) -> DataFrame:
     return lookup(first, known, ["patient_id", "if_no_id"]).where("is_stored IS NULL").select(*bundles.columns)
 
 
-def numbered_facts(bundles: DataFrame, table: FactTable, stored: DataFrame) -> DataFrame:
-    """The facts for ``table`` in bundles that are :func:`in_order`, numbered on from the stored ids."""
+def numbered_facts(bundles: DataFrame, table: FactTable, first_id: int) -> DataFrame:
+    """The facts for ``table`` in bundles that are :func:`in_order`, numbered from ``first_id`` on."""
     facts = bundle_facts(bundles).where(F.col("kind") == table.kind)
-    return number_rows(facts.withColumnRenamed("fact_text", table.detail), next_id(stored))
+    return number_rows(facts.withColumnRenamed("fact_text", table.detail), first_id)

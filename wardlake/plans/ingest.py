@@ -5,16 +5,22 @@ is tried again by each run until a sound version arrives. All writes of a run ar
 """
 
 import logging
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import count
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import run_timestamp, utc_date
 from wardlake.operators.bundles import is_bundle_name, parse_bundles
+from wardlake.operators.keyed import first_per_key, mentioned_by
 from wardlake.operators.listing import file_states, listed_bundles, pending_files, run_totals
 from wardlake.operators.loading import LOAD_ORDER, new_patients, numbered_facts, skip_loaded
 from wardlake.operators.numbering import in_order
@@ -36,6 +42,14 @@ LOAD_LOG = Table(
 )
 LOADER_TABLES = (*STORED_TABLES, LOAD_LOG)
 
+# What became of each pending name in each pass over a watched source.
+PASSES = Table(
+    "passes",
+    "pass_no INT, file_name STRING, status STRING, patient_id STRING, new_patient BOOLEAN, n_conditions BIGINT, "
+    "n_medications BIGINT",
+)
+LISTING_RETRY_PAUSES_SECONDS = (5, 30, 120)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -51,39 +65,61 @@ class IngestReport:
 
 def ingest(source: BundleSource, store: Store, run_time: datetime) -> IngestReport:
     """Fetch the bundles that the source lists and the ledger lacks, keep their bytes and load them."""
-    store.create_tables(LOADER_TABLES)
-    ledger = store.read(LEDGER)
-    pending = scratch_table(pending_files(listed_bundles(source.listing()), ledger).select("file_name"))
-    archive = Archive(store.spark, f"{store.path}/raw")
-    fetched = archive.keep_run(source.deliver(pending, run_time), run_time).where("error IS NULL")
-    run_id = load_deliveries(fetched, store, run_time)
-    totals = run_totals(file_states(pending, run_log(store, run_id), ledger.limit(0))).drop("listed")
-    report = IngestReport(run_id, **totals.first().asDict())
-    log.info("Loaded into %s: %s", store.path, report)
-    return report
+    return _load_pending(_list_pending(source, store), source, store, run_time)
 
 
-def load_deliveries(deliveries: DataFrame, store: Store, run_time: datetime, mark: str | None = None) -> str:
-    """Load deliveries in their order of arrival, as one batch labelled ``mark``. Returns the run's id.
+def watch(source: BundleSource, store: Store, clock: Callable[[], datetime] = partial(datetime.now, UTC)) -> DataFrame:
+    """List, fetch and load in passes until one loads nothing, and so pick up files added or repaired meanwhile.
 
-    Each file is parsed once, in the scan. Only the extracted values are ever shuffled.
+    Returns a row of ``PASSES`` for each pass and pending name. The status is ``not_fetched`` if the source did not
+    serve the file, and otherwise that of the delivery that was loaded, or else of the last.
     """
+    protocol = Store.at_or_new(store.spark, None, PASSES.name)
+    unfetched = {"status": "not_fetched", "new_patient": False, "n_conditions": 0, "n_medications": 0}
+    for pass_no in count(1):
+        pending = _list_pending(source, store)
+        report = _load_pending(pending, source, store, clock())
+        decided = run_log(store, report.run_id).where("status != 'skipped'")
+        outcomes = first_per_key(decided, ["file_name"], [F.desc("arrived_at"), F.desc("delivery_id")])
+        outcomes = pending.join(outcomes, "file_name", "left").fillna(unfetched)
+        protocol.append(PASSES, outcomes.withColumn("pass_no", F.lit(pass_no)))
+        if not report.processed:
+            break
+    return protocol.read(PASSES)
+
+
+def load_deliveries(deliveries: DataFrame, store: Store, run_time: datetime) -> str:
+    """Load deliveries in their order of arrival, as one batch. Returns the run's id."""
     store.create_tables(LOADER_TABLES)
-    run_id = uuid.uuid4().hex
+    with store.batch() as batch:
+        return load_verdicts(checkpoint(judge_deliveries(deliveries)), batch, run_time)
+
+
+def judge_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Status, patient and facts of each delivered bundle. Each is parsed once, in the scan, and its bytes end here."""
     offered = deliveries.where(is_bundle_name("file_name")).select(*DELIVERIES.columns)
-    verdicts = checkpoint(parse_bundles(offered).drop("document", "resources", "patient_pos"))
-    decided = in_order(skip_loaded(verdicts, store.read(LEDGER)), *LOAD_ORDER).withColumns(
+    return parse_bundles(offered).drop("document", "resources", "patient_pos")
+
+
+def load_verdicts(verdicts: DataFrame, batch: Batch, run_time: datetime) -> str:
+    """Write what saved results of :func:`judge_deliveries` add to a store. Returns the run's id.
+
+    The ledger and the patients are first narrowed to the names and ids at hand, so a small run shuffles neither.
+    """
+    store, run_id = batch.store, uuid.uuid4().hex
+    narrowings = [partial(mentioned_by, store.read(table), verdicts, table.key) for table in (LEDGER, PATIENTS)]
+    ledger, patients = run_together(store.spark, narrowings)
+    decided = in_order(skip_loaded(verdicts, ledger), *LOAD_ORDER).withColumns(
         {"run_id": F.lit(run_id), "ingested_at": run_timestamp(run_time)}
     )
     loaded = decided.where("status = 'ok'")
-    with store.batch(mark) as batch:
 
-        def append_facts(table: FactTable) -> None:
-            batch.append(table, numbered_facts(loaded, table, store.read(table)))
+    def append_facts(table: FactTable) -> None:
+        batch.append(table, numbered_facts(loaded, table, store.next_id(table)))
 
-        fact_writes = [partial(append_facts, table) for table in FACT_TABLES]
-        run_together(store.spark, [partial(_append_patients, batch, decided), *fact_writes])
-        batch.append(LEDGER, loaded)
+    fact_writes = [partial(append_facts, table) for table in FACT_TABLES]
+    run_together(store.spark, [partial(_append_patients, batch, decided, patients), *fact_writes])
+    batch.append(LEDGER, loaded)
     return run_id
 
 
@@ -127,9 +163,35 @@ def rejected_files(store: Store) -> DataFrame:
     return rejected.select("delivery_id", "file_name", "status", "reason", "ingested_at")
 
 
-def _append_patients(batch: Batch, decided: DataFrame) -> None:
+def _list_pending(source: BundleSource, store: Store) -> DataFrame:
+    """A listing that fails is tried again and in the end raises. It is never taken for an empty source."""
+    store.create_tables(LOADER_TABLES)
+
+    def attempt() -> DataFrame:
+        return scratch_table(pending_files(listed_bundles(source.listing()), store.read(LEDGER)).select("file_name"))
+
+    for pause in LISTING_RETRY_PAUSES_SECONDS:
+        try:
+            return attempt()
+        except (OSError, Py4JJavaError, PySparkException) as failure:
+            log.warning("Listing the source failed; trying again in %d seconds. %s", pause, failure)
+            time.sleep(pause)
+    return attempt()
+
+
+def _load_pending(pending: DataFrame, source: BundleSource, store: Store, run_time: datetime) -> IngestReport:
+    archive = Archive(store.spark, f"{store.path}/raw")
+    fetched = archive.keep_run(source.deliver(pending, run_time), run_time).where("error IS NULL")
+    run_id = load_deliveries(fetched, store, run_time)
+    totals = run_totals(file_states(pending, run_log(store, run_id), pending.limit(0))).drop("listed")
+    report = IngestReport(run_id, **totals.first().asDict())
+    log.info("Loaded into %s: %s", store.path, report)
+    return report
+
+
+def _append_patients(batch: Batch, decided: DataFrame, stored: DataFrame) -> None:
     """Write the load log, and from it the patients that the run introduces."""
-    introductions = new_patients(decided.where("status = 'ok'"), batch.store.read(PATIENTS))
+    introductions = new_patients(decided.where("status = 'ok'"), stored)
     entries = decided.join(introductions.selectExpr("delivery_id", "true AS is_new"), "delivery_id", "left")
     sizes = [
         f"bigint(coalesce(array_size(filter(facts, f -> f.kind = '{table.kind}')), 0)) AS n_{table.name}"

@@ -1,5 +1,6 @@
 """Jobs that write a reorganised or repaired copy of the clinical tables."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from wardlake.functions.checksums import multiset_checksum
 from wardlake.operators.keyed import lookup
 from wardlake.operators.records import Records, all_facts, rows_per_patient
-from wardlake.session import run_together, scratch_table, work_folder
+from wardlake.session import literal_rows, run_together, scratch_table, work_folder
 from wardlake.sources.folders import escape_glob
 from wardlake.sources.store import Store
 from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, STORED_TABLES, StoredTable
 
 N_SHARDS = 16
+FILE_BYTES = 128 << 20
 
 
 def shard_of(patient_id: Column | str, n_shards: int = N_SHARDS) -> Column:
@@ -83,15 +85,24 @@ def find_replays(facts: DataFrame) -> DataFrame:
     return replays.select("kind", "patient_id", "ingested_at", "original_at", "n_rows")
 
 
-def compact(store: Store) -> None:
-    """Rewrite the stored tables, which gain files with every run, into few well-sized ones.
+def compact(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite the stored tables, which gain files with every run, into files of about ``file_bytes``.
 
-    Rows are sorted by text within each file, so that a drill-down skips most of it. Superseded files stay
-    where they are, for readers and streams that still use them.
+    Each file holds a range of load times, sorted by text, so that a catch-up skips most files and a drill-down most
+    of each. A table that already has few enough is left alone. The tables switch together; superseded files stay
+    where they are, for readers that still use them. Returns each table's ``files_before`` and ``files_after``.
     """
-    store.replace(
-        {
-            table: rows.hint("rebalance").sortWithinPartitions(table.detail or table.item)
-            for table, rows in store.read_all(STORED_TABLES).items()
-        }
-    )
+
+    def rewrite(table: StoredTable) -> tuple[str, int, int]:
+        rows = store.read(table)
+        sizes = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        n_before = len(rows.inputFiles())
+        n_wanted = math.ceil((sizes.selectExpr("sum(file_size)").first()[0] or 1) / file_bytes)
+        if n_wanted < n_before:
+            by_time = rows.repartitionByRange(n_wanted, "ingested_at", F.xxhash64(*table.columns))
+            rows = batch.replace(table, by_time.sortWithinPartitions(table.detail or table.item))
+        return table.name, n_before, len(rows.inputFiles())
+
+    with store.batch() as batch:
+        report = run_together(store.spark, [partial(rewrite, table) for table in filter(store.exists, STORED_TABLES)])
+    return literal_rows(store.spark, report, "table_name STRING, files_before BIGINT, files_after BIGINT")

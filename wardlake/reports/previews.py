@@ -48,7 +48,7 @@ def assign_row_ids(spark: SparkSession, path: str) -> DataFrame:
     """``(kind, id, file_name, pos)``: the id of each new fact, in load order and without gaps."""
     store = Store(spark, path)
     bundles = in_order(_waiting(store).select(*LOAD_ORDER, "facts"), *LOAD_ORDER)
-    numberings = [partial(numbered_facts, bundles, table, store.read(table)) for table in FACT_TABLES]
+    numberings = [partial(numbered_facts, bundles, table, store.next_id(table)) for table in FACT_TABLES]
     return union_all(facts.select("kind", "id", "file_name", "pos") for facts in run_together(spark, numberings))
 
 

@@ -1,5 +1,6 @@
 """The places from which the loader can take bundle files."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -59,13 +60,13 @@ class FolderSource:
 
 @dataclass(frozen=True)
 class RemoteSource:
-    """Files served at ``base_url`` plus their name, of which ``polls`` is the listing."""
+    """Files served at ``base_url`` plus their name, of which ``polls`` is the listing or fetches it anew."""
 
-    polls: DataFrame
+    polls: DataFrame | Callable[[], DataFrame]
     base_url: str
 
     def listing(self) -> DataFrame:
-        return self.polls
+        return self.polls if isinstance(self.polls, DataFrame) else self.polls()
 
     def deliver(self, names: DataFrame, run_time: datetime) -> DataFrame:
         return _as_deliveries(fetch(names, self.base_url), run_time)

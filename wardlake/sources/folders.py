@@ -11,10 +11,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(match.getPath().toString() for match in matches)
+
+
 class Folder:
     """A folder, with operations on names relative to it. None of them deletes or overwrites anything."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,8 +30,8 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        matches = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.url)}/{pattern}")) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self.url}/") for match in matches)
+        matches = matching_paths(self._spark, f"{escape_glob(self.url)}/{pattern}")
+        return [match.removeprefix(f"{self.url}/") for match in matches]
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))

@@ -7,6 +7,7 @@
     batches/<number>/<table>.whole   a new version of the table, which supersedes all before it
     batches/<number>/<table>.link    the same, as a list of another store's folders
     batches/<number>/<label>.mark    a label by which a job recognises work that it has done
+    batches/<number>/earlier         in every hundredth batch: those of the above that still count
     staging/<random>/                a batch that is being written, or whose job died
 
 A job writes its tables under ``staging/`` and then renames that one folder into ``batches/``. Readers never
@@ -14,8 +15,11 @@ look into ``staging/``, so a job that stops at any point has changed nothing and
 Like Spark's own streaming checkpoints, this needs an atomic rename and one writing job at a time.
 """
 
+import re
 import threading
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -24,7 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.session import run_together, work_folder
 from wardlake.sources.folders import Folder, escape_glob
-from wardlake.tables import STORED_TABLES, KeyedTable, Table
+from wardlake.tables import STORED_TABLES, FactTable, KeyedTable, Table
+
+# Opening a store lists at most this many batches, however long its history is.
+BATCHES_PER_SUMMARY = 100
 
 
 class Store:
@@ -33,7 +40,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._entries = self.folder.find("batches/*/*.*")
+        self._entries = self._recent_entries()
         self._commit_lock = threading.Lock()
 
     @classmethod
@@ -45,6 +52,10 @@ class Store:
     def path(self) -> str:
         return self.folder.url
 
+    @property
+    def last_batch(self) -> int:
+        return int(self._entries[-1].split("/")[1]) if self._entries else 0
+
     def exists(self, table: Table) -> bool:
         return bool(self.locations(table))
 
@@ -52,8 +63,19 @@ class Store:
         rows = scan(self.spark, table, self.locations(table))
         return bool(rows.inputFiles()) and not rows.isEmpty()
 
+    def count(self, table: Table) -> int:
+        return self.read(table).count()
+
+    def next_id(self, table: FactTable) -> int:
+        """One above the highest id. Appended facts are numbered on, so the newest files with any row have it."""
+        locations, n_newest, highest = self.locations(table), 0, None
+        while highest is None and n_newest < len(locations):
+            n_newest = 4 * n_newest + 1
+            highest = scan(self.spark, table, locations[:n_newest]).selectExpr("max(id)").first()[0]
+        return (highest or 0) + 1
+
     def has_mark(self, label: str) -> bool:
-        """Whether a batch with this label was committed."""
+        """Whether a batch with this label was committed. Of a series ``<name>-<number>``, ask only for the latest."""
         return any(entry.endswith(f"/{label}.mark") for entry in self._entries)
 
     def locations(self, table: Table) -> list[str]:
@@ -73,13 +95,8 @@ class Store:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded table versions and unfinished batches, which may go once no job or stream uses them."""
-        obsolete, replaced = self.folder.find("staging/*"), set()
-        for entry in reversed(self._entries):
-            name, form = _name_and_form(entry)
-            if name in replaced:
-                obsolete.append(entry)
-            elif form in ("whole", "link"):
-                replaced.add(name)
+        history = self.folder.find("batches/*/*.{added,whole,link}")
+        obsolete = {*history, *self.folder.find("staging/*")}.difference(_still_counting(history))
         return sorted(f"{self.path}/{entry}" for entry in obsolete)
 
     def read(self, table: Table) -> DataFrame:
@@ -102,12 +119,15 @@ class Store:
         """Read a table of whole files, laid out for parsing."""
         return spread(self.read(table), table.key)
 
-    def read_stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """Follow a table: each Parquet file that is put into ``<table>.parquet/`` or appended by a batch."""
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{escape_glob(self.path)}/{{{table.name}.parquet,batches/*/{table.name}.added}}")
+    def patterns_from_now(self, table: Table) -> list[str]:
+        """Glob patterns, one per store, for a table's current rows and for all that will be appended to them."""
+        names = defaultdict(set, {self.path: {f"{later}/{table.name}.added" for later in _after(self.last_batch)}})
+        if not any(entry.endswith((f"/{table.name}.whole", f"/{table.name}.link")) for entry in self._entries):
+            names[self.path].add(f"{table.name}.parquet")
+        for location in self.locations(table):
+            root, name = re.fullmatch(r"(.*?)/((?:batches/\d{10}/)?[^/]+)", location).groups()
+            names[root].add(name)
+        return [f"{escape_glob(root)}/{{{','.join(sorted(listed))}}}" for root, listed in names.items()]
 
     @contextmanager
     def batch(self, mark: str | None = None) -> Iterator["Batch"]:
@@ -153,10 +173,26 @@ class Store:
 
     def _commit(self, staged: str) -> None:
         with self._commit_lock:
-            last = int(self._entries[-1].split("/")[1]) if self._entries else 0
-            committed = f"batches/{last + 1:010d}"
+            committed = _batch_name(self.last_batch + 1)
+            if (self.last_batch + 1) % BATCHES_PER_SUMMARY == 0:
+                self.folder.write_text(f"{staged}/earlier", "\n".join(self._entries))
             self.folder.rename(staged, committed)
-            self._entries = self._entries + self.folder.find(f"{committed}/*")
+            self._entries = _still_counting(self._entries + self.folder.find(f"{committed}/*.*"))
+
+    def _recent_entries(self) -> list[str]:
+        """Find the last summary by bisection, and add the batches from there on."""
+
+        def is_missing(summary: int) -> bool:
+            return not self.folder.exists(f"{_batch_name(summary * BATCHES_PER_SUMMARY)}/earlier")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return self.folder.find("batches/*/*.*")
+        first = bisect_left(range(1, beyond), True, key=is_missing) * BATCHES_PER_SUMMARY
+        recent = ",".join(f"{_batch_name(number)}/*.*" for number in range(first, first + BATCHES_PER_SUMMARY))
+        return self.folder.read_text(f"{_batch_name(first)}/earlier").splitlines() + self.folder.find(f"{{{recent}}}")
 
 
 class Batch:
@@ -196,6 +232,29 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def _batch_name(number: int) -> str:
+    return f"batches/{number:010d}"
+
+
+def _after(number: int) -> list[str]:
+    """Glob patterns for the batches with a higher number."""
+    digits = f"{number:010d}"
+    return [f"batches/{digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9"]
+
+
+def _still_counting(entries: list[str]) -> list[str]:
+    """Without the table versions that a later one supersedes, and with only the last mark of each series."""
+    kept, closed = [], set()
+    for entry in reversed(entries):
+        name, form = _name_and_form(entry)
+        series = re.sub(r"-\d+$", "-", name) + ".mark" if form == "mark" else name
+        if series not in closed:
+            kept.append(entry)
+        if form != "added":
+            closed.add(series)
+    return kept[::-1]
+
+
 def _name_and_form(entry: str) -> list[str]:
     """``['patients', 'added']`` for ``batches/0000000007/patients.added``."""
     return entry.rpartition("/")[2].rsplit(".", 1)

@@ -1,29 +1,62 @@
 """Load bundles as they arrive."""
 
 from datetime import UTC, datetime
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, load_deliveries
-from wardlake.sources.store import Store, spread
-from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream
-from wardlake.tables import DELIVERIES
+from wardlake.operators.loading import LOAD_ORDER
+from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, judge_deliveries, load_verdicts
+from wardlake.session import checkpoint
+from wardlake.sources.store import Store, scan, spread
+from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
+from wardlake.tables import DELIVERIES, Table
+
+# Parsed deliveries whose turn has not come, and the files of ``bundle_files`` that the stream has read.
+WAITING = Table(
+    "waiting_deliveries",
+    "delivery_id BIGINT, file_name STRING, arrived_at TIMESTAMP, status STRING, reason STRING, patient_id STRING, "
+    "gender STRING, facts ARRAY<STRUCT<pos:INT,kind:STRING,raw_text:STRING>>",
+)
+READ_PARTS = Table("read_feed_parts", "part STRING")
 
 
 def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
     """Load the ``bundle_files`` arriving under ``path`` into the store ``output``, or else into a trial branch.
 
-    Each micro-batch is one run of the batch loader. The ledger and the patients table are the only state, so
-    as long as files are added in order of arrival, it does not matter where the micro-batches are cut.
+    Each micro-batch parses its deliveries, but loads only those that come before all which are present and still
+    unread. The others wait in the store. So it does not matter how the rows are ordered or cut into batches. A
+    delivery that appears only after a later one was loaded is loaded then, unless its name is in the ledger by now.
+
     Returns one row per loaded file, with its patient and its numbers of facts.
     """
     source = Store(spark, path)
     store = Store(spark, output) if output else source.branch()
-    store.create_tables(LOADER_TABLES)
+    store.create_tables([*LOADER_TABLES, WAITING, READ_PARTS])
+    stream = Stream("ingest", source, store, pace)
 
     def load(deliveries: DataFrame, mark: str) -> None:
-        load_deliveries(spread(deliveries, DELIVERIES.key), store, datetime.now(UTC), mark)
-
-    run_stream("ingest", source.read_stream(DELIVERIES, pace.max_files), store, load, pace)
+        verdicts = checkpoint(judge_deliveries(spread(deliveries, DELIVERIES.key)).unionByName(store.read(WAITING)))
+        with store.batch(mark) as batch:
+            read_parts = batch.append(READ_PARTS, deliveries.select("part").distinct()).union(store.read(READ_PARTS))
+            is_due = _precedes_unread(stream.present(DELIVERIES), read_parts)
+            load_verdicts(verdicts.where(is_due), batch, datetime.now(UTC))
+            batch.replace(WAITING, verdicts.where(~is_due))
+
+    feed = stream.follow(DELIVERIES, F.col("_metadata.file_path").alias("part"))
+    while stream.run(feed, load) and store.has_rows(WAITING):
+        pass
     loaded = store.read(LOAD_LOG).where("status = 'ok'")
     return loaded.select("file_name", "delivery_id", "patient_id", "new_patient", "n_conditions", "n_medications")
+
+
+def _precedes_unread(present: DataFrame, read_parts: DataFrame) -> Column:
+    """Whether a delivery comes before all in the unread files. Only the keys of those files are scanned."""
+    read = {urlsplit(row.part).path for row in read_parts.collect()}
+    unread = [unquote(part) for part in present.inputFiles() if urlsplit(part).path not in read]
+    turn = F.struct(F.unix_micros("arrived_at").alias("arrived_at"), *LOAD_ORDER[1:])
+    first = scan(present.sparkSession, DELIVERIES, unread).select(F.min(turn)).first()[0] if unread else None
+    if first is None:
+        return F.lit(True)
+    return turn < F.struct(*(F.lit(value).alias(name) for name, value in first.asDict().items()))

@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import SECONDS_PER_HOUR, utc_hour
 from wardlake.operators.bundles import is_bundle_name, parse_bundles
-from wardlake.operators.keyed import having_key_in, union_all, with_group_totals
+from wardlake.operators.keyed import mentioned_by, union_all, with_group_totals
 from wardlake.operators.listing import bundle_sightings, pending_files
-from wardlake.operators.merge import upsert
+from wardlake.session import scratch_table
 from wardlake.sources.store import Store
-from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream, upsert_stream
+from wardlake.streaming.results import ResultTable
+from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
 from wardlake.tables import DELIVERIES, LEDGER, LISTING, Table
 
 # A listed file is overdue if its download takes longer than this.
 MAX_DELAY_SECONDS = SECONDS_PER_HOUR
 
 QUEUE = Table("download_queue", "file_name STRING")
-HEALTH = Table(
+HEALTH = ResultTable(
     "ingest_health",
     "hour_start TIMESTAMP, n_deliveries BIGINT, n_bytes BIGINT, n_ok BIGINT, n_no_patient BIGINT, "
     "n_error BIGINT, reject_rate DOUBLE",
+    keys=("hour_start",),
 )
-DELAYS = Table(
+DELAYS = ResultTable(
     "fetch_delays",
     "file_name STRING, first_listed_at TIMESTAMP, first_arrived_at TIMESTAMP, delay_seconds BIGINT, overdue BOOLEAN",
+    keys=("file_name",),
 )
 
 # When a pending name was listed or delivered. One of the two times is null.
@@ -42,12 +45,13 @@ def stream_pending_files(
     store.create_tables([QUEUE])
 
     def enqueue(sightings: DataFrame, mark: str) -> None:
-        settled = union_all([source.read(LEDGER), store.read(QUEUE)])
+        names = scratch_table(sightings.distinct())
+        settled = mentioned_by(union_all([source.read(LEDGER), store.read(QUEUE)]), names, "file_name")
         with store.batch(mark) as batch:
-            batch.append(QUEUE, pending_files(sightings.distinct(), settled))
+            batch.append(QUEUE, pending_files(names, settled))
 
-    names = bundle_sightings(source.read_stream(LISTING, pace.max_files)).select("file_name")
-    run_stream(QUEUE.name, names, store, enqueue, pace)
+    stream = Stream(QUEUE.name, source, store, pace)
+    stream.run(bundle_sightings(stream.follow(LISTING)).select("file_name"), enqueue)
     return store.read(QUEUE)
 
 
@@ -55,9 +59,9 @@ def stream_ingest_health(
     spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """For each UTC hour: the deliveries, their bytes, their counts by status and the share rejected."""
-    deliveries = Store(spark, path).read_stream(DELIVERIES, pace.max_files)
+    stream = Stream(HEALTH.name, Store(spark, path), Store.at_or_new(spark, output, HEALTH.name), pace)
     hours = (
-        parse_bundles(deliveries.selectExpr("*", "octet_length(content) AS size"))
+        parse_bundles(stream.follow(DELIVERIES).selectExpr("*", "octet_length(content) AS size"))
         .groupBy(utc_hour("arrived_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_deliveries"),
@@ -66,7 +70,7 @@ def stream_ingest_health(
         )
         .selectExpr("*", "(n_deliveries - n_ok) / n_deliveries AS reject_rate")
     )
-    return upsert_stream(hours, ["hour_start"], Store.at_or_new(spark, output, HEALTH.name), HEALTH, pace)
+    return stream.upsert(hours, HEALTH)
 
 
 def stream_fetch_delay(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -77,18 +81,20 @@ def stream_fetch_delay(spark: SparkSession, path: str, output: str | None = None
     """
     source, store = Store(spark, path), Store.at_or_new(spark, output, DELAYS.name)
     store.create_tables([FILE_EVENTS, DELAYS])
-    sightings = bundle_sightings(source.read_stream(LISTING, pace.max_files))
-    deliveries = source.read_stream(DELIVERIES, pace.max_files).where(is_bundle_name("file_name"))
+    stream = Stream(DELAYS.name, source, store, pace)
+    sightings = bundle_sightings(stream.follow(LISTING))
+    deliveries = stream.follow(DELIVERIES).where(is_bundle_name("file_name"))
 
     def match(events: DataFrame, mark: str) -> None:
-        reduced = events.groupBy("file_name", "arrived_at").agg(F.expr("min(listed_at) AS listed_at"))
+        reduced = scratch_table(events.groupBy("file_name", "arrived_at").agg(F.expr("min(listed_at) AS listed_at")))
+        loaded = mentioned_by(source.read(LEDGER), reduced, "file_name")
         with store.batch(mark) as batch:
-            new = batch.append(FILE_EVENTS, pending_files(reduced, source.read(LEDGER)))
-            history = having_key_in(store.read(FILE_EVENTS), new, "file_name").unionByName(new)
-            batch.replace(DELAYS, upsert(store.read(DELAYS), _delays(history), ["file_name"]))
+            new = batch.append(FILE_EVENTS, pending_files(reduced, loaded))
+            history = mentioned_by(store.read(FILE_EVENTS), new, "file_name").unionByName(new)
+            DELAYS.update(batch, _delays(history))
 
-    run_stream(DELAYS.name, union_all([sightings, deliveries.select("file_name", "arrived_at")]), store, match, pace)
-    return store.read(DELAYS)
+    stream.run(union_all([sightings, deliveries.select("file_name", "arrived_at")]), match)
+    return DELAYS.read(store)
 
 
 def _delays(events: DataFrame) -> DataFrame:

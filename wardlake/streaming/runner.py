@@ -3,14 +3,16 @@
 No job here sets a watermark: a row counts however late it comes, and a name or id is never forgotten.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from wardlake.operators.merge import upsert
-from wardlake.session import checkpoint
-from wardlake.sources.store import Store
+from wardlake.operators.keyed import union_all
+from wardlake.sources.folders import matching_paths
+from wardlake.sources.store import Store, scan
+from wardlake.streaming.results import ResultTable
 from wardlake.tables import Table
 
 
@@ -29,45 +31,78 @@ class Pace:
 UNTIL_DONE = Pace()
 
 
-def run_stream(
-    name: str, rows: DataFrame, output: Store, apply: Callable[[DataFrame, str], object], pace: Pace
-) -> None:
-    """Call ``apply(rows, mark)`` for each micro-batch, going on from the checkpoint kept in ``output``.
-
-    ``apply`` must commit its writes as one batch of ``output`` with that mark. If Spark delivers a micro-batch
-    again after a stop, the mark shows that it is done. Of an aggregation, ``apply`` gets the changed rows.
-    """
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        stream_id = output.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = f"{name}-{stream_id}-{number}"
-        if output.has_mark(mark):
-            # The stream's own state only advances if the rows are computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(batch, mark)
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output.path}/streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(apply_once)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def upsert_stream(totals: DataFrame, keys: Sequence[str], output: Store, table: Table, pace: Pace) -> DataFrame:
-    """Keep ``table`` equal to a streaming aggregation by upserting its changed ``keys``. Returns the table."""
-
-    def merge(changed: DataFrame, mark: str) -> None:
-        with output.batch(mark) as batch:
-            batch.replace(table, upsert(output.read(table), checkpoint(changed), keys).hint("rebalance"))
-
-    output.create_tables([table])
-    run_stream(table.name, totals, output, merge, pace)
-    return output.read(table)
+@dataclass(frozen=True)
+class Stream:
+    """A job that follows tables of ``source``, and keeps its results and its progress in ``output``."""
+
+    name: str
+    source: Store
+    output: Store
+    pace: Pace = UNTIL_DONE
+
+    def follow(self, table: Table, *more_columns: Column) -> DataFrame:
+        """All rows that a table held when this stream first started, and all that were appended since.
+
+        Later versions of the whole table, such as compactions, are not read again.
+        """
+        reader = self.source.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+        if self.pace.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.pace.max_files)
+        return union_all(reader.parquet(pattern).select("*", *more_columns) for pattern in self._patterns(table))
+
+    def present(self, table: Table) -> DataFrame:
+        """The rows that :meth:`follow` has delivered or could deliver right now."""
+        spark = self.source.spark
+        return scan(spark, table, [path for glob in self._patterns(table) for path in matching_paths(spark, glob)])
+
+    def run(self, rows: DataFrame, apply: Callable[[DataFrame, str], object]) -> int:
+        """Call ``apply(rows, mark)`` for each micro-batch after the checkpoint. Returns how many there were.
+
+        ``apply`` must commit its writes as one batch of ``output`` with that mark. If Spark delivers a micro-batch
+        again after a stop, the mark shows that it is done. Of an aggregation, ``apply`` gets the changed rows.
+        """
+        n_batches = 0
+
+        def apply_once(batch: DataFrame, number: int) -> None:
+            nonlocal n_batches
+            n_batches += 1
+            stream_id = self.output.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            mark = f"{self.name}-{stream_id}-{number}"
+            if self.output.has_mark(mark):
+                # The stream's own state only advances if the rows are computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                apply(batch, mark)
+
+        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        query = (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output.path}/streams/{self.name}")
+            .trigger(**trigger)
+            .foreachBatch(apply_once)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return n_batches
+
+    def upsert(self, totals: DataFrame, table: ResultTable) -> DataFrame:
+        """Keep ``table`` equal to a streaming aggregation by writing its changed keys. Returns the table."""
+
+        def merge(changed: DataFrame, mark: str) -> None:
+            with self.output.batch(mark) as batch:
+                table.update(batch, changed)
+
+        self.output.create_tables([table])
+        self.run(totals, merge)
+        return table.read(self.output)
+
+    def _patterns(self, table: Table) -> list[str]:
+        folder, start = self.output.folder, f"streams/{self.name}.start/{table.name}"
+        if not folder.exists(start):
+            draft = f"staging/{uuid.uuid4().hex}"
+            folder.write_text(draft, "\n".join(self.source.patterns_from_now(table)))
+            folder.rename(draft, start)
+        return folder.read_text(start).splitlines()

@@ -7,20 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.genders import gender_group, gender_section
-from wardlake.operators.keyed import having_key_in, lookup, top_per_group, union_all
+from wardlake.operators.keyed import lookup, mentioned_by, top_per_group, union_all
 from wardlake.operators.ranking import TOP_K
 from wardlake.operators.records import all_facts
 from wardlake.session import checkpoint, scratch_table
 from wardlake.sources.store import Store
-from wardlake.streaming.runner import UNTIL_DONE, Pace, run_stream, upsert_stream
+from wardlake.streaming.results import ResultTable
+from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
 from wardlake.tables import CONDITIONS, FACT_TABLES, PATIENTS, Table
 
 FIGURES = Table("dashboard_figures", "section STRING, position INT, label STRING, count BIGINT")
-FACT_COUNTS = Table(
+FACT_COUNTS = ResultTable(
     "fact_counts",
     "kind STRING, fact_text STRING, count BIGINT, first_ingested_at TIMESTAMP, last_ingested_at TIMESTAMP",
+    keys=("kind", "fact_text"),
+)
+COHORT_GENDERS = ResultTable(
+    "cohort_genders",
+    "condition_text STRING, gender STRING, n_patients BIGINT",
+    keys=("condition_text", "gender"),
+    additive=True,
 )
-COHORT_GENDERS = Table("cohort_genders", "condition_text STRING, gender STRING, n_patients BIGINT")
 
 # Each distinct statement seen about a patient: a condition, or where condition_text is null a gender.
 STATEMENTS = Table("cohort_statements", "patient_id STRING, condition_text STRING, gender STRING")
@@ -31,11 +38,12 @@ def stream_dashboard(spark: SparkSession, path: str, output: str | None = None,
 
     Counts only grow, so the new top ten are among the old ones and the texts that have just changed.
     """
-    source, store = Store(spark, path), Store.at_or_new(spark, output, FIGURES.name)
+    store = Store.at_or_new(spark, output, FIGURES.name)
     store.create_tables([FIGURES])
-    patients = source.read_stream(PATIENTS, pace.max_files)
+    stream = Stream(FIGURES.name, Store(spark, path), store, pace)
+    patients = stream.follow(PATIENTS)
     labels = [
-        _fact_stream(source, pace).selectExpr("table_name AS section", "fact_text AS label"),
+        _fact_stream(stream).selectExpr("table_name AS section", "fact_text AS label"),
         patients.select(F.lit("gender").alias("section"), gender_group("gender").alias("label")),
     ]
 
@@ -47,7 +55,7 @@ def stream_dashboard(spark: SparkSession, path: str, output: str | None = None,
         with store.batch(mark) as batch:
             batch.replace(FIGURES, lists.unionByName(genders))
 
-    run_stream(FIGURES.name, union_all(labels).groupBy("section", "label").count(), store, refresh, pace)
+    stream.run(union_all(labels).groupBy("section", "label").count(), refresh)
     if store.read(FIGURES).isEmpty():
         refresh(store.read(FIGURES), None)
     return store.read(FIGURES)
@@ -57,14 +65,14 @@ def stream_summary_upsert(
     spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Every text's number of rows and its earliest and latest load time. Changed texts are upserted."""
-    keys = ["kind", "fact_text"]
-    facts = _fact_stream(Store(spark, path), pace)
-    counts = facts.groupBy(*keys).agg(
+    stream = Stream(FACT_COUNTS.name, Store(spark, path), Store.at_or_new(spark, output, FACT_COUNTS.name), pace)
+    facts = _fact_stream(stream)
+    counts = facts.groupBy(*FACT_COUNTS.keys).agg(
         F.expr("count(*) AS count"),
         F.expr("min(ingested_at) AS first_ingested_at"),
         F.expr("max(ingested_at) AS last_ingested_at"),
     )
-    return upsert_stream(counts, keys, Store.at_or_new(spark, output, FACT_COUNTS.name), FACT_COUNTS, pace)
+    return stream.upsert(counts, FACT_COUNTS)
 
 
 def stream_cohort_genders(
@@ -76,21 +84,22 @@ def stream_cohort_genders(
     to one task. Here each micro-batch is reduced to its distinct statements, the new ones among them are
     appended to a table, and only the memberships that they complete are added to the counts.
     """
-    source, store = Store(spark, path), Store.at_or_new(spark, output, COHORT_GENDERS.name)
+    store = Store.at_or_new(spark, output, COHORT_GENDERS.name)
     store.create_tables([STATEMENTS, COHORT_GENDERS])
-    arrivals = union_all(source.read_stream(table, pace.max_files) for table in (PATIENTS, CONDITIONS))
+    stream = Stream(COHORT_GENDERS.name, Store(spark, path), store, pace)
+    arrivals = union_all(stream.follow(table) for table in (PATIENTS, CONDITIONS))
 
     def add(rows: DataFrame, mark: str) -> None:
         arrived = scratch_table(rows.select(*STATEMENTS.columns).distinct())
-        old = having_key_in(store.read(STATEMENTS), arrived, "patient_id")
+        old = scratch_table(mentioned_by(store.read(STATEMENTS), arrived, "patient_id"))
         with store.batch(mark) as batch:
             new = batch.append(STATEMENTS, lookup(arrived, old, STATEMENTS.columns, "left_anti"))
-            gains = [_memberships(new, old.unionByName(new)), _memberships(old, new), store.read(COHORT_GENDERS)]
+            gains = [_memberships(new, old.unionByName(new)), _memberships(old, new)]
             totals = union_all(gains).groupBy("condition_text", "gender").agg(F.expr("sum(n_patients) AS n_patients"))
-            batch.replace(COHORT_GENDERS, totals)
+            COHORT_GENDERS.update(batch, totals)
 
-    run_stream(COHORT_GENDERS.name, arrivals.where("patient_id IS NOT NULL"), store, add, pace)
-    return store.read(COHORT_GENDERS)
+    stream.run(arrivals.where("patient_id IS NOT NULL"), add)
+    return COHORT_GENDERS.read(store)
 
 
 def _memberships(for_conditions: DataFrame, for_genders: DataFrame) -> DataFrame:
@@ -100,5 +109,5 @@ def _memberships(for_conditions: DataFrame, for_genders: DataFrame) -> DataFrame
     return conditions.join(genders, "patient_id").selectExpr("condition_text", "gender", "1L AS n_patients")
 
 
-def _fact_stream(source: Store, pace: Pace) -> DataFrame:
-    return all_facts({table: source.read_stream(table, pace.max_files) for table in FACT_TABLES})
+def _fact_stream(stream: Stream) -> DataFrame:
+    return all_facts({table: stream.follow(table) for table in FACT_TABLES})
