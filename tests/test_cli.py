@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import bundle, condition, patient, prescription
 from wardlake import catalog
-from wardlake.cli import EXIT_INVALID_DATA, main
+from wardlake.cli import EXIT_INVALID_DATA, EXIT_NOT_MIGRATED, main
 
 
 @pytest.fixture
@@ -39,6 +39,24 @@ def test_load_ask_and_migrate(run, tmp_path):
     assert pq.read_table(tmp_path / "top").to_pylist() == [{"medication_text": "Salve", "count": 1}]
 
 
+def test_watch_compact_merge_and_status(run, tmp_path):
+    (tmp_path / "a.json").write_bytes(bundle(patient("a", "female"), condition("Gout"), prescription("Salve")))
+    store, database = tmp_path / "store", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    assert "|ok" in run("watch", store, "--folder", tmp_path)
+    assert "files_after" in run("compact", store, "--file-mb", 1)
+    run("status", database, status=EXIT_NOT_MIGRATED)
+    run("merge", store, database)
+    assert "patient_id" in run("status", database)
+
+
+def test_a_model_is_told_where_to_split(run, awkward_data, tmp_path, capsys, caplog):
+    with pytest.raises(SystemExit):
+        main(["job", "estimate_missing_gender", awkward_data, str(tmp_path)])
+    assert "needs --split-at" in capsys.readouterr().err
+    run("job", "estimate_missing_gender", awkward_data, tmp_path, "--split-at", "2001-02-03")
+    assert "before 2001-02-03 00:00:00+00:00" in caplog.text
+
+
 def test_invalid_tables_give_their_own_exit_status(run, awkward_data, tmp_path):
     run("validate", awkward_data, status=EXIT_INVALID_DATA)
     assert run("migrate", awkward_data, tmp_path, status=EXIT_INVALID_DATA) == "refused\n"

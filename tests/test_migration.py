@@ -24,10 +24,10 @@ from tests.support import (
     sql_of,
     write_tables,
 )
-from wardlake.operators.integrity import split_valid
+from wardlake.operators.integrity import REPEAT_REASON, split_valid
 from wardlake.operators.reconcile import compare_by_day
 from wardlake.operators.records import all_rows, for_bulk_load, summary_rows
-from wardlake.plans import trials
+from wardlake.plans import migration, trials
 from wardlake.plans.ingest import ingest
 from wardlake.plans.migration import (
     MIGRATION_REPORT,
@@ -40,6 +40,7 @@ from wardlake.plans.migration import (
     is_migrated,
     merge_into_database,
     migrate,
+    migration_status,
 )
 from wardlake.plans.publish import publish
 from wardlake.plans.refresh import refresh
@@ -196,6 +197,7 @@ def test_of_a_repeated_id_the_earliest_row_fits_the_key(sound):
 
 def test_rows_that_a_lost_task_had_committed_are_not_inserted_twice(sound, database):
     database.create_tables(STORED_TABLES)
+    database.append(PATIENTS, sound[PATIENTS])
     database.append(CONDITIONS, early(sound)[CONDITIONS])
     database.append(CONDITIONS, sound[CONDITIONS])
     assert_same_rows(database.read(CONDITIONS), rows_of(sound[CONDITIONS]))
@@ -204,8 +206,9 @@ def test_rows_that_a_lost_task_had_committed_are_not_inserted_twice(sound, datab
 def test_postgresql_tables_have_primary_and_foreign_keys(spark):
     database = Database(spark, "jdbc:postgresql://db.invalid/records", "etl")
     assert database.definition(MEDICATIONS) == (
-        'CREATE TABLE "etl"."medications" ("id" BIGINT PRIMARY KEY, "patient_id" TEXT REFERENCES "etl"."patients", '
-        '"medication_text" TEXT, "ingested_at" TIMESTAMP WITH TIME ZONE)'
+        'CREATE TABLE "etl"."medications" ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, '
+        '"patient_id" TEXT REFERENCES "etl"."patients", "medication_text" TEXT, '
+        '"ingested_at" TIMESTAMP WITH TIME ZONE DEFAULT CURRENT_TIMESTAMP)'
     )
     assert '"patient_id" TEXT PRIMARY KEY' in database.definition(PATIENTS)
 
@@ -264,3 +267,70 @@ def test_the_status_of_a_partly_filled_target(spark, tmp_path):
     expected = [("patients", True, True, 1), ("conditions", True, False, 0)]
     expected += [("medications", False, False, 0), ("processed_files", False, False, 0)]
     assert_same_rows(target_status(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("set_aside_invalid", [False, True])
+def test_repeated_keys_are_set_aside_on_the_way_into_a_database(spark, database, tmp_path, set_aside_invalid):
+    repeats = [("p", "male", day(0)), ("p", "female", day(1)), ("a\nb", "male", day(1))]
+    patients = [("p", "male", day(0)), ("a b", None, day(0))]
+    folder = write_tables(tmp_path, {table: [] for table in STORED_TABLES} | {PATIENTS: patients + repeats})
+    migrate(Store(spark, folder).read_all(STORED_TABLES), database, RUN_TIME, set_aside_invalid)
+    assert_same_rows(database.read(PATIENTS), patients)
+    assert_same_rows(database.read(SET_ASIDE), [("patients", *row, REPEAT_REASON) for row in repeats])
+
+
+def test_a_write_that_cannot_succeed_is_tried_once(sound, database, caplog):
+    database.create_tables([PATIENTS])
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(PATIENTS, sound[PATIENTS].union(sound[PATIENTS]).coalesce(1))
+    assert "going on" not in caplog.text
+
+
+def test_a_database_enforces_its_keys_and_fills_in_ids_and_times(sound, database):
+    assert_same_rows(migration_status(database), [(t.name, None, None, None, None, False) for t in TARGET_TABLES])
+    database.create_tables(TARGET_TABLES)
+    merge_into_database(sound, database)
+    sizes = count_rows(sound)
+    expected = [(t.name, sizes.get(t.name, 0), t.key, t in FACT_TABLES, True, True) for t in TARGET_TABLES]
+    assert_same_rows(migration_status(database), expected)
+
+    def insert(table, column, *values):
+        database.execute(f"""INSERT INTO "clinical"."{table}" ("{column}") VALUES ('{value}')""" for value in values)
+
+    insert("conditions", "patient_id", "p1")
+    assert database.read(CONDITIONS).where(f"id > {sizes['conditions']} AND ingested_at IS NOT NULL").count() == 1
+    with pytest.raises(Exception, match="foreign key"):
+        insert("conditions", "patient_id", "a stranger")
+    with pytest.raises(Exception, match="duplicate key"):
+        insert("gender_stats", "gender", "male", "male")
+
+
+def test_a_refreshed_target_equals_a_first_migration_of_the_grown_store(spark, data):
+    original = Store(spark, data)
+    grown, summarised = original.branch(), original.branch(SUMMARY_TABLES)
+    ingest(RecordedSource(original), grown, RUN_TIME)
+    for store, time in ((original, day(366)), (grown, RUN_TIME)):
+        kept, _ = split_valid(store.read_all(STORED_TABLES))
+        publish(kept, summarised, time)
+    expected = [(*row[:3], None, row[3]) for row in rows_of(all_rows(for_bulk_load(kept)))]
+    expected += [(*row[:2], None, *row[2:]) for row in rows_of(summary_rows(summarised.read_all(SUMMARY_TABLES)))]
+    assert_same_rows(trials.refresh_filled_target(spark, data), expected)
+
+
+def test_a_refresh_compares_only_new_days_and_those_of_adopted_orphans(spark, target, tmp_path, monkeypatch):
+    old = [(1, "a", "Gout", day(0)), (2, "late", "Orphaned", day(3)), (3, "never", "Orphaned", day(4))]
+    tables = {PATIENTS: [("a", "male", day(0))], CONDITIONS: old, MEDICATIONS: old[:1], LEDGER: [("a.json", day(0))]}
+    source, store = FolderSource(spark, str(tmp_path)), Store(spark, write_tables(tmp_path / "store", tables))
+    refresh(source, store, target, day(8))
+
+    compared, missing_rows = set(), migration.missing_rows
+
+    def note_times(wanted, present):
+        compared.update(row[-1] for rows in (wanted, present) for row in rows_of(rows))
+        return missing_rows(wanted, present)
+
+    monkeypatch.setattr(migration, "missing_rows", note_times)
+    (tmp_path / "late.json").write_bytes(bundle(patient("late")))
+    refresh(source, store, target, day(9))
+    assert compared == {day(3), day(9)}
+    assert_same_rows(target.read(CONDITIONS), old[:2])

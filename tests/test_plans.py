@@ -1,17 +1,20 @@
 """The physical plans have the shapes on which the jobs' behaviour at scale rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, settings
-from wardlake.operators import integrity, keyed
+from tests.support import RUN_TIME, assert_same_rows, rows_of, settings
+from wardlake.operators import integrity, keyed, merge
+from wardlake.operators.together import Pairing
+from wardlake.plans import ingest, migration
 from wardlake.reports import audits, dashboard, extraction, files, previews
 from wardlake.reports.drilldown import drill_down
 from wardlake.session import shared_folder
 from wardlake.sources.store import Store
-from wardlake.tables import CLINICAL_TABLES, CONDITIONS
+from wardlake.tables import CLINICAL_TABLES, CONDITIONS, DELIVERIES, STORED_TABLES
 
 # Makes small inputs behave like large ones: many splits, and nothing small enough to broadcast.
 AS_IF_LARGE = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -121,3 +124,47 @@ def test_heavy_rows_are_selected_without_a_shuffle_while_the_bitmap_is_small(spa
         selected = keyed.select_by_id(rows, rows.where(F.col("id").isin(ids)), "id")
         assert ("hashpartitioning" in plan_of(selected)) == (max_words == 0)
         assert sorted(row.id for row in selected.collect()) == ids
+
+
+@pytest.mark.parametrize("step", ["skip_loaded", "new_patients"])
+def test_a_small_load_narrows_ledger_and_patients_inside_their_scans(spark, large, plan_of, monkeypatch, step):
+    stored_sides, run_step = [], getattr(ingest, step)
+    monkeypatch.setattr(ingest, step, lambda batch, stored: stored_sides.append(stored) or run_step(batch, stored))
+    original = Store(spark, large)
+    ingest.load_deliveries(original.read(DELIVERIES).limit(5), original.branch(), RUN_TIME)
+    [stored] = stored_sides
+    assert stored.count() <= 5
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n *:- FileScan", plan_of(stored))
+
+
+def test_a_migration_aggregates_by_patient_once(spark, awkward_data, tmp_path, monkeypatch):
+    calls, aggregate = [], integrity.rows_per_patient
+    monkeypatch.setattr(integrity, "rows_per_patient", lambda records: calls.append(1) or aggregate(records))
+    records = Store(spark, awkward_data).read_all(STORED_TABLES)
+    migration.migrate(records, Store(spark, tmp_path), RUN_TIME, set_aside_invalid=True)
+    assert len(calls) == 1
+
+
+def test_a_filter_on_days_reaches_the_scan(spark, large, plan_of):
+    rows = Store(spark, large).read(CONDITIONS)
+    days = sorted(merge.load_days(rows))
+    chosen = merge.on_days(rows, [*days[:3], days[9]])
+    assert sorted(merge.load_days(chosen)) == [*days[:3], days[9]]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingested_at", plan_of(chosen))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "PAIRS_PER_PIECE", 100)
+    left, right = (spark.range(60).selectExpr("greatest(id, 49) AS key", f"id AS {side}") for side in "ab")
+    paired = rows_of(keyed.pair_up(left, right, "key", "a").withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in paired], rows_of(left.join(right, "key")))
+    assert len({row[3] for row in paired if row[0] == 49}) > 1
+
+
+def test_the_largest_records_are_counted_exactly_without_being_paired(spark):
+    records = {"placeholder": range(100_000), "another": range(3, 90_000)}
+    records |= {f"p{n}": range(n, n + 3) for n in range(9)}
+    rows = spark.createDataFrame([(owner, texts.start, texts.stop - 1) for owner, texts in records.items()])
+    left, right = (rows.selectExpr("_1 AS patient_id", f"explode(sequence(_2, _3)) AS {side}") for side in "ab")
+    pairs = Counter((a, b) for a in range(12) for b in range(12) for t in records.values() if a in t and b in t)
+    assert_same_rows(Pairing(left, right, 3).counts(), [(*pair, n) for pair, n in pairs.items() if n >= 3])

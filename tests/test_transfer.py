@@ -1,17 +1,20 @@
-"""CSV export and bulk load agree with Python's csv module and with each other."""
+"""CSV export and bulk load agree with each other, and with Python's csv module but for quotes inside a field."""
 
 import csv
 import io
 import re
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, read_table, rows_of, write_tables
-from wardlake.plans.transfer import TRANSFER_LOG, export_csv, import_csv, load_csv
+from tests.support import assert_same_rows, day, dying_after, numbered, read_table, rows_of, write_tables
+from wardlake.operators.records import all_rows
+from wardlake.plans import trials
+from wardlake.plans.transfer import EXPORT_LOG, TRANSFER_LOG, export_csv, import_csv, import_exports, load_csv
 from wardlake.reports.inventory import sanitize_for_export, scan_table
 from wardlake.sources.store import Store
-from wardlake.tables import CONDITIONS, STORED_TABLES, TRANSFERS
+from wardlake.tables import CONDITIONS, EXPORTS, LEDGER, PATIENTS, STORED_TABLES, TRANSFERS
 
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 WIDTHS = {table.name: len(table.value_columns) for table in STORED_TABLES}
@@ -37,6 +40,45 @@ def csv_records(table_name, content):
     return records
 
 
+def foreign_records(table_name, content):
+    """As :func:`csv_records`, for another store's file, read one character at a time."""
+    rows, fields, quoting = [], [None], False
+    for previous, character in pairwise(" " + content):
+        if character == '"':
+            quoting = not quoting
+            fields[-1] = (fields[-1] or "") + '"' * (quoting and previous == '"')
+        elif quoting or character not in ",\r\n":
+            fields[-1] = (fields[-1] or "") + character
+        elif character == ",":
+            fields.append(None)
+        elif previous + character != "\r\n":
+            rows.append(fields)
+            fields = [None]
+    rows += [fields] * (fields != [None])
+    records = []
+    for *values, written in rows[1:]:
+        try:
+            time = None if written is None else datetime.strptime(written, TIME_FORMAT).replace(tzinfo=UTC)
+        except ValueError:
+            return None
+        if len(values) + 1 != WIDTHS.get(table_name) or (time and time.strftime(TIME_FORMAT) != written):
+            return None
+        records.append((*[*values, None][:2], time))
+    return None if quoting or table_name not in WIDTHS else records
+
+
+def imported_by_hand(folder):
+    files = sorted(read_table(folder, EXPORTS), key=lambda file: (file[1], file[0]))
+    parsed = [(export_id, name, foreign_records(name, content)) for _, export_id, name, content in files]
+    failed = {export_id for export_id, _, records in parsed if records is None}
+    keys = {table.name: {row[0] for row in read_table(folder, table)} for table in (PATIENTS, LEDGER)}
+    for export_id, name, records in parsed:
+        for record in [] if export_id in failed else records:
+            if name not in keys or record[0] is None or record[0] not in keys[name]:
+                keys.get(name, set()).add(record[0])
+                yield name, *record
+
+
 def test_exported_lines(spark, data, tmp_path):
     expected = [
         (table.name, csv_line(row[-WIDTHS[table.name] :])) for table in STORED_TABLES for row in read_table(data, table)
@@ -75,3 +117,43 @@ def test_a_file_with_bare_line_feeds_fails_instead_of_passing_for_a_header(spark
     folder = write_tables(tmp_path, {TRANSFERS: [(1, "processed_files", content)]})
     assert_same_rows(load_csv(spark, folder, folder), [])
     assert_same_rows(Store(spark, folder).read(TRANSFER_LOG), [(1, "processed_files", "line ends are not CRLF")])
+
+
+def test_a_quote_inside_a_field_opens_quoting_and_is_dropped(spark, tmp_path):
+    content = 'header\r\np,cut 2" x, 3" deep,\r\n"","cut 2"" deep",\r\n'
+    loaded = load_csv(spark, write_tables(tmp_path, {TRANSFERS: [(1, "conditions", content)]}))
+    assert_same_rows(loaded.select("item", "detail"), [("p", "cut 2 x, 3 deep"), (None, 'cut 2" deep')])
+
+
+def test_the_sample_exports_are_imported(spark, sample_data):
+    folder = str(sample_data / "sf0.01")
+    assert_same_rows(trials.import_csv(spark, folder), imported_by_hand(folder))
+
+
+def test_an_export_arrives_wholly_or_not_at_all_and_only_once(spark, tmp_path):
+    sound = [
+        (2, "patients", 'h\nnew,second,\nstored,other,\n,a,\n,b,\n"","",2024-01-01 00:00:00'),
+        (1, "patients", "h\rnew,first,\r"),
+        (1, "conditions", 'h\r\nnew,"two\r\nlines",\r\nnew,"two\r\nlines",\r\n'),
+        (1, "medications", "h"),
+    ]
+    # Deliberately broken: a blank line, an open quote, a quoted empty time, no such day and too few fields.
+    faults = ["h\n\np,x,\n", 'h\np,"x,\n', 'h\np,x,""\n', "h\np,x,2023-02-29 00:00:00\n", "h\np,\n"]
+    broken = [(n, "conditions", content) for n, content in enumerate(faults, start=3)] + [(8, "Patients", "h\n")]
+    files = numbered(sound + broken + [(n, "processed_files", f"h\n{n}.json,\n") for n in range(2, 9)])
+    stored = {table: [] for table in STORED_TABLES} | {PATIENTS: [("stored", "male", day(0))]}
+    write_tables(tmp_path, {**stored, CONDITIONS: [(7, "stored", "Gout", day(0))], EXPORTS: files})
+    before, store = Store(spark, tmp_path), Store(spark, tmp_path)
+    with dying_after(CONDITIONS):
+        import_exports(store.read(EXPORTS), store)
+    for _ in range(2):
+        import_exports(store.read(EXPORTS), store)
+
+    expected = [("patients", "new", "first", None), ("patients", "", "", day(0))]
+    expected += [("patients", None, gender, None) for gender in "ab"]
+    expected += [("conditions", "new", "two\r\nlines", None)] * 2 + [("processed_files", "2.json", None, None)]
+    assert_same_rows(all_rows(store.read_added(STORED_TABLES, since=before)), expected)
+    assert_same_rows(imported_by_hand(tmp_path), expected)
+    assert_same_rows(store.read(CONDITIONS).select("id"), [(7,), (8,), (9,)])
+    failed = store.read(EXPORT_LOG).where("reason > ''").drop("reason").distinct()
+    assert_same_rows(failed, [(n, n + 2) for n in range(3, 9)])

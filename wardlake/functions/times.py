@@ -10,6 +10,7 @@ SECONDS_PER_DAY = 86400
 
 # Trial runs and previews take place at a fixed time unless told otherwise, so that their results can be compared.
 TRIAL_TIME = datetime(2025, 1, 11, tzinfo=UTC)
+EARLIER_TRIAL_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def run_timestamp(run_time: datetime) -> Column:

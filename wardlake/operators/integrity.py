@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.keyed import lookup, top_per_group, union_all
+from wardlake.functions.text import bulk_safe
+from wardlake.operators.keyed import first_per_key, lookup, top_per_group, union_all
+from wardlake.operators.merge import surplus
 from wardlake.operators.records import Records, all_rows, rows_per_patient
 from wardlake.session import literal_rows, scratch_table
-from wardlake.tables import FACT_TABLES, PATIENTS
+from wardlake.tables import FACT_TABLES, LEDGER, PATIENTS
 
 INVALID_ID = "(patient_id IS NULL OR patient_id = '')"
 ORPHAN_ID = "(patient_id IS NULL OR patient_rows = 0)"
 
 INVALID_ID_REASON = "patient id is null or empty"
 ORPHAN_REASON = "no patient has this id"
+REPEAT_REASON = "an earlier row has this key"
 
 # For each check, the ids that fail it and the rows that they affect, over rows_per_patient().
 CHECKS = {
@@ -91,3 +94,16 @@ def split_valid(records: Records) -> tuple[Records, DataFrame]:
         others[table] = flagged.where("is_unusable")
     reason = f"if(item != '', '{ORPHAN_REASON}', '{INVALID_ID_REASON}') AS reason"
     return kept, all_rows(others).selectExpr("*", reason)
+
+
+def split_repeats(records: Records, for_bulk_load: bool) -> tuple[Records, DataFrame]:
+    """Separate the earliest patient and ledger row of each key from the others, as :func:`split_valid` does.
+
+    Null is a key like any other. With ``for_bulk_load``, keys that a bulk load makes equal count as one.
+    """
+    kept, others = dict(records), {}
+    for table in (PATIENTS, LEDGER):
+        keyed = records[table].withColumn("key", bulk_safe(table.key) if for_bulk_load else F.col(table.key))
+        kept[table] = scratch_table(first_per_key(keyed, ["key"], table.columns[::-1]).drop("key"))
+        others[table] = surplus(records[table], kept[table])
+    return kept, all_rows(others).withColumn("reason", F.lit(REPEAT_REASON))

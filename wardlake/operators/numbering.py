@@ -17,11 +17,6 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
-def next_id(stored: DataFrame) -> int:
-    """One above the highest ``id``, or 1 for an empty table."""
-    return stored.selectExpr("coalesce(max(id), 0) + 1").first()[0]
-
-
 def number_rows(rows: DataFrame, first_id: int) -> DataFrame:
     """Add a column ``id`` that counts from ``first_id`` without gaps, partition by partition.
 

@@ -3,13 +3,18 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from wardlake.operators.integrity import split_valid
+from wardlake.operators.keyed import having_key_in, union_all
+from wardlake.operators.merge import load_days
 from wardlake.plans.ingest import IngestReport, ingest
-from wardlake.plans.migration import SET_ASIDE, MigrationError, Outcome, copy_missing, migrate
+from wardlake.plans.migration import SET_ASIDE, Outcome, admissible, copy_missing, migrate
 from wardlake.plans.publish import Target, updated_summaries
+from wardlake.session import literal_rows
 from wardlake.sources.bundle_sources import BundleSource
-from wardlake.sources.store import Store
-from wardlake.tables import STORED_TABLES, TARGET_TABLES
+from wardlake.sources.store import Store, scan
+from wardlake.tables import PATIENTS, STORED_TABLES, TARGET_TABLES, Table
+
+# The folders of the store whose rows the target has been offered.
+OFFERED = Table("offered_locations", "location STRING")
 
 
 @dataclass(frozen=True)
@@ -23,17 +28,29 @@ class RefreshReport:
 def refresh(source: BundleSource, store: Store, target: Target, run_time: datetime) -> RefreshReport:
     """Load the pending files, copy the valid rows to the target and publish the summaries there.
 
+    A filled target is compared with the store only on the days that batches it has not seen can have changed.
     A stage that fails raises and so stops the later ones. Running again finishes the work, and changes
     nothing once it is done.
     """
     loaded = ingest(source, store, run_time)
     records = store.read_all(STORED_TABLES)
+    locations = [(location,) for table in STORED_TABLES for location in store.locations(table)]
+    versions = {OFFERED: literal_rows(store.spark, locations, OFFERED.schema)}
     outcome = migrate(records, target, run_time, set_aside_invalid=True)
-    if outcome is Outcome.REFUSED:
-        raise MigrationError("The stored tables fail validation.")
     if outcome is Outcome.SKIPPED:
-        kept, set_aside = split_valid(records)
+        kept, set_aside = admissible(records, target)
         target.create_tables(TARGET_TABLES)
-        copy_missing(kept, target)
-        target.replace({SET_ASIDE: set_aside, **updated_summaries(kept, target, run_time)})
+        copy_missing(kept, target, _changed_days(store, target))
+        versions |= {SET_ASIDE: set_aside, **updated_summaries(kept, target, run_time)}
+    target.replace(versions)
     return RefreshReport(loaded, first_migration=outcome is Outcome.MIGRATED)
+
+
+def _changed_days(store: Store, target: Target) -> list[int] | None:
+    """The days of the unseen rows, and of old facts whose patient is among those. None if the target cannot tell."""
+    if not target.has_rows(OFFERED):
+        return None
+    seen = {row.location for row in target.read(OFFERED).collect()}
+    unseen = {table: scan(store.spark, table, set(store.locations(table)) - seen) for table in STORED_TABLES}
+    adopted = having_key_in(target.read(SET_ASIDE), unseen[PATIENTS].selectExpr("patient_id AS item"), "item")
+    return load_days(union_all(rows.select("ingested_at") for rows in [*unseen.values(), adopted]))

@@ -6,17 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.keyed import union_all
-from wardlake.operators.numbering import next_id, number_rows
+from wardlake.operators.keyed import broadcast_if_small, first_per_key, mentioned_by, union_all
+from wardlake.operators.numbering import in_order, number_rows
 from wardlake.operators.records import all_rows, for_bulk_load
-from wardlake.session import checkpoint, run_together, work_folder
-from wardlake.sources.csv_files import parse_transfers, read_csv, read_lines, write_csv
+from wardlake.session import checkpoint, run_together, scratch_table, work_folder
+from wardlake.sources.csv_files import parse_files, read_csv, read_lines, write_csv
 from wardlake.sources.store import Batch, Store
 from wardlake.tables import STORED_TABLES, TRANSFERS, FactTable, StoredTable, Table
 
 # One row per attempt to load a transfer file. The reason is null if the file was loaded.
 TRANSFER_LOG = Table("transfer_log", "transfer_id BIGINT, table_name STRING, reason STRING")
 
+# One row per attempt to import an export. File and reason are null if it was imported, else those of its first fault.
+EXPORT_LOG = Table("export_log", "export_id BIGINT, bad_file_id BIGINT, reason STRING")
+
 # The stored tables with one more column, which says where a bulk-loaded row came from.
 TRACED_TABLES = tuple(replace(table, schema=f"{table.schema}, transfer_id BIGINT") for table in STORED_TABLES)
 
@@ -63,7 +66,7 @@ def load_transfers(files: DataFrame, store: Store) -> None:
 
     Keys are not checked. A file that was loaded before is passed over, and a failed one is tried again.
     """
-    parsed = parse_transfers(files)
+    parsed = parse_files(files)
     if store.exists(TRANSFER_LOG):
         parsed = parsed.join(store.read(TRANSFER_LOG).where("reason IS NULL"), "transfer_id", "left_anti")
     parsed = checkpoint(parsed)
@@ -73,14 +76,49 @@ def load_transfers(files: DataFrame, store: Store) -> None:
         def append(table: StoredTable) -> None:
             sound = parsed.where("reason IS NULL").where(F.col("table_name") == table.name)
             records = sound.selectExpr("transfer_id", "inline(records)")
-            names = {"item": table.item, "detail": table.detail or "detail"}
-            _append_numbered(batch, table, records.withColumnsRenamed(names))
+            _append_numbered(batch, table, _named_for(table, records))
 
         appends = [partial(append, table) for table in TRACED_TABLES]
         run_together(store.spark, [*appends, partial(batch.append, TRANSFER_LOG, parsed)])
 
 
+def import_exports(files: DataFrame, store: Store) -> None:
+    """Append other stores' exports from ``export_files``, by export, file and record, all in one batch.
+
+    An export with any bad file adds nothing, and is logged with that file and the reason. Of the others all facts
+    are appended, under new ids, and patients and ledger rows unless their non-null key is stored or came before.
+    An export that was imported earlier is passed over, and a failed one is tried again.
+    """
+    store.create_tables([*STORED_TABLES, EXPORT_LOG])
+    parsed = scratch_table(parse_files(files, foreign=True))
+    first_fault = F.expr("min(struct(file_id AS bad_file_id, reason)) FILTER (WHERE reason IS NOT NULL) AS fault")
+    verdicts = parsed.groupBy("export_id").agg(first_fault).select("export_id", "fault.*")
+    verdicts = scratch_table(verdicts.join(store.read(EXPORT_LOG).where("reason IS NULL"), "export_id", "left_anti"))
+    accepted = broadcast_if_small(verdicts.where("reason IS NULL").select("export_id"))
+    sound = in_order(parsed.join(accepted, "export_id", "left_semi"), "export_id", "file_id")
+    with store.batch() as batch:
+
+        def append(table: StoredTable) -> None:
+            listed = sound.where(F.col("table_name") == table.name).selectExpr("*", "posexplode(records)")
+            rows = _named_for(table, listed.select("export_id", "file_id", "pos", "col.*"))
+            _append_numbered(batch, table, rows if isinstance(table, FactTable) else _with_new_keys(rows, table, store))
+
+        appends = [partial(append, table) for table in STORED_TABLES]
+        run_together(store.spark, [*appends, partial(batch.append, EXPORT_LOG, verdicts)])
+
+
+def _with_new_keys(rows: DataFrame, table: StoredTable, store: Store) -> DataFrame:
+    """A null key equals no other, so all rows without one count as new."""
+    first = first_per_key(rows.where(F.isnotnull(table.key)), [table.key], ["export_id", "file_id", "pos"])
+    stored = mentioned_by(store.read(table), rows, table.key)
+    return first.join(stored, table.key, "left_anti").unionByName(rows.where(F.isnull(table.key)))
+
+
+def _named_for(table: StoredTable, records: DataFrame) -> DataFrame:
+    return records.withColumnsRenamed({"item": table.item, "detail": table.detail or "detail"})
+
+
 def _append_numbered(batch: Batch, table: StoredTable, rows: DataFrame) -> None:
     if isinstance(table, FactTable):
-        rows = number_rows(rows, next_id(batch.store.read(table)))
+        rows = number_rows(rows, batch.store.next_id(table))
     batch.append(table, rows)

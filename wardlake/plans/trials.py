@@ -10,18 +10,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.times import TRIAL_TIME
+from wardlake.functions.times import EARLIER_TRIAL_TIME, TRIAL_TIME
 from wardlake.operators.integrity import split_valid
+from wardlake.operators.keyed import union_all
 from wardlake.operators.reconcile import explain_differences
 from wardlake.operators.records import all_facts, all_rows, for_bulk_load, row_counts, summary_rows
 from wardlake.plans.ingest import ingest, load_by_day, load_deliveries
 from wardlake.plans.migration import count_rows, count_target_rows, migrate
 from wardlake.plans.publish import publish
 from wardlake.plans.refresh import refresh
+from wardlake.plans.transfer import import_exports
 from wardlake.session import literal_rows, run_together, work_folder
 from wardlake.sources.bundle_sources import RecordedSource
 from wardlake.sources.store import Store
-from wardlake.tables import CLINICAL_TABLES, DELIVERIES, FACT_TABLES, STORED_TABLES, SUMMARY_TABLES, TARGET_TABLES
+from wardlake.tables import (
+    CLINICAL_TABLES,
+    DELIVERIES,
+    EXPORTS,
+    FACT_TABLES,
+    STORED_TABLES,
+    SUMMARY_TABLES,
+    TARGET_TABLES,
+)
 
 
 def ingest_incremental(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
@@ -108,3 +118,27 @@ def full_refresh(spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME
     sizes = row_counts(target.read_all(STORED_TABLES)).toDF("label", "count")
     summaries = summary_rows(target.read_all(SUMMARY_TABLES)).drop("ingested_at")
     return summaries.unionByName(sizes.selectExpr("'row_counts' AS table_name", "*"))
+
+
+def refresh_filled_target(
+    spark: SparkSession, path: str, run_time: datetime = TRIAL_TIME, migrated_at: datetime = EARLIER_TRIAL_TIME
+) -> DataFrame:
+    """Rehearse the first routine run after a cut-over: migrate the store as it is, and then refresh that target.
+
+    Returns ``(table_name, item, detail, count, ingested_at)`` for each row of the target's seven tables.
+    """
+    original = Store(spark, path)
+    target = original.branch(SUMMARY_TABLES)
+    migrate(original.read_all(STORED_TABLES), target, migrated_at, set_aside_invalid=True)
+    refresh(RecordedSource(original), original.branch(), target, run_time)
+    summaries = summary_rows(target.read_all(SUMMARY_TABLES)).withColumnRenamed("label", "item")
+    rows = union_all([all_rows(target.read_all(STORED_TABLES)), summaries])
+    return rows.select("table_name", "item", "detail", "count", "ingested_at")
+
+
+def import_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Import the other stores' exports in ``export_files``. Returns each row added to the four tables."""
+    original = Store(spark, path)
+    store = original.branch()
+    import_exports(original.read_documents(EXPORTS), store)
+    return all_rows(store.read_added(STORED_TABLES, since=original))

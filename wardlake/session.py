@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The older default type has no statistics, by which a filter on load times could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for each expression takes longer than planning most of these queries.

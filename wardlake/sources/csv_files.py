@@ -2,6 +2,9 @@
 
 UTF-8, a header, commas and CRLF. A field is quoted only if it holds a comma or a quote, quotes are doubled,
 nothing is trimmed, an empty field is null and times are ``YYYY-MM-DD HH:MM:SS`` in UTC.
+
+When whole files are parsed, a quote opens or closes quoting wherever it stands and is dropped, as in a PostgreSQL
+bulk load. So ``cut 2" x 3" deep`` loses its quotes unless the field is quoted and they are doubled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +30,7 @@ DIALECT = {
 
 # A record with its line end, and a field with its comma. Quoted stretches may hold either.
 RECORD = r'(?!\z)((?:[^"\r]++|"[^"]*+"?|\r(?!\n))*+)(?:\r\n|\z)'
+RECORD_WITH_ANY_END = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?)*+)(?:\r\n?|\n|\z)'
 FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 QUOTED = r'"((?:[^"]++|"")*+)"'
 
@@ -49,28 +53,34 @@ def read_lines(spark: SparkSession, table: StoredTable, path: str) -> DataFrame:
     return lines.where(F.col("line") != ",".join(table.value_columns))
 
 
-def parse_transfers(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, foreign: bool = False) -> DataFrame:
     """Replace the ``content`` of each CSV file by its ``records`` and the ``reason`` why it fails, if it does.
 
     A record is ``(item, detail, ingested_at)``. A file is checked within its own row, so nothing is shuffled.
     Spark's CSV functions are of no use here, since they forgive an unclosed quote.
+
+    ``foreign`` files come from other writers: their lines may also end in LF or CR, and a quoted empty field is an
+    empty text, not null.
     """
     widths = ", ".join(f"'{table.name}', {len(table.value_columns)}" for table in STORED_TABLES)
-    lines = F.when(F.col("quotes_close"), F.regexp_extract_all("content", F.lit(RECORD)))
+    record = F.lit(RECORD_WITH_ANY_END if foreign else RECORD)
+    lines = F.when(F.col("quotes_close"), F.regexp_extract_all("content", record))
+    data_lines = F.filter(lines, lambda _, number: number > 0)
     return (
         files.selectExpr(
             "*",
             f"try_element_at(map({widths}), table_name) AS width",
             """(octet_length(content) - octet_length(replace(content, '"'))) & 1 = 0 AS quotes_close""",
         )
-        .withColumn("fields", F.transform(F.filter(lines, lambda _, number: number > 0), _split_fields))
+        .withColumn("fields", F.transform(data_lines, lambda line: _split_fields(line, foreign)))
         .withColumn("typed", F.transform("fields", _typed_record))
         .selectExpr(
             *(column for column in files.columns if column != "content"),
             "transform(typed, r -> struct(r.item, r.detail, r.ingested_at)) AS records",
-            r"""CASE
+            rf"""CASE
                 WHEN width IS NULL THEN 'unknown table'
-                WHEN contains(substring_index(content, '\r\n', 1), '\n') THEN 'line ends are not CRLF'
+                WHEN {not foreign} AND contains(substring_index(content, '\r\n', 1), '\n')
+                    THEN 'line ends are not CRLF'
                 WHEN NOT quotes_close THEN 'unclosed quote'
                 WHEN exists(fields, f -> size(f) != width) THEN 'wrong number of fields'
                 WHEN exists(typed, r -> r.has_time AND r.ingested_at IS NULL) THEN 'invalid time'
@@ -79,19 +89,21 @@ def parse_transfers(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        return F.replace(F.regexp_replace(field, QUOTED, "$1"), F.lit('""'), F.lit('"'))
+def _split_fields(line: Column, keep_quoted_empty: bool) -> Column:
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.regexp_replace(field, QUOTED, "$1"), F.lit('""'), F.lit('"'))
+        is_null = field == "" if keep_quoted_empty else field.isin("", '""')
+        return F.when(is_null, None).when(field.contains('"'), unquoted).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
-    return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, ","))
+    return F.transform(F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ",")), value)
 
 
 def _typed_record(fields: Column) -> Column:
-    empty, time = F.lit(""), F.element_at(fields, -1)
+    time = F.element_at(fields, -1)
     return F.struct(
-        F.nullif(fields[0], empty).alias("item"),
-        F.when(F.size(fields) > 2, F.nullif(fields[1], empty)).alias("detail"),
+        fields[0].alias("item"),
+        F.when(F.size(fields) > 2, fields[1]).alias("detail"),
         parse_utc(time).alias("ingested_at"),
-        (time != empty).alias("has_time"),
+        time.isNotNull().alias("has_time"),
     )

@@ -97,6 +97,7 @@ DELIVERIES = KeyedTable(
 )
 LISTING = Table("source_listing", "name STRING, type STRING, size BIGINT, sha STRING, listed_at TIMESTAMP")
 TRANSFERS = KeyedTable("transfer_files", "transfer_id BIGINT, table_name STRING, content STRING")
+EXPORTS = KeyedTable("export_files", "file_id BIGINT, export_id BIGINT, table_name STRING, content STRING")
 REQUESTS = Table(
     "drilldown_requests", "request_id BIGINT, kind STRING, fact_text STRING, requested_at TIMESTAMP"
 )
