@@ -8,15 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wardlake.llm.batches import concatenated
+from wardlake.llm.batches import concatenated, slabs
 
 # Flattens the head of Zipf's law, by which ranks become probabilities.
 RANK_OFFSET = 10
+
+LATTICE_BYTES = 256 << 10
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Pieces:
-    """A vocabulary as a trie over bytes. A piece that starts a word starts with a space.
+    """A vocabulary as a trie over bytes. A piece has a space only at its start, and then starts a word.
 
     Every single byte is a piece, so that any text has a probability. Those that ``log_probs`` lacks are as unlikely
     as its rarest piece. The probabilities are then scaled to sum to 1.
@@ -32,6 +34,9 @@ class Pieces:
         self._steps = np.array([node[prefix[:-1]] * 256 + prefix[-1] if prefix else -1 for prefix in node], np.int32)
         self._piece_of_node = np.full(len(node), -1, np.int32)
         self._piece_of_node[[node[piece] for piece in log_probs]] = np.arange(len(log_probs))
+        self._joined = np.zeros((256, 256), bool)
+        for first, second in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
+            self._joined[first, second] = True
 
     @classmethod
     def from_sentencepiece(cls, model_file: str | Path) -> "Pieces":
@@ -50,6 +55,18 @@ class Pieces:
                 scores |= {piece: -np.log(rank + RANK_OFFSET) for rank, piece in enumerate(group)}
         return cls({piece.encode(): score for piece, score in scores.items() if " " not in piece[1:]})
 
+    def log_marginals(self, words: pa.Array, log_probs: np.ndarray) -> np.ndarray:
+        """For each word, the natural logarithm of the summed probability of its segmentations."""
+        marginals = np.zeros(len(words))
+        for lattice, word_of_byte in self._lattices(words):
+            np.add.at(marginals, word_of_byte[lattice.cuts[:-1]], lattice.log_marginals(log_probs))
+        return marginals
+
+    def expected_counts(self, words: pa.Array, word_counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used, with each segmentation counted by its share of its word's probability."""
+        uses = (lattice.expected_counts(self.log_probs, word_counts[word]) for lattice, word in self._lattices(words))
+        return sum(uses, np.zeros(len(self.log_probs)))
+
     def matches(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Start, end and number of every piece that occurs in the bytes of ``text``, one length at a time."""
         starts = np.arange(len(text), dtype=np.int32)
@@ -64,48 +81,57 @@ class Pieces:
             inside = np.searchsorted(ends, len(text))
             starts, ends, nodes = starts[:inside], ends[:inside], nodes[:inside]
 
+    def _lattices(self, words: pa.Array) -> Iterator[tuple["Lattice", np.ndarray]]:
+        """Lattices of bounded size over the words, each with a space in front, and the word of each of their bytes.
+
+        They end between two bytes that no piece has side by side, which may well be inside a very long word.
+        """
+        spaced = pc.binary_join_element_wise("", words, " ")
+        text = np.frombuffer(concatenated(spaced), np.uint8)
+        word_of_byte = np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(spaced).to_numpy())
+        bounds = np.append(np.flatnonzero(~self._joined[np.roll(text, 1), text]), len(text))
+        for slab in slabs(np.diff(bounds), LATTICE_BYTES):
+            part = slice(bounds[slab.start], bounds[slab.stop])
+            yield Lattice(text[part], self), word_of_byte[part]
+
 
 class Lattice:
-    """All segmentations of one or more words, each with a space in front.
+    """All segmentations of some bytes.
 
     Where no piece crosses a position, all paths meet and the sum falls into a product. The stretches between such
     cuts are independent, so the recursion advances through all of them in step, a byte at a time.
     """
 
-    def __init__(self, words: pa.Array, pieces: Pieces):
-        spaced = pc.binary_join_element_wise("", words, " ")
-        text = np.frombuffer(concatenated(spaced), np.uint8)
+    def __init__(self, text: np.ndarray, pieces: Pieces):
         self._size = len(text) + 1
-        self._word_of_byte = np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(spaced).to_numpy())
         start, end, piece = map(np.concatenate, zip(*pieces.matches(text), strict=True))
 
         crossing = np.cumsum(np.bincount(start + 1, minlength=self._size) - np.bincount(end))
-        self._cuts = np.flatnonzero(crossing == 0).astype(np.int32)
+        self.cuts = np.flatnonzero(crossing == 0).astype(np.int32)
         stretch = (np.cumsum(crossing == 0, dtype=np.int32) - 1)[start]
-        depth = start - self._cuts[stretch]
+        depth = start - self.cuts[stretch]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
         self._start, self._end, self._piece, self._stretch = start[order], end[order], piece[order], stretch[order]
         self._bounds = np.append(0, np.cumsum(np.bincount(depth)))
 
     def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each word, the natural logarithm of the summed probability of its segmentations."""
-        of_stretches = self._forward(log_probs[self._piece])[self._cuts[1:]]
-        return np.bincount(self._word_of_byte[self._cuts[:-1]], of_stretches)
+        """The log probability of each stretch, summed over its segmentations."""
+        return self._forward(log_probs[self._piece])[self.cuts[1:]]
 
-    def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, with each segmentation counted by its share of its word's probability."""
+    def expected_counts(self, log_probs: np.ndarray, byte_counts: np.ndarray) -> np.ndarray:
+        """The expected uses of each piece, by the forward-backward algorithm, if each byte occurs so many times."""
         weight = log_probs[self._piece]
         forward = self._forward(weight)
-        totals = forward[self._cuts[1:]]
-        forward[self._cuts] = 0
+        totals = forward[self.cuts[1:]]
+        forward[self.cuts] = 0
         backward = np.full(self._size, -np.inf)
-        backward[self._cuts] = 0
+        backward[self.cuts] = 0
         for depth in range(len(self._bounds) - 2, 0, -1):
             edges = slice(self._bounds[depth], self._bounds[depth + 1])
             start = self._start[edges]
             np.logaddexp.at(backward, start, weight[edges] + backward[self._end[edges]])
         shares = np.exp(forward[self._start] + weight + backward[self._end] - totals[self._stretch])
-        return np.bincount(self._piece, shares * word_counts[self._word_of_byte[self._start]], len(log_probs))
+        return np.bincount(self._piece, shares * byte_counts[self._start], len(log_probs))
 
     def _forward(self, weight: np.ndarray) -> np.ndarray:
         """At each position, the log probability of the bytes since the cut before it."""

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlake.llm.batches import split_words, text_slabs
-from wardlake.llm.lattice import Lattice, Pieces
+from wardlake.llm.lattice import Pieces
 from wardlake.llm.texts import whole_text
 from wardlake.operators.keyed import union_all
 from wardlake.session import scratch_table
 
-TEXT_BYTES, WORD_BYTES = 8 << 20, 256 << 10
+TEXT_BYTES = 8 << 20
 MAX_COMMON_WORD_BYTES = 64
 SMOOTHING = 0.5
 # What is known of each word, and is added up over a document.
@@ -108,9 +108,7 @@ def _adapted(counts: DataFrame, pieces: Pieces, adaptation: float) -> np.ndarray
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(pieces.log_probs))
         for batch in batches:
-            for slab in text_slabs(batch["word"], WORD_BYTES):
-                lattice = Lattice(batch["word"][slab], pieces)
-                uses += lattice.expected_counts(pieces.log_probs, batch["trained"][slab].to_numpy())
+            uses += pieces.expected_counts(batch["word"], batch["trained"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     expected = counts.where("trained > 0").mapInArrow(expect, "piece long, uses double").groupBy("piece")
@@ -123,10 +121,7 @@ def _adapted(counts: DataFrame, pieces: Pieces, adaptation: float) -> np.ndarray
 def _word_table(counts: DataFrame, pieces: Pieces, log_probs: np.ndarray) -> DataFrame:
     @F.arrow_udf("double")
     def log10_marginal(words: pa.Array) -> pa.Array:
-        marginals = np.empty(len(words))
-        for slab in text_slabs(words, WORD_BYTES):
-            marginals[slab] = Lattice(words[slab], pieces).log_marginals(log_probs)
-        return pa.array(marginals / math.log(10))
+        return pa.array(pieces.log_marginals(words, log_probs) / math.log(10))
 
     return scratch_table(counts.withColumn("log_prob", log10_marginal("word"))).withColumns(
         {"known": (F.col("trained") > 0).cast("double"), "log_count": F.log10(F.col("trained") + SMOOTHING)}

@@ -44,9 +44,11 @@ def subword_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     portions = [owner.astype(np.int64) * BUCKETS + bucket for owner, bucket in subwords(words.distinct)]
     owner, bucket = np.divmod(np.sort(np.concatenate([np.empty(0, np.int64), *portions])), BUCKETS)
     sizes = np.bincount(owner, minlength=len(words.distinct))
-    occurring = bucket[ranges((np.cumsum(sizes) - sizes)[words.word], sizes[words.word])]
-    pairs, counts = np.unique(np.repeat(words.text, sizes[words.word]) * BUCKETS + occurring, return_counts=True)
-    return *np.divmod(pairs, BUCKETS), counts
+    uses, repeats = np.unique(words.text * len(sizes) + words.word, return_counts=True)
+    text, word = np.divmod(uses, len(sizes))
+    occurring = bucket[ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
+    pairs, index = np.unique(np.repeat(text, sizes[word]) * BUCKETS + occurring, return_inverse=True)
+    return *np.divmod(pairs, BUCKETS), np.bincount(index, np.repeat(repeats, sizes[word]))
 
 
 def subword_sums(texts: pa.Array, row_of_bucket: np.ndarray, values: np.ndarray) -> np.ndarray:
