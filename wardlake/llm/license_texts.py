@@ -19,13 +19,14 @@ NAMES = (
     ("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
     ("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0", "Mozilla 2"),
-    ("GPL-2.0", "the GNU General Public License, version 2", "GNU General 2"),
-    ("GPL-3.0", "the GNU General Public License, version 3", "GNU General 3"),
+    ("GPL-2.0", "the GNU General Public License, version 2", "GNU 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3", "GNU 3"),
     ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1", "Lesser 2.1"),
     ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("AGPL-3.0", "the GNU Affero General Public License, version 3", "Affero 3"),
-    ("CC0-1.0", "CC0 1.0", "CC0"),
+    ("CC0-1.0", "the CC0 1.0 Universal Public Domain Dedication", "CC0"),
 )
+BEFORE_IDENTIFIER = ("SPDX-License-Identifier:", "Licensed under")
 # The elements of the Creative Commons licenses, and the combinations that exist.
 CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -75,6 +76,7 @@ def _creative_commons(code: str) -> tuple[Template, Template]:
 
 TEMPLATES = (
     *(Template(spdx, f"Licensed under {name}", key_words) for spdx, name, key_words in NAMES),
+    *(Template(spdx, f"{opening} {spdx}", spdx) for spdx, _, _ in NAMES for opening in BEFORE_IDENTIFIER),
     *(template for code in CC_LICENSES for template in _creative_commons(code)),
     *(Template(spdx, GNU_HEADER.format(*name), " ".join(["GNU", *name])) for spdx, *name in GNU_LICENSES),
     Template("Apache-2.0", APACHE_HEADER, "Apache 2"),

@@ -42,7 +42,7 @@ WORD = re.compile(r"[vV]?([0-9]+(?:\.[1-9][0-9]*)*)(?:\.0)?\b|([^\W_]+)")
 # Words that mean the same in a notice.
 EQUIVALENTS = {"licence": "license"} | dict.fromkeys(("licenced", "released", "distributed", "available"), "licensed")
 # Words that make a notice mean another license, or none, if they are added to a template.
-QUALIFIERS = frozenset("lesser affero nc nd sa noncommercial noderivatives noderivs sharealike".split())
+QUALIFIERS = frozenset("lesser affero documentation nc nd sa noncommercial noderivatives noderivs sharealike".split())
 NEGATIONS = frozenset(("not", "never", "longer", "t"))
 
 MIN_SIMILARITY = 0.75
