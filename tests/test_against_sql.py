@@ -1,22 +1,14 @@
 """Each query that SQL can state gives the columns, types and rows of that SQL."""
 
-import importlib
 from pathlib import Path
 
 import pytest
 
-import wardlake
 from tests.support import assert_matches_sql, sql_of
+from wardlake import catalog
 
-
-def query_stated_in(sql_file):
-    """The function of the file's name in the package that holds the file."""
-    package = sql_file.parent.parent
-    modules = (importlib.import_module(f"wardlake.{package.name}.{file.stem}") for file in package.glob("[a-z]*.py"))
-    return next(getattr(module, sql_file.stem) for module in modules if hasattr(module, sql_file.stem))
-
-
-QUERIES = [query_stated_in(file) for file in sorted(Path(wardlake.__file__).parent.glob("*/sql/*.sql"))]
+STATED = {file.stem for file in Path(catalog.__file__).parent.glob("*/sql/*.sql")}
+QUERIES = [query for name, query in (catalog.REPORTS | catalog.JOBS | catalog.STREAMS).items() if name in STATED]
 
 
 @pytest.mark.parametrize("query", QUERIES)

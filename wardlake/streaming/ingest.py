@@ -10,6 +10,7 @@ from wardlake.operators.loading import LOAD_ORDER
 from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, judge_deliveries, load_verdicts
 from wardlake.session import checkpoint
 from wardlake.sources.store import Store, scan, spread
+from wardlake.streaming.results import ResultTable
 from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
 from wardlake.tables import DELIVERIES, Table
 
@@ -19,7 +20,7 @@ WAITING = Table(
     "delivery_id BIGINT, file_name STRING, arrived_at TIMESTAMP, status STRING, reason STRING, patient_id STRING, "
     "gender STRING, facts ARRAY<STRUCT<pos:INT,kind:STRING,raw_text:STRING>>",
 )
-READ_PARTS = Table("read_feed_parts", "part STRING")
+READ_PARTS = ResultTable("read_feed_parts", "part STRING", keys=("part",))
 
 
 def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -38,9 +39,10 @@ def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pac
 
     def load(deliveries: DataFrame, mark: str) -> None:
         verdicts = checkpoint(judge_deliveries(spread(deliveries, DELIVERIES.key)).unionByName(store.read(WAITING)))
+        parts = deliveries.select("part").distinct()
+        is_due = _precedes_unread(stream.present(DELIVERIES), parts.union(READ_PARTS.read(store)))
         with store.batch(mark) as batch:
-            read_parts = batch.append(READ_PARTS, deliveries.select("part").distinct()).union(store.read(READ_PARTS))
-            is_due = _precedes_unread(stream.present(DELIVERIES), read_parts)
+            READ_PARTS.update(batch, parts)
             load_verdicts(verdicts.where(is_due), batch, datetime.now(UTC))
             batch.replace(WAITING, verdicts.where(~is_due))
 
