@@ -95,4 +95,4 @@ def test_no_pages(table):
 @given(st.lists(st.sampled_from("<p> </p> <li> <ul> </ul> <b> </b> <a> <td> <div </div> <!-- = ' > x &".split())))
 def test_any_tag_soup_becomes_a_tree_that_holds_all_its_text(parts):
     page = Page("".join(parts))
-    assert page.elements[0].size == sum(len(" ".join(text.split())) for _, text in page.texts)
+    assert page.elements[0].size == sum(len(text.strip()) for _, text in page.texts)

@@ -18,6 +18,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+WITHOUT_NODE = VOID | RAW_TEXT | {"", "html", "head", "body"}
 # A start tag ends an open element of the first kinds, unless one of the second was opened since.
 IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -51,6 +52,7 @@ TOKEN = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -67,7 +69,7 @@ class Element:
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.block = self if tag in BLOCKS or parent is None else parent.block
         self.path = _hash(f"{parent and parent.path}/{tag}") if self.block is self else parent.path
-        self.place = self.path ^ _hash(attributes.get("class", ""))
+        self.place = self.path ^ _hash(attributes["class"]) if "class" in attributes else self.path
         self.parts = [tag]
         self.size = self.link_size = self.key = 0
         self.has_headline, self.has_main = tag == "h1", tag == "main"
@@ -95,10 +97,10 @@ class Page:
         self._depths = defaultdict(lambda: [0])
         for text, is_end, tag, attributes in _tokens(html):
             if text:
-                self._add_text(unescape(text))
+                self._add_text(_decode(text) if "&" in text else text)
             if tag in BLOCKS:
                 self.texts.append((root, " "))
-            if tag in ("", "html", "head", "body") or tag in VOID or tag in RAW_TEXT:
+            if tag in WITHOUT_NODE:
                 continue
             if is_end:
                 self._end(tag)
@@ -110,7 +112,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         self.texts.append((element, text))
-        if words := " ".join(text.split()):
+        if words := text.strip():
             element.parts.append(words)
             element.size += len(words)
             element.link_size += len(words) * element.in_link
@@ -122,8 +124,7 @@ class Page:
             ended, shield = (max((self._depths[t][-1] for t in tags), default=0) for tags in IMPLIED_ENDS[tag])
             if ended > shield:
                 self._close_from(ended)
-        values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
-        self.elements.append(Element(tag, values, self._open[-1]))
+        self.elements.append(Element(tag, _telling(attributes) if attributes else {}, self._open[-1]))
         self._depths[tag].append(len(self._open))
         self._open.append(self.elements[-1])
 
@@ -154,12 +155,18 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     while token := TOKEN.search(html, position):
         slash, name, attributes = token.groups("")
         name = name.lower()
-        yield _bounded_references(html[position : token.start()]), bool(slash), name, attributes
+        yield html[position : token.start()], bool(slash), name, attributes
         position = token.end()
         if name in RAW_TEXT and not slash and not _closes_itself(attributes):
             end = re.compile(rf"</{name}[\s/>]", re.IGNORECASE).search(html, position)
             position = end.start() if end else len(html)
-    yield _bounded_references(html[position:]), False, "", ""
+    yield html[position:], False, "", ""
+
+
+def _telling(attributes: str) -> dict[str, str]:
+    """Those attributes that can say what an element is for, in lower case."""
+    found = ATTRIBUTE.findall(attributes.lower())
+    return {name: "".join(value) for name, *value in found if name in ("class", "hidden", "id", "role", "style")}
 
 
 def _closes_itself(attributes: str) -> bool:
@@ -167,9 +174,9 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _bounded_references(text: str) -> str:
+def _decode(text: str) -> str:
     """Python refuses numbers of thousands of digits. Eight significant ones are just as far beyond Unicode."""
-    return re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text
+    return unescape(LONG_NUMBER.sub(r"&#\1", text))
 
 
 def _zone(tag: str, attributes: dict[str, str]) -> int:

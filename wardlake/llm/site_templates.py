@@ -8,13 +8,9 @@ Only hashes are shuffled for counting, by host and hash, so a huge host spreads
 at most ``1 / min_share`` times as large as its average page, however many pages it has.
 """
 
-import re
-from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
-from itertools import compress
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +28,6 @@ EXTRACT = pa.struct({"text": pa.string(), "template_chars": pa.int64()})
 WHOLE_PAGE = -1
 # An article or main element is taken as the content if it has a headline or this share of the remaining text.
 MIN_CONTENT_SHARE = 0.2
-WHITE_SPACE = re.compile(r" [ \t-\r]+|[\t-\r][ \t-\r]*")
 
 
 @dataclass(frozen=True)
@@ -111,8 +106,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_c
 
     @F.arrow_udf(from_arrow_type(EXTRACT))
     def extract(htmls: pa.Array, known: pa.Array) -> pa.Array:
-        pairs = zip(htmls, known, strict=True)
-        return pa.array([_extract(Page(html.as_py()), keys.values.to_numpy()) for html, keys in pairs], EXTRACT)
+        pairs = zip(htmls, (set(keys.values.to_numpy().tolist()) for keys in known), strict=True)
+        return pa.array([_extract(Page(html.as_py()), template) for html, template in pairs], EXTRACT)
 
     templates = site_templates(pages) if templates is None else templates
     hosted = pages.select(F.col(id_column).alias("id"), "url", "html", host("url").alias("host"))
@@ -127,10 +122,9 @@ def _outline(page: Page) -> tuple[str, list[tuple[int, int, bool]]]:
     return _main_text(page, ()), [(WHOLE_PAGE, WHOLE_PAGE, False), *subtrees]
 
 
-def _extract(page: Page, template: np.ndarray) -> tuple[str, int]:
+def _extract(page: Page, template: Container[int]) -> tuple[str, int]:
     """If most of an article recurs, headline and all, the host holds versions of one article, which stay whole."""
-    in_template = np.isin([element.key for element in page.elements], template)
-    deleted = _with_descendants(page, set(compress(page.elements, in_template)))
+    deleted = _with_descendants(page, {element for element in page.elements if element.key in template})
     article = [(element, len(text)) for element, text in page.texts if element.zone == ARTICLE]
     lost = [(element, size) for element, size in article if element in deleted]
     own_headline = any(element.block.tag == "h1" and element not in deleted for element, _ in article)
@@ -144,7 +138,9 @@ def _main_text(page: Page, deleted: Container[Element]) -> str:
     texts = [(element, text) for element, text in page.texts if element not in furniture and element not in deleted]
     texts = [(element, text) for element, text in texts if text.isspace() or not _is_menu_item(element.block)]
     zone = _content_zone(texts)
-    return WHITE_SPACE.sub(" ", "".join(text if element.zone >= zone else " " for element, text in texts)).strip(" ")
+    joined = "".join(text if element.zone >= zone else " " for element, text in texts)
+    # Bytes split at ASCII white space only, which spares no-break spaces.
+    return b" ".join(joined.encode().split()).decode()
 
 
 def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
@@ -160,12 +156,12 @@ def _is_menu_item(block: Element) -> bool:
 
 
 def _content_zone(texts: list[tuple[Element, str]]) -> int:
-    sizes = Counter()
+    sizes = [0] * (ARTICLE + 1)
     for element, text in texts:
         sizes[element.zone] += len(text.strip())
     headline_zone = max((element.zone for element, _ in texts if element.block.tag == "h1"), default=BODY)
     for zone in (ARTICLE, MAIN):
-        inside = sum(size for narrower, size in sizes.items() if narrower >= zone)
-        if inside and (headline_zone >= zone or inside >= MIN_CONTENT_SHARE * sizes.total()):
+        inside = sum(sizes[zone:])
+        if inside and (headline_zone >= zone or inside >= MIN_CONTENT_SHARE * sum(sizes)):
             return zone
     return BODY
