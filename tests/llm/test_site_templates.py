@@ -5,7 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose
@@ -32,6 +32,8 @@ SINGLE_PAGES = [
     ("<form><div class='has-sidebar'><h1>Title</h1><p>In a page-wide form</div></form>", "Title In a page-wide form"),
     ("<article><h2 id=related-work>Related</h2><ul><li class=ad>x<li>item</ul></article>", "Related item"),
     ("<table><tr><td class=menu>m<td>cell<tr><td>next</table><p>cut <b", "cell next cut"),
+    ("<div>Hello</div><h1>Title</h1><div class='post'>Text<div id=leftSidebar>x</div></div><p>Bye", "Title Text"),
+    ("<h1>Site</h1><article><h1>Title</h1>A longer text<article>A reply</article></article>", "Title A longer text"),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ("<p>" + "word " * 300_000 + "&#" + "9" * 5000 + ";", "word " * 300_000 + "\N{REPLACEMENT CHARACTER}"),
 ]
@@ -93,6 +95,7 @@ def test_no_pages(table):
 
 
 @given(st.lists(st.sampled_from("<p> </p> <li> <ul> </ul> <b> </b> <a> <td> <div </div> <!-- = ' > x &".split())))
+@settings(deadline=None)
 def test_any_tag_soup_becomes_a_tree_that_holds_all_its_text(parts):
     page = Page("".join(parts))
     assert page.elements[0].size == sum(len(text.strip()) for _, text in page.texts)

@@ -35,11 +35,13 @@ FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu na
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe".split()
+FURNITURE_NAME = re.compile(
+    "advert|breadcrumb|cookie|footer|masthead|navbar|navigation|newsletter|pagination|sidebar|sponsor|subscribe|"
+    "(?<![a-z])(?:ads?|banner|comments?|consent|menu|modal|nav|notice|popup|promo|related|replies|reply|share|social)"
+    "(?![a-z])"
 )
+# Whole classes or ids by which a page without an article element marks its content.
+CONTENT_NAMES = frozenset("article article-body entry-content main main-content post post-content story".split())
 # A class that starts like this describes the page or its topic, not the element.
 DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "category-", "tag-")
 
@@ -64,8 +66,9 @@ class Element:
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag, self.parent = tag, parent
-        self.zone = max(_zone(tag, attributes), parent.zone if parent else BODY)
-        self.is_furniture = _is_furniture(tag, attributes, self.zone)
+        around = parent.zone if parent else BODY
+        self.zone = max(_zone(tag, attributes), around)
+        self.is_furniture = _is_furniture(tag, attributes, around)
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.block = self if tag in BLOCKS or parent is None else parent.block
         self.path = _hash(f"{parent and parent.path}/{tag}") if self.block is self else parent.path
@@ -182,18 +185,23 @@ def _decode(text: str) -> str:
 def _zone(tag: str, attributes: dict[str, str]) -> int:
     if tag == "article" or attributes.get("role") == "article":
         return ARTICLE
-    return MAIN if tag == "main" or attributes.get("role") == "main" else BODY
+    is_named = bool(attributes) and not CONTENT_NAMES.isdisjoint(_names(attributes))
+    return MAIN if tag == "main" or attributes.get("role") == "main" or is_named else BODY
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], zone: int) -> bool:
-    """Inside the content, a header holds the headline and stays."""
-    if tag in FURNITURE_TAGS or (tag == "header" and zone == BODY):
+def _names(attributes: dict[str, str]) -> list[str]:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    return [name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)]
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], around: int) -> bool:
+    """Inside the content, a header holds the headline and stays. An article inside another is a comment on it."""
+    if tag in FURNITURE_TAGS or (tag, around) in (("header", BODY), ("article", ARTICLE)):
         return True
     if not attributes:
         return False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    words = {word for name in names if not name.startswith(DESCRIPTIVE_PREFIXES) for word in re.split(r"[-_\d]", name)}
-    is_named = not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and zone == BODY)
+    names = " ".join(_names(attributes))
+    is_named = bool(FURNITURE_NAME.search(names)) or ("header" in names and around == BODY)
     is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
     is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
     return is_hidden or attributes.get("role") in FURNITURE_ROLES or (is_named and not is_heading)

@@ -137,8 +137,10 @@ def _main_text(page: Page, deleted: Container[Element]) -> str:
     furniture = _with_descendants(page, {element for element in page.elements if element.is_furniture})
     texts = [(element, text) for element, text in page.texts if element not in furniture and element not in deleted]
     texts = [(element, text) for element, text in texts if text.isspace() or not _is_menu_item(element.block)]
-    zone = _content_zone(texts)
-    joined = "".join(text if element.zone >= zone else " " for element, text in texts)
+    headlines = [element.block for element, _ in texts if element.block.tag == "h1"]
+    headline = max(reversed(headlines), key=lambda block: block.zone, default=None)
+    zone = _content_zone(texts, headline.zone if headline else BODY)
+    joined = "".join(text if element.zone >= zone or element.block is headline else " " for element, text in texts)
     # Bytes split at ASCII white space only, which spares no-break spaces.
     return b" ".join(joined.encode().split()).decode()
 
@@ -155,11 +157,10 @@ def _is_menu_item(block: Element) -> bool:
     return block.zone != ARTICLE and not block.has_headline and 3 * block.link_size > 2 * block.size
 
 
-def _content_zone(texts: list[tuple[Element, str]]) -> int:
+def _content_zone(texts: list[tuple[Element, str]], headline_zone: int) -> int:
     sizes = [0] * (ARTICLE + 1)
     for element, text in texts:
         sizes[element.zone] += len(text.strip())
-    headline_zone = max((element.zone for element, _ in texts if element.block.tag == "h1"), default=BODY)
     for zone in (ARTICLE, MAIN):
         inside = sum(sizes[zone:])
         if inside and (headline_zone >= zone or inside >= MIN_CONTENT_SHARE * sum(sizes)):
