@@ -6,7 +6,7 @@ import pytest
 
 from tests.by_hand import grouped
 from tests.support import assert_same_rows, rows_of
-from wardlake.llm.hash_index import MultiIndex, encode, learn_rotation
+from wardlake.llm.hash_index import CODE_BITS, MultiIndex, encode, learn_rotation
 from wardlake.llm.neighbours import Neighbours, exact_neighbours, nearest_neighbours, recall
 from wardlake.llm.queries import nearest_embeddings
 
@@ -38,11 +38,11 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
     rotation = learn_rotation(vectors)
     codes = encode(vectors, rotation)
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
-    retrieved = []
-    for radius, rows, found in MultiIndex(vectors, rotation).probe(codes[0]):
-        retrieved += list(rows)
-        assert list(found) == list(distances[rows])
-        assert sorted(retrieved) == list(np.flatnonzero(distances <= radius))
+    index, retrieved = MultiIndex(vectors, rotation), np.empty(0, np.int64)
+    for radius in range(CODE_BITS + 1):
+        retrieved = np.union1d(retrieved, index.probe(codes[0], range(radius, radius + 1)))
+        within = retrieved[index.distances(codes[0], retrieved) <= radius]
+        assert list(within) == list(np.flatnonzero(distances <= radius))
 
 
 @pytest.mark.parametrize("dimension", [8, 300])

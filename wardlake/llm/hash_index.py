@@ -1,12 +1,11 @@
 """Multi-index hashing over one shard of vectors (Norouzi, Punjani and Fleet, 2012), with learned codes.
 
-A code is the signs of a rotated vector, cut into ``m`` substrings that each have a table. Two codes within
-``m * (d + 1) - 1`` bits of each other differ by at most ``d`` in some substring. So probing every table to depth
-``d`` retrieves all codes within that radius.
+A code is the signs of a rotated vector, cut into ``m`` substrings that each have a table. Step ``r`` of a search
+looks in table ``r mod m`` for the substrings that differ in exactly ``r div m`` bits. A code that has escaped all
+steps up to ``r`` differs in more than ``r`` bits, so by then every code within that radius has been retrieved.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 
@@ -15,6 +14,7 @@ from wardlake.llm.batches import ranges
 SUBSTRINGS = 8
 SUBSTRING_BITS = 14
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
+STEPS_AT_ONCE = 20
 ROTATION_STEPS = 20
 
 
@@ -66,33 +66,39 @@ class MultiIndex:
         masks = np.arange(1 << SUBSTRING_BITS)
         self._flips = [masks[np.bitwise_count(masks) == depth] for depth in range(SUBSTRING_BITS + 1)]
 
-    def probe(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Ever wider rings around a code: ``(radius, rows, distances)`` of all codes beyond the previous radius."""
-        distances = np.full(len(self.vectors), 255, np.uint8)
-        for depth, flips in enumerate(self._flips):
-            slots = ((code + self._tables)[:, np.newaxis] ^ flips).ravel()
-            found = self._rows[ranges(self._starts[slots], self._sizes[slots])]
-            pairs = zip(self._words, code.view(np.uint64), strict=True)
-            distances[found] = sum(np.bitwise_count(words[found] ^ word) for words, word in pairs)
-            ring = np.flatnonzero(distances // SUBSTRINGS == depth)
-            yield SUBSTRINGS * (depth + 1) - 1, ring, distances[ring]
-
-    def nearest(self, query: np.ndarray, allowed: np.ndarray, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    def probe(self, code: np.ndarray, steps: range) -> np.ndarray:
+        """The rows that these steps retrieve for a code, some of them more than once."""
+        keys = code + self._tables
+        slots = np.concatenate([keys[step % SUBSTRINGS] ^ self._flips[step // SUBSTRINGS] for step in steps])
+        return self._rows.take(ranges(self._starts.take(slots), self._sizes.take(slots)))
+
+    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The Hamming distance of each of these rows from a code."""
+        pairs = zip(self._words, code.view(np.uint64), strict=True)
+        return sum(np.bitwise_count(words.take(rows) ^ word) for words, word in pairs)
+
+    def nearest(
+        self, query: np.ndarray, allowed: np.ndarray, k: int, sure_of: int, margin: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and inner products of the best ``k`` allowed vectors within a radius that adapts to the query.
 
-        Each ring is reranked on the floats. The search ends once a vector better than the k-th so far would lie
-        within the radius, by ``margin`` standard deviations. Close neighbours thus end it early.
+        The codes within the radius are reranked on the floats. It grows until a vector that belongs among the best
+        ``sure_of`` would lie inside, by ``margin`` standard deviations. Close neighbours thus end the search early.
         """
+        code, longest_product = encode(query[np.newaxis], self.rotation)[0], np.linalg.norm(query) * self._longest
+        retrieved, unranked = np.zeros_like(allowed), allowed.copy()
         rows, scores = np.empty(0, np.int64), np.empty(0)
-        needed = CODE_BITS
-        for radius, ring, distances in self.probe(encode(query[np.newaxis], self.rotation)[0]):
-            ring = ring[(distances <= needed) & allowed[ring]]
-            found = inner_products(self.vectors[ring], query)
+        radius, needed = -1, CODE_BITS
+        while radius < needed:
+            steps = range(radius + 1, min(needed, radius + STEPS_AT_ONCE) + 1)
+            retrieved[self.probe(code, steps)] = True
+            radius, candidates = steps[-1], np.flatnonzero(retrieved & unranked)
+            ring = candidates[self.distances(code, candidates) <= radius]
+            unranked[ring] = False
+            found = inner_products(self.vectors.take(ring, axis=0), query)
             rows, scores = best_of(np.concatenate([rows, ring]), np.concatenate([scores, found]), k)
             if len(rows) == k:
-                needed = _radius(scores[-1] / (np.linalg.norm(query) * self._longest), margin)
-            if radius >= needed:
-                break
+                needed = min(CODE_BITS, int(_radius(scores[sure_of - 1] / longest_product, margin)))
         return rows, scores
 
 

@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, through multi-index hashing.
 
 The vectors are hashed into shards of bounded size, and the queries into blocks. A task indexes one shard (see
-:mod:`~wardlake.llm.hash_index`), answers one block from it and sends on ``k`` rows per query. Shards go by id, not by
-code, so a vector with very many copies spreads like any other.
+:mod:`~wardlake.llm.hash_index`), answers one block from it and sends on ``k`` rows per query. Shards are random, not
+by code, so a vector with very many copies spreads like any other.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.hash_index import MultiIndex, best_of, inner_products, learn_rotation
 from wardlake.llm.sampling import bounded_sample
 from wardlake.operators.keyed import top_per_group
+from wardlake.session import scratch_table
 
 # Given a query and which rows it may find, the rows and scores of its best.
 Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -53,9 +54,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Neighbour
     vectors, queries, dimension = _usable(vectors, queries, search)
     sample = bounded_sample(vectors, _row_limit(search.sample_rows, dimension), "id", "vector").toArrow()
     rotation = learn_rotation(_matrix(sample, dimension))
+    # Shards are random, so each is asked to be sure only of its share of the k nearest, plus two deviations.
+    share = search.k / _parts(vectors, dimension, search)
+    sure_of = min(search.k, math.ceil(share + 2 * math.sqrt(share)))
 
     def index(shard: np.ndarray) -> Search:
-        return partial(MultiIndex(shard, rotation).nearest, k=search.k, margin=search.margin)
+        return partial(MultiIndex(shard, rotation).nearest, k=search.k, sure_of=sure_of, margin=search.margin)
 
     return _search_shards(vectors, queries, dimension, search, index)
 
@@ -80,7 +84,7 @@ def _usable(vectors: DataFrame, queries: DataFrame, search: Neighbours) -> tuple
     def usable(rows: DataFrame) -> DataFrame:
         named = rows.select(F.col(search.id_column).cast("long"), search.vector_column).toDF("id", "vector")
         is_sound = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-        return named.where("id IS NOT NULL").where(is_sound)
+        return scratch_table(named.where("id IS NOT NULL").where(is_sound).distinct())
 
     vectors, queries = usable(vectors), usable(queries)
     return vectors, queries, vectors.union(queries).selectExpr("coalesce(max(size(vector)), 1)").first()[0]
@@ -89,11 +93,10 @@ def _usable(vectors: DataFrame, queries: DataFrame, search: Neighbours) -> tuple
 def _search_shards(
     vectors: DataFrame, queries: DataFrame, dimension: int, search: Neighbours, prepare: Callable[[np.ndarray], Search]
 ) -> DataFrame:
-    limit = _row_limit(search.shard_rows, dimension)
-    shards, blocks = (max(1, math.ceil(rows.count() / limit)) for rows in (vectors, queries))
+    shards, blocks = (_parts(rows, dimension, search) for rows in (vectors, queries))
     own, every = "int(pmod(xxhash64(id, vector), {}))", "explode(sequence(0, {} - 1))"
-    vectors = vectors.distinct().selectExpr(f"{own.format(shards)} AS shard", f"{every.format(blocks)} AS block", "*")
-    queries = queries.distinct().selectExpr(f"{every.format(shards)} AS shard", f"{own.format(blocks)} AS block", "*")
+    vectors = vectors.selectExpr(f"{own.format(shards)} AS shard", f"{every.format(blocks)} AS block", "*")
+    queries = queries.selectExpr(f"{every.format(shards)} AS shard", f"{own.format(blocks)} AS block", "*")
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _answer(shard.sort_by("id"), block, dimension, prepare)
@@ -124,5 +127,9 @@ def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
     return matrix
 
 
+def _parts(rows: DataFrame, dimension: int, search: Neighbours) -> int:
+    return max(1, math.ceil(rows.count() / _row_limit(search.shard_rows, dimension)))
+
+
 def _row_limit(rows: int, dimension: int) -> int:
     return max(1, min(rows, MAX_COMPONENTS_IN_TASK // dimension))
