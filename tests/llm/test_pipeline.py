@@ -3,10 +3,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.support import prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
+from wardlake.operators import keyed
 from wardlake.session import scratch_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,6 +51,20 @@ def test_planted_and_odd_documents_stage_by_stage(spark, table, folder):
     assert max(row[-1] for row in mixed if row[3] == "web") == 1
 
 
+def test_a_run_without_broadcasts_that_keeps_losing_its_shuffle_output_gives_the_same_mix(spark, corpus, monkeypatch):
+    expected = rows_of(corpus_pipeline.run(spark, corpus))
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet
+
+    def lose_executor_and_write(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_executor_and_write)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(corpus_pipeline.run(spark, corpus), expected)
+
+
 def test_no_documents(spark, table, folder):
     table([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert_same_rows(corpus_pipeline.run(spark, folder), [])

@@ -74,7 +74,8 @@ def test_no_documents(table):
 
 
 @pytest.mark.parametrize("method", [SimHash(bucket_size=60), SimHash(max_distance=7, pivots=3)])
-def test_crowded_buckets_are_split_and_no_link_is_lost(spark, table, method):
+def test_crowded_buckets_are_split_and_no_link_is_lost(spark, table, method, monkeypatch):
+    monkeypatch.setattr("wardlake.llm.simhash.LINKS_AT_ONCE", 400)
     chance = random.Random(1)
 
     def flipped(bits, n, among=64):

@@ -30,6 +30,7 @@ from wardlake.session import scratch_table
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 50_000
 PAIRS_AT_ONCE = 100_000
+LINKS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def drop_near_duplicates(
 def link_fingerprints(distinct: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct values of ``fingerprint`` just as all close pairs would.
 
-    Each task sends on a spanning forest of what it found, so a dense group costs a link per member, not per pair.
+    Each task sends on a spanning forest of what it found, so a dense group never costs a link per pair.
     """
     pivots = np.random.default_rng(HASH_SEED).integers(1 << 63, size=method.pivots, dtype=np.int64)
     first_coordinate = F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(int(pivots[0]))))
@@ -156,19 +157,38 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _link(pivots: np.ndarray, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many buckets find the same group, so their links are gathered and thinned out before they leave the task."""
+    links = np.empty((2, 0), np.int64)
     for bucket, prints in _whole_buckets(batches):
-        table = _distance(prints, pivots[:, np.newaxis])
-        root = np.arange(len(prints))
-        for left, right in _sweep(bucket, table[0], max_distance):
-            unconnected = root[left] != root[right]
-            left, right = left[unconnected], right[unconnected]
-            for coordinate in table[1:]:
-                possible = np.abs(coordinate[left] - coordinate[right]) <= max_distance
-                left, right = left[possible], right[possible]
-            verified = _distance(prints[left], prints[right]) <= max_distance
-            root = merge_roots(root, left[verified], right[verified])
-        linked = prints[root] != prints
-        yield pa.record_batch({"a": prints[root[linked]], "b": prints[linked]})
+        links = np.hstack([links, _close_prints(bucket, prints, pivots, max_distance)])
+        if links.shape[1] > LINKS_AT_ONCE and (links := _forest(links)).shape[1] > LINKS_AT_ONCE / 2:
+            yield pa.record_batch(list(links), ["a", "b"])
+            links = links[:, :0]
+    yield pa.record_batch(list(_forest(links)), ["a", "b"])
+
+
+def _close_prints(bucket: np.ndarray, prints: np.ndarray, pivots: np.ndarray, max_distance: int) -> np.ndarray:
+    """Two rows of fingerprints, as links that connect all close pairs within each of these buckets."""
+    table = _distance(prints, pivots[:, np.newaxis])
+    root = np.arange(len(prints))
+    for left, right in _sweep(bucket, table[0], max_distance):
+        unconnected = root[left] != root[right]
+        left, right = left[unconnected], right[unconnected]
+        for coordinate in table[1:]:
+            possible = np.abs(coordinate[left] - coordinate[right]) <= max_distance
+            left, right = left[possible], right[possible]
+        verified = _distance(prints[left], prints[right]) <= max_distance
+        root = merge_roots(root, left[verified], right[verified])
+    return _to_roots(prints, root)
+
+
+def _forest(links: np.ndarray) -> np.ndarray:
+    prints, ends = np.unique(links, return_inverse=True)
+    return _to_roots(prints, merge_roots(np.arange(len(prints)), *ends.reshape(links.shape)))
+
+
+def _to_roots(prints: np.ndarray, root: np.ndarray) -> np.ndarray:
+    return np.stack([prints[root], prints])[:, prints[root] != prints]
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
