@@ -14,6 +14,9 @@ def test_bundles_with_large_attachments_load_unless_they_are_cut_off(spark, tmp_
         return bundle(patient(name), *(resource("Binary", data="A" * (n << 20)) for n in megabytes), condition("Gout"))
 
     files = {"one": with_scans("one", 25), "many": with_scans("many", *[15] * 9), "small": with_scans("small")}
+    photo = {"photo": [{"data": "A" * (25 << 20)}]}
+    illustrated = resource("Condition", code={"text": "Gout", **photo})
+    files["photo"] = bundle(resource("Patient", id="photo", **photo), illustrated)
     files["cut"] = files["one"][:-1]
     for number, (name, content) in enumerate(files.items()):
         write_tables(tmp_path, {DELIVERIES: [(number, f"{name}.json", RUN_TIME, content)]})
@@ -22,7 +25,7 @@ def test_bundles_with_large_attachments_load_unless_they_are_cut_off(spark, tmp_
     rejected = store.read(LOAD_LOG).where("status != 'ok'")
     assert_same_rows(rejected.select("file_name", "status"), [("cut.json", "error")])
     loaded = store.read(CONDITIONS).select("patient_id", "condition_text")
-    assert_same_rows(loaded, [("one", "Gout"), ("many", "Gout"), ("small", "Gout")])
+    assert_same_rows(loaded, [(name, "Gout") for name in ("one", "many", "small", "photo")])
 
 
 def test_both_parsers_agree_on_every_awkward_bundle(spark, awkward_data, monkeypatch):

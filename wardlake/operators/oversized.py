@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 MAX_STRING_CHARS = 20_000_000
 MAX_ORDINARY_BYTES = MAX_STRING_CHARS
 
-# What the library reads of every resource, and what else of those that it loads or audits.
+# What the library reads of every resource, and what else of those that it loads or audits. A Patient is kept.
 COMMON_FIELDS = ("resourceType", "id", "subject")
 FIELDS_BY_TYPE = {
-    "Patient": ("gender",),
     "Condition": ("code",),
     "Medication": ("code",),
     "MedicationRequest": ("medicationCodeableConcept", "medicationReference"),
 }
+STORED_FIELDS = ("id", "gender", "text")
 
 
 def with_parsable_content(files: DataFrame) -> DataFrame:
@@ -55,10 +55,21 @@ def _read_entry(entry: object) -> dict | None:
     if not isinstance(resource, dict):
         return None
     resource_type = str(resource.get("resourceType"))
-    wanted = {*COMMON_FIELDS, *FIELDS_BY_TYPE.get(resource_type, ())}
-    if resource_type == "Patient":
-        wanted |= {name for name, value in resource.items() if len(json.dumps(value)) < MAX_STRING_CHARS}
-    return {"resource": {name: value for name, value in resource.items() if name in wanted}}
+    wanted = resource if resource_type == "Patient" else (*COMMON_FIELDS, *FIELDS_BY_TYPE.get(resource_type, ()))
+    return {"resource": _without_attachments({name: resource[name] for name in wanted if name in resource})}
+
+
+def _without_attachments(value: object) -> object:
+    """Leave out the fields, at any depth, whose string is too long for Spark, unless they could be stored."""
+    if isinstance(value, list):
+        return list(map(_without_attachments, value))
+    if not isinstance(value, dict):
+        return value
+    return {
+        name: _without_attachments(inner)
+        for name, inner in value.items()
+        if name in STORED_FIELDS or not isinstance(inner, str) or len(inner) <= MAX_STRING_CHARS
+    }
 
 
 def _refuse(constant: str) -> None:
