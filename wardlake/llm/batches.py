@@ -27,8 +27,13 @@ def slabs(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_slabs(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Slices of whole texts, so that working memory follows ``max_bytes`` and not the size of a batch."""
-    return slabs(pc.binary_length(texts).to_numpy(), max_bytes)
+    """Slices of whole texts, so that working memory follows ``max_bytes`` and not the size of a batch.
+
+    Arrow would keep the memory of a finished slice, also while the worker waits for its next task.
+    """
+    for slab in slabs(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield slab
+        pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -25,9 +25,13 @@ from wardlake.sources.folders import escape_glob
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "piece_bpe_32k.model"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One table of a corpus. Its rows are long, so Python gets them in small batches unless the session has chosen."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{escape_glob(str(path))}/{name}.parquet")
 
 

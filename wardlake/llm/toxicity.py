@@ -33,7 +33,7 @@ SHARED_WEIGHT, END_WEIGHT = 0.002, 10.0
 FULL_LOG_RATIO, FULL_EVIDENCE = 5, 30
 LEARNING_RATE = 0.05
 BAGS = "id long, toxic int, rows array<int>, counts array<long>"
-SCORING_BYTES, TRAINING_BYTES = 4 << 20, 256 << 10
+SCORING_BYTES, TRAINING_BYTES = 2 << 20, 128 << 10
 
 
 @dataclass(frozen=True)
