@@ -31,6 +31,8 @@ SHARED, END = 0, 1
 SHARED_WEIGHT, END_WEIGHT = 0.002, 10.0
 # An n-gram has weight 1 at this log ratio of its rates in toxic and clean texts, given at least this G statistic.
 FULL_LOG_RATIO, FULL_EVIDENCE = 5, 30
+# Below this weight an n-gram is common in clean texts too. It would fill every bag and say next to nothing.
+MIN_OWN_WEIGHT = 0.02
 LEARNING_RATE = 0.05
 BAGS = "id long, toxic int, rows array<int>, counts array<long>"
 SCORING_BYTES, TRAINING_BYTES = 2 << 20, 128 << 10
@@ -129,10 +131,10 @@ def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Tra
     split = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
     evidence = 2 * (split - log_likelihood(all_clean, all_toxic))
     telling = counts.where((evidence >= training.min_evidence) & (toxic * all_clean > clean * all_toxic))
-    log_ratio = F.log((toxic + 0.5) * all_clean / ((clean + 0.5) * all_toxic))
+    log_ratio = F.log(F.try_divide((toxic + 0.5) * all_clean, (clean + 0.5) * all_toxic))
     weight = F.pow(log_ratio / FULL_LOG_RATIO, 2) * F.least(evidence / FULL_EVIDENCE, F.lit(1.0))
-    best = telling.orderBy(evidence.desc(), "bucket").limit(training.max_subwords)
-    weights = dict(best.select("bucket", F.greatest(weight, F.lit(SHARED_WEIGHT))).collect())
+    best = telling.where(weight >= MIN_OWN_WEIGHT).orderBy(evidence.desc(), "bucket").limit(training.max_subwords)
+    weights = dict(best.select("bucket", weight).collect())
     return np.array(list(weights), np.int64), np.array([SHARED_WEIGHT, END_WEIGHT, *weights.values()])
 
 
