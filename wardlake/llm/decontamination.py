@@ -86,8 +86,8 @@ def winnow(texts: DataFrame) -> DataFrame:
 def _occurrences(docs: DataFrame, benchmark: DataFrame, passage_words: int, key: Column, text_column: str) -> DataFrame:
     """``(key, start, length, item_id)`` for every occurrence of a passage, some of them more than once.
 
-    The first join meets each fingerprint once, and the second only equal passages, so a phrase that many items and
-    documents share multiplies nothing. Either side of the benchmark is broadcast only if it measures small.
+    The first join meets each fingerprint once, so a short phrase that many items share multiplies nothing. The second
+    gives a row per item that really has the passage. Each table of the benchmark is broadcast if it measures small.
     """
     if passage_words < 1:
         raise ValueError("A passage needs at least one word.")
