@@ -6,7 +6,7 @@ import pytest
 
 from tests.by_hand import grouped
 from tests.support import assert_same_rows, rows_of
-from wardlake.llm.hash_index import CODE_BITS, MultiIndex, encode, learn_rotation
+from wardlake.llm.hash_index import CODE_BITS, SUBSTRINGS, MultiIndex, encode, learn_rotation
 from wardlake.llm.neighbours import Neighbours, exact_neighbours, nearest_neighbours, recall
 from wardlake.llm.queries import nearest_embeddings
 
@@ -45,6 +45,17 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
         assert list(within) == list(np.flatnonzero(distances <= radius))
 
 
+@pytest.mark.parametrize("n_vectors", [1, 1001])
+def test_a_step_retrieves_only_the_rows_at_its_distance_in_its_substring(n_vectors):
+    vectors = np.random.default_rng(3).standard_normal((n_vectors, 24))
+    rotation = learn_rotation(vectors)
+    codes, index = encode(vectors, rotation), MultiIndex(vectors, rotation)
+    for step in range(CODE_BITS + 1):
+        distance, table = divmod(step, SUBSTRINGS)
+        expected = np.flatnonzero(np.bitwise_count(codes[:, table] ^ codes[0, table]) == distance)
+        assert list(index.probe(codes[0], range(step, step + 1))) == list(expected)
+
+
 @pytest.mark.parametrize("dimension", [8, 300])
 def test_shards_with_uneven_lengths_clusters_and_a_third_of_copies(table, dimension):
     chance = np.random.default_rng(2)

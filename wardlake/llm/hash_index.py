@@ -3,17 +3,22 @@
 A code is the signs of a rotated vector, cut into ``m`` substrings that each have a table. Step ``r`` of a search
 looks in table ``r mod m`` for the substrings that differ in exactly ``r div m`` bits. A code that has escaped all
 steps up to ``r`` differs in more than ``r`` bits, so by then every code within that radius has been retrieved.
+
+A late step would have thousands of keys to look up. So a table is keyed by each half of the substring, and holds
+for every key and distance a bitmap of rows. A step then takes two look-ups for each way to share its distance
+between the halves. The tables take 2 KB per vector.
 """
 
 import math
+from functools import cache
 
 import numpy as np
 
-from wardlake.llm.batches import ranges
-
 SUBSTRINGS = 8
-SUBSTRING_BITS = 14
+HALF_BITS = 7
+SUBSTRING_BITS = 2 * HALF_BITS
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
+NOT_RETRIEVED = CODE_BITS + 1
 STEPS_AT_ONCE = 20
 ROTATION_STEPS = 20
 
@@ -58,19 +63,14 @@ class MultiIndex:
         codes = encode(vectors, rotation)
         self._words = np.ascontiguousarray(codes.view(np.uint64).T)
         self._longest = np.linalg.norm(vectors, axis=1).max()
-        self._tables = np.arange(SUBSTRINGS) << SUBSTRING_BITS
-        slots = (codes + self._tables).ravel()
-        self._rows = np.argsort(slots, kind="stable") // SUBSTRINGS
-        self._sizes = np.bincount(slots, minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        masks = np.arange(1 << SUBSTRING_BITS)
-        self._flips = [masks[np.bitwise_count(masks) == depth] for depth in range(SUBSTRING_BITS + 1)]
-
-    def probe(self, code: np.ndarray, steps: range) -> np.ndarray:
-        """The rows that these steps retrieve for a code, some of them more than once."""
-        keys = code + self._tables
-        slots = np.concatenate([keys[step % SUBSTRINGS] ^ self._flips[step // SUBSTRINGS] for step in steps])
-        return self._rows.take(ranges(self._starts.take(slots), self._sizes.take(slots)))
+        self._high, self._low = map(_tables, np.divmod(codes.T, 1 << HALF_BITS))
+
+    def probe(self, code: np.ndarray, steps: range, among: np.ndarray | bool = True) -> np.ndarray:
+        """The rows that these steps retrieve for a code, in order, out of those that the mask ``among`` marks."""
+        table, high_flips, low_flips = _look_ups(steps)
+        high, low = np.divmod(code[table], 1 << HALF_BITS)
+        found = np.bitwise_or.reduce(self._high[table, high, high_flips] & self._low[table, low, low_flips])
+        return np.flatnonzero(np.unpackbits(found, count=len(self.vectors)).view(bool) & among)
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The Hamming distance of each of these rows from a code."""
@@ -86,15 +86,14 @@ class MultiIndex:
         ``sure_of`` would lie inside, by ``margin`` standard deviations. Close neighbours thus end the search early.
         """
         code, longest_product = encode(query[np.newaxis], self.rotation)[0], np.linalg.norm(query) * self._longest
-        retrieved, unranked = np.zeros_like(allowed), allowed.copy()
+        distance = np.full(len(allowed), NOT_RETRIEVED, np.uint8)
         rows, scores = np.empty(0, np.int64), np.empty(0)
         radius, needed = -1, CODE_BITS
         while radius < needed:
             steps = range(radius + 1, min(needed, radius + STEPS_AT_ONCE) + 1)
-            retrieved[self.probe(code, steps)] = True
-            radius, candidates = steps[-1], np.flatnonzero(retrieved & unranked)
-            ring = candidates[self.distances(code, candidates) <= radius]
-            unranked[ring] = False
+            fresh = self.probe(code, steps, allowed & (distance == NOT_RETRIEVED))
+            distance[fresh] = self.distances(code, fresh)
+            ring, radius = np.flatnonzero((distance > radius) & (distance <= steps[-1])), steps[-1]
             found = inner_products(self.vectors.take(ring, axis=0), query)
             rows, scores = best_of(np.concatenate([rows, ring]), np.concatenate([scores, found]), k)
             if len(rows) == k:
@@ -102,6 +101,24 @@ class MultiIndex:
         return rows, scores
 
 
+def _tables(halves: np.ndarray) -> np.ndarray:
+    """By substring, key and distance, the bitmap of the rows whose half lies at exactly that distance from the key."""
+    keys = np.arange(1 << HALF_BITS, dtype=np.uint8)[:, np.newaxis]
+    tables = np.empty((SUBSTRINGS, len(keys), HALF_BITS + 1, math.ceil(halves.shape[1] / 8)), np.uint8)
+    for table, values in zip(tables, halves, strict=True):
+        distances = np.bitwise_count(keys ^ values.astype(np.uint8))
+        for distance in range(HALF_BITS + 1):
+            table[:, distance] = np.packbits(distances == distance, axis=1)
+    return tables
+
+
+@cache
+def _look_ups(steps: range) -> np.ndarray:
+    """Three rows: the table of each look-up that these steps need, and the bits that differ in either half."""
+    table, high_flips, low_flips = every = np.indices((SUBSTRINGS, HALF_BITS + 1, HALF_BITS + 1)).reshape(3, -1)
+    return every[:, np.isin((high_flips + low_flips) * SUBSTRINGS + table, steps)]
+
+
 def _radius(cosine: float, margin: float) -> float:
     """Each bit differs with a chance of the angle over pi, so the Hamming distance is about binomial."""
     chance = math.acos(min(1.0, max(-1.0, cosine))) / math.pi
