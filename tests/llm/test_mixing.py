@@ -46,11 +46,10 @@ def plan_by_hand(docs, mix):
     sizes = {source: sum(row[3] for row in rows) for source, rows in sources.items()}
     for source, target in targets_by_hand(sizes, mix.share).items():
         epochs, budget = divmod(target, sizes[source] or 1)
-        for tied in grouped(sources[source], lambda row: row[0]).values():
-            size = sum(row[3] for row in tied)
+        for _, doc_id, _, size in sources[source]:
             copies = int(epochs) + (budget > 0 and 2 * budget >= size)
             budget -= size
-            yield from ((row[1], source, row[3], sizes[source], target, copies, copies * row[3]) for row in tied)
+            yield doc_id, source, size, sizes[source], target, copies, copies * size
 
 
 def test_the_sample(spark, corpus):
@@ -74,6 +73,17 @@ def test_the_mix_has_the_planned_copies_however_the_rows_are_laid_out(table):
     assert_same_rows(mix_sources(docs.repartition(5), cyclic_weights(docs, [5, 2, 1]), mix), expected)
 
 
+def test_a_budget_that_ends_among_many_repeated_rows_takes_only_those_that_fit(table):
+    rows = [(1, "the same page", "web")] * 900 + [(None, "no id", None)] * 500 + [(2, "another page", "web")]
+    docs = table(rows, DOCS)
+    weights, expected = cyclic_weights(docs, [5, 2, 1]), list(plan_by_hand(docs, Mix()))
+    assert {(row[0], row[5]) for row in expected} >= {(1, 1), (1, 0), (None, 1), (None, 2)}
+    assert_same_rows(plan_mix(docs, weights), expected)
+    whole = {row[0]: row for row in rows_of(docs)}
+    mixed = [(*whole[row[0]], epoch + 1) for row in expected for epoch in range(row[5])]
+    assert_same_rows(mix_sources(docs.repartition(5), weights), mixed)
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(table):
     docs = table([(n, "word", "web" if n < 30_000 else "unweighted") for n in range(31_000)], DOCS)
     mix = Mix(share=0.04, quality=lambda _: F.expr("CASE doc_id % 3 WHEN 0 THEN 1 WHEN 1 THEN 3 END"))

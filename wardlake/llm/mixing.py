@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.rows import spare_name
 from wardlake.llm.texts import whole_text, word_count
-from wardlake.operators.keyed import broadcast_if_small, lookup
+from wardlake.operators.keyed import broadcast_if_small, lookup, with_group_totals
 from wardlake.operators.numbering import in_order, number_rows
 from wardlake.session import scratch_table
 
@@ -71,17 +71,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     Null is a source like any other, and one without a positive weight is left out. Null and blank texts have size
     0; long ones are counted whole. A null quality is the lowest. Rows that are equal in source, id (null too) and
-    text tie, and are taken together. Other columns are ignored, and no rows give no rows.
+    text tie; if the budget ends among them, as many are taken as come nearest to it. Other columns are ignored, and
+    no rows give no rows.
     """
     drawn = _draw(docs, mix)
-    planned = lookup(drawn, broadcast_if_small(_quotas(drawn, weights, mix)), ["source"])
+    planned = _with_quotas(drawn, _quotas(drawn, weights, mix), "source", F.col("draw"), "quota")
     copies = _copies(F.col("draw"), F.col("quota"))
     return planned.select(
         F.col("id").alias(mix.id_column),
         "source",
         "size",
-        "source_size",
-        "target",
+        "quota.source_size",
+        "quota.target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
     )
@@ -93,11 +94,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     All columns are kept, whatever their names; only an earlier ``epoch`` is replaced. Each row compares its own
     key with its source's cut, so the texts are not shuffled unless the sources are too many to broadcast.
     """
-    source, quota = spare_name(docs, "quota_source"), spare_name(docs, "quota")
-    quotas = _quotas(_draw(docs, mix), weights, mix).select(F.col("source").alias(source), F.col("quota").alias(quota))
-    planned = docs.join(broadcast_if_small(quotas), F.col(mix.source_column).eqNullSafe(F.col(source)))
+    quota = spare_name(docs, "quota")
+    planned = _with_quotas(docs, _quotas(_draw(docs, mix), weights, mix), mix.source_column, mix.draw(), quota)
     epochs = F.slice(F.sequence(F.lit(1), F.lit(mix.max_epochs)), 1, _copies(mix.draw(), F.col(quota)))
-    return planned.withColumn("epoch", F.explode(epochs)).drop(source, quota)
+    return planned.withColumn("epoch", F.explode(epochs)).drop(quota)
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -111,13 +111,36 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _with_quotas(rows: DataFrame, quotas: DataFrame, source_column: str, draw: Column, name: str) -> DataFrame:
+    """Add the quota of its source to each row, as the column ``name``.
+
+    Where only some of the rows that tie at the cut are taken, they are numbered across all tasks, and each gets
+    what those before it leave of ``taken_at_cut``.
+    """
+    quota, source = F.col(name), F.col(source_column)
+    packed = broadcast_if_small(quotas.select(F.struct("*").alias(name)))
+    planned = rows.join(packed, source.eqNullSafe(quota["source"]))
+    splits_tie = quota["taken_at_cut"].between(1, quota["tied_at_cut"] - 1)
+    if packed.where(splits_tie).isEmpty():
+        return planned
+
+    is_tied = (splits_tie & (draw == quota["cut"])).eqNullSafe(True)
+    tied = planned.where(is_tied).select(source.alias("source"), F.struct("*").alias("row"))
+    tied = tied.selectExpr("*", "xxhash64(to_json(row)) AS content", "monotonically_increasing_id() AS serial")
+    numbered = scratch_table(number_rows(in_order(scratch_table(tied), "source", "content", "serial"), first_id=0))
+    in_turn = with_group_totals(numbered, ["source"], F.min("id").alias("first"))
+    left = F.col("row")[name]["taken_at_cut"] - (F.col("id") - F.col("first"))
+    settled = in_turn.select(F.col("row").withField(f"{name}.taken_at_cut", left).alias("row")).select("row.*")
+    return planned.where(~is_tied).union(settled)
+
+
 def _copies(draw: Column, quota: Column) -> Column:
-    once_more = (draw < quota["cut"]) | ((draw == quota["cut"]) & quota["takes_cut"])
+    once_more = (draw < quota["cut"]) | ((draw == quota["cut"]) & (quota["taken_at_cut"] > 0))
     return (quota["epochs"] + F.when(once_more, 1).otherwise(0)).cast("int")
 
 
 def _quotas(drawn: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Per source its size, its target and a ``quota``: complete epochs, and the key at which the next one ends."""
+    """Per source its size and target, its complete epochs, and the key (``cut``) at which the next one ends."""
     sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.expr("sqrt(count(*)) / 4 AS fineness"))
     sources = lookup(sources, weights.selectExpr("source", "double(weight) AS weight"), ["source"])
     targets = _with_targets(scratch_table(sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))), mix)
@@ -127,11 +150,12 @@ def _quotas(drawn: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     in_ranges = lookup(drawn, broadcast_if_small(budgets), ["source"]).withColumn(
         "key_range", F.floor(F.col("draw") * F.col("fineness"))
     )
-    last_ranges = broadcast_if_small(scratch_table(_end_of_budget(in_ranges, "key_range").drop("size")))
+    last_ranges = broadcast_if_small(scratch_table(_end_of_budget(in_ranges, "key_range").drop("size", "rows")))
     in_last_range = lookup(in_ranges.drop("budget"), last_ranges, ["source", "key_range"], "inner")
-    cuts = _end_of_budget(in_last_range, "draw").selectExpr("source", "draw AS cut", "2 * budget >= size AS takes_cut")
-    quota = F.struct("epochs", "cut", "takes_cut").alias("quota")
-    return scratch_table(lookup(targets, cuts, ["source"]).select("source", "source_size", "target", quota))
+    cuts = _end_of_budget(in_last_range, "draw").selectExpr(
+        "source", "draw AS cut", "rows AS tied_at_cut", "floor(rows * budget / size + 0.5) AS taken_at_cut"
+    )
+    return scratch_table(lookup(targets.select("source", "source_size", "target", "epochs"), cuts, ["source"]))
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -149,6 +173,6 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 def _end_of_budget(rows: DataFrame, step: str) -> DataFrame:
     """Per source the value of ``step`` at which the prefix sum of sizes reaches the budget, with what is left of it."""
-    steps = rows.groupBy("source", "budget", step).agg(F.sum("size").alias("size"))
+    steps = rows.groupBy("source", "budget", step).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     spent = F.sum("size").over(Window.partitionBy("source").orderBy(step)) - F.col("size")
     return steps.withColumn("budget", F.col("budget") - spent).where("budget > 0 AND budget <= size")
