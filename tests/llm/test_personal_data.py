@@ -31,6 +31,13 @@ DISGUISED = [
     ("email", "ann @ example . com"),
     ("email", "\N{CYRILLIC SMALL LETTER A}nn\N{FULLWIDTH COMMERCIAL AT}exam\N{ZERO WIDTH SPACE}ple.org"),
     ("email", "\N{LATIN SMALL LIGATURE FI}n{at}example.\N{LATIN SMALL LIGATURE FI}"),
+    ("email", "ana punto ruiz arroba correo punto example punto es"),
+    ("email", "anne (arobase) example point fr"),
+    ("email", "anna at example [Punkt] de"),
+    ("ip", "uno nueve dos punto cero punto dos punto uno"),
+    ("card", "quatre un un un 1111 1111 1111"),
+    ("phone", "plus vier neun, drei null, fünf-fünf-fünf 0143"),
+    ("phone", "más tres cuatro seis cero cero 555 014"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "١٩٢.٠.٢.\N{MATHEMATICAL BOLD DIGIT ONE}"),
@@ -39,6 +46,7 @@ DISGUISED = [
     ("phone", "+1\N{NO-BREAK SPACE}202\N{EN DASH}555\N{EN DASH}0143"),
 ]
 FRAGMENTS = [*"ab@.-+( 0", "1.1", "255", "256", "4111111111111111", "20255501", " at ", " dot ", "[at]", "com", "two"]
+FRAGMENTS += ["uno dos tres", "un deux zéro", " punto ", " arroba ", "(point)", "más ", "FÜNF"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "\N{SOFT HYPHEN}", "７", "é", "_"]), max_size=25).map("".join)
 
 
@@ -85,12 +93,24 @@ def test_a_disguised_identifier_is_found_in_place_after_other_edits(kind, identi
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.com or at www.example.org.", "Look at the dot product.", "We meet at one. Two or three come."],
+    [
+        "Look at example.com or at www.example.org.",
+        "Look at the dot product.",
+        "We meet at one. Two or three come.",
+        "Still, at this point net sales fall.",
+        "Un point de vue, un, deux, trois.",
+        "dos " * 17,
+    ],
 )
 def test_ordinary_prose_has_no_spans(text):
     assert find_spans(text) == []
 
 
+@pytest.mark.parametrize("text", ["+33 1 99 00 01 43 un soir", "ann@example.org point out"])
+def test_an_everyday_word_does_not_join_the_identifier_before_it(text):
+    assert [span[:3] for span in find_spans(text)] == plain_spans(text)
+
+
 def test_masking_odd_and_very_long_texts(table):
     long = f"{'a' * 500_000} {'1' * 500_000} {'0' * 5000}.1.1.999 {'@a' * 50_000} "
     cases = [

@@ -16,6 +16,15 @@ LOOKALIKES = dict(
 )
 # The English names of the digits, in order.
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The same in German, French and Spanish.
+FOREIGN_DIGIT_NAMES = (
+    ("null", "eins", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"),
+    ("zéro", "un", "deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf"),
+    ("cero", "uno", "dos", "tres", "cuatro", "cinco", "seis", "siete", "ocho", "nueve"),
+)
+FOREIGN_DIGITS = {name: str(digit) for names in FOREIGN_DIGIT_NAMES for digit, name in enumerate(names)}
+# The German, French and Spanish words for "@" and for ".".
+FOREIGN_AT, FOREIGN_DOT = "ät|arobase|arroba", "punkt|point|punto"
 # Common top-level domains, and the beginnings of common mail domains.
 TOP_DOMAINS = "com|org|net|edu|gov|mil|int|info|biz|io|co|eu|uk|de|fr|es|nl|ch|ca|au|br|ru|cn|jp"
 MAIL_DOMAINS = ("mail", "gmail", "hotmail", "outlook", "yahoo", "icloud", "proton", "gmx")
@@ -30,10 +39,16 @@ INVISIBLE = (
 LIGATURE = "[\N{LATIN SMALL LIGATURE FF}-\N{LATIN SMALL LIGATURE ST}]"
 DIGIT_NAME = f"(?:{'|'.join(DIGIT_NAMES)})"
 BRACKETED = r" {0,3}[\[({<] ?(?:%s) ?[\])}>] {0,3}"
-DOT = "(?:" + BRACKETED % r"dot|\." + r"| dot |_dot_|-dot-| \. )"
+FOREIGN_DIGIT = f"(?:{'|'.join(FOREIGN_DIGITS)})"
+# Some of these names are everyday words, so it takes three in a row.
+FOREIGN_NUMBER = f"{FOREIGN_DIGIT}(?:(?:,? |-| (?:{FOREIGN_DOT}) ){FOREIGN_DIGIT}){{2,}}"
+DOT = "(?:" + BRACKETED % rf"dot|{FOREIGN_DOT}|\." + r"| dot |_dot_|-dot-| \. )"
 DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{DOT})){{1,8}}(?:{TOP_DOMAINS})"
 # An identifier needs a digit or a dot inside a name. A text with neither, in any disguise, holds none.
-SIGN_OF_IDENTIFIER = rf"[0-9]|{UNUSUAL}|(?i:(?:^|[^a-z]){DIGIT_NAME}(?:$|[^a-z])|[a-z-]\.[a-z-]|{DOT})"
+SIGN_OF_IDENTIFIER = (
+    rf"[0-9]|{UNUSUAL}|(?i:(?:^|[^a-z]){DIGIT_NAME}(?:$|[^a-z])|{FOREIGN_NUMBER}"
+    rf"|[a-z-]\.[a-z-]|{DOT}| (?:{FOREIGN_DOT}) )"
+)
 
 
 class Edit(NamedTuple):
@@ -92,18 +107,32 @@ def _digits(match: re.Match) -> str:
     return str(DIGIT_NAMES.index(match["name"].lower())) * times
 
 
+def _foreign_number(match: re.Match) -> str:
+    """One word over and over is a stutter, not a number."""
+    names = re.split("[ ,-]+", match["number"].lower())
+    if len(set(names)) == 1:
+        return match[0]
+    return "+" * bool(match["plus"]) + "".join(FOREIGN_DIGITS.get(name, ".") for name in names)
+
+
 TRANSDUCERS = (
     Transducer(f"{INVISIBLE}+", lambda _: ""),
     Transducer(LIGATURE, lambda ligature: unicodedata.normalize("NFKC", ligature[0])),
+    Transducer(rf"(?<![a-zÀ-ÿ])(?P<plus>más )?(?P<number>{FOREIGN_NUMBER})(?![a-zÀ-ÿ])", _foreign_number),
     Transducer(
         rf"(?<![a-z])(?P<times>double |triple |)(?P<name>{DIGIT_NAME})(?![a-z])"
         rf"(?:(?:,? |-)(?=(?:double |triple )?{DIGIT_NAME}(?![a-z])))?",
         _digits,
     ),
     Transducer(r"\bplus ?(?=[0-9])", lambda _: "+"),
-    Transducer(BRACKETED % "at|@", lambda _: "@"),
+    Transducer(BRACKETED % f"at|{FOREIGN_AT}|@" + f"| (?:{FOREIGN_AT}) ", lambda _: "@"),
     Transducer(rf"(?<=[a-z0-9])(?: at |_at_|-at-| @ )(?=(?P<domain>{DOMAIN})(?![\w@]))", _plain_at),
     Transducer(rf"(?<=[a-z0-9]){DOT}(?=[a-z0-9])", lambda _: "."),
+    # After "at" was judged, and only where an address goes on: "at this point net sales" is prose.
+    Transducer(
+        rf"(?<=[a-z0-9]) (?:{FOREIGN_DOT}) (?=[0-9]|(?:{TOP_DOMAINS})\b|[a-z0-9-]{{1,63}}(?:@| (?:{FOREIGN_DOT}) ))",
+        lambda _: ".",
+    ),
 )
 
 
