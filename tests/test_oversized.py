@@ -1,9 +1,11 @@
 """A valid bundle is loaded whatever its size, and an oversized one is judged like any other."""
 
+import pytest
+
 from tests.support import RUN_TIME, assert_same_rows, bundle, condition, patient, resource, rows_of, write_tables
 from wardlake.operators import oversized
 from wardlake.plans.arrival import classify_bundles
-from wardlake.plans.ingest import LOAD_LOG, load_deliveries
+from wardlake.plans.ingest import LOAD_LOG, judge_deliveries, load_deliveries
 from wardlake.reports import audits, extraction
 from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, DELIVERIES
@@ -28,6 +30,21 @@ def test_bundles_with_large_attachments_load_unless_they_are_cut_off(spark, tmp_
     assert_same_rows(loaded, [(name, "Gout") for name in ("one", "many", "small", "photo")])
 
 
+@pytest.mark.parametrize("max_ordinary_bytes", [200, oversized.MAX_ORDINARY_BYTES])
+def test_the_loader_reads_each_delivery_once(spark, awkward_data, monkeypatch, max_ordinary_bytes):
+    deliveries, n_read = Store(spark, awkward_data).read(DELIVERIES), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    expected = rows_of(judge_deliveries(deliveries))
+    monkeypatch.setattr(oversized, "MAX_ORDINARY_BYTES", max_ordinary_bytes)
+    assert_same_rows(judge_deliveries(deliveries.mapInArrow(count, deliveries.schema)), expected)
+    assert n_read.value == deliveries.count()
+
+
 def test_both_parsers_agree_on_every_awkward_bundle(spark, awkward_data, monkeypatch):
     reports = [classify_bundles, extraction.scan_bundles, extraction.explode_entries, extraction.first_patient]
     reports += [extraction.drop_empty_text, audits.misattributed_facts, audits.referenced_medications]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
 from wardlake.functions.variants import strict_get
-from wardlake.operators.oversized import with_parsable_content
+from wardlake.operators.oversized import parse_in_one_scan, with_parsable_content
 from wardlake.tables import FACT_TABLES, PATIENTS
 
 BUNDLE_SUFFIX = ".json"
@@ -45,10 +45,13 @@ def parse_documents(files: DataFrame) -> DataFrame:
     Of repeated keys the last wins. Spark offers that only as a session setting, which is switched on here.
     Of a file that is too large for that parser, ``document`` holds only the parts that the library reads.
     """
+    return _parse_ordinary(with_parsable_content(files))
+
+
+def _parse_ordinary(files: DataFrame) -> DataFrame:
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
-        with_parsable_content(files)
-        .selectExpr("* EXCEPT (content)", "string(content) AS text", "xxhash64(content) AS seal")
+        files.selectExpr("* EXCEPT (content)", "string(content) AS text", "xxhash64(content) AS seal")
         .selectExpr(
             "* EXCEPT (text)",
             "if(is_valid_utf8(text), try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document",
@@ -67,6 +70,23 @@ def parse_bundles(files: DataFrame) -> DataFrame:
 
     Patient and facts are meaningful only where the status is ``ok``.
     """
+    return _classify_ordinary(with_parsable_content(files))
+
+
+def saved_verdicts(files: DataFrame) -> DataFrame:
+    """A checkpoint of the status, patient and facts that :func:`parse_bundles` gives, from one scan of the files.
+
+    Patient and facts are null where the status is not ``ok``.
+    """
+    if_ok = {name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in ("patient_id", "gender", "facts")}
+
+    def judge(ordinary: DataFrame) -> DataFrame:
+        return _classify_ordinary(ordinary).withColumns(if_ok).drop("document", "resources", "patient_pos")
+
+    return parse_in_one_scan(files, judge)
+
+
+def _classify_ordinary(files: DataFrame) -> DataFrame:
     verdicts = " ".join(
         f"WHEN {test} THEN struct('{status}' AS status, '{reason}' AS reason)"
         for status, reason, test in REJECTIONS
@@ -76,7 +96,7 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     fact = f"struct(pos, {_kind('e.resource')} AS kind, {_raw_text('e.resource')} AS raw_text)"
     patient = _look_up("patient_pos", "resource", "struct<id: variant, gender: variant>")
     classified = (
-        parse_documents(files)
+        _parse_ordinary(files)
         .selectExpr("*", f"{root} AS root")
         .selectExpr(
             "*",

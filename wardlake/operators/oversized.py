@@ -1,11 +1,14 @@
 """A second parser for the few bundles that are too large for Spark's, usually because of a scanned attachment."""
 
 import json
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.session import checkpoint
+
 # Spark refuses a JSON string with more characters than this. A smaller file reaches none of its size limits.
 MAX_STRING_CHARS = 20_000_000
 MAX_ORDINARY_BYTES = MAX_STRING_CHARS
@@ -26,16 +29,37 @@ def with_parsable_content(files: DataFrame) -> DataFrame:
     The whole file is checked just as strictly first; if it is no JSON document, its content becomes empty. Ordinary
     files pass by untouched, and a batch without an oversized file starts no Python worker.
     """
-    is_oversized = F.coalesce(F.octet_length("content"), F.lit(0)) > MAX_ORDINARY_BYTES
-    oversized = files.where(is_oversized)
+    oversized = files.where(_is_oversized())
     if not files.isStreaming and not oversized.count():
         return files
+    return files.where(~_is_oversized()).unionByName(oversized.withColumn("content", _parts_of("content")))
+
+
+def parse_in_one_scan(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A checkpoint of ``parse(with_parsable_content(files))`` that takes no scan to look for oversized files.
+
+    Their bytes pass through ``parse`` in a column of their own, and are parsed from the checkpoint.
+    """
+    content = F.col("content")
+    apart = {"set_aside": F.when(_is_oversized(), content), "content": F.when(~_is_oversized(), content)}
+    parsed = checkpoint(parse(files.withColumns(apart)))
+    oversized = parsed.where("set_aside IS NOT NULL")
+    if not oversized.count():
+        return parsed.drop("set_aside")
+    late = parse(oversized.withColumn("content", _parts_of("set_aside")).select(files.columns))
+    return checkpoint(parsed.where("set_aside IS NULL").drop("set_aside").unionByName(late))
+
+
+def _is_oversized() -> Column:
+    return F.coalesce(F.octet_length("content"), F.lit(0)) > MAX_ORDINARY_BYTES
+
 
+def _parts_of(column: str) -> Column:
     @F.arrow_udf("binary")
     def read_parts(contents: pa.Array) -> pa.Array:
         return pa.array([_read_parts(content.as_buffer()) for content in contents], pa.binary())
 
-    return files.where(~is_oversized).unionByName(oversized.withColumn("content", read_parts("content")))
+    return read_parts(column)
 
 
 def _read_parts(content: pa.Buffer) -> bytes:

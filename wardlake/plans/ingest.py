@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import run_timestamp, utc_date
-from wardlake.operators.bundles import is_bundle_name, parse_bundles
+from wardlake.operators.bundles import is_bundle_name, saved_verdicts
 from wardlake.operators.keyed import first_per_key, mentioned_by
 from wardlake.operators.listing import file_states, listed_bundles, pending_files, run_totals
 from wardlake.operators.loading import LOAD_ORDER, new_patients, numbered_facts, skip_loaded
 from wardlake.operators.numbering import in_order
-from wardlake.session import checkpoint, run_together, scratch_table
+from wardlake.session import run_together, scratch_table
 from wardlake.sources.archive import Archive, daily_starts
 from wardlake.sources.bundle_sources import BundleSource
 from wardlake.sources.store import Batch, Store
@@ -92,13 +92,12 @@ def load_deliveries(deliveries: DataFrame, store: Store, run_time: datetime) ->
     """Load deliveries in their order of arrival, as one batch. Returns the run's id."""
     store.create_tables(LOADER_TABLES)
     with store.batch() as batch:
-        return load_verdicts(checkpoint(judge_deliveries(deliveries)), batch, run_time)
+        return load_verdicts(judge_deliveries(deliveries), batch, run_time)
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Status, patient and facts of each delivered bundle. Each is parsed once, in the scan, and its bytes end here."""
-    offered = deliveries.where(is_bundle_name("file_name")).select(*DELIVERIES.columns)
-    return parse_bundles(offered).drop("document", "resources", "patient_pos")
+    """Save the status, patient and facts of each delivered bundle. Each is read once, and its bytes end here."""
+    return saved_verdicts(deliveries.where(is_bundle_name("file_name")).select(*DELIVERIES.columns))
 
 
 def load_verdicts(verdicts: DataFrame, batch: Batch, run_time: datetime) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.loading import LOAD_ORDER
 from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, judge_deliveries, load_verdicts
-from wardlake.session import checkpoint
 from wardlake.sources.store import Store, scan, spread
 from wardlake.streaming.results import ResultTable
 from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
@@ -38,7 +37,7 @@ def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pac
     stream = Stream("ingest", source, store, pace)
 
     def load(deliveries: DataFrame, mark: str) -> None:
-        verdicts = checkpoint(judge_deliveries(spread(deliveries, DELIVERIES.key)).unionByName(store.read(WAITING)))
+        verdicts = judge_deliveries(spread(deliveries, DELIVERIES.key)).unionByName(store.read(WAITING))
         parts = deliveries.select("part").distinct()
         is_due = _precedes_unread(stream.present(DELIVERIES), parts.union(READ_PARTS.read(store)))
         with store.batch(mark) as batch:
