@@ -62,6 +62,15 @@ def test_unseen_misspellings_go_and_odd_clean_rows_stay(table, model):
     assert_same_rows(drop_toxic(table(toxic + clean), model), rows_of(table(clean)))
 
 
+def test_a_stem_is_learned_from_two_texts_that_inflect_it_but_not_from_two_that_repeat_a_word(table, labels):
+    inflected = " ".join(f"fnergwo{ending}" for ending in ("s", "en", "ty", "x"))
+    repeated = "Zyxoth zyxoth, zyxoth! ZYXOTH"
+    rare = [(n, f"{prose(n, 60)} {inflected if n % 2 else repeated}") for n in (605, 610, 615, 620)]
+    learned = train(table(EXAMPLES + rare), labels, TRAINING)
+    new = table([(1, f"{prose('one', 30)} fnergwohe fnergwor"), (2, f"{prose('two', 30)} zyxoth zyxoth")])
+    assert_same_rows(drop_toxic(new, learned).select("doc_id"), [(2,)])
+
+
 def test_a_score_is_the_softmax_of_the_averaged_embeddings(table, model):
     text = f"{prose('new', 60)} grozzle"
     row_of = {bucket: row for row, bucket in enumerate(model.buckets, start=2)}
@@ -71,17 +80,20 @@ def test_a_score_is_the_softmax_of_the_averaged_embeddings(table, model):
     assert_same_rows(table([(1, text)]).select(model.score("text")), [(odds[1] / odds.sum(),)])
 
 
-def test_n_grams_are_counted_across_portions(monkeypatch):
+@pytest.mark.parametrize("each_word_once", [False, True])
+def test_n_grams_are_counted_across_portions(monkeypatch, each_word_once):
     monkeypatch.setattr(subwords, "CHARACTERS_AT_ONCE", 16)
     texts = ["Banana, banana", "", prose(1, 30) + " ñandú" * 3]
-    text, _, count = subwords.subword_counts(pa.array(texts))
+    text, _, count = subwords.subword_counts(pa.array(texts), each_word_once)
     for number, content in enumerate(texts):
         words = [f"<{word.strip(',')}>" for word in content.lower().split()]
+        words = set(words) if each_word_once else words
         grams = Counter(word[i : i + n] for word in words for n in range(3, 8) for i in range(len(word) - n + 1))
         assert sorted(count[text == number]) == sorted(grams.values())
 
 
-def test_without_examples_nothing_is_toxic(table, labels):
-    untrained = train(table([]), labels)
+@pytest.mark.parametrize("examples", [[], [(1, None), (2, " ")]])
+def test_without_examples_nothing_is_toxic(table, labels, examples):
+    untrained = train(table(examples), labels)
     assert table([(1, INSULTS[0])]).select(untrained.score("text")).first()[0] < THRESHOLD
     assert_same_rows(drop_toxic(table([]), untrained), [])

@@ -23,7 +23,7 @@ def subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     A word is lower-cased, stripped of punctuation and put between ``<`` and ``>``, so its ends have n-grams of
     their own.
     """
-    marked = pc.binary_join_element_wise("<", pc.utf8_trim(pc.utf8_lower(words), punctuation + "«»“”„‘’¿¡…"), ">", "")
+    marked = pc.binary_join_element_wise("<", _bare(words), ">", "")
     characters = np.frombuffer(concatenated(marked).decode().encode("utf-32-le"), "<u4")
     owners = np.repeat(np.arange(len(marked), dtype=np.int32), pc.utf8_length(marked).to_numpy())
     for start in range(0, len(characters), CHARACTERS_AT_ONCE):
@@ -38,17 +38,21 @@ def subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield owner[within], (hashes[within] >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
 
-def subword_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bag of each text, as arrays of text index, bucket and count, sorted by text."""
+def subword_counts(texts: pa.Array, each_word_once: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bag of each text, as arrays of text index, bucket and count, sorted by text.
+
+    With ``each_word_once``, repeating a word adds nothing, whatever its case and punctuation.
+    """
     words = split_words(texts)
-    portions = [owner.astype(np.int64) * BUCKETS + bucket for owner, bucket in subwords(words.distinct)]
+    bare = _bare(words.distinct).dictionary_encode()
+    portions = [owner.astype(np.int64) * BUCKETS + bucket for owner, bucket in subwords(bare.dictionary)]
     owner, bucket = np.divmod(np.sort(np.concatenate([np.empty(0, np.int64), *portions])), BUCKETS)
-    sizes = np.bincount(owner, minlength=len(words.distinct))
-    uses, repeats = np.unique(words.text * len(sizes) + words.word, return_counts=True)
+    sizes = np.bincount(owner, minlength=len(bare.dictionary))
+    uses, repeats = np.unique(words.text * len(sizes) + bare.indices.to_numpy()[words.word], return_counts=True)
     text, word = np.divmod(uses, len(sizes))
     occurring = bucket[ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
     pairs, index = np.unique(np.repeat(text, sizes[word]) * BUCKETS + occurring, return_inverse=True)
-    return *np.divmod(pairs, BUCKETS), np.bincount(index, np.repeat(repeats, sizes[word]))
+    return *np.divmod(pairs, BUCKETS), np.bincount(index, None if each_word_once else np.repeat(repeats, sizes[word]))
 
 
 def subword_sums(texts: pa.Array, row_of_bucket: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -60,3 +64,7 @@ def subword_sums(texts: pa.Array, row_of_bucket: np.ndarray, values: np.ndarray)
         for sums, column in zip(of_words, values.T, strict=True):
             np.add.at(sums, owner, column[rows])
     return np.stack([np.bincount(words.text, sums[words.word], len(texts)) for sums in of_words], axis=1)
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.utf8_trim(pc.utf8_lower(words), punctuation + "«»“”„‘’¿¡…")

@@ -5,8 +5,9 @@ shares most of its vectors with the word it hides. Embeddings and softmax are tr
 
 Toxic words are a tiny part of a toxic text, and a vector for every n-gram would learn the rest by heart. So Spark
 first counts in which training texts each n-gram occurs. Those that go with the label get a vector of their own, and
-weigh the more in the average the more clearly they do. All others share one vector and weigh little. Scoring reads
-every text whole and shuffles nothing.
+weigh the more in the average the more clearly they do. A stem that a toxic text has in several different words is
+less likely to be there by chance, so a few texts suffice to learn it. All other n-grams share one vector and weigh
+little. Scoring reads every text whole and shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -29,10 +30,13 @@ THRESHOLD = 0.3
 # The first two embeddings: that of all n-grams without their own, and that of the end of a text.
 SHARED, END = 0, 1
 SHARED_WEIGHT, END_WEIGHT = 0.002, 10.0
-# An n-gram has weight 1 at this log ratio of its rates in toxic and clean texts, given at least this G statistic.
+# An n-gram has weight 1 at this log ratio of its rates in toxic and clean texts, given at least this evidence.
 FULL_LOG_RATIO, FULL_EVIDENCE = 5, 30
 # Below this weight an n-gram is common in clean texts too. It would fill every bag and say next to nothing.
 MIN_OWN_WEIGHT = 0.02
+# A text votes for an n-gram once per different word that has it, up to this many, so a long text cannot outvote all.
+MAX_VOTES = 4
+VOTES = "bucket long, clean long, toxic long, clean_votes double, toxic_votes double"
 LEARNING_RATE = 0.05
 BAGS = "id long, toxic int, rows array<int>, counts array<long>"
 SCORING_BYTES, TRAINING_BYTES = 2 << 20, 128 << 10
@@ -44,7 +48,8 @@ class Training:
 
     At most ``max_rows_per_class`` toxic and as many clean documents are used, chosen by a hash of their ids and
     weighted back to their true shares. Only their counts of at most ``max_subwords`` n-grams are collected.
-    ``min_evidence`` is the G statistic that earns an n-gram its own vector.
+    ``min_evidence`` earns an n-gram its own vector: its G statistic, times the factor by which it stands in more
+    different words of a toxic text than of a clean one.
     """
 
     max_rows_per_class: int = 4000
@@ -121,29 +126,37 @@ def drop_toxic(
 
 def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose presence in a text speaks most for its being toxic, and the weights of all embeddings."""
-    counts = examples.mapInArrow(_presence, "bucket long, clean long, toxic long").groupBy("bucket").sum()
+    counts = examples.mapInArrow(_votes, VOTES).groupBy("bucket").sum()
     clean, toxic = F.col("sum(clean)"), F.col("sum(toxic)")
+    clean_votes, toxic_votes = F.col("sum(clean_votes)"), F.col("sum(toxic_votes)")
     all_clean, all_toxic = (F.lit(int(size)) for size in class_sizes)
 
     def log_likelihood(a: Column, b: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (a + b))).otherwise(0.0) for part in (a, b))
 
     split = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
-    evidence = 2 * (split - log_likelihood(all_clean, all_toxic))
+    variety = F.greatest(F.try_divide(toxic_votes, toxic) * (clean + 1) / (clean_votes + 1), F.lit(1.0))
+    evidence = 2 * (split - log_likelihood(all_clean, all_toxic)) * variety
     telling = counts.where((evidence >= training.min_evidence) & (toxic * all_clean > clean * all_toxic))
-    log_ratio = F.log(F.try_divide((toxic + 0.5) * all_clean, (clean + 0.5) * all_toxic))
+    ratio = F.try_divide((toxic_votes + 0.5) * all_clean, (clean_votes + 0.5) * all_toxic)
+    log_ratio = F.log(F.greatest(ratio, F.lit(1.0)))
     weight = F.pow(log_ratio / FULL_LOG_RATIO, 2) * F.least(evidence / FULL_EVIDENCE, F.lit(1.0))
     best = telling.where(weight >= MIN_OWN_WEIGHT).orderBy(evidence.desc(), "bucket").limit(training.max_subwords)
     weights = dict(best.select("bucket", weight).collect())
     return np.array(list(weights), np.int64), np.array([SHARED_WEIGHT, END_WEIGHT, *weights.values()])
 
 
-def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket the clean and the toxic texts that have it, and their votes."""
     for examples in _portions(batches):
-        text, bucket, _ = subword_counts(examples["text"])
-        present, index, texts = np.unique(bucket, return_inverse=True, return_counts=True)
-        toxic = np.bincount(index[examples["toxic"].to_numpy()[text] == 1], minlength=len(present))
-        yield pa.record_batch({"bucket": present, "clean": texts - toxic, "toxic": toxic})
+        text, bucket, words = subword_counts(examples["text"], each_word_once=True)
+        present, index = np.unique(bucket, return_inverse=True)
+        cell = index + len(present) * examples["toxic"].to_numpy()[text]
+        clean, toxic = np.split(np.bincount(cell, minlength=2 * len(present)), 2)
+        votes = np.split(np.bincount(cell, np.minimum(words, MAX_VOTES), 2 * len(present)).astype(float), 2)
+        yield pa.record_batch(
+            {"bucket": present, "clean": clean, "toxic": toxic, "clean_votes": votes[0], "toxic_votes": votes[1]}
+        )
 
 
 def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
