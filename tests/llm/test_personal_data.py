@@ -34,6 +34,13 @@ DISGUISED = [
     ("email", "ana punto ruiz arroba correo punto example punto es"),
     ("email", "anne (arobase) example point fr"),
     ("email", "anna at example [Punkt] de"),
+    ("email", "&#97;nn&#x40;example&#46;or&#103;"),
+    ("email", "ann&commat;example&period;org"),
+    ("email", "ann%40example.org"),
+    ("phone", "%2B1&nbsp;202&#8211;555&#8211;0143"),
+    ("phone", "+1 2O2 555 Ol43"),
+    ("card", "4lll 111I 1111 111l"),
+    ("ip", "l92.O.2.17"),
     ("ip", "uno nueve dos punto cero punto dos punto uno"),
     ("card", "quatre un un un 1111 1111 1111"),
     ("phone", "plus vier neun, drei null, fünf-fünf-fünf 0143"),
@@ -47,6 +54,7 @@ DISGUISED = [
 ]
 FRAGMENTS = [*"ab@.-+( 0", "1.1", "255", "256", "4111111111111111", "20255501", " at ", " dot ", "[at]", "com", "two"]
 FRAGMENTS += ["uno dos tres", "un deux zéro", " punto ", " arroba ", "(point)", "más ", "FÜNF"]
+FRAGMENTS += ["&commat;", "&period;", "&shy;", "&#64;", "&#1;", "&#xD800;", "%40", "O", "l"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "\N{SOFT HYPHEN}", "７", "é", "_"]), max_size=25).map("".join)
 
 
@@ -100,6 +108,7 @@ def test_a_disguised_identifier_is_found_in_place_after_other_edits(kind, identi
         "Still, at this point net sales fall.",
         "Un point de vue, un, deux, trois.",
         "dos " * 17,
+        "lol.I.O.l and 10%40 of 1.2.3.lo",
     ],
 )
 def test_ordinary_prose_has_no_spans(text):

@@ -4,7 +4,9 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters and the ideographic full stop, above the ASCII characters that they look like.
 LOOKALIKES = dict(
@@ -14,6 +16,8 @@ LOOKALIKES = dict(
         strict=True,
     )
 )
+# Letters that pass for the digits 0 and 1.
+DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
 # The English names of the digits, in order.
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 # The same in German, French and Spanish.
@@ -37,6 +41,12 @@ INVISIBLE = (
     "\N{ZERO WIDTH NO-BREAK SPACE}]"
 )
 LIGATURE = "[\N{LATIN SMALL LIGATURE FF}-\N{LATIN SMALL LIGATURE ST}]"
+# Character references as in HTML, and "@", "." and "+" as a URL escapes them.
+ESCAPE = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|hyphen|nbsp|shy);|%(?:40|2e|2b)"
+# Such letters count as digits in a word that has both and nothing else, or alone between the dots of a number.
+LETTERED_NUMBER = (
+    r"(?-i:(?<![\wÀ-ÿ])(?=[0-9]*+[OoIl])(?=[OoIl]*+[0-9]|(?<=[0-9]\.).\.[0-9])[0-9OoIl]++(?![\wÀ-ÿ]))"
+)
 DIGIT_NAME = f"(?:{'|'.join(DIGIT_NAMES)})"
 BRACKETED = r" {0,3}[\[({<] ?(?:%s) ?[\])}>] {0,3}"
 FOREIGN_DIGIT = f"(?:{'|'.join(FOREIGN_DIGITS)})"
@@ -47,7 +57,7 @@ DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{DOT})){{1,8}}(?:{TOP_DOMAINS})"
 # An identifier needs a digit or a dot inside a name. A text with neither, in any disguise, holds none.
 SIGN_OF_IDENTIFIER = (
     rf"[0-9]|{UNUSUAL}|(?i:(?:^|[^a-z]){DIGIT_NAME}(?:$|[^a-z])|{FOREIGN_NUMBER}"
-    rf"|[a-z-]\.[a-z-]|{DOT}| (?:{FOREIGN_DOT}) )"
+    rf"|[a-z-]\.[a-z-]|{DOT}| (?:{FOREIGN_DOT}) |{ESCAPE})"
 )
 
 
@@ -116,8 +126,10 @@ def _foreign_number(match: re.Match) -> str:
 
 
 TRANSDUCERS = (
+    Transducer(ESCAPE, lambda escape: "".join(map(_fold, unescape(unquote(escape[0]))))),
     Transducer(f"{INVISIBLE}+", lambda _: ""),
     Transducer(LIGATURE, lambda ligature: unicodedata.normalize("NFKC", ligature[0])),
+    Transducer(LETTERED_NUMBER, lambda number: number[0].translate(DIGIT_LOOKALIKES)),
     Transducer(rf"(?<![a-zÀ-ÿ])(?P<plus>más )?(?P<number>{FOREIGN_NUMBER})(?![a-zÀ-ÿ])", _foreign_number),
     Transducer(
         rf"(?<![a-z])(?P<times>double |triple |)(?P<name>{DIGIT_NAME})(?![a-z])"
