@@ -1,6 +1,7 @@
 """Archives hold each payload once, and give every page back exactly."""
 
 import gzip
+import hashlib
 import re
 
 import pytest
@@ -75,6 +76,20 @@ def test_another_crawlers_archive_is_resolved_and_written_anew(table, tmp_path):
     assert_same_rows(read_archives(files).select("record_type"), [("response",), ("revisit",), ("revisit",)])
 
 
+@pytest.mark.parametrize("payloads", [False, True])
+def test_revisits_resolve_whatever_digest_their_crawler_used(table, tmp_path, payloads):
+    def record(kind, page_id, digest, block=b""):
+        return format_record({"WARC-Type": kind, "WARC-Page-ID": page_id, "WARC-Payload-Digest": digest}, block)
+
+    sha1, sha256 = sha1_base32(b"page"), f"sha256:{hashlib.sha256(b'page').hexdigest()}"
+    crawl = [record("response", 1, sha256, b"page"), record("response", 2, None, b"other")]
+    crawl += [record("revisit", 3, sha256), record("revisit", 4, f"sha1:{sha1}"), record("revisit", 5, None)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(crawl))
+    records = resolve_revisits(read_archives(table([(f"file:{tmp_path}/crawl.warc",)], "url string"), payloads))
+    expected = [(1, sha1, None), (2, sha1_base32(b"other"), None), (3, sha1, 1), (4, sha1, 1), (5, None, None)]
+    assert_same_rows(records.select("page_id", "payload_digest", "refers_to"), expected)
+
+
 def test_a_file_that_is_cut_off_fails(tmp_path):
     (tmp_path / "cut.warc").write_bytes(format_record({}, b"0123456789")[:-8])
     with pytest.raises(ValueError, match="ends inside a record"):

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlake.llm.rows import drop_copies, row_key
 from wardlake.llm.warc_files import BLANK_LINE, format_record, read_records, sha1_base32, write_records
-from wardlake.operators.keyed import first_per_key, lookup, union_all
+from wardlake.operators.keyed import first_per_key, lookup, mentioned_by, union_all
 from wardlake.session import scratch_table
 from wardlake.sources.folders import Folder, escape_glob
 
@@ -41,6 +41,7 @@ RECORDS = pa.schema(
         "page_id": pa.int64(),
         "url": pa.string(),
         "date": pa.string(),
+        "stated_digest": pa.string(),
         "payload_digest": pa.string(),
         "payload_bytes": pa.int64(),
         "payload": pa.binary(),
@@ -88,8 +89,9 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(files: DataFrame, payloads: bool = False) -> DataFrame:
     """The response and revisit records of the WARC files in ``files (url)``, plain or gzipped, from any writer.
 
-    The columns are those of ``RECORDS``, the last only on request. A response's size and digest are computed from
-    its bytes. A revisit has only the digest that it states, until :func:`resolve_revisits` completes it.
+    The columns are those of ``RECORDS``, the last only on request. ``stated_digest`` is the header's, of any
+    algorithm, in upper case. A response's size and ``payload_digest`` (SHA-1 in base 32) are computed from its bytes.
+    A revisit has neither until :func:`resolve_revisits` completes it.
     """
     schema = RECORDS if payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
     one_each = files.select("url").repartition(max(1, files.count()))
@@ -97,17 +99,22 @@ def read_archives(files: DataFrame, payloads: bool = False) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Join each revisit to the first response with its payload digest.
+    """Join each revisit to the first response that has the digest which it states, or states the same.
 
-    It gets that response's ``payload_bytes`` and, if present, ``payload``, and its page id as ``refers_to``. They
-    stay null if no such response is among the records. With payloads, the result can be written anew, which merges
-    several crawls into one set of deduplicated archives.
+    It gets that response's ``payload_digest``, ``payload_bytes`` and, if present, ``payload``, and its page id as
+    ``refers_to``. They stay null if no such response is among the records. With payloads, the result can be written
+    anew, which merges several crawls into one set of deduplicated archives. Payloads that nothing revisits are not
+    shuffled, unless the revisited digests measure too large to broadcast.
     """
-    inherited = [column for column in ("payload_bytes", "payload") if column in records.columns]
+    inherited = [column for column in ("payload_digest", "payload_bytes", "payload") if column in records.columns]
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    originals = first_per_key(responses, ["payload_digest"], [F.asc_nulls_last("page_id"), "date", "record_id"])
-    originals = originals.select("payload_digest", F.col("page_id").alias("refers_to"), *inherited)
-    return union_all([responses, lookup(revisits.drop(*inherited), originals, ["payload_digest"])])
+    digests = F.array_distinct(F.array_compact(F.array("payload_digest", "stated_digest")))
+    known = responses.withColumn("stated_digest", F.explode(digests))
+    if "payload" in inherited:
+        known = mentioned_by(known, revisits, "stated_digest")
+    originals = first_per_key(known, ["stated_digest"], [F.asc_nulls_last("page_id"), "date", "record_id"])
+    originals = originals.select("stated_digest", F.col("page_id").alias("refers_to"), *inherited)
+    return union_all([responses, lookup(revisits.drop(*inherited), originals, ["stated_digest"])])
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
@@ -176,9 +183,10 @@ def _row(fields: dict[str, str], block: bytes) -> dict:
         "page_id": int(page_id) if re.fullmatch("-?[0-9]{1,19}", page_id) else None,
         "url": None if url == NO_URL else url,
         "date": fields.get("warc-date"),
+        "stated_digest": fields.get("warc-payload-digest", "").partition(":")[2].upper() or None,
     }
     if row["record_type"] == "revisit":
-        return row | {"payload_digest": fields.get("warc-payload-digest", "").partition(":")[2].upper() or None}
+        return row
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(BLANK_LINE)[2] if is_http else block
     return row | {"payload_digest": sha1_base32(payload), "payload_bytes": len(payload), "payload": payload}
