@@ -4,10 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 folder, which also holds ``labels`` and ``benchmark``. Every stage keeps any further columns, whatever their names,
 reads long texts whole, and gives no rows for no rows.
 
-Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT [--work FOLDER]``.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from wardlake.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model
 from wardlake.llm.rows import spare_name
 from wardlake.llm.simhash import SimHash, drop_near_duplicates
 from wardlake.llm.toxicity import drop_toxic
-from wardlake.session import build_session, scratch_table
+from wardlake.session import build_session, work_folder
+from wardlake.sources.folders import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +75,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to ``work`` and read again.
+
+    ``work`` is a new part of the shared folder by default. A run with the corpus and the ``work`` of an earlier one
+    goes on after the last stage that was finished there, so take a new folder when the tables or the code change.
+    """
+    folder = Folder(spark, work or work_folder(spark, "pipeline"))
+    docs, origin = read_table(spark, sf_dir, "documents"), str(sf_dir)
+    for name, stage in STAGES:
+        # Named after its input, a result is never taken for that of another corpus or of a stage that was redone.
+        step = f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, origin).hex}"
+        if finished := folder.find(f"{step}/*.done"):
+            origin = finished[0].removesuffix(".done")
+        else:
+            origin = f"{step}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.url}/{origin}.parquet")
+            folder.write_text(f"{origin}.done", "")
+        docs = read_table(spark, folder.url, origin)
     return docs
 
 
@@ -85,5 +100,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a folder of raw documents into a training mix.")
     parser.add_argument("corpus")
     parser.add_argument("output")
+    parser.add_argument("--work", help="keep each stage's result here; name it again to resume a run that stopped")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    run(build_session(), arguments.corpus, arguments.work).write.parquet(arguments.output)

@@ -65,6 +65,31 @@ def test_a_run_without_broadcasts_that_keeps_losing_its_shuffle_output_gives_the
         assert_same_rows(corpus_pipeline.run(spark, corpus), expected)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, table, tmp_path, monkeypatch):
+    calls, failing = [], {"second"}
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            suffix = "raise_error('stopped')" if name in failing else f"' {name}'"
+            return docs.selectExpr("doc_id", f"concat(text, {suffix}) AS text")
+
+        return name, apply
+
+    def run(corpus):
+        return corpus_pipeline.run(spark, str(tmp_path / corpus), str(tmp_path / "work [1]"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    for corpus in ("a", "b"):
+        table([(1, corpus)]).write.parquet(str(tmp_path / corpus / "documents.parquet"))
+    with pytest.raises(Exception, match="stopped"):
+        run("a")
+    failing.clear()
+    assert_same_rows(run("a"), [(1, "a first second")])
+    assert calls == ["first", "second", "second"]
+    assert_same_rows(run("b"), [(1, "b first second")])
+
+
 def test_no_documents(spark, table, folder):
     table([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert_same_rows(corpus_pipeline.run(spark, folder), [])
