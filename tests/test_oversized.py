@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import RUN_TIME, assert_same_rows, bundle, condition, patient, resource, rows_of, write_tables
 from wardlake.operators import oversized
+from wardlake.operators.loading import loadable_bundles
 from wardlake.plans.arrival import classify_bundles
 from wardlake.plans.ingest import LOAD_LOG, judge_deliveries, load_deliveries
 from wardlake.reports import audits, extraction
@@ -30,8 +31,9 @@ def test_bundles_with_large_attachments_load_unless_they_are_cut_off(spark, tmp_
     assert_same_rows(loaded, [(name, "Gout") for name in ("one", "many", "small", "photo")])
 
 
+@pytest.mark.parametrize("read", [judge_deliveries, loadable_bundles])
 @pytest.mark.parametrize("max_ordinary_bytes", [200, oversized.MAX_ORDINARY_BYTES])
-def test_the_loader_reads_each_delivery_once(spark, awkward_data, monkeypatch, max_ordinary_bytes):
+def test_a_load_and_its_preview_read_each_delivery_once(spark, awkward_data, monkeypatch, max_ordinary_bytes, read):
     deliveries, n_read = Store(spark, awkward_data).read(DELIVERIES), spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -39,9 +41,9 @@ def test_the_loader_reads_each_delivery_once(spark, awkward_data, monkeypatch, m
             n_read.add(batch.num_rows)
             yield batch
 
-    expected = rows_of(judge_deliveries(deliveries))
+    expected = rows_of(read(deliveries))
     monkeypatch.setattr(oversized, "MAX_ORDINARY_BYTES", max_ordinary_bytes)
-    assert_same_rows(judge_deliveries(deliveries.mapInArrow(count, deliveries.schema)), expected)
+    assert_same_rows(read(deliveries.mapInArrow(count, deliveries.schema)), expected)
     assert n_read.value == deliveries.count()
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.bundles import accepted_bundles, bundle_facts, is_bundle_name
-from wardlake.operators.keyed import first_per_key, lookup
+from wardlake.operators.bundles import bundle_facts, is_bundle_name, saved_verdicts
+from wardlake.operators.keyed import first_per_key, lookup, mentioned_by
 from wardlake.operators.numbering import number_rows
 from wardlake.tables import FactTable
 
@@ -30,14 +30,16 @@ def skip_loaded(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def loadable_bundles(deliveries: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The first accepted delivery of each bundle name, leaving out the names in ``ledger``."""
-    accepted = accepted_bundles(deliveries.where(is_bundle_name("file_name"))).drop("document", "resources")
+    """The first accepted delivery of each bundle name, leaving out the names in ``ledger``.
+
+    The files are read once, and a few of them do not make the ledger shuffle.
+    """
+    verdicts = saved_verdicts(deliveries.where(is_bundle_name("file_name")))
+    accepted = verdicts.where("status = 'ok'").drop("status", "reason")
     first = first_per_key(accepted, ["file_name"], LOAD_ORDER)
     if ledger is None:
         return first
-    # An anti join would be pushed down to the scan, where it would shuffle the raw bytes.
-    loaded = ledger.selectExpr("file_name", "true AS is_loaded")
-    return first.join(loaded, "file_name", "left").where("is_loaded IS NULL").drop("is_loaded")
+    return first.join(mentioned_by(ledger, accepted, "file_name"), "file_name", "left_anti")
 
 
 def new_patients(bundles: DataFrame, patients: DataFrame) -> DataFrame:
