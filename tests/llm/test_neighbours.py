@@ -69,6 +69,15 @@ def test_shards_with_uneven_lengths_clusters_and_a_third_of_copies(table, dimens
     assert recall(rows, queries, search) >= 0.95
 
 
+@pytest.mark.parametrize("scale", [1e-150, 1, 1e150])
+def test_vectors_that_single_precision_cannot_tell_apart_or_hold_are_ranked_exactly(scale):
+    chance = np.random.default_rng(4)
+    vectors = scale * (chance.standard_normal(48) + 1e-7 * chance.standard_normal((500, 48)))
+    index = MultiIndex(vectors, learn_rotation(vectors))
+    rows, _ = index.nearest(vectors[0], np.arange(500) != 0, k=20, sure_of=20, margin=1.5)
+    assert list(rows) == true_neighbours(vectors, 0, 20)
+
+
 def test_odd_rows_and_ties(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (3, [-1.0, -2.0]), (2, [-5.0]), (2, [-5.0]), (2, [-6.0]), (None, [1.0, 1.0])]

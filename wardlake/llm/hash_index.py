@@ -62,7 +62,8 @@ class MultiIndex:
         self.vectors, self.rotation = vectors, rotation
         codes = encode(vectors, rotation)
         self._words = np.ascontiguousarray(codes.view(np.uint64).T)
-        self._longest = np.linalg.norm(vectors, axis=1).max()
+        scaled = vectors / np.abs(vectors).max()
+        self._rough = (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
         self._high, self._low = map(_tables, np.divmod(codes.T, 1 << HALF_BITS))
 
     def probe(self, code: np.ndarray, steps: range, among: np.ndarray | bool = True) -> np.ndarray:
@@ -84,21 +85,29 @@ class MultiIndex:
 
         The codes within the radius are reranked on the floats. It grows until a vector that belongs among the best
         ``sure_of`` would lie inside, by ``margin`` standard deviations. Close neighbours thus end the search early.
+
+        Reranking reads single precision, scaled so that no product exceeds 1. Whatever is within the rounding error
+        of the best ``k`` stays, and is then scored exactly.
         """
-        code, longest_product = encode(query[np.newaxis], self.rotation)[0], np.linalg.norm(query) * self._longest
+        code = encode(query[np.newaxis], self.rotation)[0]
+        direction = _directions(query[np.newaxis])[0].astype(np.float32)
+        rounding = (len(query) + 3) * np.finfo(np.float32).eps
         distance = np.full(len(allowed), NOT_RETRIEVED, np.uint8)
-        rows, scores = np.empty(0, np.int64), np.empty(0)
+        rows, rough = np.empty(0, np.int64), np.empty(0, np.float32)
         radius, needed = -1, CODE_BITS
         while radius < needed:
             steps = range(radius + 1, min(needed, radius + STEPS_AT_ONCE) + 1)
             fresh = self.probe(code, steps, allowed & (distance == NOT_RETRIEVED))
             distance[fresh] = self.distances(code, fresh)
             ring, radius = np.flatnonzero((distance > radius) & (distance <= steps[-1])), steps[-1]
-            found = inner_products(self.vectors.take(ring, axis=0), query)
-            rows, scores = best_of(np.concatenate([rows, ring]), np.concatenate([scores, found]), k)
-            if len(rows) == k:
-                needed = min(CODE_BITS, int(_radius(scores[sure_of - 1] / longest_product, margin)))
-        return rows, scores
+            rows = np.concatenate([rows, ring])
+            rough = np.concatenate([rough, self._rough.take(ring, axis=0) @ direction])
+            if len(rows) >= k:
+                best = np.sort(np.partition(rough, -k)[-k:])
+                contenders = np.flatnonzero(rough >= best[0] - rounding)
+                rows, rough = rows[contenders], rough[contenders]
+                needed = min(CODE_BITS, int(_radius(best[-sure_of], margin)))
+        return best_of(rows, inner_products(self.vectors[rows], query), k)
 
 
 def _tables(halves: np.ndarray) -> np.ndarray:
