@@ -36,6 +36,11 @@ def text_slabs(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def portions(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a task, cut by :func:`text_slabs` on their column ``text``."""
+    return (batch[slab] for batch in batches for slab in text_slabs(batch["text"], max_bytes))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges with these starts and lengths, one after the other."""
     shifts = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
@@ -56,3 +61,13 @@ def concatenated(strings: pa.Array) -> bytes:
     """The UTF-8 bytes of all strings, with nothing between them."""
     as_one_list = pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary()))
     return pc.binary_join(as_one_list, b"")[0].as_py()
+
+
+def byte_offsets(strings: pa.Array) -> np.ndarray:
+    """Where each string starts among those bytes, and at last where they end."""
+    return np.concatenate([[0], np.cumsum(pc.binary_length(strings).to_numpy())])
+
+
+def cut_at(content: bytes, offsets: np.ndarray) -> pa.StringArray:
+    """The strings between consecutive offsets into UTF-8 bytes, which are not copied."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content))

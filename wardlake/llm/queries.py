@@ -18,13 +18,16 @@ from wardlake.llm.likelihood import score_documents
 from wardlake.llm.mixing import cyclic_weights, plan_mix
 from wardlake.llm.neighbours import nearest_neighbours
 from wardlake.llm.personal_data import KINDS, personal_data
+from wardlake.llm.search import search
 from wardlake.llm.simhash import near_duplicate_groups
 from wardlake.llm.site_templates import extract_main_text
+from wardlake.llm.token_files import read_token_files, write_token_files
 from wardlake.session import work_folder
 from wardlake.sources.folders import escape_glob
 
 SOURCE_WEIGHTS = (5, 2, 1)
-VOCABULARY_FILE = "piece_bpe_32k.model"
+VOCABULARY_FILE, TOKENIZER_FILE = "piece_bpe_32k.model", "byte_bpe_50k.json"
+END_ID = 0
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
@@ -35,6 +38,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(str(path))}/{name}.parquet")
 
 
+def installed_vocabulary(name: str) -> Path:
+    """The file of this name in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to a folder with {name}.")
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(folds: int) -> Column:
     """The fold of a row, from 0, by the CRC-32 of its ``doc_id`` as text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -119,9 +129,7 @@ def lattice_scores(spark: SparkSession, path: str, vocabulary: str | None = None
 
     ``vocabulary`` is a SentencePiece model file, by default one in the folder that ``TOKENIZER_DIR`` names.
     """
-    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to a folder with {VOCABULARY_FILE}.")
-    pieces = Pieces.from_sentencepiece(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    pieces = Pieces.from_sentencepiece(vocabulary or installed_vocabulary(VOCABULARY_FILE))
     return score_documents(read_table(spark, path, "documents"), pieces, fold(5) != 1)
 
 
@@ -134,3 +142,20 @@ def license_notices(spark: SparkSession, path: str) -> DataFrame:
         F.size("findings").cast("long").alias("n_notices"),
         F.to_json("findings").alias("notices"),
     )
+
+
+def ranked_documents(spark: SparkSession, path: str) -> DataFrame:
+    """For each benchmark item, the 50 of all documents that its terms score highest."""
+    return search(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"))
+
+
+def tokenized_documents(
+    spark: SparkSession, path: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, read these back, and give each document's place, size and checksum.
+
+    ``tokenizer`` is a JSON file of the ``tokenizers`` library, by default one in the folder ``TOKENIZER_DIR``.
+    """
+    folder, docs = output or work_folder(spark, "tokens"), read_table(spark, path, "documents")
+    write_token_files(docs, folder, tokenizer or installed_vocabulary(TOKENIZER_FILE), END_ID)
+    return read_token_files(spark, folder)

@@ -16,6 +16,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def terms(text: Column | str) -> Column:
+    """The runs of digits, letters a to z and anything outside ASCII, after lower-casing A to Z; none for null."""
+    return F.regexp_extract_all(ascii_lower(whole_text(text)), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
