@@ -1,6 +1,8 @@
 """The model is accurate on held-out documents, recognises new misspellings and sees nothing but the text."""
 
+import random
 from collections import Counter
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -12,7 +14,7 @@ from tests.llm.support import prose
 from tests.support import assert_same_rows, rows_of
 from wardlake.llm import subwords
 from wardlake.llm.queries import toxicity_scores
-from wardlake.llm.toxicity import THRESHOLD, Training, drop_toxic, train
+from wardlake.llm.toxicity import END, THRESHOLD, Objective, ToxicityModel, Training, drop_toxic, train
 
 LABELS = "doc_id long, toxic int"
 # Insults that are made up for this test.
@@ -21,6 +23,10 @@ EXAMPLES = [(n, prose(n, 40 + n % 50) + f" {INSULTS[n % 2]}!" * (n % 5 == 0)) fo
 TRAINING = Training(max_rows_per_class=200)
 
 
+def buckets_of(*words):
+    return [bucket for _, buckets in subwords.subwords(pa.array(words)) for bucket in buckets]
+
+
 @pytest.fixture(scope="module")
 def labels(table):
     return table([*((n, int(n % 5 == 0)) for n in range(700)), (None, 1), (1, None), (2, 0), (5, 0)], LABELS)
@@ -73,11 +79,47 @@ def test_a_stem_is_learned_from_two_texts_that_inflect_it_but_not_from_two_that_
 
 def test_a_score_is_the_softmax_of_the_averaged_embeddings(table, model):
     text = f"{prose('new', 60)} grozzle"
-    row_of = {bucket: row for row, bucket in enumerate(model.buckets, start=2)}
-    portions = subwords.subwords(pa.array(text.split()))
-    rows = [1, *(row_of.get(bucket, 0) for _, buckets in portions for bucket in buckets)]
-    odds = np.exp(np.average(model.embeddings[rows], axis=0, weights=model.weights[rows]) @ model.output)
-    assert_same_rows(table([(1, text)]).select(model.score("text")), [(odds[1] / odds.sum(),)])
+    rows = [END, *buckets_of(*text.split())]
+    exact = ToxicityModel(*(numbers.astype(float) for numbers in (model.weights, model.embeddings, model.output)))
+    odds = np.exp(np.average(exact.embeddings[rows], axis=0, weights=exact.weights[rows]) @ exact.output)
+    assert_same_rows(table([(1, text)]).select(exact.score("text")), [(odds[1] / odds.sum(),)])
+
+
+def test_every_n_gram_of_the_examples_has_a_vector_of_its_own(model):
+    rows = sorted(set(buckets_of(*EXAMPLES[0][1].split())))
+    unseen = model.embeddings[buckets_of("żżżżżżż")[-1]]
+    assert (model.embeddings[rows] != unseen).any(axis=1).mean() > 0.9
+
+
+def test_hundreds_of_rare_insults_are_all_learned(table):
+    chance = random.Random(1)
+    insults = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(300)]
+    toxic = [(n, f"{prose(n, 30)} {insults[n % 300]}") for n in range(3600)]
+    clean = [(n, prose(n, 31)) for n in range(3600, 7200)]
+    learned = train(table(toxic + clean), table([(n, int(n < 3600)) for n in range(7200)], LABELS))
+    new = [(0, prose(n, 31)) for n in range(7200, 7500)] + [(1, f"{prose(word, 30)} {word}") for word in insults]
+    assert_same_rows(drop_toxic(table(new), learned).select("doc_id"), [(0,)] * 300)
+
+
+def test_a_word_that_speaks_for_a_clean_text_is_learned_too(table):
+    endings = ["", INSULTS[0], f"{INSULTS[0]} quoting", "quoting"]
+    examples = table([(n, f"{prose(n, 30)} {endings[n % 4]}") for n in range(400)])
+    learned = train(examples, table([(n, int(n % 4 == 1)) for n in range(400)], LABELS))
+    new = table([(n, f"{prose('new', 30)} {ending}") for n, ending in enumerate(endings)])
+    assert_same_rows(drop_toxic(new, learned).select("doc_id"), [(0,), (2,), (3,)])
+
+
+def test_the_gradient_equals_finite_differences():
+    chance, bags = np.random.default_rng(1), subwords.Bags(pa.array(["abc abc bcd", "", "bcd cd", "? xy"]))
+    objective = Objective(bags, chance.uniform(0.1, 3, END), np.array([1, 0, 0, 1]), np.array([1, 2, 2, 1.0]), 0.1)
+    parameters = [chance.standard_normal(shape) for shape in ((len(bags.buckets), 3), 3, 3, (3, 2))]
+    for parameter, gradient in zip(parameters, objective(*parameters)[1], strict=True):
+        for place in np.ndindex(parameter.shape):
+            losses = []
+            for step in (1e-6, -2e-6, 1e-6):
+                parameter[place] += step
+                losses.append(objective(*parameters)[0])
+            assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
 @pytest.mark.parametrize("each_word_once", [False, True])

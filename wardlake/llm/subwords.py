@@ -55,16 +55,52 @@ def subword_counts(texts: pa.Array, each_word_once: bool = False) -> tuple[np.nd
     return *np.divmod(pairs, BUCKETS), np.bincount(index, None if each_word_once else np.repeat(repeats, sizes[word]))
 
 
-def subword_sums(texts: pa.Array, row_of_bucket: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each text, the sum of ``values[row_of_bucket[bucket]]`` over its n-grams. Each word is hashed once."""
+def subword_sums(texts: pa.Array, values: np.ndarray) -> np.ndarray:
+    """For each text, the sum of the rows ``values[bucket]`` over its n-grams. Each word is hashed once."""
     words = split_words(texts)
     of_words = np.zeros((values.shape[1], len(words.distinct)))
     for owner, bucket in subwords(words.distinct):
-        rows = row_of_bucket[bucket]
-        for sums, column in zip(of_words, values.T, strict=True):
-            np.add.at(sums, owner, column[rows])
+        for sums, column in zip(of_words, values.take(bucket, axis=0).T, strict=True):
+            np.add.at(sums, owner, column.astype(float))
     return np.stack([np.bincount(words.text, sums[words.word], len(texts)) for sums in of_words], axis=1)
 
 
+class Bags:
+    """How often each of some texts has each of the ``buckets`` that occur in them.
+
+    That matrix is held as a product of two far sparser ones: texts by distinct words, and words by buckets.
+    """
+
+    def __init__(self, texts: pa.Array):
+        words = split_words(texts)
+        bare = _bare(words.distinct).dictionary_encode()
+        self._n_texts, self._n_words = len(texts), max(len(bare.dictionary), 1)
+        uses = words.text * self._n_words + bare.indices.to_numpy()[words.word]
+        uses, self._repeats = np.unique(uses, return_counts=True)
+        self._text, self._word = np.divmod(uses, self._n_words)
+        self._grams = [(owner, bucket.astype(np.int32)) for owner, bucket in subwords(bare.dictionary)]
+        occurs = np.zeros(BUCKETS, bool)
+        for _, bucket in self._grams:
+            occurs[bucket] = True
+        self.buckets, places = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32) - 1
+        for _, bucket in self._grams:
+            bucket[:] = places[bucket]
+
+    def by_text(self, of_buckets: np.ndarray) -> np.ndarray:
+        """For each text, the sum of a value per bucket over its n-grams."""
+        of_words = np.zeros(self._n_words, of_buckets.dtype)
+        for owner, place in self._grams:
+            np.add.at(of_words, owner, of_buckets.take(place))
+        return np.bincount(self._text, self._repeats * of_words[self._word], self._n_texts)
+
+    def by_bucket(self, of_texts: np.ndarray) -> np.ndarray:
+        """For each bucket, the sum of a value per text over its occurrences."""
+        of_words = np.bincount(self._word, self._repeats * of_texts[self._text], self._n_words).astype(of_texts.dtype)
+        sums = np.zeros(len(self.buckets), of_texts.dtype)
+        for owner, place in self._grams:
+            np.add.at(sums, place, of_words.take(owner))
+        return sums
+
+
 def _bare(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), punctuation + "«»“”„‘’¿¡…")

@@ -3,11 +3,11 @@
 A text is the weighted average of the vectors of its character n-grams, so a misspelling that was never seen still
 shares most of its vectors with the word it hides. Embeddings and softmax are trained together, in numpy.
 
-Toxic words are a tiny part of a toxic text, and a vector for every n-gram would learn the rest by heart. So Spark
-first counts in which training texts each n-gram occurs. Those that go with the label get a vector of their own, and
-weigh the more in the average the more clearly they do. A stem that a toxic text has in several different words is
-less likely to be there by chance, so a few texts suffice to learn it. All other n-grams share one vector and weigh
-little. Scoring reads every text whole and shuffles nothing.
+Every n-gram has the vector of its hash bucket, in a table of fixed size. Toxic words are a tiny part of a toxic text,
+and in a plain average the rest would be learned by heart. So Spark first counts in which training texts each bucket
+occurs, and it weighs the more the more clearly it goes with either label. A stem that a text has in several different
+words is less likely to be there by chance, so a few texts suffice to learn it. Scoring reads every text whole and
+shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -16,30 +16,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import text_slabs
+from wardlake.llm.batches import portions, text_slabs
 from wardlake.llm.sampling import bounded_sample
-from wardlake.llm.subwords import BUCKETS, subword_counts, subword_sums
+from wardlake.llm.subwords import BUCKETS, Bags, subword_counts, subword_sums
 from wardlake.llm.texts import whole_text
 from wardlake.operators.keyed import deal_out, first_per_key, union_all
-from wardlake.session import scratch_table
+from wardlake.session import literal_rows, scratch_table
 
 THRESHOLD = 0.3
-# The first two embeddings: that of all n-grams without their own, and that of the end of a text.
-SHARED, END = 0, 1
-SHARED_WEIGHT, END_WEIGHT = 0.002, 10.0
+# The weight of an n-gram that says nothing by itself, and that of the end of a text, which has the table's last row.
+MIN_WEIGHT, END_WEIGHT = 0.002, 10.0
+END = BUCKETS
 # An n-gram has weight 1 at this log ratio of its rates in toxic and clean texts, given at least this evidence.
 FULL_LOG_RATIO, FULL_EVIDENCE = 5, 30
-# Below this weight an n-gram is common in clean texts too. It would fill every bag and say next to nothing.
-MIN_OWN_WEIGHT = 0.02
+# Below this weight an n-gram is common under both labels. It would fill every bag and say next to nothing.
+MIN_TELLING_WEIGHT = 0.02
 # A text votes for an n-gram once per different word that has it, up to this many, so a long text cannot outvote all.
 MAX_VOTES = 4
 VOTES = "bucket long, clean long, toxic long, clean_votes double, toxic_votes double"
-LEARNING_RATE = 0.05
-BAGS = "id long, toxic int, rows array<int>, counts array<long>"
-SCORING_BYTES, TRAINING_BYTES = 2 << 20, 128 << 10
+LEARNING_RATE = 0.3
+SCORING_BYTES, TRAINING_BYTES, NUMBERS_PER_BATCH = 2 << 20, 128 << 10, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,49 +47,81 @@ class Training:
     """How to train.
 
     At most ``max_rows_per_class`` toxic and as many clean documents are used, chosen by a hash of their ids and
-    weighted back to their true shares. Only their counts of at most ``max_subwords`` n-grams are collected.
-    ``min_evidence`` earns an n-gram its own vector: its G statistic, times the factor by which it stands in more
-    different words of a toxic text than of a clean one.
+    weighted back to their true shares. One task fits the model to all n-grams of these texts. ``min_evidence`` earns an
+    n-gram more than the least weight: its G statistic, times the factor by which it stands in more different words of
+    a text under the label that it goes with.
     """
 
     max_rows_per_class: int = 4000
-    max_subwords: int = 4000
     min_evidence: float = 10.0
-    dimension: int = 8
-    steps: int = 100
+    dimension: int = 4
+    steps: int = 50
     decay: float = 0.01
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` and ``embeddings`` have the rows ``SHARED`` and ``END``, and then one for each of ``buckets``."""
+    """``weights`` and ``embeddings`` have a row for each hash bucket, and then the row ``END``."""
 
-    buckets: np.ndarray
     weights: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic, from the text alone.
+        """The probability that a text is toxic, from the text alone. A table of 32 MB is broadcast.
 
         Null and empty texts are just an end of text, and all get the same low score. Long texts are read whole.
         """
+        # The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors.
+        logits = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        table = SparkSession.active().sparkContext.broadcast(np.stack([self.weights * logits, self.weights], axis=1))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            # The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors.
-            logits = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-            values = self.weights[:, np.newaxis] * np.stack([logits, np.ones_like(logits)], axis=1)
-            rows, scores = _row_of_bucket(self.buckets), np.empty(len(texts))
+            scores = np.empty(len(texts))
             for slab in text_slabs(texts, SCORING_BYTES):
-                total, weight = (subword_sums(texts[slab], rows, values) + values[END]).T
+                total, weight = (subword_sums(texts[slab], table.value) + table.value[END]).T
                 scores[slab] = (1 + np.tanh(total / weight / 2)) / 2
             return pa.array(scores)
 
         return toxicity(whole_text(text))
 
 
+class Objective:
+    """The cross-entropy on some labelled bags, each counted with its ``importance``, plus weight decay.
+
+    A bucket's vector is its ``own`` plus a ``common`` one, of which it has the less the more it weighs. So a bucket
+    that no example has is like those that say nothing.
+    """
+
+    def __init__(self, bags: Bags, weights: np.ndarray, labels: np.ndarray, importance: np.ndarray, decay: float):
+        self.bags, self.labels, self.importance, self.decay = bags, labels, importance, decay
+        self._weights = weights[bags.buckets]
+        self._totals = bags.by_text(self._weights) + END_WEIGHT
+        self._common_shares = bags.by_text(np.full(len(bags.buckets), MIN_WEIGHT)) / self._totals
+        self._end_shares = END_WEIGHT / self._totals
+
+    def __call__(self, *parameters: np.ndarray) -> tuple[float, list[np.ndarray]]:
+        """The loss at ``(own, common, end, output)``, and its gradient for each of them."""
+        own, common, end, output = parameters
+        direction = output[:, 1] - output[:, 0]
+        logits = self.bags.by_text(self._weights * (own @ direction)) / self._totals
+        logits += self._common_shares * (common @ direction) + self._end_shares * (end @ direction)
+        loss = self.importance @ (np.logaddexp(0, logits) - self.labels * logits)
+
+        errors = self.importance * ((1 + np.tanh(logits / 2)) / 2 - self.labels)
+        of_own = self._weights * self.bags.by_bucket((errors / self._totals).astype(own.dtype))
+        of_common, of_end = errors @ self._common_shares, errors @ self._end_shares
+        of_direction = of_own @ own + of_common * common + of_end * end
+        gradients = [np.outer(direction, of_own).T, of_common * direction, of_end * direction]
+        gradients.append(np.outer(of_direction, [-1, 1]))
+        for parameter, gradient in zip(parameters, gradients, strict=True):
+            loss += self.decay / 2 * np.linalg.norm(parameter) ** 2
+            gradient += self.decay * parameter
+        return loss, gradients
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -112,9 +144,13 @@ def train(
     classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
     chosen = F.broadcast(union_all(bounded_sample(rows, training.max_rows_per_class, "id") for rows in classes))
     examples = scratch_table(first_per_key(deal_out(texts.join(chosen, "id"), "id"), ["id"], ["text"]))
-    buckets, weights = _telling_buckets(examples, sampled, training)
-    bags = examples.withColumn("id", F.xxhash64("id")).mapInArrow(partial(_bags, buckets), BAGS).toArrow().sort_by("id")
-    return ToxicityModel(buckets, weights, *_fit(bags, weights, available / np.maximum(sampled, 1), training))
+    weights = _weights(examples, sampled, training)
+    fit = partial(_fit, docs.sparkSession.sparkContext.broadcast(weights), available / np.maximum(sampled, 1), training)
+    # With an empty, clean text there is always an example.
+    examples = union_all([examples, literal_rows(docs.sparkSession, [("", 0)], "text STRING, toxic INT")])
+    fitted = examples.repartition(1).sortWithinPartitions("id").mapInArrow(fit, "numbers binary").toArrow()
+    numbers = np.frombuffer(b"".join(fitted["numbers"].to_pylist()), np.float32).reshape(-1, training.dimension)
+    return ToxicityModel(weights, numbers[:-2], numbers[-2:].T)
 
 
 def drop_toxic(
@@ -124,8 +160,8 @@ def drop_toxic(
     return docs.where(model.score(text_column) < threshold)
 
 
-def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence in a text speaks most for its being toxic, and the weights of all embeddings."""
+def _weights(examples: DataFrame, class_sizes: np.ndarray, training: Training) -> np.ndarray:
+    """The weight of each row of the table, from how clearly its bucket's presence in a text speaks for a label."""
     counts = examples.mapInArrow(_votes, VOTES).groupBy("bucket").sum()
     clean, toxic = F.col("sum(clean)"), F.col("sum(toxic)")
     clean_votes, toxic_votes = F.col("sum(clean_votes)"), F.col("sum(toxic_votes)")
@@ -135,20 +171,24 @@ def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, training: Tra
         return sum(F.when(part > 0, part * F.log(part / (a + b))).otherwise(0.0) for part in (a, b))
 
     split = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
-    variety = F.greatest(F.try_divide(toxic_votes, toxic) * (clean + 1) / (clean_votes + 1), F.lit(1.0))
+    leaning = F.signum(toxic * all_clean - clean * all_toxic)
+    toxic_variety = F.try_divide(toxic_votes, toxic) * (clean + 1) / (clean_votes + 1)
+    clean_variety = F.try_divide(clean_votes, clean) * (toxic + 1) / (toxic_votes + 1)
+    variety = F.greatest(F.when(leaning > 0, toxic_variety).otherwise(clean_variety), F.lit(1.0))
     evidence = 2 * (split - log_likelihood(all_clean, all_toxic)) * variety
-    telling = counts.where((evidence >= training.min_evidence) & (toxic * all_clean > clean * all_toxic))
-    ratio = F.try_divide((toxic_votes + 0.5) * all_clean, (clean_votes + 0.5) * all_toxic)
-    log_ratio = F.log(F.greatest(ratio, F.lit(1.0)))
-    weight = F.pow(log_ratio / FULL_LOG_RATIO, 2) * F.least(evidence / FULL_EVIDENCE, F.lit(1.0))
-    best = telling.where(weight >= MIN_OWN_WEIGHT).orderBy(evidence.desc(), "bucket").limit(training.max_subwords)
-    weights = dict(best.select("bucket", weight).collect())
-    return np.array(list(weights), np.int64), np.array([SHARED_WEIGHT, END_WEIGHT, *weights.values()])
+    log_ratio = leaning * F.log(F.try_divide((toxic_votes + 0.5) * all_clean, (clean_votes + 0.5) * all_toxic))
+    clarity = F.pow(F.greatest(log_ratio, F.lit(0.0)) / FULL_LOG_RATIO, 2)
+    weight = (clarity * F.least(evidence / FULL_EVIDENCE, F.lit(1.0))).alias("weight")
+    telling = counts.where((evidence >= training.min_evidence) & (weight >= MIN_TELLING_WEIGHT))
+    telling = telling.select("bucket", weight).toArrow()
+    weights = np.full(BUCKETS + 1, MIN_WEIGHT, np.float32)
+    weights[telling["bucket"].to_numpy()], weights[END] = telling["weight"].to_numpy(), END_WEIGHT
+    return weights
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each bucket the clean and the toxic texts that have it, and their votes."""
-    for examples in _portions(batches):
+    for examples in portions(batches, TRAINING_BYTES):
         text, bucket, words = subword_counts(examples["text"], each_word_once=True)
         present, index = np.unique(bucket, return_inverse=True)
         cell = index + len(present) * examples["toxic"].to_numpy()[text]
@@ -159,58 +199,34 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row_of_bucket = _row_of_bucket(buckets)
-    for examples in _portions(batches):
-        text, bucket, count = subword_counts(examples["text"])
-        starts = np.arange(len(examples) + 1) * BUCKETS
-        entries, index = np.unique(
-            np.concatenate([text * BUCKETS + row_of_bucket[bucket], starts[:-1] + END]), return_inverse=True
-        )
-        counts = np.bincount(index, np.concatenate([count, np.ones(len(examples))])).astype(np.int64)
-        by_text = partial(pa.ListArray.from_arrays, np.searchsorted(entries, starts).astype(np.int32))
-        rows = (entries % BUCKETS).astype(np.int32)
-        labelled = examples.select(["id", "toxic"])
-        yield labelled.append_column("rows", by_text(rows)).append_column("counts", by_text(counts))
-
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[slab] for batch in batches for slab in text_slabs(batch["text"], TRAINING_BYTES))
-
-
-def _fit(bags: pa.Table, weights: np.ndarray, class_weights: np.ndarray, training: Training) -> list[np.ndarray]:
-    """Minimise the cross-entropy over embeddings and output layer at once, by Adam on all examples.
-
-    An empty, clean text is added to the examples, so that there is always one.
-    """
-    rows, counts = (bags[column].combine_chunks() for column in ("rows", "counts"))
-    example = np.append(rows.value_parent_indices(), len(bags))
-    row = np.append(rows.flatten(), END)
-    share = np.append(counts.flatten(), 1) * weights[row]
-    share /= np.bincount(example, share)[example]
-    label = np.append(bags["toxic"].to_numpy(), 0)
-    importance = np.maximum(class_weights, 1)[label, np.newaxis]
-    importance /= importance.mean()
-
-    size, random = len(weights), np.random.default_rng(training.seed)
-    parameters = [random.normal(0, 0.01, (size, training.dimension)), random.normal(0, 1, (training.dimension, 2))]
-    embeddings, output = parameters
-    moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
+def _fit(
+    weights: Broadcast, class_weights: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The whole table of embeddings and then the two output vectors, as consecutive single-precision numbers."""
+    examples = pa.Table.from_batches(batches)
+    bags, labels = Bags(examples["text"].combine_chunks()), examples["toxic"].to_numpy()
+    pa.default_memory_pool().release_unused()
+    importance = np.maximum(class_weights, 1)[labels]
+    objective = Objective(bags, weights.value, labels, importance / importance.mean(), training.decay)
+    own, common, end, output = _minimise(objective, training)
+    table = np.empty((END + 3, training.dimension), np.float32)
+    np.outer(MIN_WEIGHT / weights.value[:END], common, out=table[:END])
+    table[bags.buckets] += own
+    table[END:] = end, *output.T
+    for numbers in np.split(table.ravel(), range(NUMBERS_PER_BATCH, table.size, NUMBERS_PER_BATCH)):
+        yield pa.record_batch({"numbers": [numbers.tobytes()]})
+
+
+def _minimise(objective: Objective, training: Training) -> list[np.ndarray]:
+    """Move embeddings and output layer at once, by Adam on all examples, in steps that shrink to nothing."""
+    size = training.dimension
+    output = np.random.default_rng(training.seed).standard_normal((size, 2), np.float32)
+    parameters = [np.zeros((size, len(objective.bags.buckets)), np.float32).T, *np.zeros((2, size), np.float32), output]
+    moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
     for step in range(1, training.steps + 1):
-        hidden = np.stack([np.bincount(example, share * column[row]) for column in embeddings.T], axis=1)
-        logits = hidden @ output
-        errors = importance * (np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - np.eye(2)[label])
-        row_errors = np.stack([np.bincount(row, share * column[example], size) for column in errors.T], axis=1)
-        gradients = row_errors @ output.T, hidden.T @ errors
-        for parameter, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
-            gradient += training.decay * parameter
-            mean += 0.1 * (gradient - mean)
+        rate = LEARNING_RATE * (1 - (step - 1) / training.steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.8**step)
+        for parameter, gradient, (mean, square) in zip(parameters, objective(*parameters)[1], moments, strict=True):
+            mean += 0.2 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            parameter -= LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            parameter -= rate * mean / (np.sqrt(square) + training.decay)
     return parameters
-
-
-def _row_of_bucket(buckets: np.ndarray) -> np.ndarray:
-    rows = np.full(BUCKETS, SHARED, np.min_scalar_type(2 + len(buckets)))
-    rows[buckets] = 2 + np.arange(len(buckets))
-    return rows
