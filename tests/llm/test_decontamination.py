@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import prose, words_of
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, sql_of
+from wardlake.llm import decontamination
 from wardlake.llm.decontamination import drop_contaminated, find_contamination, winnow
 from wardlake.llm.queries import benchmark_overlap
 from wardlake.operators import keyed
@@ -90,6 +91,27 @@ def test_winnowing_keeps_a_third_of_the_positions(table):
     assert winnow(texts.selectExpr("*", "6 AS k", "5 AS width")).count() == pytest.approx(3000, rel=0.05)
 
 
-def test_the_plan_has_no_python(spark, corpus, capsys):
-    benchmark_overlap(spark, corpus).explain()
+@pytest.fixture
+def saved(monkeypatch):
+    """The intermediate tables that are written, as they were planned."""
+    tables, save = [], decontamination.scratch_table
+    monkeypatch.setattr(decontamination, "scratch_table", lambda rows: tables.append(rows) or save(rows))
+    return tables
+
+
+def test_a_line_that_all_items_share_multiplies_no_occurrence(table, saved):
+    docs, n_marks = [(n, f"{QUESTION} {n} " * 50) for n in range(5)], []
+    for n_items in (1, 300):
+        benchmark = [(n, f"{QUESTION} {prose(n, 5)}") for n in range(n_items)]
+        found = find_contamination(table(docs), table(benchmark, ITEMS))
+        n_marks.append(saved[-1].count())
+    assert n_marks[0] == n_marks[1]
+    assert_same_rows(found_rows(found), by_hand(docs, benchmark))
+
+
+def test_the_plans_have_no_python_and_read_the_documents_once(spark, corpus, capsys, saved):
+    plans = [benchmark_overlap(spark, corpus), *saved]
+    for plan in plans:
+        plan.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
+    assert sum("documents.parquet" in file for plan in plans for file in plan.inputFiles()) == 1

@@ -13,12 +13,12 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.checksums import multiset_checksum
 from wardlake.llm.rows import drop_rows, row_key
-from wardlake.llm.texts import ascii_lower, whole_text
-from wardlake.operators.keyed import broadcast_if_small, lookup
+from wardlake.llm.texts import terms
+from wardlake.operators.keyed import broadcast_if_small, deal_out, lookup
 from wardlake.session import scratch_table
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PASSAGE_WORDS = 10
 
 
@@ -38,14 +38,17 @@ def find_contamination(
     result, also if its id is null or repeated. Items with one id are one item; an item without an id hits words but
     is not listed. Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
-    key = row_key(id_column, text_column)
-    found = _occurrences(docs, benchmark, passage_words, key, text_column).groupBy("key")
-    found = found.agg(F.collect_set(F.struct("start", "length")).alias("at"), F.collect_set("item_id").alias("items"))
+    items = _items(benchmark, passage_words)
+    passages, owners = _passages(items)
+    marks = scratch_table(_marks(docs, items, passages, passage_words, row_key(id_column, text_column), text_column))
+    found = marks.where("length IS NOT NULL")
     covered = F.flatten(F.transform("at", lambda at: F.sequence(at.start, at.start + at.length - 1)))
-    hits = found.select("key", "items", F.sort_array(F.array_distinct(covered)).alias("hit"))
-    hits = hits.select("key", "items", F.size("hit").alias("n_hit"), _runs(F.col("hit")).alias("spans"))
-    sizes = docs.select(key.alias("key"), F.regexp_count(whole_text(text_column), F.lit(WORD)).alias("n_words"))
-    return lookup(sizes, hits, ["key"]).select(
+    hits = found.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("at"))
+    hits = hits.select("key", F.sort_array(F.array_distinct(covered)).alias("hit"))
+    hits = hits.select("key", F.size("hit").alias("n_hit"), _runs(F.col("hit")).alias("spans"))
+    listed = deal_out(found.select("key", "owners"), "key").distinct().join(broadcast_if_small(owners), "owners")
+    hits = lookup(hits, listed.groupBy("key").agg(F.collect_set("item_id").alias("items")), ["key"])
+    return lookup(marks.where("n_words IS NOT NULL").select("key", "n_words"), hits, ["key"]).select(
         F.col("key.id").alias(id_column),
         F.col("n_words").cast("long"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -65,8 +68,9 @@ def drop_contaminated(
 
     Each row is judged by its own text, also if its id is null or repeated. Null and empty texts stay.
     """
-    key = row_key(id_column, text_column)
-    return drop_rows(docs, key, _occurrences(docs, benchmark, passage_words, key, text_column))
+    key, items = row_key(id_column, text_column), _items(benchmark, passage_words)
+    marks = _marks(docs, items, _passages(items)[0], passage_words, key, text_column)
+    return drop_rows(docs, key, marks.where("length IS NOT NULL"))
 
 
 def winnow(texts: DataFrame) -> DataFrame:
@@ -83,33 +87,46 @@ def winnow(texts: DataFrame) -> DataFrame:
     return selected.where(changed).drop("grams")
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, passage_words: int, key: Column, text_column: str) -> DataFrame:
-    """``(key, start, length, item_id)`` for every occurrence of a passage, some of them more than once.
-
-    The first join meets each fingerprint once, so a short phrase that many items share multiplies nothing. The second
-    gives a row per item that really has the passage. Each table of the benchmark is broadcast if it measures small.
-    """
+def _items(benchmark: DataFrame, passage_words: int) -> DataFrame:
+    """``(item_id, words, length)`` for each item that has words, with the length of its passages."""
     if passage_words < 1:
         raise ValueError("A passage needs at least one word.")
-    items = scratch_table(benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words")))
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(passage_words))).where("length > 0")
-    lengths = [row.length for row in items.select("length").distinct().collect()]
-    schemes = F.inline(_schemes(lengths or [passage_words], passage_words))
+    items = scratch_table(benchmark.select(F.col("item_id").cast("string"), terms("text").alias("words")))
+    return items.withColumn("length", F.least(F.size("words"), F.lit(passage_words))).where("length > 0")
 
-    item_prints = winnow(items.select("*", schemes).where("array_contains(lengths, length)"))
-    item_prints = scratch_table(item_prints.select("fingerprint").distinct())
+
+def _passages(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``(passage, length, owners)``, and ``(owners, item_id)``.
+
+    ``owners`` is a checksum of the items that have a passage. All passages of a line that many items share have the
+    same, so a document meets those items once, however long the line is and however often it occurs.
+    """
     cut = "transform(sequence(1, size(words) - length + 1), i -> array_join(slice(words, i, length), ' '))"
-    passages = scratch_table(items.selectExpr("item_id", "length", f"explode({cut}) AS passage").distinct())
+    owned = scratch_table(items.selectExpr("item_id", "length", f"explode({cut}) AS passage").distinct())
+    passages = scratch_table(owned.groupBy("passage", "length").agg(multiset_checksum("item_id").alias("owners")))
+    return passages, lookup(owned, passages, ["passage", "length"]).select("owners", "item_id").distinct()
 
-    doc_prints = winnow(docs.select(key.alias("key"), _words(text_column).alias("words")).select("*", schemes))
-    context = "slice(words, start + 1, width - 1 + array_max(lengths)) AS context"
-    doc_prints = doc_prints.selectExpr("key", "start", "width", "lengths", "fingerprint", context)
-    hits = lookup(doc_prints, broadcast_if_small(item_prints), ["fingerprint"], "inner")
-    return lookup(_extend(hits), broadcast_if_small(passages), ["passage"], "inner").drop("passage")
 
+def _marks(
+    docs: DataFrame, items: DataFrame, passages: DataFrame, passage_words: int, key: Column, text_column: str
+) -> DataFrame:
+    """``(key, start, length, owners)`` for every occurrence of a passage, some of them more than once.
+
+    Exactly one row of each document, which need not be an occurrence, also has its ``n_words``. Both joins meet each
+    fingerprint or passage once, so what many items share multiplies nothing. Either table is broadcast if it is small.
+    """
+    lengths = [row.length for row in items.select("length").distinct().collect()] or [passage_words]
+    schemes = F.inline(_schemes(lengths, passage_words))
+    item_prints = winnow(items.select("*", schemes).where("array_contains(lengths, length)"))
+    item_prints = scratch_table(item_prints.selectExpr("fingerprint", "true AS is_hit").distinct())
 
-def _words(text_column: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text(text_column)), F.lit(WORD), 0)
+    doc_prints = winnow(docs.select(key.alias("key"), terms(text_column).alias("words")).select("*", schemes))
+    context = "slice(words, start + 1, width - 1 + array_max(lengths)) AS context"
+    doc_prints = doc_prints.selectExpr("* EXCEPT (words)", "size(words) AS n_words", context)
+    hits = doc_prints.join(broadcast_if_small(item_prints), "fingerprint", "left").where("is_hit OR start = 0")
+    tried = _extend(hits).withColumn("n_words", F.expr(f"if(start = 0 AND tried = {lengths[0]:d}, n_words, NULL)"))
+    marks = lookup(tried, broadcast_if_small(passages), ["passage"]).drop("passage", "tried")
+    return marks.where("length IS NOT NULL OR n_words IS NOT NULL")
 
 
 def _schemes(lengths: list[int], passage_words: int) -> Column:
@@ -135,7 +152,11 @@ def _extend(hits: DataFrame) -> DataFrame:
     """The ``passage`` at each ``start`` whose window can have selected a hit's fingerprint."""
     shifted = hits.withColumn("shift", F.expr("explode(sequence(0, width - 1))"))
     return shifted.withColumn("tried", F.explode("lengths")).selectExpr(
-        "key", "start + shift AS start", "array_join(slice(context, shift + 1, tried), ' ') AS passage"
+        "key",
+        "n_words",
+        "tried",
+        "start + shift AS start",
+        "array_join(slice(context, shift + 1, tried), ' ') AS passage",
     )
 
 
