@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 CLASHING_COLUMNS = (
     "id key listed_key place position fingerprint bucket component words size count draw quota quota_source weight "
-    "score masked host template payload vector shard toxic original row start"
+    "score masked host template payload vector shard toxic original row start epoch"
 ).split()
 
 

@@ -134,3 +134,12 @@ def test_masking_odd_and_very_long_texts(table):
     found = docs.select("text", masked("text").alias("masked"), personal_data("text").alias("spans"))
     assert_same_rows(found.selectExpr("text", "masked", "size(spans)"), cases)
     assert_same_rows(table([]).select(masked("text"), personal_data("text")), [])
+
+
+def test_spelled_addresses_are_found_under_any_country_code(table):
+    # The addresses are made up for this test.
+    spelled = [f"john at example dot {country}" for country in ("it", "in", "pl", "ai", "co dot za")]
+    spelled += ["john [at] example [dot] se", "juan arroba ejemplo punto mx"]
+    prose = ["look at the dot in the middle", "we met at noon . It rained"]
+    found = table([(1, f"Write to {text}.") for text in spelled] + [(2, text) for text in prose]).select(masked("text"))
+    assert_same_rows(found, [("Write to [EMAIL].",)] * len(spelled) + [(text,) for text in prose])

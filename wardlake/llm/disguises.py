@@ -53,7 +53,13 @@ FOREIGN_DIGIT = f"(?:{'|'.join(FOREIGN_DIGITS)})"
 # Some of these names are everyday words, so it takes three in a row.
 FOREIGN_NUMBER = f"{FOREIGN_DIGIT}(?:(?:,? |-| (?:{FOREIGN_DOT}) ){FOREIGN_DIGIT}){{2,}}"
 DOT = "(?:" + BRACKETED % rf"dot|{FOREIGN_DOT}|\." + r"| dot |_dot_|-dot-| \. )"
-DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{DOT})){{1,8}}(?:{TOP_DOMAINS})"
+# Any two letters pass for a country's domain after a spelled dot, unless it is prose: "look at the dot in the middle".
+DETERMINERS = "a|an|the|this|that|each|every|any|my|your|its"
+LABEL = "[a-z0-9-]{1,63}"
+DOMAIN = (
+    rf"(?:{LABEL}(?:\.|{DOT})){{1,8}}(?:{TOP_DOMAINS})"
+    rf"|(?!(?:{DETERMINERS}) dot )(?:{LABEL}(?:\.|{DOT})){{0,7}}{LABEL}(?! \. ){DOT}[a-z]{{2}}(?![À-ÿ])"
+)
 # An identifier needs a digit or a dot inside a name. A text with neither, in any disguise, holds none.
 SIGN_OF_IDENTIFIER = (
     rf"[0-9]|{UNUSUAL}|(?i:(?:^|[^a-z]){DIGIT_NAME}(?:$|[^a-z])|{FOREIGN_NUMBER}"
@@ -112,6 +118,11 @@ def _plain_at(match: re.Match) -> str:
     return "@" if (disguised or address_like) and not domain.startswith("www") else match[0]
 
 
+def _before_country(match: re.Match) -> str:
+    """After an address that is complete, the word is prose."""
+    return match[0] if re.search(rf"\.(?:{TOP_DOMAINS})\Z", match[1].lower()) else f"{match[1]}."
+
+
 def _digits(match: re.Match) -> str:
     times = {"": 1, "double ": 2, "triple ": 3}[match["times"].lower()]
     return str(DIGIT_NAMES.index(match["name"].lower())) * times
@@ -145,6 +156,7 @@ TRANSDUCERS = (
         rf"(?<=[a-z0-9]) (?:{FOREIGN_DOT}) (?=[0-9]|(?:{TOP_DOMAINS})\b|[a-z0-9-]{{1,63}}(?:@| (?:{FOREIGN_DOT}) ))",
         lambda _: ".",
     ),
+    Transducer(rf"(@[a-z0-9.-]{{1,253}}) (?:{FOREIGN_DOT}) (?=[a-z]{{2}}(?![\wÀ-ÿ]))", _before_country),
 )
 
 

@@ -91,13 +91,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix that :func:`plan_mix` describes: each row once per copy, numbered from 1 in a column ``epoch``.
 
-    All columns are kept, whatever their names; only an earlier ``epoch`` is replaced. Each row compares its own
-    key with its source's cut, so the texts are not shuffled unless the sources are too many to broadcast.
+    All columns are kept, whatever their names; if ``epoch`` is taken, the new one gets trailing underscores. Each row
+    compares its own key with its source's cut, so the texts are not shuffled unless the sources are too many to
+    broadcast.
     """
     quota = spare_name(docs, "quota")
     planned = _with_quotas(docs, _quotas(_draw(docs, mix), weights, mix), mix.source_column, mix.draw(), quota)
     epochs = F.slice(F.sequence(F.lit(1), F.lit(mix.max_epochs)), 1, _copies(mix.draw(), F.col(quota)))
-    return planned.withColumn("epoch", F.explode(epochs)).drop(quota)
+    return planned.withColumn(spare_name(docs, "epoch"), F.explode(epochs)).drop(quota)
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:

@@ -129,7 +129,7 @@ def _settle(pieces: DataFrame, position: Column) -> DataFrame:
 
 
 def _crowded(chunks: DataFrame) -> DataFrame:
-    """The buckets to cut again. Where one code point remains, all words are neighbours and no more than the alphabet."""
+    """The buckets to cut again. Where one code point remains, the words are all neighbours and as few as letters."""
     sizes = chunks.where("size > 1").groupBy(*BUCKET).agg((F.count("*") > MAX_BUCKET_WORDS).alias("crowded"))
     return scratch_table(sizes.where("crowded"))
 
