@@ -61,7 +61,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, as a row per ``epoch``, so that sources weigh 5, 2 and 1 in turn.
 
-    Null is the last source, null texts have no words, and repeated rows are taken together.
+    Null is the last source, and null texts have no words. Of repeated rows, as many are taken as fit the budget. If
+    the documents have an ``epoch`` of their own, it stays and the new column is ``epoch_``.
     """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
