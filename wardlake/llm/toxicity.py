@@ -74,8 +74,9 @@ class ToxicityModel:
         Null and empty texts are just an end of text, and all get the same low score. Long texts are read whole.
         """
         # The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors.
-        logits = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        table = SparkSession.active().sparkContext.broadcast(np.stack([self.weights * logits, self.weights], axis=1))
+        values = np.repeat(self.weights[:, np.newaxis], 2, axis=1)
+        values[:, 0] *= self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        table = SparkSession.active().sparkContext.broadcast(values)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -148,8 +149,10 @@ def train(
     fit = partial(_fit, docs.sparkSession.sparkContext.broadcast(weights), available / np.maximum(sampled, 1), training)
     # With an empty, clean text there is always an example.
     examples = union_all([examples, literal_rows(docs.sparkSession, [("", 0)], "text STRING, toxic INT")])
-    fitted = examples.repartition(1).sortWithinPartitions("id").mapInArrow(fit, "numbers binary").toArrow()
-    numbers = np.frombuffer(b"".join(fitted["numbers"].to_pylist()), np.float32).reshape(-1, training.dimension)
+    fitted = examples.repartition(1).sortWithinPartitions("id").mapInArrow(fit, "start long, numbers binary")
+    numbers = np.empty((END + 3, training.dimension), np.float32)
+    for start, piece in fitted.repartition(numbers.size // NUMBERS_PER_BATCH + 1).toLocalIterator():
+        numbers.reshape(-1)[start : start + NUMBERS_PER_BATCH] = np.frombuffer(piece, np.float32)
     return ToxicityModel(weights, numbers[:-2], numbers[-2:].T)
 
 
@@ -213,8 +216,8 @@ def _fit(
     np.outer(MIN_WEIGHT / weights.value[:END], common, out=table[:END])
     table[bags.buckets] += own
     table[END:] = end, *output.T
-    for numbers in np.split(table.ravel(), range(NUMBERS_PER_BATCH, table.size, NUMBERS_PER_BATCH)):
-        yield pa.record_batch({"numbers": [numbers.tobytes()]})
+    for start in range(0, table.size, NUMBERS_PER_BATCH):
+        yield pa.record_batch({"start": [start], "numbers": [table.flat[start : start + NUMBERS_PER_BATCH].tobytes()]})
 
 
 def _minimise(objective: Objective, training: Training) -> list[np.ndarray]:
