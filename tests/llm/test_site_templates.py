@@ -2,6 +2,8 @@
 
 import html
 import re
+from collections import Counter
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import prose
 from tests.support import assert_same_rows
+from wardlake.llm import site_templates as templating
 from wardlake.llm.markup import Page
 from wardlake.llm.queries import main_texts
-from wardlake.llm.site_templates import extract_main_text, site_templates
-from wardlake.operators import keyed
+from wardlake.llm.site_templates import extract_main_text, site_templates, subtree_counts
 
 PAGES = "page_id long, url string, html string"
 
@@ -34,6 +36,14 @@ SINGLE_PAGES = [
     ("<table><tr><td class=menu>m<td>cell<tr><td>next</table><p>cut <b", "cell next cut"),
     ("<div>Hello</div><h1>Title</h1><div class='post'>Text<div id=leftSidebar>x</div></div><p>Bye", "Title Text"),
     ("<h1>Site</h1><article><h1>Title</h1>A longer text<article>A reply</article></article>", "Title A longer text"),
+    ("<div class='layout sidebar-right'><article><h2>Head</h2>Body</article><div id=sidebar>x</div>", "Head Body"),
+    ("<article id=cookie-recipe><h2>Head</h2><section id=cookies>Body</section></article>", "Head Body"),
+    ("<h1>Head</h1><article class='post comments-open'><p>Body</article>", "Head Body"),
+    ("<h1>Head</h1><article class=sponsored><p>Body</article>", "Head Body"),
+    ("<article><h1>Head</h1><div class=subscriber-content>Body</div><div class=share-buttons>x</div>", "Head Body"),
+    ("<article><section id=social-impact>Body</section><pre>a <span class='hljs-comment comment'># b", "Body a # b"),
+    ("<article><h2>Head</h2>Body</article><section><article>A far longer comment</article></section>", "Head Body"),
+    ("<div class=sidebar-left><p>Body</p><div class=cookie-notice>x</div></div>", "Body"),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ("<p>" + "word " * 300_000 + "&#" + "9" * 5000 + ";", "word " * 300_000 + "\N{REPLACEMENT CHARACTER}"),
 ]
@@ -68,9 +78,9 @@ def test_single_pages_with_null_and_repeated_ids_and_urls(table):
     assert_same_rows(found, [(page_id, url, text, 0) for page_id, url, _, text in cases])
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, keyed.MAX_BROADCAST_BYTES])
-def test_subtrees_go_where_their_own_host_repeats_them(table, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+@pytest.mark.parametrize("max_sent_subtrees", [0, templating.MAX_SENT_SUBTREES])
+def test_subtrees_go_where_their_own_host_repeats_them(table, monkeypatch, max_sent_subtrees):
+    monkeypatch.setattr(templating, "MAX_SENT_SUBTREES", max_sent_subtrees)
     cases = [(f"https://user@A.example:80/{n}", unmarked_page("A", n), prose(n, 30)) for n in range(6)]
     cases += [("http://lone.example/", unmarked_page("A", 9), f"Welcome to A {prose(9, 30)} Run by A")]
     cases += [(f"http://copies.example/{n}", "<p>The same page", "The same page") for n in range(9)]
@@ -90,6 +100,27 @@ def test_templates_of_an_earlier_crawl_apply_to_a_new_page(table):
     assert_same_rows(extract_main_text(new_page, templates).select("text"), [(prose(7, 30),)])
 
 
+def test_the_counts_equal_comparing_the_subtrees_themselves(table):
+    def written(element, path):
+        yield path, ElementTree.tostring(element)
+        for child in element:
+            yield from written(child, (*path, element.tag))
+
+    layout = "<div><ul><li>Menu {}</li><li>Home</li></ul><p>Home</p><div><p>Offer {}</p><p>Story {}</p></div></div>"
+    pages = [(f"{n % 2}.example", layout.format(n % 3, n % 7, n % 40)) for n in range(60)]
+    counts = Counter((host, found) for host, page in set(pages) for found in written(ElementTree.fromstring(page), ()))
+    counted = subtree_counts(table([(0, f"//{host}", page) for host, page in pages], PAGES)).where("subtree >= 0")
+    assert_same_rows(counted.select("host", "pages"), [(host, n) for (host, _), n in counts.items()])
+
+
+def test_on_hosts_with_shared_menus_the_query_needs_its_templates(spark, table, tmp_path, monkeypatch):
+    pages = [(n, f"http://{site}.example/{n}", unmarked_page(site, n)) for n, site in enumerate("ab" * 5)]
+    table(pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_same_rows(main_texts(spark, str(tmp_path)).select("text"), [(prose(n, 30),) for n in range(10)])
+    monkeypatch.setattr(templating, "site_templates", lambda pages: site_templates(pages).limit(0))
+    assert main_texts(spark, str(tmp_path)).where("startswith(text, 'Welcome')").count() == 10
+
+
 def test_no_pages(table):
     assert_same_rows(extract_main_text(table([], PAGES)), [])
 

@@ -35,11 +35,20 @@ FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu na
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-FURNITURE_NAME = re.compile(
-    "advert|breadcrumb|cookie|footer|masthead|navbar|navigation|newsletter|pagination|sidebar|sponsor|subscribe|"
-    "(?<![a-z])(?:ads?|banner|comments?|consent|menu|modal|nav|notice|popup|promo|related|replies|reply|share|social)"
-    "(?![a-z])"
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sharing sidebar social sponsor sponsored subscribe".split()
 )
+# Those of them that inside the content may just as well be its subject or its own part, if they stand alone.
+AMBIGUOUS_WORDS = frozenset("advertising consent cookie cookies menu navigation notice sharing social".split())
+# A name marks furniture only if all its other words are these, which say where or what shape it is.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box btn button buttons container form global icons inline inner item left "
+    "links list main mobile page panel posts primary reader right secondary section signup site slot thread top unit "
+    "user widget wrap wrapper".split()
+)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Whole classes or ids by which a page without an article element marks its content.
 CONTENT_NAMES = frozenset("article article-body entry-content main main-content post post-content story".split())
 # A class that starts like this describes the page or its topic, not the element.
@@ -55,6 +64,7 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -69,6 +79,7 @@ class Element:
         around = parent.zone if parent else BODY
         self.zone = max(_zone(tag, attributes), around)
         self.is_furniture = _is_furniture(tag, attributes, around)
+        self.is_named_furniture = bool(attributes) and _is_named_furniture(tag, attributes, around)
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.block = self if tag in BLOCKS or parent is None else parent.block
         self.path = _hash(f"{parent and parent.path}/{tag}") if self.block is self else parent.path
@@ -76,6 +87,7 @@ class Element:
         self.parts = [tag]
         self.size = self.link_size = self.key = 0
         self.has_headline, self.has_main = tag == "h1", tag == "main"
+        self.has_heading = tag in HEADINGS
 
     def close(self) -> None:
         digest = _hash("\0".join(self.parts))
@@ -86,6 +98,7 @@ class Element:
             self.parent.size += self.size
             self.parent.link_size += self.link_size
             self.parent.has_headline |= self.has_headline
+            self.parent.has_heading |= self.has_heading
             self.parent.has_main |= self.has_main
 
 
@@ -110,7 +123,7 @@ class Page:
             elif not _closes_itself(attributes):
                 self._start(tag, attributes)
         self._close_from(0)
-        self._spare_wrappers()
+        self._settle_furniture()
 
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -135,7 +148,8 @@ class Page:
         """A stray end tag does nothing, and neither does that of mere formatting around an open block."""
         if depth := self._depths[tag][-1]:
             element = self._open[depth]
-            if tag in BLOCKS or tag == "a" or element.is_furniture or element.block is self._open[-1].block:
+            is_marked = element.is_furniture or element.is_named_furniture
+            if tag in BLOCKS or tag == "a" or is_marked or element.block is self._open[-1].block:
                 self._close_from(depth)
 
     def _close_from(self, depth: int) -> None:
@@ -144,12 +158,57 @@ class Page:
             self._depths[element.tag].pop()
             element.close()
 
-    def _spare_wrappers(self) -> None:
-        """A form, or a ``div`` named after its sidebar, may hold the whole page."""
+    def _settle_furniture(self) -> None:
+        """No name or form deletes what holds the content. Articles apart from the main one are comments or teasers."""
         for element in self.elements:
             holds_most = element.has_headline and 2 * element.size > self.elements[0].size
             if element.has_main or (holds_most and element.tag in ("form", "div", "section", "article")):
-                element.is_furniture = False
+                element.is_furniture = element.is_named_furniture = False
+        article, others = self._main_article()
+        for other in others:
+            other.is_furniture = other.parent is not article.parent or other.has_heading < article.has_heading
+        around = article or self._bulk_of_prose()
+        while around:
+            around.is_named_furniture, around = False, around.parent
+        for element in self.elements:
+            element.is_furniture |= element.is_named_furniture
+
+    def _main_article(self) -> tuple[Element | None, list[Element]]:
+        """The outermost article that is most like the content, if any is, and the other such articles."""
+        hidden = with_descendants(self, {element for element in self.elements if element.is_furniture})
+        named = with_descendants(self, {element for element in self.elements if element.is_named_furniture})
+        shown = (element for element in self.elements[1:] if element.size and element not in hidden)
+        articles = [element for element in shown if element.zone == ARTICLE > element.parent.zone]
+
+        def merit(article: Element) -> tuple:
+            return article.has_headline, article not in named, article.has_heading * (article.size - article.link_size)
+
+        best = max(articles, key=merit, default=None)
+        if best in named and not best.has_heading:
+            free = (element for element, text in self.texts if text.strip() and element.block.tag not in HEADINGS)
+            if any(element not in hidden and element not in named and not element.in_link for element in free):
+                return None, []
+        return best, [article for article in articles if article is not best]
+
+    def _bulk_of_prose(self) -> Element | None:
+        """The innermost element with all text that is no link, heading or other furniture."""
+        hidden = with_descendants(self, {element for element in self.elements if element.is_furniture})
+        sizes = defaultdict(int)
+        for element, text in self.texts:
+            if element not in hidden and not element.in_link and element.block.tag not in HEADINGS:
+                sizes[element] += len(text.strip())
+        for element in reversed(self.elements[1:]):
+            sizes[element.parent] += sizes[element]
+        total = sizes[self.elements[0]]
+        return next((element for element in reversed(self.elements) if 0 < sizes[element] == total), None)
+
+
+def with_descendants(page: Page, elements: set[Element]) -> set[Element]:
+    """The set, with all that lies below its elements added."""
+    for element in page.elements if elements else ():
+        if element.parent in elements:
+            elements.add(element)
+    return elements
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -167,9 +226,13 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _telling(attributes: str) -> dict[str, str]:
-    """Those attributes that can say what an element is for, in lower case."""
-    found = ATTRIBUTE.findall(attributes.lower())
-    return {name: "".join(value) for name, *value in found if name in ("class", "hidden", "id", "role", "style")}
+    """Those attributes that can say what an element is for, in lower case, and with hyphens between words."""
+    found = ((name.lower(), "".join(value)) for name, *value in ATTRIBUTE.findall(attributes))
+    return {
+        name: (HUMP.sub("-", value) if name in ("class", "id") else value).lower()
+        for name, value in found
+        if name in ("class", "hidden", "id", "role", "style")
+    }
 
 
 def _closes_itself(attributes: str) -> bool:
@@ -200,11 +263,23 @@ def _is_furniture(tag: str, attributes: dict[str, str], around: int) -> bool:
         return True
     if not attributes:
         return False
-    names = " ".join(_names(attributes))
-    is_named = bool(FURNITURE_NAME.search(names)) or ("header" in names and around == BODY)
     is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
-    is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    return is_hidden or attributes.get("role") in FURNITURE_ROLES or (is_named and not is_heading)
+    return is_hidden or attributes.get("role") in FURNITURE_ROLES
+
+
+def _is_named_furniture(tag: str, attributes: dict[str, str], around: int) -> bool:
+    """Whether a whole class or id says so: ``comment-list`` does, but neither ``comments-open`` nor ``social-impact``.
+
+    Inside the content, no name counts on a paragraph or on words in one.
+    """
+    if tag in HEADINGS or (around != BODY and (tag in ("p", "pre", "blockquote") or tag not in BLOCKS)):
+        return False
+    for name in _names(attributes):
+        words = set(re.findall("[a-z]+", name))
+        is_clear = around == BODY or not ("header" in words or (len(words) == 1 and words <= AMBIGUOUS_WORDS))
+        if is_clear and set() < words - LAYOUT_WORDS <= FURNITURE_WORDS:
+            return True
+    return False
 
 
 def _hash(text: str) -> int:

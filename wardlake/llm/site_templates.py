@@ -2,23 +2,27 @@
 
 Every block of a page is hashed with all that is below it, Spark counts the hashes per host, and subtrees that recur
 on many of a host's pages are deleted. Counting cannot see what is new on every page, such as comments, or the
-template of a host with few pages. So a check follows, which drops what the page's own markup calls furniture.
+template of a host with few pages. So a check follows, which drops what the page's own markup calls furniture, but
+never what holds the content.
 
 Only hashes are shuffled for counting, by host and hash, so a huge host spreads over all tasks. A host's template is
-at most ``1 / min_share`` times as large as its average page, however many pages it has.
+at most ``1 / min_share`` times as large as its average page, however many pages it has. While all templates
+together are small, each task looks its pages' subtrees up in one sorted copy of them. Beyond that, subtrees and
+templates are joined by hash, and each page meets just its own matches.
 """
 
 from collections.abc import Container
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlake.llm.markup import ARTICLE, BODY, MAIN, Element, Page
+from wardlake.llm.markup import ARTICLE, BODY, MAIN, Element, Page, with_descendants
 from wardlake.llm.texts import whole_text
-from wardlake.operators.keyed import broadcast_if_small, lookup, with_group_totals
+from wardlake.operators.keyed import lookup, with_group_totals
 from wardlake.session import scratch_table
 
 SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), "place": pa.int64(), "in_article": pa.bool_()}))
@@ -28,6 +32,8 @@ EXTRACT = pa.struct({"text": pa.string(), "template_chars": pa.int64()})
 WHOLE_PAGE = -1
 # An article or main element is taken as the content if it has a headline or this share of the remaining text.
 MIN_CONTENT_SHARE = 0.2
+# The most subtrees of templates that are sent to every task, at eight bytes each.
+MAX_SENT_SUBTREES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -61,21 +67,18 @@ def host(url: Column | str) -> Column:
     return F.nullif(F.lower(name), F.lit(""))
 
 
-def site_templates(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """``(host, template)``: the hashes of the subtrees that recur among ``pages (url, html)``.
+def subtree_counts(pages: DataFrame) -> DataFrame:
+    """``(host, place, in_article, subtree, pages)``: on how many of a host's ``pages (url, html)`` each subtree stands.
 
     Pages with the same text count once, so that the copies of an article do not make it a template.
     """
+    by_subtree = _subtrees(pages).groupBy("host", "place", "in_article", "subtree")
+    return by_subtree.agg(F.count_distinct("content").alias("pages"))
 
-    @F.arrow_udf(from_arrow_type(OUTLINE))
-    def outline(htmls: pa.Array) -> pa.Array:
-        return pa.array([_outline(Page(html.as_py())) for html in htmls], OUTLINE)
 
-    hosted = pages.select(host("url").alias("host"), "html").where("host IS NOT NULL")
-    outlines = hosted.select("host", outline(whole_text("html")).alias("outline"))
-    subtrees = outlines.select("host", F.xxhash64("outline.text").alias("content"), F.inline_outer("outline.subtrees"))
-    place = ["host", "place", "in_article"]
-    counts = subtrees.groupBy(*place, "subtree").agg(F.count_distinct("content").alias("pages"))
+def site_templates(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """``(host, subtree)`` for the hash of each subtree that recurs often enough among ``pages (url, html)``."""
+    counts, place = subtree_counts(pages), ["host", "place", "in_article"]
     # Of the subtrees that occur once, only their number in each place is kept.
     counts = counts.groupBy(*place, F.expr("if(pages > 1, subtree, NULL) AS subtree"))
     counts = scratch_table(counts.agg(F.sum("pages").alias("pages")))
@@ -89,7 +92,7 @@ def site_templates(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> D
         .otherwise(thresholds.elsewhere.is_met())
     )
     found = lookup(repeated, host_pages, ["host"]).where(is_template)
-    return scratch_table(found.groupBy("host").agg(F.collect_set("subtree").alias("template")))
+    return scratch_table(found.select("host", "subtree").distinct())
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_column: str = "page_id") -> DataFrame:
@@ -103,17 +106,56 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_c
     or has no host has no template. Every row gets its own result, also if it is repeated or its id is null. Other
     columns are ignored, and no rows give no rows.
     """
+    templates = site_templates(pages) if templates is None else templates
+    rows = pages.select(F.col(id_column).alias("id"), "url", "html")
+    apply = _look_up_templates if templates.count() <= MAX_SENT_SUBTREES else _join_templates
+    return apply(rows, templates).select(F.col("id").alias(id_column), "url", "extracted.*")
+
+
+def _look_up_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    keys = templates.select(F.xxhash64("host").bitwiseXOR(F.col("subtree"))).toArrow()[0].to_numpy()
+    sent = pages.sparkSession.sparkContext.broadcast(np.sort(np.append(keys, np.iinfo(np.int64).max)))
+
+    def extract_one(page: Page, host_hash: int) -> tuple[str, int]:
+        own = np.array([element.key for element in page.elements]) ^ host_hash
+        matches = own[sent.value[np.searchsorted(sent.value, own)] == own] ^ host_hash
+        return _extract(page, set(matches.tolist()))
 
     @F.arrow_udf(from_arrow_type(EXTRACT))
-    def extract(htmls: pa.Array, known: pa.Array) -> pa.Array:
-        pairs = zip(htmls, (set(keys.values.to_numpy().tolist()) for keys in known), strict=True)
-        return pa.array([_extract(Page(html.as_py()), template) for html, template in pairs], EXTRACT)
+    def extract(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        pairs = zip(htmls, hosts.to_pylist(), strict=True)
+        return pa.array([extract_one(Page(html.as_py()), host_hash) for html, host_hash in pairs], EXTRACT)
 
-    templates = site_templates(pages) if templates is None else templates
-    hosted = pages.select(F.col(id_column).alias("id"), "url", "html", host("url").alias("host"))
-    extraction = extract(whole_text("html"), F.coalesce("template", F.array())).alias("extracted")
-    extracted = lookup(hosted, broadcast_if_small(templates), ["host"]).select("id", "url", extraction)
-    return extracted.select(F.col("id").alias(id_column), "url", "extracted.*")
+    return pages.withColumn("extracted", extract(whole_text("html"), F.xxhash64(host("url"))))
+
+
+def _join_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(EXTRACT))
+    def extract(htmls: pa.Array, matches: pa.Array) -> pa.Array:
+        pairs = zip(htmls, matches.to_pylist(), strict=True)
+        return pa.array([_extract(Page(html.as_py()), set(own or ())) for html, own in pairs], EXTRACT)
+
+    found = lookup(_subtrees(pages), templates, ["host", "subtree"], "left_semi")
+    matches = found.groupBy("page").agg(F.collect_set("subtree").alias("matches"))
+    matched = lookup(pages.withColumn("page", _page_key()), matches, ["page"])
+    return matched.withColumn("extracted", extract(whole_text("html"), "matches"))
+
+
+def _subtrees(pages: DataFrame) -> DataFrame:
+    """A row per subtree of each page that has a host, with hashes of the ``page`` and of its ``content``."""
+
+    @F.arrow_udf(from_arrow_type(OUTLINE))
+    def outline(htmls: pa.Array) -> pa.Array:
+        return pa.array([_outline(Page(html.as_py())) for html in htmls], OUTLINE)
+
+    hosted = pages.select(host("url").alias("host"), _page_key().alias("page"), "html").where("host IS NOT NULL")
+    outlines = hosted.withColumn("outline", outline(whole_text("html")))
+    content = F.xxhash64("outline.text").alias("content")
+    return outlines.select("host", "page", content, F.inline_outer("outline.subtrees"))
+
+
+def _page_key() -> Column:
+    return F.xxhash64("url", "html")
 
 
 def _outline(page: Page) -> tuple[str, list[tuple[int, int, bool]]]:
@@ -124,7 +166,7 @@ def _outline(page: Page) -> tuple[str, list[tuple[int, int, bool]]]:
 
 def _extract(page: Page, template: Container[int]) -> tuple[str, int]:
     """If most of an article recurs, headline and all, the host holds versions of one article, which stay whole."""
-    deleted = _with_descendants(page, {element for element in page.elements if element.key in template})
+    deleted = with_descendants(page, {element for element in page.elements if element.key in template})
     article = [(element, len(text)) for element, text in page.texts if element.zone == ARTICLE]
     lost = [(element, size) for element, size in article if element in deleted]
     own_headline = any(element.block.tag == "h1" and element not in deleted for element, _ in article)
@@ -134,7 +176,7 @@ def _extract(page: Page, template: Container[int]) -> tuple[str, int]:
 
 
 def _main_text(page: Page, deleted: Container[Element]) -> str:
-    furniture = _with_descendants(page, {element for element in page.elements if element.is_furniture})
+    furniture = with_descendants(page, {element for element in page.elements if element.is_furniture})
     texts = [(element, text) for element, text in page.texts if element not in furniture and element not in deleted]
     texts = [(element, text) for element, text in texts if text.isspace() or not _is_menu_item(element.block)]
     headlines = [element.block for element, _ in texts if element.block.tag == "h1"]
@@ -145,13 +187,6 @@ def _main_text(page: Page, deleted: Container[Element]) -> str:
     return b" ".join(joined.encode().split()).decode()
 
 
-def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
-    for element in page.elements:
-        if element.parent in elements:
-            elements.add(element)
-    return elements
-
-
 def _is_menu_item(block: Element) -> bool:
     """Outside an article, a block that is little but links."""
     return block.zone != ARTICLE and not block.has_headline and 3 * block.link_size > 2 * block.size
