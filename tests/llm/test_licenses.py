@@ -1,13 +1,15 @@
 """Each notice is found in its place, and is told from its nearest relatives."""
 
 import json
+import random
 import textwrap
 
 import pytest
 
 from tests.llm.support import prose
 from tests.support import assert_same_rows, rows_of
-from wardlake.llm.license_texts import BSD_GRANT, MIT_GRANT, TEMPLATES, Template
+from wardlake.llm import licenses
+from wardlake.llm.license_texts import BSD_GRANT, MIT_GRANT, TEMPLATES, Template, full_texts
 from wardlake.llm.licenses import Scanner, license_findings
 from wardlake.llm.queries import license_notices
 
@@ -19,19 +21,43 @@ SAMPLE_NOTICES = {
     "MIT": "Released under the MIT License",
 }
 
+# Notices as people write them, none of which is a template, and texts that only mention a license.
+WORDINGS = {
+    "This project is licensed under the terms of the MIT license.": ["MIT"],
+    "License: MIT": ["MIT"],
+    '{"name": "tool", "license": "ISC"}': ["ISC"],
+    "Licensed under GPLv3.": ["GPL-3.0"],
+    "Distributed under the GNU LGPL v2.1": ["LGPL-2.1"],
+    "Released under AGPLv3 or later": ["AGPL-3.0"],
+    "Photo: A. Person, CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": ["CC-BY-SA-4.0"],
+    "It is made available under the Apache 2.0 licence.": ["Apache-2.0"],
+    "published under a 3-clause BSD licence": ["BSD-3-Clause"],
+    "Dual-licensed under MIT or Apache-2.0, at your option.": ["MIT", "Apache-2.0"],
+    "Licensed under MIT-0": ["MIT-0"],
+    "SPDX-License-Identifier: CC-BY-4.0": ["CC-BY-4.0"],
+    "// SPDX-License-Identifier: Unlicense": ["Unlicense"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) AND Zlib */": ["GPL-2.0", "Zlib"],
+    "It is compatible with the GNU General Public License, version 2.": [],
+    "We compared the MIT License with the Apache License, Version 2.0, and GPLv3.": [],
+    "This is no longer licensed under MIT or GPLv2.": [],
+}
+
 
 @pytest.fixture(scope="module")
 def scanner():
-    return Scanner()
+    return Scanner([*TEMPLATES, *full_texts()])
 
 
 def test_the_sample(spark, corpus, documents):
     found = {row[0]: row[1:] for row in rows_of(license_notices(spark, corpus))}
     assert len(found) == len(documents)
     for doc in documents:
-        licenses, n_notices, notices = found[doc["doc_id"]]
+        listed, n_notices, notices = found[doc["doc_id"]]
         expected = {name: wording for name, wording in SAMPLE_NOTICES.items() if wording in doc["text"]}
-        assert licenses == ",".join(expected)
+        assert listed == ",".join(expected)
         assert n_notices == sum(map(doc["text"].count, expected.values()))
         assert {n["license"]: doc["text"][n["start"] : n["end"]] for n in json.loads(notices)} == expected
 
@@ -49,6 +75,28 @@ def test_all_templates_in_one_unbroken_text(scanner):
     assert [finding[0] for finding in found] == [template.license for template in TEMPLATES * 2]
 
 
+@pytest.mark.parametrize("text", WORDINGS)
+def test_wordings_that_are_no_template(scanner, text):
+    assert [finding[0] for finding in scanner.scan(f"{prose(1, 100)}\n{text}\n{prose(2, 100)}")] == WORDINGS[text]
+
+
+@pytest.mark.parametrize("template", full_texts(), ids=lambda template: template.license)
+def test_a_full_text_is_its_own_license_and_none_that_it_names(scanner, template):
+    rewrapped = textwrap.fill(template.text[: len(template.text) * 49 // 50].replace(" any ", " all "))
+    found = scanner.scan(f"License: MIT\n{prose(1, 100)}\n{rewrapped}")
+    assert [finding[0] for finding in found] == ["MIT", template.license]
+
+
+def test_confirming_the_winners_equals_confirming_every_template(scanner, monkeypatch):
+    monkeypatch.setattr(licenses, "WINNERS", len(TEMPLATES))
+    monkeypatch.setattr(licenses, "FULL_TEXT_WINNERS", len(TEMPLATES))
+    thorough, chance = Scanner([*TEMPLATES, *full_texts()]), random.Random(1)
+    notices = [*WORDINGS, *(template.text for template in TEMPLATES)]
+    texts = [f"\n{prose(n, 5)}\n".join(chance.sample(notices, 1 + n % 5)) for n in range(100)]
+    for text in (*texts, *(template.text for template in full_texts() if template.license == "LGPL-2.0")):
+        assert scanner.scan(text) == thorough.scan(text)
+
+
 def test_changed_wording_is_spelled_out(scanner):
     # The license is altered on purpose.
     [finding] = scanner.scan(MIT_GRANT.replace("free of charge, ", "").replace("any person", "any peaceful person"))

@@ -1,5 +1,6 @@
-"""The wording that a license scan looks for by default: common one-line notices and standard license headers."""
+"""The wording that a license scan looks for by default: one-line notices, standard headers and full texts."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -14,19 +15,28 @@ class Template(NamedTuple):
 # SPDX identifiers, the names by which one-line notices call them, and the words that matter in each name.
 NAMES = (
     ("MIT", "the MIT License", "MIT"),
+    ("MIT-0", "the MIT No Attribution License", "MIT No Attribution"),
     ("ISC", "the ISC License", "ISC"),
     ("BSD-2-Clause", "the BSD 2-Clause License", "BSD 2"),
+    ("BSD-2-Clause", "the 2-Clause BSD License", "BSD 2"),
     ("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
+    ("BSD-3-Clause", "the 3-Clause BSD License", "BSD 3"),
     ("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1", "Mozilla 1.1"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0", "Mozilla 2"),
-    ("GPL-2.0", "the GNU General Public License, version 2", "GNU 2"),
-    ("GPL-3.0", "the GNU General Public License, version 3", "GNU 3"),
+    ("GPL-2.0", "the GNU General Public License, version 2", "General 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3", "General 3"),
+    ("LGPL-2.0", "the GNU Library General Public License, version 2", "Library 2"),
     ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1", "Lesser 2.1"),
     ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("AGPL-3.0", "the GNU Affero General Public License, version 3", "Affero 3"),
+    ("GFDL-1.3", "the GNU Free Documentation License, version 1.3", "Documentation 1.3"),
     ("CC0-1.0", "the CC0 1.0 Universal Public Domain Dedication", "CC0"),
+    ("CC0-1.0", "CC0", "CC0"),
+    ("Unlicense", "the Unlicense", "Unlicense"),
 )
-BEFORE_IDENTIFIER = ("SPDX-License-Identifier:", "Licensed under")
+# A one-line notice needs these words, or others that a scan reads as the same. Without them a name is only a mention.
+GRANT = "Licensed under"
 # The elements of the Creative Commons licenses, and the combinations that exist.
 CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -34,6 +44,7 @@ CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 GNU_LICENSES = (
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
@@ -66,19 +77,32 @@ modify, publish, use, compile, sell, or distribute this software, either in sour
 for any purpose, commercial or non-commercial, and by any means."""
 
 
-def _creative_commons(code: str) -> tuple[Template, Template]:
-    name = "-".join(CC_ELEMENTS[element] for element in code.split("-"))
+def full_texts() -> list[Template]:
+    """The whole texts of the long licenses, from the files that come with this package."""
+    folder = sorted(files(__package__).joinpath("full_licenses").iterdir(), key=lambda file: file.name)
+    return [Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"), "") for file in folder]
+
+
+def _granted(spdx: str, name: str, key_words: str) -> Template:
+    return Template(spdx, f"{GRANT} {name}", f"{GRANT} {key_words}")
+
+
+def _creative_commons(code: str) -> tuple[Template, ...]:
+    """The short code with its version is the mark that goes on a work, and so needs no further words."""
+    spdx, name = f"CC-{code}-4.0", "-".join(CC_ELEMENTS[element] for element in code.split("-"))
     return (
-        Template(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0", f"CC {code} 4"),
-        Template(f"CC-{code}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License", f"{name} 4"),
+        Template(spdx, f"CC {code} 4.0", spdx),
+        _granted(spdx, f"CC {code} 4.0", spdx),
+        _granted(spdx, f"a Creative Commons {name} 4.0 International License", f"{name} 4"),
+        _granted(spdx, f"Creative Commons {name} 4.0", f"{name} 4"),
     )
 
 
 TEMPLATES = (
-    *(Template(spdx, f"Licensed under {name}", key_words) for spdx, name, key_words in NAMES),
-    *(Template(spdx, f"{opening} {spdx}", spdx) for spdx, _, _ in NAMES for opening in BEFORE_IDENTIFIER),
+    *(_granted(*named) for named in NAMES),
+    *(_granted(spdx, spdx, spdx) for spdx in dict.fromkeys(spdx for spdx, _, _ in NAMES)),
     *(template for code in CC_LICENSES for template in _creative_commons(code)),
-    *(Template(spdx, GNU_HEADER.format(*name), " ".join(["GNU", *name])) for spdx, *name in GNU_LICENSES),
+    *(Template(spdx, GNU_HEADER.format(*name), " ".join(["General", *name])) for spdx, *name in GNU_LICENSES),
     Template("Apache-2.0", APACHE_HEADER, "Apache 2"),
     Template("MPL-2.0", MPL_HEADER, "Mozilla 2"),
     Template("MIT", MIT_GRANT, "granted restriction"),

@@ -3,7 +3,8 @@
 A block of text that holds a license compresses far better once the compressor has seen that license. Each block
 around a legal word is compressed with each template as a raw Zstandard dictionary, and the templates are ranked by
 the bytes that they save. Compression cannot tell version 2 from version 3, so the winners are then compared word by
-word. Every document is scanned whole and on its own; nothing is shuffled.
+word. Full license texts are looked for first, since they quote notices and name other licenses. An SPDX tag is an
+exact statement, and is parsed. Every document is scanned whole and on its own; nothing is shuffled.
 """
 
 import re
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlake.llm.license_texts import TEMPLATES, Template
+from wardlake.llm.license_texts import TEMPLATES, Template, full_texts
 from wardlake.llm.texts import whole_text
 
 FINDINGS = pa.list_(
@@ -35,24 +36,45 @@ FINDINGS = pa.list_(
     )
 )
 
+# The ways to say that a license is granted, which all read as the one word GRANTED. A label such as "License:" is one.
+GRANTING = (
+    r"(?:licen[sc]ed|released|distributed|available|provided|published|offered)\W+under(?:\W+the\W+terms\W+of)?\b"
+    r"|under\W+the\W+terms\W+of\b|licen[sc]e[\"'*]* ?[:=]"
+)
+GRANTED = "licensed under"
 # Stems of which every template has at least one. They only say where to look.
-CUES = r"licen[sc]|copyright|rights\W+reserved|permission|redistribut|public\W+domain|creative\W+commons|cc.by|cc0"
-# A version number, without a leading "v" or a trailing ".0", or any other word.
-WORD = re.compile(r"[vV]?([0-9]+(?:\.[1-9][0-9]*)*)(?:\.0)?\b|([^\W_]+)")
-# Words that mean the same in a notice.
-EQUIVALENTS = {"licence": "license"} | dict.fromkeys(("licenced", "released", "distributed", "available"), "licensed")
+CUES = (
+    r"licen[sc]|copyright|rights\W+reserved|permission|redistribut|public\W+domain|creative\W+commons|cc.by|cc0|"
+    + GRANTING
+)
+# Granting words, a version's bare number without a trailing ".0", the name in "GPLv3", or any other word.
+WORD = re.compile(
+    rf"({GRANTING})|(?:v(?:ersion)?\W*+)?([0-9]+(?:\.[1-9][0-9]*)*)(?:\.0)?\b|([al]?gpl(?=v?[0-9])|[^\W_]+)",
+    re.IGNORECASE,
+)
+# Words that a notice may have or lack, and words that mean the same.
+FILLER = frozenset("a an the either gnu".split())
+EQUIVALENTS = {"licence": "license"}
+# A tag with its expression, and each license in that with what is said about its versions.
+SPDX_NAME = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+SPDX_TAG = re.compile(
+    rf"(?i:SPDX-License-Identifier):[ \t(]*({SPDX_NAME}(?:[ \t)]+(?:OR|AND|WITH|or|and|with)[ \t(]+{SPDX_NAME})*+)"
+)
+SPDX_VERSIONS = re.compile(r"(?:-only|-or-later|\+)\Z", re.IGNORECASE)
 # Words that make a notice mean another license, or none, if they are added to a template.
 QUALIFIERS = frozenset("lesser affero documentation nc nd sa noncommercial noderivatives noderivs sharealike".split())
 NEGATIONS = frozenset(("not", "never", "longer", "t"))
 
 MIN_SIMILARITY = 0.75
-WINNERS = 8
+WINNERS, FULL_TEXT_WINNERS = 8, 2
+# A template of more characters is a full text.
+MAX_NOTICE_CHARS = 4000
 MAX_INSERTED_WORDS = 12
 COMPRESSION_LEVEL = 16
 
 
 class Match(NamedTuple):
-    """A template that was confirmed on the words ``first:stop`` of a block. ``merit`` is agreeing less other words."""
+    """A template that was confirmed on the words ``first:stop`` of a block. ``merit`` weighs its words up."""
 
     merit: int
     saved_bytes: int
@@ -63,7 +85,7 @@ class Match(NamedTuple):
     differences: list[str]
 
 
-def license_findings(text: Column | str, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> Column:
+def license_findings(text: Column | str, templates: Sequence[Template] | None = None, cues: str = CUES) -> Column:
     """An array of ``(license, start, end, saved_bytes, similarity, differences)``, one per notice, in text order.
 
     Offsets count code points, end exclusive. Case, punctuation and line breaks do not matter. ``differences`` lists
@@ -71,7 +93,11 @@ def license_findings(text: Column | str, templates: Sequence[Template] = TEMPLAT
     notice. Of templates that fit the same words the one with more agreeing words wins, and then the better
     compressor. Null and empty texts give an empty array, and long ones are read whole. The value depends on nothing
     but the text, so ids, repeats and other columns do not matter.
+
+    A choice of licenses gives a finding for each. Those of an SPDX tag save no bytes, and keep an identifier that no
+    template has as it is written. By default the templates are the common notices and the full texts of this package.
     """
+    templates = [*TEMPLATES, *full_texts()] if templates is None else templates
     if uncued := [template.license for template in templates if not re.search(cues, template.text, re.IGNORECASE)]:
         raise ValueError(f"No cue occurs in the templates of {uncued}, so they would never be found.")
 
@@ -85,10 +111,40 @@ def license_findings(text: Column | str, templates: Sequence[Template] = TEMPLAT
 
 
 class Scanner:
-    """The templates, each loaded into a compressor."""
+    """Looks for full texts, then between those for SPDX tags, and in what is left for notices."""
+
+    def __init__(self, templates: Sequence[Template], cues: str = CUES):
+        full = Templates([t for t in templates if len(t.text) > MAX_NOTICE_CHARS], cues, FULL_TEXT_WINNERS)
+        notices = Templates([t for t in templates if len(t.text) <= MAX_NOTICE_CHARS], cues, WINNERS)
+        self._steps = full.scan, self._tags, notices.scan
+        self._identifiers = {template.license.lower(): template.license for template in templates}
+
+    def scan(self, text: str) -> list[tuple]:
+        """The findings of one text."""
+        findings = []
+        for step in self._steps:
+            ends, starts = [0, *(found[2] for found in findings)], [*(found[1] for found in findings), len(text)]
+            for at, stop in zip(ends, starts, strict=True):
+                findings += [(name, at + start, at + end, *rest) for name, start, end, *rest in step(text[at:stop])]
+            findings.sort(key=lambda found: found[1])
+        return findings
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: str = CUES):
-        self._templates = templates
+    def _tags(self, text: str) -> Iterator[tuple]:
+        for tag in SPDX_TAG.finditer(text):
+            parts = list(re.compile(SPDX_NAME).finditer(text, *tag.span(1)))
+            for joined_by, name in zip(["", *(part[0].upper() for part in parts[1::2])], parts[::2], strict=True):
+                plain = SPDX_VERSIONS.sub("", name[0])
+                differences = [f"+{suffix.lstrip('-')}" for suffix in SPDX_VERSIONS.findall(name[0])]
+                if joined_by != "WITH":
+                    yield self._identifiers.get(plain.lower(), plain), *name.span(), 0, 1.0, differences
+
+
+class Templates:
+    """Some templates, each loaded into a compressor."""
+
+    def __init__(self, templates: Sequence[Template], cues: str, n_winners: int):
+        self._templates, self._n_winners = templates, n_winners
+        self._key_words = [set(_words(template.key_words)) for template in templates]
         self._cues = re.compile(cues, re.IGNORECASE | re.ASCII)
         self._wordings = [_words(template.text) for template in templates]
         self._plain = _compressor([])
@@ -99,33 +155,38 @@ class Scanner:
         ]
         self._longest = 2 * max(map(len, self._wordings), default=1)
         self._reach = 40 + max((len(gap) for t in templates for gap in self._cues.split(t.text)), default=0)
+        self._min_cues = min((len(self._cues.findall(template.text)) for template in templates), default=0) / 2
 
-    def scan(self, text: str) -> list[tuple]:
-        """The findings of one text."""
-        findings = []
+    def scan(self, text: str) -> Iterator[tuple]:
+        """The findings of these templates in one text."""
         for start, end in self._blocks(text):
-            found = list(WORD.finditer(text, start, end))
+            found = _found_words(text, start, end)
             for match in self._matches(list(map(_normal, found))):
                 span = found[match.first].start(), found[match.stop - 1].end()
-                findings.append((match.license, *span, match.saved_bytes, match.similarity, match.differences))
-        return findings
+                yield match.license, *span, match.saved_bytes, match.similarity, match.differences
 
     def winners(self, words: list[str]) -> list[tuple[int, int]]:
-        """The templates that save the most bytes, and those that come closest to saving all that they can."""
-        plain = _size(self._plain, words)
-        savings = [(number, plain - _size(primed, words)) for number, primed in enumerate(self._primed)]
+        """The templates that save the most bytes, and those that come closest to saving all that they can.
+
+        A few words save too little to stand out. So a template whose key words the block lacks gives up its place.
+        """
+        block, present = _spelled(words), set(words)
+        plain = len(self._plain.compress(block))
+        savings = [(number, plain - len(primed.compress(block))) for number, primed in enumerate(self._primed)]
         by_bytes = sorted(savings, key=lambda saving: -saving[1])
         by_share = sorted(savings, key=lambda saving: -saving[1] / self._best_savings[saving[0]])
-        return sorted({*by_bytes[:WINNERS], *by_share[:WINNERS]})
+        rankings = ([s for s in ranking if self._key_words[s[0]] <= present] for ranking in (by_bytes, by_share))
+        return sorted({saving for ranking in rankings for saving in ranking[: self._n_winners]})
 
-    def _blocks(self, text: str) -> list[list[int]]:
-        """The stretches of text that are close enough to a cue to belong to a template."""
-        blocks = []
+    def _blocks(self, text: str) -> list[tuple[int, int]]:
+        """The stretches of text that have enough cues, and are close enough to them, to belong to a template."""
+        runs = []
         for cue in self._cues.finditer(text):
-            if not blocks or blocks[-1][1] < cue.start() - self._reach:
-                blocks.append([max(0, cue.start() - self._reach), 0])
-            blocks[-1][1] = cue.end() + self._reach
-        return blocks
+            if not runs or runs[-1][-1].end() + 2 * self._reach < cue.start():
+                runs.append([])
+            runs[-1].append(cue)
+        runs = [cues for cues in runs if len(cues) >= self._min_cues]
+        return [(max(0, cues[0].start() - self._reach), cues[-1].end() + self._reach) for cues in runs]
 
     def _matches(self, words: list[str]) -> Iterator[Match]:
         """Read a block in windows so long that a notice which starts in the first half of one also ends in it."""
@@ -150,12 +211,14 @@ class Scanner:
             yield from self._matches_between(words, start, first)
             if first == 0 or words[first - 1] not in NEGATIONS:
                 yield best._replace(first=first, stop=last)
+                # In "licensed under A or B" the grant goes on.
+                if words[first] == GRANTED and words[last : last + 1] in (["or"], ["and"]):
+                    words[last] = GRANTED
             yield from self._matches_between(words, last, stop)
 
     def _confirm(self, number: int, saved_bytes: int, words: list[str]) -> Match | None:
-        wording = self._wordings[number]
-        key_words = set(_words(self._templates[number].key_words))
-        if not key_words.issubset(words) or not (runs := _aligned_runs(wording, words)):
+        wording, key_words = self._wordings[number], self._key_words[number]
+        if not (runs := _aligned_runs(wording, words)):
             return None
         first, stop = runs[0][1], runs[-1][1] + runs[-1][2]
         differences, added = [], []
@@ -167,7 +230,7 @@ class Scanner:
         similarity = len(agreeing) / max(len(wording), stop - first)
         if similarity < MIN_SIMILARITY or not key_words.issubset(agreeing) or not QUALIFIERS.isdisjoint(added):
             return None
-        merit = 2 * len(agreeing) - len(wording) - len(added)
+        merit = 2 * len(agreeing) - len(wording) - 2 * len(added)
         return Match(merit, saved_bytes, self._templates[number].license, first, stop, similarity, differences)
 
 
@@ -183,13 +246,17 @@ def _aligned_runs(wording: list[str], words: list[str]) -> list[tuple[int, int,
     return max(clusters, key=lambda runs: sum(run.size for run in runs), default=[])
 
 
+def _found_words(text: str, start: int, end: int) -> list[re.Match]:
+    return [word for word in WORD.finditer(text, start, end) if word[0].lower() not in FILLER]
+
+
 def _normal(word: re.Match) -> str:
     lowered = word[word.lastindex].lower()
-    return EQUIVALENTS.get(lowered, lowered)
+    return GRANTED if word[1] else EQUIVALENTS.get(lowered, lowered)
 
 
 def _words(text: str) -> list[str]:
-    return list(map(_normal, WORD.finditer(text)))
+    return list(map(_normal, _found_words(text, 0, len(text))))
 
 
 def _spelled(words: list[str]) -> bytes:
