@@ -6,6 +6,7 @@ import pytest
 
 from tests.by_hand import grouped
 from tests.support import assert_same_rows, rows_of
+from wardlake.llm import neighbours
 from wardlake.llm.hash_index import CODE_BITS, SUBSTRINGS, MultiIndex, encode, learn_rotation
 from wardlake.llm.neighbours import Neighbours, exact_neighbours, nearest_neighbours, recall
 from wardlake.llm.queries import nearest_embeddings
@@ -38,7 +39,7 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
     rotation = learn_rotation(vectors)
     codes = encode(vectors, rotation)
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
-    index, retrieved = MultiIndex(vectors, rotation), np.empty(0, np.int64)
+    index, retrieved = MultiIndex(vectors, codes), np.empty(0, np.int64)
     for radius in range(CODE_BITS + 1):
         retrieved = np.union1d(retrieved, index.probe(codes[0], range(radius, radius + 1)))
         within = retrieved[index.distances(codes[0], retrieved) <= radius]
@@ -48,8 +49,8 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
 @pytest.mark.parametrize("n_vectors", [1, 1001])
 def test_a_step_retrieves_only_the_rows_at_its_distance_in_its_substring(n_vectors):
     vectors = np.random.default_rng(3).standard_normal((n_vectors, 24))
-    rotation = learn_rotation(vectors)
-    codes, index = encode(vectors, rotation), MultiIndex(vectors, rotation)
+    codes = encode(vectors, learn_rotation(vectors))
+    index = MultiIndex(vectors, codes)
     for step in range(CODE_BITS + 1):
         distance, table = divmod(step, SUBSTRINGS)
         expected = np.flatnonzero(np.bitwise_count(codes[:, table] ^ codes[0, table]) == distance)
@@ -73,11 +74,33 @@ def test_shards_with_uneven_lengths_clusters_and_a_third_of_copies(table, dimens
 def test_vectors_that_single_precision_cannot_tell_apart_or_hold_are_ranked_exactly(scale):
     chance = np.random.default_rng(4)
     vectors = scale * (chance.standard_normal(48) + 1e-7 * chance.standard_normal((500, 48)))
-    index = MultiIndex(vectors, learn_rotation(vectors))
-    rows, _ = index.nearest(vectors[0], np.arange(500) != 0, k=20, sure_of=20, margin=1.5)
+    codes = encode(vectors, learn_rotation(vectors))
+    index = MultiIndex(vectors, codes)
+    rows, _ = index.nearest(vectors[0], codes[0], np.arange(500) != 0, -np.inf, k=20, sure_of=20, margin=1.5)
     assert list(rows) == true_neighbours(vectors, 0, 20)
 
 
+def test_what_the_shards_send_on_grows_with_the_queries_and_hardly_with_the_shards(spark, table, monkeypatch):
+    n_sent, answer, per_query = spark.sparkContext.accumulator(0), neighbours._answer, []
+
+    def counted(*arguments):
+        for batch in answer(*arguments):
+            n_sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(neighbours, "_answer", counted)
+    chance, search = np.random.default_rng(5), Neighbours(k=5, shard_rows=40)
+    for waves in range(3):
+        size = search.shard_rows * spark.sparkContext.defaultParallelism * neighbours.WAVE_GROWTH**waves
+        vectors = np.tile(chance.standard_normal((size // 20, 32)), (20, 1)) + 0.2 * chance.standard_normal((size, 32))
+        rows, n_sent.value = table(enumerate(vectors.tolist()), VECTORS), 0
+        found = rows_of(nearest_neighbours(rows, rows.where("vec_id % 67 = 0"), search).select("query_id", "vec_id"))
+        expected = {(query, row) for query in range(0, size, 67) for row in true_neighbours(vectors, query, 5)}
+        assert len(expected.intersection(found)) >= 0.95 * len(expected)
+        per_query.append(n_sent.value / len(expected))
+    assert per_query[2] < 2 * per_query[0]
+
+
 def test_odd_rows_and_ties(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (3, [-1.0, -2.0]), (2, [-5.0]), (2, [-5.0]), (2, [-6.0]), (None, [1.0, 1.0])]
@@ -88,3 +111,4 @@ def test_odd_rows_and_ties(table):
 
 def test_no_vectors(table):
     assert_same_rows(nearest_neighbours(table([], VECTORS), table([(0, [1.0])], VECTORS)), [])
+    assert_same_rows(nearest_neighbours(table([(0, [1.0])], VECTORS), table([], VECTORS)), [])

@@ -56,14 +56,14 @@ def best_of(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, n
 
 
 class MultiIndex:
-    """The substring tables of some vectors, none of which is zero."""
+    """The substring tables of some vectors, none of which is zero, given their codes."""
 
-    def __init__(self, vectors: np.ndarray, rotation: np.ndarray):
-        self.vectors, self.rotation = vectors, rotation
-        codes = encode(vectors, rotation)
+    def __init__(self, vectors: np.ndarray, codes: np.ndarray):
+        self.vectors = vectors
         self._words = np.ascontiguousarray(codes.view(np.uint64).T)
         scaled = vectors / np.abs(vectors).max()
-        self._rough = (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
+        lengths = np.linalg.norm(scaled, axis=1)
+        self._rough, self._longest = (scaled / lengths.max()).astype(np.float32), math.hypot(*vectors[lengths.argmax()])
         self._high, self._low = map(_tables, np.divmod(codes.T, 1 << HALF_BITS))
 
     def probe(self, code: np.ndarray, steps: range, among: np.ndarray | bool = True) -> np.ndarray:
@@ -79,22 +79,29 @@ class MultiIndex:
         return sum(np.bitwise_count(words.take(rows) ^ word) for words, word in pairs)
 
     def nearest(
-        self, query: np.ndarray, allowed: np.ndarray, k: int, sure_of: int, margin: float
+        self,
+        query: np.ndarray,
+        code: np.ndarray,
+        allowed: np.ndarray,
+        floor: float,
+        k: int,
+        sure_of: int,
+        margin: float,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and inner products of the best ``k`` allowed vectors within a radius that adapts to the query.
 
         The codes within the radius are reranked on the floats. It grows until a vector that belongs among the best
-        ``sure_of`` would lie inside, by ``margin`` standard deviations. Close neighbours thus end the search early.
+        ``sure_of``, or that reaches the score ``floor``, would lie inside by ``margin`` standard deviations. Close
+        neighbours, here or elsewhere, thus end the search early.
 
         Reranking reads single precision, scaled so that no product exceeds 1. Whatever is within the rounding error
         of the best ``k`` stays, and is then scored exactly.
         """
-        code = encode(query[np.newaxis], self.rotation)[0]
         direction = _directions(query[np.newaxis])[0].astype(np.float32)
         rounding = (len(query) + 3) * np.finfo(np.float32).eps
         distance = np.full(len(allowed), NOT_RETRIEVED, np.uint8)
         rows, rough = np.empty(0, np.int64), np.empty(0, np.float32)
-        radius, needed = -1, CODE_BITS
+        radius, needed = -1, min(CODE_BITS, int(_radius(floor / math.hypot(*query) / self._longest, margin)))
         while radius < needed:
             steps = range(radius + 1, min(needed, radius + STEPS_AT_ONCE) + 1)
             fresh = self.probe(code, steps, allowed & (distance == NOT_RETRIEVED))
@@ -106,7 +113,7 @@ class MultiIndex:
                 best = np.sort(np.partition(rough, -k)[-k:])
                 contenders = np.flatnonzero(rough >= best[0] - rounding)
                 rows, rough = rows[contenders], rough[contenders]
-                needed = min(CODE_BITS, int(_radius(best[-sure_of], margin)))
+                needed = min(needed, int(_radius(best[-sure_of], margin)))
         return best_of(rows, inner_products(self.vectors[rows], query), k)
 
 

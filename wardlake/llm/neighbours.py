@@ -1,28 +1,38 @@
 """Nearest neighbours by inner product, through multi-index hashing.
 
-The vectors are hashed into shards of bounded size, and the queries into blocks. A task indexes one shard (see
-:mod:`~wardlake.llm.hash_index`), answers one block from it and sends on ``k`` rows per query. Shards are random, not
-by code, so a vector with very many copies spreads like any other.
+The vectors are hashed into shards of bounded size, encoded once and saved with their codes; they never move again.
+Shards are random, not by code, so a vector with very many copies spreads like any other. The queries go to them in
+blocks of bounded size, and a task answers a block from a shard's index (see :mod:`~wardlake.llm.hash_index`).
+
+A block visits the shards in waves, each several times as large as all before it. A query's ``k``-th best score so far
+is a floor for the next wave: it narrows the radius, and only what reaches it is sent on. So a wave shuffles about as
+many rows as the first, however many shards it has.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.hash_index import MultiIndex, best_of, inner_products, learn_rotation
+from wardlake.llm.hash_index import SUBSTRINGS, MultiIndex, best_of, encode, inner_products, learn_rotation
 from wardlake.llm.sampling import bounded_sample
-from wardlake.operators.keyed import top_per_group
+from wardlake.operators.keyed import top_per_group, union_all
 from wardlake.session import scratch_table
 
-# Given a query and which rows it may find, the rows and scores of its best.
-Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Given a query, its code, which rows it may find and a floor, the rows and scores of its best.
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray, float], tuple[np.ndarray, np.ndarray]]
+# Given a shard's vectors and codes, the search in them.
+Prepare = Callable[[np.ndarray, np.ndarray], Search]
 
+SHARDS = "shard int, ids binary, vectors binary, codes binary"
+FOUND = "query_id long, id long, score double"
+WAVE_GROWTH = 4
 # Long vectors make for shards, blocks and samples with fewer rows.
 MAX_COMPONENTS_IN_TASK = 1 << 22
 
@@ -52,14 +62,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Neighbour
     separately and reported once, by their best score. Other columns are ignored, and no rows give no rows.
     """
     vectors, queries, dimension = _usable(vectors, queries, search)
-    sample = bounded_sample(vectors, _row_limit(search.sample_rows, dimension), "id", "vector").toArrow()
-    rotation = learn_rotation(_matrix(sample, dimension))
     # Shards are random, so each is asked to be sure only of its share of the k nearest, plus two deviations.
     share = search.k / _parts(vectors, dimension, search)
     sure_of = min(search.k, math.ceil(share + 2 * math.sqrt(share)))
 
-    def index(shard: np.ndarray) -> Search:
-        return partial(MultiIndex(shard, rotation).nearest, k=search.k, sure_of=sure_of, margin=search.margin)
+    def index(shard: np.ndarray, codes: np.ndarray) -> Search:
+        return partial(MultiIndex(shard, codes).nearest, k=search.k, sure_of=sure_of, margin=search.margin)
 
     return _search_shards(vectors, queries, dimension, search, index)
 
@@ -67,10 +75,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Neighbour
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, search: Neighbours = Neighbours()) -> DataFrame:
     """What :func:`nearest_neighbours` approximates, by scoring every vector. Use it on a few queries."""
 
-    def scan(shard: np.ndarray) -> Search:
-        return lambda query, allowed: best_of(np.flatnonzero(allowed), inner_products(shard, query)[allowed], search.k)
+    def scan(shard: np.ndarray, query: np.ndarray, code: np.ndarray, allowed: np.ndarray, floor: float) -> tuple:
+        return best_of(np.flatnonzero(allowed), inner_products(shard, query)[allowed], search.k)
 
-    return _search_shards(*_usable(vectors, queries, search), search, scan)
+    return _search_shards(*_usable(vectors, queries, search), search, lambda shard, _: partial(scan, shard))
 
 
 def recall(vectors: DataFrame, queries: DataFrame, search: Neighbours = Neighbours()) -> float:
@@ -91,33 +99,63 @@ def _usable(vectors: DataFrame, queries: DataFrame, search: Neighbours) -> tuple
 
 
 def _search_shards(
-    vectors: DataFrame, queries: DataFrame, dimension: int, search: Neighbours, prepare: Callable[[np.ndarray], Search]
+    vectors: DataFrame, queries: DataFrame, dimension: int, search: Neighbours, prepare: Prepare
 ) -> DataFrame:
-    shards, blocks = (_parts(rows, dimension, search) for rows in (vectors, queries))
-    own, every = "int(pmod(xxhash64(id, vector), {}))", "explode(sequence(0, {} - 1))"
-    vectors = vectors.selectExpr(f"{own.format(shards)} AS shard", f"{every.format(blocks)} AS block", "*")
-    queries = queries.selectExpr(f"{every.format(shards)} AS shard", f"{own.format(blocks)} AS block", "*")
-
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _answer(shard.sort_by("id"), block, dimension, prepare)
-
-    cells = vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
-    found = cells.applyInArrow(answer, "query_id long, id long, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "id"], search.k)
-    once = best.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    ranked = top_per_group(once, ["query_id"], [F.desc("score"), "id"], search.k)
-    return ranked.select("query_id", F.col("position").alias("rank"), F.col("id").alias(search.id_column), "score")
-
-
-def _answer(shard: pa.Table, block: pa.Table, dimension: int, prepare: Callable[[np.ndarray], Search]) -> pa.Table:
-    ids = shard["id"].to_numpy()
-    answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if shard.num_rows and block.num_rows:
-        find = prepare(_matrix(shard, dimension))
-        for query_id, query in zip(block["id"].to_numpy(), _matrix(block, dimension), strict=True):
-            rows, scores = find(query, ids != query_id)
-            answers.append((np.full(len(rows), query_id), ids[rows], scores))
-    return pa.table([np.concatenate(column) for column in zip(*answers, strict=True)], ["query_id", "id", "score"])
+    context, order = vectors.sparkSession.sparkContext, [F.desc("score"), "id"]
+    sample = bounded_sample(vectors, _row_limit(search.sample_rows, dimension), "id", "vector").toArrow()
+    rotation = learn_rotation(_matrix(sample, dimension))
+    n_shards, n_blocks = (_parts(rows, dimension, search) for rows in (vectors, queries))
+    shards, blocks = _encoded(vectors, n_shards, rotation), _encoded(queries, n_blocks, rotation)
+
+    def best_for(number: int) -> DataFrame:
+        block = context.broadcast(blocks.where(F.col("shard") == number).toArrow().to_pylist())
+        best, floors, visited = [], {}, 0
+        while True:
+            wave = range(visited, visited := max(WAVE_GROWTH * visited, context.defaultParallelism))
+            of_wave = shards.where(F.col("shard").between(wave[0], wave[-1]))
+            found = union_all([of_wave.mapInArrow(partial(_answer, block, floors, prepare), FOUND), *best])
+            once = top_per_group(found, ["query_id"], order, search.k).groupBy("query_id", "id")
+            once = once.agg(F.max("score").alias("score"))
+            ranked = scratch_table(top_per_group(once, ["query_id"], order, search.k))
+            if visited >= n_shards:
+                block.destroy()
+                return ranked
+            best = [ranked.drop("position")]
+            floors = dict(ranked.where(F.col("position") == search.k).select("query_id", "score").collect())
+
+    answers = union_all(map(best_for, range(n_blocks)))
+    return answers.select("query_id", F.col("position").alias("rank"), F.col("id").alias(search.id_column), "score")
+
+
+def _encoded(rows: DataFrame, n_shards: int, rotation: np.ndarray) -> DataFrame:
+    """One saved row per shard that has any vectors, with its arrays in the order of the ids."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        matrix = _matrix(shard := shard.sort_by("id"), len(rotation))
+        arrays = {"ids": shard["id"].to_numpy(), "vectors": matrix, "codes": encode(matrix, rotation)}
+        return pa.table({"shard": shard["shard"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
+
+    dealt = rows.selectExpr(f"int(pmod(xxhash64(id, vector), {n_shards})) AS shard", "*")
+    return scratch_table(dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, SHARDS))
+
+
+def _unpacked(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, codes = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["codes"], np.uint16)
+    return ids, np.frombuffer(shard["vectors"]).reshape(len(ids), -1), codes.reshape(-1, SUBSTRINGS)
+
+
+def _answer(
+    block: Broadcast, floors: dict[int, float], prepare: Prepare, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    queries = [query for packed in block.value for query in zip(*_unpacked(packed), strict=True)]
+    for shard in (shard for batch in batches for shard in batch.to_struct_array() if queries):
+        ids, *encoded = _unpacked(shard.as_py())
+        find, answers = prepare(*encoded), []
+        for query_id, query, code in queries:
+            rows, scores = find(query, code, ids != query_id, floor := floors.get(query_id, -math.inf))
+            reach = scores >= floor
+            answers.append((np.full(reach.sum(), query_id), ids[rows[reach]], scores[reach]))
+        yield pa.record_batch(list(map(np.concatenate, zip(*answers, strict=True))), ["query_id", "id", "score"])
 
 
 def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
