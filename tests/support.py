@@ -2,7 +2,10 @@
 
 import inspect
 import json
+import re
+import time
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -152,3 +155,32 @@ def settings(spark, values):
 
 def files_under(folder):
     return sorted(path for path in Path(folder).rglob("*") if path.is_file())
+
+
+@contextmanager
+def scanning(spark):
+    """Gives a counter that afterwards holds, by path, the rows that the block's Parquet scans have read.
+
+    The figures are Spark's own scan metrics, which leave out the row groups and pages that were skipped.
+    """
+    executions, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def latest():
+        events.waitUntilEmpty()
+        return executions.executionsList().last().executionId() if executions.executionsCount() else -1
+
+    first, n_read = latest() + 1, Counter()
+    # Adaptive execution would drop a scan from the plan afterwards, if nothing came of its rows.
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"}):
+        yield n_read
+    for number in range(first, latest() + 1):
+        while executions.execution(number).get().completionTime().isEmpty():
+            time.sleep(0.01)
+        drawn = executions.planGraph(number).makeDotFile(executions.executionMetrics(number))
+        for n_rows, paths in re.findall(r"Scan parquet.*?output rows: ([\d,]+).*?paths\)\[(.*?)\]", drawn):
+            n_read[paths.replace("\\", "")] += int(n_rows.replace(",", ""))
+
+
+def rows_read(n_read, table):
+    """Of what :func:`scanning` has counted, the rows of one table."""
+    return sum(n_rows for paths, n_rows in n_read.items() if f"/{table.name}." in paths)

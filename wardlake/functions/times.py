@@ -34,3 +34,17 @@ def parse_utc(text: Column) -> Column:
     """Read exactly ``YYYY-MM-DD HH:MM:SS`` as a UTC time. Other text and impossible dates give null."""
     well_formed = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
     return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def leading_date(text: Column) -> Column:
+    """The real date ``YYYY-MM-DD`` with which a text begins, whatever follows; otherwise null."""
+    return F.regexp_substr(text, F.lit(r"\A(?!0000)\d{4}-\d\d-\d\d")).try_cast("date")
+
+
+def completed_years(born: Column, day: Column) -> Column:
+    """The age on a day, by month and day of month, so that 29 February passes on 1 March. Null before birth."""
+
+    def as_number(date: Column) -> Column:
+        return 10_000 * F.year(date) + 100 * F.month(date) + F.day(date)
+
+    return F.when(born <= day, F.floor((as_number(day) - as_number(born)) / 10_000).cast("int"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
 from wardlake.functions.variants import strict_get
-from wardlake.operators.oversized import parse_in_one_scan, with_parsable_content
+from wardlake.operators.refused import readable_parts
+from wardlake.session import checkpoint
 from wardlake.tables import FACT_TABLES, PATIENTS
 
 BUNDLE_SUFFIX = ".json"
@@ -20,6 +21,7 @@ DEFAULT_GENDER = "unknown"
 # Status, reason and test of each way in which a file is rejected. The first that applies counts.
 REJECTIONS = (
     ("error", "not exactly one UTF-8 JSON document", "NOT is_json"),
+    ("error", "the values that are read are too large", "document IS NULL"),
     ("error", "the root is no object", "root IS NULL"),
     ("error", "entry is no array", "root.entry IS NULL AND isnotnull(variant_get(document, '$[0].entry'))"),
     ("error", "an entry or its resource is no object", "array_contains(flaws, 'resource')"),
@@ -43,20 +45,29 @@ def parse_documents(files: DataFrame) -> DataFrame:
     its own hash as the second element: only a file with exactly one value leaves that hash in place.
 
     Of repeated keys the last wins. Spark offers that only as a session setting, which is switched on here.
-    Of a file that is too large for that parser, ``document`` holds only the parts that the library reads.
+    The files that it refuses, and no others, go on to a second parser in the same scan. If one of them is sound after
+    all, ``document`` holds the parts of it that the library reads, or null if even those are too large.
     """
-    return _parse_ordinary(with_parsable_content(files))
+    return _parse_refused(_parse_in_jvm(files))
 
 
-def _parse_ordinary(files: DataFrame) -> DataFrame:
+def _parse_in_jvm(files: DataFrame) -> DataFrame:
+    """The bytes of a file that is no JSON to this parser go on as ``refused``."""
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    others = [column for column in files.columns if column != "content"]
     return (
-        files.selectExpr("* EXCEPT (content)", "string(content) AS text", "xxhash64(content) AS seal")
-        .selectExpr(
-            "* EXCEPT (text)",
-            "if(is_valid_utf8(text), try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document",
-        )
-        .selectExpr("* EXCEPT (seal)", "try_variant_get(document, '$[1]', 'bigint') <=> seal AS is_json")
+        files.selectExpr("*", "string(content) AS text", "xxhash64(content) AS seal")
+        .selectExpr("*", "if(is_valid_utf8(text), try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document")
+        .selectExpr("*", "try_variant_get(document, '$[1]', 'bigint') <=> seal AS is_json")
+        .selectExpr(*others, "document", "is_json", "if(is_json, NULL, content) AS refused")
+    )
+
+
+def _parse_refused(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("parts", readable_parts("refused")).selectExpr(
+        "* EXCEPT (document, is_json, refused, parts)",
+        "if(is_json, document, try_parse_json(parts)) AS document",
+        "is_json OR parts IS NOT NULL AS is_json",
     )
 
 
@@ -70,23 +81,27 @@ def parse_bundles(files: DataFrame) -> DataFrame:
 
     Patient and facts are meaningful only where the status is ``ok``.
     """
-    return _classify_ordinary(with_parsable_content(files))
+    return _classify(parse_documents(files))
 
 
 def saved_verdicts(files: DataFrame) -> DataFrame:
     """A checkpoint of the status, patient and facts that :func:`parse_bundles` gives, from one scan of the files.
 
-    Patient and facts are null where the status is not ``ok``.
+    Patient and facts are null where the status is not ``ok``. The refused files are parsed again from the checkpoint,
+    so that no other file has to wait in memory for Python's answer.
     """
     if_ok = {name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in ("patient_id", "gender", "facts")}
 
-    def judge(ordinary: DataFrame) -> DataFrame:
-        return _classify_ordinary(ordinary).withColumns(if_ok).drop("document", "resources", "patient_pos")
+    def judge(parsed: DataFrame) -> DataFrame:
+        return checkpoint(_classify(parsed).withColumns(if_ok).drop("document", "resources", "patient_pos"))
 
-    return parse_in_one_scan(files, judge)
+    first = judge(_parse_in_jvm(files))
+    others = [column for column in files.columns if column != "content"]
+    refused = first.where("refused IS NOT NULL").selectExpr(*others, "NULL AS document", "false AS is_json", "refused")
+    return first.where("refused IS NULL").drop("refused").unionByName(judge(_parse_refused(refused)))
 
 
-def _classify_ordinary(files: DataFrame) -> DataFrame:
+def _classify(parsed: DataFrame) -> DataFrame:
     verdicts = " ".join(
         f"WHEN {test} THEN struct('{status}' AS status, '{reason}' AS reason)"
         for status, reason, test in REJECTIONS
@@ -96,8 +111,7 @@ def _classify_ordinary(files: DataFrame) -> DataFrame:
     fact = f"struct(pos, {_kind('e.resource')} AS kind, {_raw_text('e.resource')} AS raw_text)"
     patient = _look_up("patient_pos", "resource", "struct<id: variant, gender: variant>")
     classified = (
-        _parse_ordinary(files)
-        .selectExpr("*", f"{root} AS root")
+        parsed.selectExpr("*", f"{root} AS root")
         .selectExpr(
             "*",
             f"transform(root.entry, (e, pos) -> {_flaw()}) AS flaws",
@@ -110,8 +124,7 @@ def _classify_ordinary(files: DataFrame) -> DataFrame:
     # The optimizer copies the definition of a column into each filter on it, which would parse a file many
     # times over. It cannot do so with the output of a generator, so the results pass through inline().
     return classified.selectExpr(
-        *(column for column in files.columns if column != "content"),
-        "document",
+        *(column for column in parsed.columns if column != "is_json"),
         "root.entry.resource AS resources",
         f"""inline(array(struct(
             coalesce(rejection.status, 'ok') AS status,

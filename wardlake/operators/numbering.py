@@ -1,18 +1,22 @@
 """Consecutive row ids without moving the rows into one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import constant_array
-from wardlake.session import checkpoint
+from wardlake.operators.keyed import broadcast_if_small, lookup, union_all
+from wardlake.session import checkpoint, scratch_table
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 ROW_IN_PARTITION_MASK = (1 << 33) - 1
+# The most rows of one key that are numbered in a single task.
+MAX_WINDOW_ROWS = 100_000
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows across partitions and fix that layout, ready for :func:`number_rows`."""
     return checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
@@ -28,3 +32,23 @@ def number_rows(rows: DataFrame, first_id: int) -> DataFrame:
     starts = accumulate((sizes.get(partition, 0) for partition in partitions), initial=first_id)
     start = constant_array(starts, "BIGINT")[F.spark_partition_id()]
     return rows.withColumn("id", start + F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK))
+
+
+def number_within(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which counts each key's rows from 1 in an ``order`` without ties. A null key gets null.
+
+    A window would gather a key in one task. So the few keys with many rows are sorted across tasks instead, numbered
+    in one run, and shifted back by the number of their first row.
+    """
+    keyed = rows.where(F.isnotnull(key))
+    large = scratch_table(keyed.groupBy(key).count().where(f"count > {MAX_WINDOW_ROWS}").select(key))
+    parts = [rows.where(F.isnull(key))]
+    if not large.isEmpty():
+        large = broadcast_if_small(large)
+        ordered = in_order(lookup(keyed, large, [key], "left_semi"), key, *order)
+        numbered = number_rows(ordered.select(key, F.struct("*").alias("row")), first_id=0)
+        firsts = broadcast_if_small(scratch_table(numbered.groupBy(key).agg(F.expr("min(id) AS first_id"))))
+        parts.append(lookup(numbered, firsts, [key]).selectExpr("row.*", f"id - first_id + 1 AS {name}"))
+        keyed = lookup(keyed, large, [key], "left_anti")
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
+    return union_all([keyed.withColumn(name, position), *parts])

@@ -1,14 +1,15 @@
 """Names and declared schemas of the tables. No schema is ever inferred from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns in Spark's DDL notation."""
+    """A table's name and its columns in Spark's DDL notation. Its files are sorted by ``looked_up_by``."""
 
     name: str
     schema: str
+    looked_up_by: str | None = field(default=None, kw_only=True)
 
     @property
     def types(self) -> dict[str, str]:
@@ -51,11 +52,16 @@ class FactTable(StoredTable):
 
 
 PATIENTS = StoredTable(
-    "patients", "patient_id STRING, gender STRING, ingested_at TIMESTAMP", item="patient_id", detail="gender"
+    "patients",
+    "patient_id STRING, gender STRING, ingested_at TIMESTAMP",
+    looked_up_by="patient_id",
+    item="patient_id",
+    detail="gender",
 )
 CONDITIONS = FactTable(
     "conditions",
     "id BIGINT, patient_id STRING, condition_text STRING, ingested_at TIMESTAMP",
+    looked_up_by="patient_id",
     item="patient_id",
     detail="condition_text",
     kind="condition",
@@ -65,6 +71,7 @@ CONDITIONS = FactTable(
 MEDICATIONS = FactTable(
     "medications",
     "id BIGINT, patient_id STRING, medication_text STRING, ingested_at TIMESTAMP",
+    looked_up_by="patient_id",
     item="patient_id",
     detail="medication_text",
     kind="medication",
@@ -72,7 +79,11 @@ MEDICATIONS = FactTable(
     concept="medicationCodeableConcept",
 )
 LEDGER = StoredTable(
-    "processed_files", "file_name STRING, ingested_at TIMESTAMP", item="file_name", detail=None
+    "processed_files",
+    "file_name STRING, ingested_at TIMESTAMP",
+    looked_up_by="file_name",
+    item="file_name",
+    detail=None,
 )
 
 FACT_TABLES = (CONDITIONS, MEDICATIONS)
