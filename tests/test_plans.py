@@ -45,10 +45,12 @@ def plan_of(capsys):
         audits.referenced_medications,
     ],
 )
-def test_extraction_parses_once_in_the_jvm_and_shuffles_nothing(spark, large, plan_of, query):
+def test_extraction_parses_in_one_scan_and_sends_python_only_what_the_jvm_refuses(spark, large, plan_of, query):
     plan = plan_of(query(spark, large))
-    assert plan.count("parseJson") == 1
-    assert not re.search("Exchange|Python|Arrow", plan)
+    assert re.findall(r"parseJson\(([a-zA-Z]+)", plan) == ["parts", "concat"]
+    [sent] = re.findall(r"ArrowEvalPython \[parse_refused\((.*?)\)#", plan)
+    assert re.fullmatch(r"refused#\d+|if \(is_json#\d+\) null else content#\d+", sent)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize(
@@ -127,7 +129,8 @@ def test_heavy_rows_are_selected_without_a_shuffle_while_the_bitmap_is_small(spa
 
 
 @pytest.mark.parametrize("step", ["skip_loaded", "new_patients"])
-def test_a_small_load_narrows_ledger_and_patients_inside_their_scans(spark, large, plan_of, monkeypatch, step):
+def test_a_load_with_too_many_keys_for_a_filter_narrows_inside_the_scans(spark, large, plan_of, monkeypatch, step):
+    monkeypatch.setattr(keyed, "MAX_PUSHED_KEYS", 0)
     stored_sides, run_step = [], getattr(ingest, step)
     monkeypatch.setattr(ingest, step, lambda batch, stored: stored_sides.append(stored) or run_step(batch, stored))
     original = Store(spark, large)

@@ -1,6 +1,6 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,8 @@ MAX_BROADCAST_WORDS = 4_000_000
 # The largest other table that is broadcast, and what a hash table spends on a row besides its values.
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
+# Up to this many keys, of this size together, are written into the filter of a scan.
+MAX_PUSHED_KEYS, MAX_PUSHED_BYTES = 1000, 256 << 10
 # A key with more pairs of rows than this is joined in several pieces.
 PAIRS_PER_PIECE = 1_000_000
 
@@ -59,9 +61,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a saved table, and mark it for broadcast if it is within bounds. A larger one will be shuffled."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    size = table.select(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if table.select(_size()).first()[0] <= MAX_BROADCAST_BYTES else table
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -70,8 +70,23 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def mentioned_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose non-null ``key`` occurs in a saved batch. For a small batch, they are not shuffled."""
-    return lookup(stored, broadcast_if_small(batch.select(key).dropna().distinct()), [key], "left_semi")
+    """The stored rows whose non-null text ``key`` occurs in a saved batch, by way of :func:`narrowing_to`."""
+    return narrowing_to(batch, key)(stored)
+
+
+def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Measure the keys of a saved batch, and return the cheapest way to narrow any table to them.
+
+    A few become a filter, by which a scan skips most of a table that is laid out for that key. More are broadcast, so
+    that the table is read but not shuffled. Beyond that bound there is a shuffle.
+    """
+    keys = batch.select(key).dropna().distinct()
+    n_keys, size, n_garbled = keys.select(F.count("*"), _size(), F.count_if(~F.is_valid_utf8(key))).first()
+    # Parquet's filters take Java strings, which would change bytes that are not UTF-8.
+    if n_keys <= MAX_PUSHED_KEYS and size <= MAX_PUSHED_BYTES and not n_garbled:
+        listed = ", ".join(f"string(X'{value}')" for (value,) in keys.select(F.hex(key)).collect())
+        return lambda stored: stored.where(f"{key} IN ({listed})" if n_keys else "false")
+    return lambda stored: lookup(stored, F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys, [key], "left_semi")
 
 
 def pair_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -115,3 +130,8 @@ def select_by_id(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to each row, like a window, but without gathering a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def _size() -> Column:
+    """Aggregate: about the bytes that the rows would take as a hash table."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES), F.lit(0))

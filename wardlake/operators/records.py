@@ -42,6 +42,14 @@ def all_rows(records: Records, *leading: str) -> DataFrame:
     )
 
 
+def identified_rows(records: Records) -> DataFrame:
+    """As :func:`all_rows`, after the ``id`` of each fact, which is null for other rows."""
+    return union_all(
+        all_rows({table: rows}, "id" if table in FACT_TABLES else "bigint(NULL) AS id")
+        for table, rows in records.items()
+    )
+
+
 def summary_rows(summaries: Mapping[KeyedTable, DataFrame]) -> DataFrame:
     """The rows of the given summary tables as ``(table_name, label, count, ingested_at)``."""
     return union_all(

@@ -103,7 +103,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
 def load_verdicts(verdicts: DataFrame, batch: Batch, run_time: datetime) -> str:
     """Write what saved results of :func:`judge_deliveries` add to a store. Returns the run's id.
 
-    The ledger and the patients are first narrowed to the names and ids at hand, so a small run shuffles neither.
+    The ledger and the patients are first narrowed to the names and ids at hand, so a small run reads little of either.
     """
     store, run_id = batch.store, uuid.uuid4().hex
     narrowings = [partial(mentioned_by, store.read(table), verdicts, table.key) for table in (LEDGER, PATIENTS)]
@@ -167,7 +167,8 @@ def _list_pending(source: BundleSource, store: Store) -> DataFrame:
     store.create_tables(LOADER_TABLES)
 
     def attempt() -> DataFrame:
-        return scratch_table(pending_files(listed_bundles(source.listing()), store.read(LEDGER)).select("file_name"))
+        listed = scratch_table(listed_bundles(source.listing()).select("file_name"))
+        return scratch_table(pending_files(listed, mentioned_by(store.read(LEDGER), listed, "file_name")))
 
     for pause in LISTING_RETRY_PAUSES_SECONDS:
         try:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.session import run_together, work_folder
 from wardlake.sources.folders import Folder, escape_glob
+from wardlake.sources.layout import keyed_writer
 from wardlake.tables import STORED_TABLES, FactTable, KeyedTable, Table
 
 # Opening a store lists at most this many batches, however long its history is.
@@ -169,7 +170,7 @@ class Store:
 
     def write_files(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write one table's share of a batch."""
-        rows.select(*table.columns).write.parquet(path)
+        keyed_writer(table, rows).parquet(path)
 
     def _commit(self, staged: str) -> None:
         with self._commit_lock:
