@@ -1,8 +1,10 @@
 """A stream's result depends neither on the order of rows, nor on the cuts between batches, nor on stops."""
 
+import os
 import random
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward, by_hand
@@ -16,16 +18,20 @@ from tests.support import (
     numbered,
     patient,
     rows_of,
+    rows_read,
+    scanning,
     sql_of,
     write_tables,
 )
 from wardlake.plans.ingest import load_deliveries, rejected_files
 from wardlake.plans.upkeep import compact
 from wardlake.reports.dashboard import count_by_text, dashboard_dataset
+from wardlake.sources.layout import ROWS_PER_PAGE
 from wardlake.sources.store import Store
 from wardlake.streaming import monitoring, results, summaries
 from wardlake.streaming.ingest import stream_ingest
 from wardlake.streaming.runner import Pace
+from wardlake.streaming.waiting import HOLDS, WAITING
 from wardlake.tables import CONDITIONS, DELIVERIES, FACT_TABLES, LEDGER, LISTING, MEDICATIONS, PATIENTS
 
 RESULT_TABLES = {
@@ -197,3 +203,49 @@ def test_a_micro_batch_writes_only_its_own_keys_until_the_changes_are_folded(spa
         write_tables(feed, {CONDITIONS: [(0, owner, "Text 7", day(1))]})
         assert_final_result(job, job(spark, feed, output), feed)
         assert Store(spark, output).read_added([table], since=before)[table].count() == n_written
+
+
+def test_a_backlog_is_held_once_and_the_keys_of_each_file_are_scanned_once(spark, tmp_path):
+    # The stream takes the oldest file first. These lift the horizon step by step, through the middle of each hold.
+    days, feed = [(9, 5, 3, 0), (1, 8), (4, 7), (6,)], tmp_path / "feed"
+    for age, part in enumerate(days):
+        write_tables(feed, {DELIVERIES: [(n, f"{n}.json", day(n), bundle(patient("same"))) for n in part]})
+        os.utime(max(feed.rglob("*/*.parquet"), key=os.path.getmtime), (10**9 + age, 10**9 + age))
+    with scanning(spark) as n_read:
+        loaded = stream_ingest(spark, str(feed), str(tmp_path / "store"), Pace(max_files=1))
+    assert_same_rows(loaded, [(f"{n}.json", n, "same", n == 0, 0, 0) for n in (0, 1, 3, 4, 5, 6, 7, 8, 9)])
+
+    written = pq.read_table(list(tmp_path.glob(f"store/batches/*/{WAITING.name}.*/*.parquet")))
+    assert sorted(written["delivery_id"].to_pylist()) == [3, 5, 7, 8, 9]
+    # Each file is read by its micro-batch, and before that, if it has to wait its turn, for its keys.
+    assert rows_read(n_read, DELIVERIES) <= 2 * 9 + 5
+    store = Store(spark, tmp_path / "store")
+    assert not store.has_rows(HOLDS) and not store.has_rows(WAITING)
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (monitoring.stream_pending_files, monitoring.QUEUE),
+        (monitoring.stream_fetch_delay, monitoring.FILE_EVENTS),
+        (summaries.stream_cohort_genders, summaries.STATEMENTS),
+    ],
+)
+def test_a_micro_batch_of_one_key_reads_little_of_the_history_also_once_it_is_folded(
+    spark, tmp_path, monkeypatch, job, history
+):
+    def deliver(names):
+        rows = {LISTING: [(name, "file", 1, None, day(0)) for name in names], DELIVERIES: [], LEDGER: []}
+        rows |= {PATIENTS: [(name, "male", day(0)) for name in names], CONDITIONS: [(1, names[0], "Gout", day(0))]}
+        return write_tables(tmp_path / "feed", rows)
+
+    output = str(tmp_path / "output")
+    job(spark, deliver([f"{n}.json" for n in range(100_000)]), output)
+    with scanning(spark) as n_read:
+        job(spark, deliver(["777.json"]), output)
+    assert 0 < rows_read(n_read, history) <= 2 * ROWS_PER_PAGE
+
+    monkeypatch.setattr(results, "FOLD_EVERY", 2)
+    feed = deliver(["new.json", "5.json"])
+    assert_final_result(job, job(spark, feed, output), feed)
+    assert len(Store(spark, output).locations(history)) == 2

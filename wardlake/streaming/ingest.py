@@ -1,25 +1,14 @@
 """Load bundles as they arrive."""
 
 from datetime import UTC, datetime
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.loading import LOAD_ORDER
 from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, judge_deliveries, load_verdicts
-from wardlake.sources.store import Store, scan, spread
-from wardlake.streaming.results import ResultTable
+from wardlake.sources.store import Store, spread
 from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
-from wardlake.tables import DELIVERIES, Table
-
-# Parsed deliveries whose turn has not come, and the files of ``bundle_files`` that the stream has read.
-WAITING = Table(
-    "waiting_deliveries",
-    "delivery_id BIGINT, file_name STRING, arrived_at TIMESTAMP, status STRING, reason STRING, patient_id STRING, "
-    "gender STRING, facts ARRAY<STRUCT<pos:INT,kind:STRING,raw_text:STRING>>",
-)
-READ_PARTS = ResultTable("read_feed_parts", "part STRING", keys=("part",))
+from wardlake.streaming.waiting import HOLDS, WAITING_TABLES, advance_horizon, part_name, release
+from wardlake.tables import DELIVERIES
 
 
 def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -33,31 +22,17 @@ def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pac
     """
     source = Store(spark, path)
     store = Store(spark, output) if output else source.branch()
-    store.create_tables([*LOADER_TABLES, WAITING, READ_PARTS])
+    store.create_tables([*LOADER_TABLES, *WAITING_TABLES])
     stream = Stream("ingest", source, store, pace)
 
     def load(deliveries: DataFrame, mark: str) -> None:
-        verdicts = judge_deliveries(spread(deliveries, DELIVERIES.key)).unionByName(store.read(WAITING))
-        parts = deliveries.select("part").distinct()
-        is_due = _precedes_unread(stream.present(DELIVERIES), parts.union(READ_PARTS.read(store)))
+        verdicts = judge_deliveries(spread(deliveries, DELIVERIES.key))
         with store.batch(mark) as batch:
-            READ_PARTS.update(batch, parts)
-            load_verdicts(verdicts.where(is_due), batch, datetime.now(UTC))
-            batch.replace(WAITING, verdicts.where(~is_due))
+            horizon = advance_horizon(batch, stream.present(DELIVERIES), deliveries.select("part").distinct())
+            load_verdicts(release(batch, verdicts, horizon), batch, datetime.now(UTC))
 
-    feed = stream.follow(DELIVERIES, F.col("_metadata.file_path").alias("part"))
-    while stream.run(feed, load) and store.has_rows(WAITING):
+    feed = stream.follow(DELIVERIES, part_name("_metadata.file_path"))
+    while stream.run(feed, load) and store.has_rows(HOLDS):
         pass
     loaded = store.read(LOAD_LOG).where("status = 'ok'")
     return loaded.select("file_name", "delivery_id", "patient_id", "new_patient", "n_conditions", "n_medications")
-
-
-def _precedes_unread(present: DataFrame, read_parts: DataFrame) -> Column:
-    """Whether a delivery comes before all in the unread files. Only the keys of those files are scanned."""
-    read = {urlsplit(row.part).path for row in read_parts.collect()}
-    unread = [unquote(part) for part in present.inputFiles() if urlsplit(part).path not in read]
-    turn = F.struct(F.unix_micros("arrived_at").alias("arrived_at"), *LOAD_ORDER[1:])
-    first = scan(present.sparkSession, DELIVERIES, unread).select(F.min(turn)).first()[0] if unread else None
-    if first is None:
-        return F.lit(True)
-    return turn < F.struct(*(F.lit(value).alias(name) for name, value in first.asDict().items()))

@@ -13,14 +13,14 @@ from wardlake.operators.keyed import mentioned_by, union_all, with_group_totals
 from wardlake.operators.listing import bundle_sightings, pending_files
 from wardlake.session import scratch_table
 from wardlake.sources.store import Store
-from wardlake.streaming.results import ResultTable
+from wardlake.streaming.results import ResultTable, history_of
 from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
 from wardlake.tables import DELIVERIES, LEDGER, LISTING, Table
 
 # A listed file is overdue if its download takes longer than this.
 MAX_DELAY_SECONDS = SECONDS_PER_HOUR
 
-QUEUE = Table("download_queue", "file_name STRING")
+QUEUE = Table("download_queue", "file_name STRING", looked_up_by="file_name")
 HEALTH = ResultTable(
     "ingest_health",
     "hour_start TIMESTAMP, n_deliveries BIGINT, n_bytes BIGINT, n_ok BIGINT, n_no_patient BIGINT, "
@@ -34,7 +34,9 @@ DELAYS = ResultTable(
 )
 
 # When a pending name was listed or delivered. One of the two times is null.
-FILE_EVENTS = Table("file_events", "file_name STRING, listed_at TIMESTAMP, arrived_at TIMESTAMP")
+FILE_EVENTS = Table(
+    "file_events", "file_name STRING, listed_at TIMESTAMP, arrived_at TIMESTAMP", looked_up_by="file_name"
+)
 
 
 def stream_pending_files(
@@ -46,7 +48,7 @@ def stream_pending_files(
 
     def enqueue(sightings: DataFrame, mark: str) -> None:
         names = scratch_table(sightings.distinct())
-        settled = mentioned_by(union_all([source.read(LEDGER), store.read(QUEUE)]), names, "file_name")
+        settled = union_all([mentioned_by(source.read(LEDGER), names, "file_name"), history_of(store, QUEUE, names)])
         with store.batch(mark) as batch:
             batch.append(QUEUE, pending_files(names, settled))
 
@@ -88,10 +90,10 @@ def stream_fetch_delay(spark: SparkSession, path: str, output: str | None = None
     def match(events: DataFrame, mark: str) -> None:
         reduced = scratch_table(events.groupBy("file_name", "arrived_at").agg(F.expr("min(listed_at) AS listed_at")))
         loaded = mentioned_by(source.read(LEDGER), reduced, "file_name")
+        earlier = history_of(store, FILE_EVENTS, reduced)
         with store.batch(mark) as batch:
             new = batch.append(FILE_EVENTS, pending_files(reduced, loaded))
-            history = mentioned_by(store.read(FILE_EVENTS), new, "file_name").unionByName(new)
-            DELAYS.update(batch, _delays(history))
+            DELAYS.update(batch, _delays(earlier.unionByName(new)))
 
     stream.run(union_all([sightings, deliveries.select("file_name", "arrived_at")]), match)
     return DELAYS.read(store)

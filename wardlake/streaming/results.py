@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.keyed import first_per_key
-from wardlake.sources.store import Batch, Store
+from wardlake.operators.keyed import first_per_key, mentioned_by
+from wardlake.sources.layout import in_key_ranges
+from wardlake.sources.store import Batch, Store, scan
 from wardlake.tables import Table
 
 # After this many micro-batches, their changes are folded into a new version of the table.
@@ -46,3 +47,15 @@ class ResultTable(Table):
             return first_per_key(changes, self.keys, [F.desc("version")])
         sums = (F.sum(column).alias(column) for column in self.columns if column not in self.keys)
         return changes.groupBy(*self.keys).agg(*sums)
+
+
+def history_of(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
+    """The rows that a stream has appended to ``table`` for the keys in a saved micro-batch. Little else is read.
+
+    Even a file that is skipped must be opened, so the appends are folded into ranges of keys now and then. That takes
+    as many appends as the last fold wrote files, so on average a micro-batch rewrites no more than one of those.
+    """
+    *appended, oldest = store.locations(table)
+    if len(appended) >= FOLD_EVERY and len(appended) >= len(scan(store.spark, table, [oldest]).inputFiles()):
+        store.replace({table: in_key_ranges(table, store.read(table))})
+    return mentioned_by(store.read(table), arrived, table.looked_up_by)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.genders import gender_group, gender_section
-from wardlake.operators.keyed import lookup, mentioned_by, top_per_group, union_all
+from wardlake.operators.keyed import lookup, top_per_group, union_all
 from wardlake.operators.ranking import TOP_K
 from wardlake.operators.records import all_facts
 from wardlake.session import checkpoint, scratch_table
 from wardlake.sources.store import Store
-from wardlake.streaming.results import ResultTable
+from wardlake.streaming.results import ResultTable, history_of
 from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
 from wardlake.tables import CONDITIONS, FACT_TABLES, PATIENTS, Table
 
@@ -30,7 +30,9 @@ COHORT_GENDERS = ResultTable(
 )
 
 # Each distinct statement seen about a patient: a condition, or where condition_text is null a gender.
-STATEMENTS = Table("cohort_statements", "patient_id STRING, condition_text STRING, gender STRING")
+STATEMENTS = Table(
+    "cohort_statements", "patient_id STRING, condition_text STRING, gender STRING", looked_up_by="patient_id"
+)
 
 
 def stream_dashboard(spark: SparkSession, path: str, output: str | None = None, pace: Pace = UNTIL_DONE) -> DataFrame:
@@ -91,7 +93,7 @@ def stream_cohort_genders(
 
     def add(rows: DataFrame, mark: str) -> None:
         arrived = scratch_table(rows.select(*STATEMENTS.columns).distinct())
-        old = scratch_table(mentioned_by(store.read(STATEMENTS), arrived, "patient_id"))
+        old = scratch_table(history_of(store, STATEMENTS, arrived))
         with store.batch(mark) as batch:
             new = batch.append(STATEMENTS, lookup(arrived, old, STATEMENTS.columns, "left_anti"))
             gains = [_memberships(new, old.unionByName(new)), _memberships(old, new)]
