@@ -6,11 +6,13 @@ import tracemalloc
 import urllib.error
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import by_hand
 from tests.support import assert_same_rows, day, write_tables
 from wardlake.plans.arrival import download_pending, land_raw_files
 from wardlake.sources import fetch
+from wardlake.sources.folders import Folder
 from wardlake.sources.store import Store
 from wardlake.tables import DELIVERIES, LEDGER, LISTING
 
@@ -96,3 +98,29 @@ def test_a_folder_is_listed_in_bounded_memory(tmp_path, monkeypatch):
     tracemalloc.stop()
     assert n_listed == 5000
     assert peak_bytes < 100_000
+
+
+def test_a_remote_folder_is_listed_a_page_at_a_time(spark, tmp_path, monkeypatch):
+    # A mount table, which only Hadoop's client can read, stands in for the remote file system.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./inbox", tmp_path.as_uri())
+    (tmp_path / "empty").mkdir()
+    for number in range(25):
+        (tmp_path / f"_é {number}%.json").write_bytes(b" " * number)
+    n_asked, n_held, entries, save = [0], [], Folder.entries, DataFrameWriter.parquet
+
+    def counted(folder):
+        for entry in entries(folder):
+            n_asked[0] += 1
+            yield entry
+
+    def saved(writer, path):
+        n_held.append(n_asked[0] - sum(n_held))
+        save(writer, path)
+
+    monkeypatch.setattr(fetch, "FILES_PER_TASK", 10)
+    monkeypatch.setattr(Folder, "entries", counted)
+    monkeypatch.setattr(DataFrameWriter, "parquet", saved)
+    listed = fetch.list_folder(spark, "viewfs://remote/inbox").drop("listed_at")
+    assert_same_rows(listed.where("type = 'file'"), [(f"_é {n}%.json", "file", n) for n in range(25)])
+    assert n_held == [10, 10, 6]
+    assert_same_rows(fetch.list_folder(spark, "viewfs://remote/inbox/empty"), [])

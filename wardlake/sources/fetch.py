@@ -18,6 +18,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.session import work_folder
+from wardlake.sources.folders import Folder, escape_glob
+
+ENTRIES = "name STRING, type STRING, size BIGINT"
 FILES_PER_TASK = 10_000
 BYTES_PER_BATCH = 32 * 1024 * 1024
 HTTP_TIMEOUT_SECONDS = 30
@@ -27,10 +31,17 @@ HTTP_RETRY_PAUSES_SECONDS = (1, 4)
 def list_folder(spark: SparkSession, url: str) -> DataFrame:
     """``(name, type, size, listed_at)`` for each entry of one folder, without descending into subfolders.
 
-    A file system lists a folder sequentially, so one task asks for the names. It opens no file. The names of a
-    local or mounted folder are passed on as they come; Arrow offers those of other file systems only all at once.
+    A file system lists a folder sequentially, but never more than a page of names is held, and no file is opened.
+    One task passes on those of a local or mounted folder as they come. Any other is paged through by Spark's own
+    client for its file system, and each page is saved in the shared folder.
     """
-    entries = spark.range(0, 1, 1, 1).mapInArrow(partial(_list_entries, url), "name STRING, type STRING, size BIGINT")
+    if url.startswith(("file:", "/")):
+        entries = spark.range(0, 1, 1, 1).mapInArrow(partial(_list_entries, url), ENTRIES)
+    else:
+        saved, n_pages = work_folder(spark, "listing"), 0
+        for n_pages, page in enumerate(_pages(Folder(spark, url).entries()), start=1):
+            spark.createDataFrame(pa.table(page)).coalesce(1).write.parquet(f"{saved}/page={n_pages}")
+        entries = spark.read.schema(ENTRIES).parquet(*[escape_glob(saved)] * bool(n_pages)).drop("page")
     return entries.selectExpr("*", "current_timestamp() AS listed_at")
 
 
@@ -103,17 +114,16 @@ def _fetch_batches(base_url: str, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _list_entries(url: str, triggers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entry = pa.struct({"name": pa.string(), "type": pa.string(), "size": pa.int64()})
     for _ in triggers:
-        for entries in batched(_entries(*open_folder(url)), FILES_PER_TASK):
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, entry))
+        yield from _pages(_mounted_entries(*open_folder(url)))
+
+
+def _pages(entries: Iterator[tuple[str, str, int | None]]) -> Iterator[pa.RecordBatch]:
+    entry = pa.struct({"name": pa.string(), "type": pa.string(), "size": pa.int64()})
+    return (pa.RecordBatch.from_struct_array(pa.array(page, entry)) for page in batched(entries, FILES_PER_TASK))
 
 
-def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, str, int | None]]:
-    if not isinstance(files, fs.LocalFileSystem):
-        for entry in files.get_file_info(fs.FileSelector(folder)):
-            yield entry.base_name, "file" if entry.is_file else "dir", entry.size
-        return
+def _mounted_entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, str, int | None]]:
     with os.scandir(folder) as entries:
         for entry in entries:
             found = files.get_file_info(entry.path)

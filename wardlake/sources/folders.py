@@ -1,6 +1,7 @@
 """The handful of file system calls that a store needs, on any file system that Spark can write to."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +34,18 @@ class Folder:
         matches = matching_paths(self._spark, f"{escape_glob(self.url)}/{pattern}")
         return [match.removeprefix(f"{self.url}/") for match in matches]
 
+    def entries(self) -> Iterator[tuple[str, str, int]]:
+        """``(name, type, size)`` of what lies directly inside. HDFS and object stores are asked a page at a time."""
+        listing = self._files.listStatusIterator(self._hadoop_path(self.url))
+        while listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().getName(), "file" if entry.isFile() else "dir", entry.getLen()
+
+    def stamp(self, name: str) -> tuple[int, int]:
+        """When a file or folder last changed, and the bytes in it."""
+        path = self._locate(name)
+        return self._files.getFileStatus(path).getModificationTime(), self._files.getContentSummary(path).getLength()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
