@@ -1,6 +1,5 @@
 """Jobs that write a reorganised or repaired copy of the clinical tables."""
 
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +9,13 @@ from wardlake.functions.checksums import multiset_checksum
 from wardlake.operators.keyed import lookup
 from wardlake.operators.records import Records, all_facts, rows_per_patient
 from wardlake.session import literal_rows, run_together, scratch_table, work_folder
+from wardlake.sources.buckets import outdated_buckets
 from wardlake.sources.folders import escape_glob
+from wardlake.sources.layout import FILE_BYTES, files_needed
 from wardlake.sources.store import Store
 from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, STORED_TABLES, StoredTable
 
 N_SHARDS = 16
-FILE_BYTES = 128 << 20
 
 
 def shard_of(patient_id: Column | str, n_shards: int = N_SHARDS) -> Column:
@@ -88,21 +88,27 @@ def find_replays(facts: DataFrame) -> DataFrame:
 def compact(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite the stored tables, which gain files with every run, into files of about ``file_bytes``.
 
-    Each file holds a range of load times, sorted by text, so that a catch-up skips most files and a drill-down most
+    Each file holds a range of load times, sorted by key, so that a catch-up skips most files and a look-up most
     of each. A table that already has few enough is left alone. The tables switch together; superseded files stay
     where they are, for readers that still use them. Returns each table's ``files_before`` and ``files_after``.
     """
 
     def rewrite(table: StoredTable) -> tuple[str, int, int]:
         rows = store.read(table)
-        sizes = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
-        n_before = len(rows.inputFiles())
-        n_wanted = math.ceil((sizes.selectExpr("sum(file_size)").first()[0] or 1) / file_bytes)
+        n_before, n_wanted = len(rows.inputFiles()), files_needed(rows, file_bytes)
         if n_wanted < n_before:
             by_time = rows.repartitionByRange(n_wanted, "ingested_at", F.xxhash64(*table.columns))
-            rows = batch.replace(table, by_time.sortWithinPartitions(table.detail or table.item))
+            rows = batch.replace(table, by_time)
         return table.name, n_before, len(rows.inputFiles())
 
     with store.batch() as batch:
         report = run_together(store.spark, [partial(rewrite, table) for table in filter(store.exists, STORED_TABLES)])
     return literal_rows(store.spark, report, "table_name STRING, files_before BIGINT, files_after BIGINT")
+
+
+def unused_folders(store: Store) -> list[str]:
+    """All of a store that is no longer read: obsolete batches, replaced initial tables and outdated bucketed copies."""
+    initial = {table: f"{table.name}.parquet" for table in STORED_TABLES}
+    replaced = [name for table, name in initial.items() if f"{store.path}/{name}" not in store.locations(table)]
+    replaced = [f"{store.path}/{name}" for name in replaced if store.folder.exists(name)]
+    return sorted([*store.obsolete_folders(), *replaced, *outdated_buckets(store)])

@@ -2,6 +2,8 @@
 
 The text asked for is compared exactly with the stored, cleaned texts; it is not cleaned itself. Where it is
 optional, the default is the most frequent one, the chart's first bar.
+
+Where the store has a current bucketed copy (:mod:`~wardlake.sources.buckets`), cohorts are joined from that.
 """
 
 from http import HTTPStatus
@@ -13,6 +15,7 @@ from wardlake.operators.cohorts import chart_payloads, cohort, gender_splits
 from wardlake.operators.keyed import lookup
 from wardlake.operators.ranking import top_values
 from wardlake.operators.records import all_facts
+from wardlake.sources.buckets import current_buckets
 from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, FACT_TABLES, MEDICATIONS, PATIENTS, REQUESTS, FactTable, fact_table
 
@@ -32,7 +35,10 @@ def cohort_payload(spark: SparkSession, path: str) -> DataFrame:
     400 and no payload; one for an unknown text gets status 200 and an empty payload.
     """
     store = Store(spark, path)
-    splits = gender_splits(store.read(PATIENTS), all_facts(store.read_all(FACT_TABLES)))
+    if buckets := current_buckets(store):
+        splits = buckets.gender_splits()
+    else:
+        splits = gender_splits(store.read(PATIENTS), all_facts(store.read_all(FACT_TABLES)))
     requests = store.read(REQUESTS).select("request_id", "kind", "fact_text").distinct()
     answered = lookup(requests, chart_payloads(splits, "kind", "fact_text"), ["kind", "fact_text"])
     return answered.withColumn("is_valid", F.col("kind").isin([table.kind for table in FACT_TABLES])).selectExpr(
@@ -47,7 +53,8 @@ def cohort_payload(spark: SparkSession, path: str) -> DataFrame:
 def filter_by_text(spark: SparkSession, path: str, text: str | None = None) -> DataFrame:
     """The stored conditions and medications that have a text."""
     store = Store(spark, path)
-    return all_facts({table: _matches(store, table, text) for table in FACT_TABLES}).drop("table_name")
+    matches = {table: _having(store.read(table), store, table, text) for table in FACT_TABLES}
+    return all_facts(matches).drop("table_name")
 
 
 def condition_cohort(spark: SparkSession, path: str, text: str | None = None) -> DataFrame:
@@ -71,11 +78,13 @@ def gender_by_medication(spark: SparkSession, path: str, text: str | None = None
 
 
 def _cohort(store: Store, table: FactTable, text: str | None) -> DataFrame:
-    return cohort(store.read(PATIENTS), _matches(store, table, text))
+    if buckets := current_buckets(store):
+        of_kind = buckets.memberships.where(F.col("kind") == table.kind).withColumnRenamed("fact_text", table.detail)
+        return buckets.cohort(_having(of_kind, store, table, text))
+    return cohort(store.read(PATIENTS), _having(store.read(table), store, table, text))
 
 
-def _matches(store: Store, table: FactTable, text: str | None) -> DataFrame:
-    facts = store.read(table)
+def _having(rows: DataFrame, store: Store, table: FactTable, text: str | None) -> DataFrame:
     if text is None:
-        return facts.join(F.broadcast(top_values(facts, table.detail, 1)), table.detail, "left_semi")
-    return facts.where(F.col(table.detail) == text)
+        return rows.join(F.broadcast(top_values(store.read(table), table.detail, 1)), table.detail, "left_semi")
+    return rows.where(F.col(table.detail) == text)
