@@ -1,5 +1,6 @@
 """Migration, publishing and the full refresh, into a folder and into a database."""
 
+import re
 import uuid
 from collections import Counter
 
@@ -20,20 +21,23 @@ from tests.support import (
     prescription,
     read_table,
     rows_of,
+    rows_read,
     run_sql,
+    scanning,
     sql_of,
     write_tables,
 )
 from wardlake.operators.integrity import REPEAT_REASON, split_valid
 from wardlake.operators.reconcile import compare_by_day
 from wardlake.operators.records import all_rows, for_bulk_load, summary_rows
-from wardlake.plans import migration, trials
+from wardlake.plans import trials
 from wardlake.plans.ingest import ingest
 from wardlake.plans.migration import (
     MIGRATION_REPORT,
     SET_ASIDE,
     MigrationError,
     Outcome,
+    admissible,
     catch_up,
     count_rows,
     fit_for_keys,
@@ -43,8 +47,10 @@ from wardlake.plans.migration import (
     migration_status,
 )
 from wardlake.plans.publish import publish
-from wardlake.plans.refresh import refresh
+from wardlake.plans.refresh import TALLIES, carry_over, refresh
+from wardlake.plans.upkeep import compact
 from wardlake.reports.inventory import target_status
+from wardlake.session import checkpoint
 from wardlake.sources.bundle_sources import FolderSource, RecordedSource
 from wardlake.sources.database import Database
 from wardlake.sources.store import Store
@@ -158,7 +164,7 @@ def test_a_migration_that_stopped_inside_any_table_is_finished(sound, target, ta
 def test_a_target_that_loses_rows_gets_no_summaries_and_is_not_skipped(sound, folder, monkeypatch):
     append = folder.append
     with monkeypatch.context() as patch, pytest.raises(MigrationError):
-        patch.setattr(folder, "append", lambda table, rows: append(table, rows.limit(2)))
+        patch.setattr(folder, "append", lambda table, rows: append(table, checkpoint(rows).limit(2)))
         migrate(sound, folder, RUN_TIME)
     assert not any(map(folder.has_rows, SUMMARY_TABLES))
     assert not is_migrated(folder)
@@ -317,20 +323,63 @@ def test_a_refreshed_target_equals_a_first_migration_of_the_grown_store(spark, d
     assert_same_rows(trials.refresh_filled_target(spark, data), expected)
 
 
-def test_a_refresh_compares_only_new_days_and_those_of_adopted_orphans(spark, target, tmp_path, monkeypatch):
-    old = [(1, "a", "Gout", day(0)), (2, "late", "Orphaned", day(3)), (3, "never", "Orphaned", day(4))]
-    tables = {PATIENTS: [("a", "male", day(0))], CONDITIONS: old, MEDICATIONS: old[:1], LEDGER: [("a.json", day(0))]}
-    source, store = FolderSource(spark, str(tmp_path)), Store(spark, write_tables(tmp_path / "store", tables))
-    refresh(source, store, target, day(8))
-
-    compared, missing_rows = set(), migration.missing_rows
+def test_a_migration_counts_its_rows_while_it_writes_them(spark, sound, folder):
+    with scanning(spark) as n_read:
+        migrate(sound, folder, RUN_TIME)
+    from_source = Counter({paths: n_rows for paths, n_rows in n_read.items() if folder.path not in paths})
+    assert rows_read(from_source, LEDGER) == sound[LEDGER].count()
+    assert_same_rows(folder.read(MIGRATION_REPORT), [(name, n, n) for name, n in count_rows(sound).items()])
 
-    def note_times(wanted, present):
-        compared.update(row[-1] for rows in (wanted, present) for row in rows_of(rows))
-        return missing_rows(wanted, present)
 
-    monkeypatch.setattr(migration, "missing_rows", note_times)
-    (tmp_path / "late.json").write_bytes(bundle(patient("late")))
-    refresh(source, store, target, day(9))
-    assert compared == {day(3), day(9)}
-    assert_same_rows(target.read(CONDITIONS), old[:2])
+@pytest.fixture
+def growing(spark, tmp_path):
+    """A small store with orphans, and a function that appends a batch of rows to it."""
+    facts = [("a", "Gout", day(0))] * 50 + [(owner, "Two\nlines", day(3)) for owner in ("late", "late", "never", None)]
+    facts = [(number, *fact) for number, fact in enumerate(facts)]
+    tables = {PATIENTS: [("a", "male", day(0)), ("", "male", day(0))], CONDITIONS: facts, MEDICATIONS: facts[:1]}
+    store = Store(spark, write_tables(tmp_path / "store", tables | {LEDGER: [("a.json", day(0))]}))
+
+    def append(rows):
+        with store.batch() as batch:
+            for table, added in Store(spark, write_tables(tmp_path / uuid.uuid4().hex, rows)).read_all(rows).items():
+                batch.append(table, added)
+
+    return store, append
+
+
+def assert_as_if_filled_afresh(target, store):
+    kept, set_aside = admissible(store.read_all(STORED_TABLES), target)
+    assert_holds(target, for_bulk_load(kept))
+    assert_same_rows(target.read(SET_ASIDE), rows_of(set_aside))
+    counts = Counter((row[0], row[2]) for row in rows_of(all_rows(kept)) if row[0] != LEDGER.name)
+    assert_same_rows(target.read(TALLIES), [(*key, n) for key, n in counts.items()])
+
+
+def test_a_routine_refresh_reads_no_seen_fact_and_takes_back_adopted_orphans(spark, growing, target):
+    store, append = growing
+    assert carry_over(store, target, day(8))
+    patients = [("late", None, day(9)), ("a", "female", day(9)), (None, "male", day(9))]
+    facts = [(60, "a", "Gout", day(0)), (61, "late", "Gout", day(9)), (62, "", "Gout", day(9)), (63, "x", "X", day(9))]
+    append({PATIENTS: patients, CONDITIONS: facts, LEDGER: [("a.json", day(9)), ("b.json", day(9))]})
+    with scanning(spark) as n_read:
+        assert not carry_over(store, target, day(9))
+    assert rows_read(n_read, CONDITIONS) > 0
+    assert not [paths for paths in n_read if re.search("(conditions|medications|processed_files).parquet", paths)]
+    assert_as_if_filled_afresh(target, store)
+    assert_same_rows(target.read(SUMMARY_OF[CONDITIONS]), [("Gout", 52, day(8)), ("Two\nlines", 2, day(9))])
+
+
+def test_a_refresh_doubles_nothing_after_a_stop_a_catch_up_or_a_compaction(growing, folder):
+    def stop():
+        with dying_after(LEDGER):
+            carry_over(store, folder, RUN_TIME)
+
+    store, append = growing
+    carry_over(store, folder, RUN_TIME)
+    interferences = stop, lambda: catch_up(store.read_all(STORED_TABLES), folder), lambda: compact(store)
+    for number, interfere in enumerate(interferences):
+        append({CONDITIONS: [(60 + number, "a", "Gout", day(0))]})
+        interfere()
+        carry_over(store, folder, RUN_TIME)
+        assert folder.count(CONDITIONS) == 51 + number
+    assert_as_if_filled_afresh(folder, store)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import bulk_safe
-from wardlake.operators.keyed import first_per_key, lookup, top_per_group, union_all
+from wardlake.operators.keyed import first_per_key, lookup, mentioned_by, top_per_group, union_all
 from wardlake.operators.merge import surplus
 from wardlake.operators.records import Records, all_rows, rows_per_patient
 from wardlake.session import literal_rows, scratch_table
@@ -92,8 +92,30 @@ def split_valid(records: Records) -> tuple[Records, DataFrame]:
             flagged = scratch_table(lookup(records[table], unusable_ids, ["patient_id"]))
         kept[table] = flagged.where("is_unusable IS NULL").drop("is_unusable")
         others[table] = flagged.where("is_unusable")
-    reason = f"if(item != '', '{ORPHAN_REASON}', '{INVALID_ID_REASON}') AS reason"
-    return kept, all_rows(others).selectExpr("*", reason)
+    return kept, _with_reason(all_rows(others))
+
+
+def split_arrivals(arrived: Records, patients: DataFrame, set_aside: DataFrame) -> tuple[Records, DataFrame]:
+    """Carry :func:`split_valid` forward over newly appended rows, given all ``patients`` and its earlier other rows.
+
+    Returns the rows that pass from now on, among them earlier orphans whose patient has arrived, and all the others.
+    No earlier fact is read, and of the patients only those that a new fact names and no new patient is.
+    """
+    newcomers = arrived[PATIENTS].where(f"NOT {INVALID_ID}")
+    new_facts = all_rows({table: arrived[table] for table in FACT_TABLES})
+    named = new_facts.selectExpr("item AS patient_id").where(f"NOT {INVALID_ID}").distinct()
+    stored = mentioned_by(patients, scratch_table(named.join(newcomers, "patient_id", "left_anti")), "patient_id")
+    known = stored.unionByName(newcomers).selectExpr("patient_id AS item", "true AS is_known").distinct()
+
+    is_fact = F.col("table_name").isin([table.name for table in FACT_TABLES])
+    facts = scratch_table(lookup(new_facts.unionByName(set_aside.where(is_fact).drop("reason")), known, ["item"]))
+    kept = {**arrived, PATIENTS: newcomers}
+    for table in FACT_TABLES:
+        passing = facts.where("is_known").where(F.col("table_name") == table.name)
+        kept[table] = passing.select("item", "detail", "ingested_at").toDF(*table.value_columns)
+    invalid = all_rows({PATIENTS: arrived[PATIENTS].where(INVALID_ID)})
+    others = facts.where("is_known IS NULL").drop("is_known").unionByName(invalid)
+    return kept, _with_reason(others).unionByName(set_aside.where(~is_fact))
 
 
 def split_repeats(records: Records, for_bulk_load: bool) -> tuple[Records, DataFrame]:
@@ -102,8 +124,12 @@ def split_repeats(records: Records, for_bulk_load: bool) -> tuple[Records, DataF
     Null is a key like any other. With ``for_bulk_load``, keys that a bulk load makes equal count as one.
     """
     kept, others = dict(records), {}
-    for table in (PATIENTS, LEDGER):
+    for table in (table for table in (PATIENTS, LEDGER) if table in records):
         keyed = records[table].withColumn("key", bulk_safe(table.key) if for_bulk_load else F.col(table.key))
         kept[table] = scratch_table(first_per_key(keyed, ["key"], table.columns[::-1]).drop("key"))
         others[table] = surplus(records[table], kept[table])
     return kept, all_rows(others).withColumn("reason", F.lit(REPEAT_REASON))
+
+
+def _with_reason(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"if(item != '', '{ORPHAN_REASON}', '{INVALID_ID_REASON}') AS reason")

@@ -1,20 +1,31 @@
-"""The whole flow behind one call."""
+"""The whole flow behind one call, at a cost that follows what is new.
+
+Beside its tables, a target keeps how far it has been offered the store's, the rows that were set aside, and the count
+of every text and gender. A routine run reads just those and the store's unseen rows. The ids of unseen facts are looked
+up by key, and an orphan whose patient has now arrived is taken back from the set-aside rows, copied and counted.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from wardlake.operators.keyed import having_key_in, union_all
-from wardlake.operators.merge import load_days
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlake.functions.text import bulk_safe
+from wardlake.operators.integrity import REPEAT_REASON, split_arrivals, split_repeats
+from wardlake.operators.keyed import lookup, mentioned_by, union_all
+from wardlake.operators.records import Records, all_rows
 from wardlake.plans.ingest import IngestReport, ingest
-from wardlake.plans.migration import SET_ASIDE, Outcome, admissible, copy_missing, migrate
-from wardlake.plans.publish import Target, updated_summaries
-from wardlake.session import literal_rows
+from wardlake.plans.migration import OFFERED, SET_ASIDE, admissible, append_rows, copy_missing, fill, is_migrated
+from wardlake.plans.publish import Target, merged_summaries
+from wardlake.session import literal_rows, scratch_table
 from wardlake.sources.bundle_sources import BundleSource
+from wardlake.sources.database import Database
 from wardlake.sources.store import Store, scan
-from wardlake.tables import PATIENTS, STORED_TABLES, TARGET_TABLES, Table
+from wardlake.tables import CLINICAL_TABLES, LEDGER, PATIENTS, STORED_TABLES, TARGET_TABLES, Table
 
-# The folders of the store whose rows the target has been offered.
-OFFERED = Table("offered_locations", "location STRING")
+# How many of the kept rows have each gender and text, as the store spells it.
+TALLIES = Table("tallies", "table_name STRING, detail STRING, count BIGINT")
 
 
 @dataclass(frozen=True)
@@ -28,29 +39,72 @@ class RefreshReport:
 def refresh(source: BundleSource, store: Store, target: Target, run_time: datetime) -> RefreshReport:
     """Load the pending files, copy the valid rows to the target and publish the summaries there.
 
-    A filled target is compared with the store only on the days that batches it has not seen can have changed.
     A stage that fails raises and so stops the later ones. Running again finishes the work, and changes
     nothing once it is done.
     """
     loaded = ingest(source, store, run_time)
-    records = store.read_all(STORED_TABLES)
-    locations = [(location,) for table in STORED_TABLES for location in store.locations(table)]
-    versions = {OFFERED: literal_rows(store.spark, locations, OFFERED.schema)}
-    outcome = migrate(records, target, run_time, set_aside_invalid=True)
-    if outcome is Outcome.SKIPPED:
-        kept, set_aside = admissible(records, target)
+    return RefreshReport(loaded, first_migration=carry_over(store, target, run_time))
+
+
+def carry_over(store: Store, target: Target, run_time: datetime) -> bool:
+    """Bring a target's tables, set-aside rows and summaries up to date. Returns whether it had to be filled first.
+
+    All rows are compared only if the target cannot tell what it has seen: after a run that stopped, after another
+    job has added to it, and after the store's tables were rewritten.
+    """
+    unseen, versions = _unseen(store, target), {}
+    is_first = unseen is None and not is_migrated(target)
+    if unseen is None:
+        kept, set_aside = admissible(store.read_all(STORED_TABLES), target)
+        counted = [_counts(kept)]
         target.create_tables(TARGET_TABLES)
-        copy_missing(kept, target, _changed_days(store, target))
-        versions |= {SET_ASIDE: set_aside, **updated_summaries(kept, target, run_time)}
-    target.replace(versions)
-    return RefreshReport(loaded, first_migration=outcome is Outcome.MIGRATED)
-
-
-def _changed_days(store: Store, target: Target) -> list[int] | None:
-    """The days of the unseen rows, and of old facts whose patient is among those. None if the target cannot tell."""
-    if not target.has_rows(OFFERED):
-        return None
-    seen = {row.location for row in target.read(OFFERED).collect()}
-    unseen = {table: scan(store.spark, table, set(store.locations(table)) - seen) for table in STORED_TABLES}
-    adopted = having_key_in(target.read(SET_ASIDE), unseen[PATIENTS].selectExpr("patient_id AS item"), "item")
-    return load_days(union_all(rows.select("ingested_at") for rows in [*unseen.values(), adopted]))
+        if is_first:
+            versions = fill(kept, target)
+        else:
+            copy_missing(kept, target)
+    else:
+        kept, set_aside = _admit(unseen, store, target)
+        counted = [_counts(kept), target.read(TALLIES)]
+        append_rows(kept, target)
+
+    tallies = scratch_table(union_all(counted).groupBy("table_name", "detail").agg(F.expr("sum(count) AS count")))
+    counts = {
+        table: tallies.where(F.col("table_name") == table.name).selectExpr(f"detail AS {table.detail}", "count")
+        for table in CLINICAL_TABLES
+    }
+    newest = [(table.name, store.locations(table)[0]) for table in STORED_TABLES]
+    versions |= {OFFERED: literal_rows(store.spark, newest, OFFERED.schema), SET_ASIDE: set_aside, TALLIES: tallies}
+    target.replace(versions | merged_summaries(counts, target, run_time))
+    return is_first
+
+
+def _unseen(store: Store, target: Target) -> Records | None:
+    """The rows appended since the target was last brought up to date, or None if it cannot tell."""
+    offered = dict(target.read(OFFERED).collect()) if target.exists(OFFERED) else {}
+    unseen = {}
+    for table in STORED_TABLES:
+        locations = store.locations(table)
+        if offered.get(table.name) not in locations:
+            return None
+        unseen[table] = scan(store.spark, table, locations[: locations.index(offered[table.name])])
+    return unseen
+
+
+def _admit(unseen: Records, store: Store, target: Target) -> tuple[Records, DataFrame]:
+    """The rows to add to the target, and all that are set aside from now on."""
+    kept, set_aside = split_arrivals(unseen, store.read(PATIENTS), target.read(SET_ASIDE))
+    if not isinstance(target, Database):
+        return kept, set_aside
+    kept, repeats = split_repeats(kept, for_bulk_load=True)
+    taken = {}
+    for table in (PATIENTS, LEDGER):
+        keyed = kept[table].withColumn("key", bulk_safe(table.key))
+        present = target.read(table).selectExpr(f"{table.key} AS key", "true AS is_taken")
+        present = mentioned_by(present, keyed, "key").union(present.where("key IS NULL"))
+        flagged = scratch_table(lookup(keyed, present.distinct(), ["key"]))
+        kept[table], taken[table] = flagged.where("is_taken IS NULL"), flagged.where("is_taken")
+    return kept, union_all([set_aside, repeats, all_rows(taken).withColumn("reason", F.lit(REPEAT_REASON))])
+
+
+def _counts(records: Records) -> DataFrame:
+    return all_rows({table: records[table] for table in CLINICAL_TABLES}).withColumn("count", F.lit(1))

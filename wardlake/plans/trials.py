@@ -18,7 +18,7 @@ from wardlake.operators.records import all_facts, all_rows, for_bulk_load, row_c
 from wardlake.plans.ingest import ingest, load_by_day, load_deliveries
 from wardlake.plans.migration import count_rows, count_target_rows, migrate
 from wardlake.plans.publish import publish
-from wardlake.plans.refresh import refresh
+from wardlake.plans.refresh import carry_over, refresh
 from wardlake.plans.transfer import import_exports
 from wardlake.session import literal_rows, run_together, work_folder
 from wardlake.sources.bundle_sources import RecordedSource
@@ -129,7 +129,7 @@ def refresh_filled_target(
     """
     original = Store(spark, path)
     target = original.branch(SUMMARY_TABLES)
-    migrate(original.read_all(STORED_TABLES), target, migrated_at, set_aside_invalid=True)
+    carry_over(original, target, migrated_at)
     refresh(RecordedSource(original), original.branch(), target, run_time)
     summaries = summary_rows(target.read_all(SUMMARY_TABLES)).withColumnRenamed("label", "item")
     rows = union_all([all_rows(target.read_all(STORED_TABLES)), summaries])
