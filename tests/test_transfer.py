@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -11,8 +12,17 @@ import pytest
 from tests.support import assert_same_rows, day, dying_after, numbered, read_table, rows_of, write_tables
 from wardlake.operators.records import all_rows
 from wardlake.plans import trials
-from wardlake.plans.transfer import EXPORT_LOG, TRANSFER_LOG, export_csv, import_csv, import_exports, load_csv
+from wardlake.plans.transfer import (
+    EXPORT_LOG,
+    TRANSFER_LOG,
+    export_csv,
+    folder_export,
+    import_csv,
+    import_exports,
+    load_csv,
+)
 from wardlake.reports.inventory import sanitize_for_export, scan_table
+from wardlake.sources import csv_pieces
 from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, EXPORTS, LEDGER, PATIENTS, STORED_TABLES, TRANSFERS
 
@@ -130,7 +140,8 @@ def test_the_sample_exports_are_imported(spark, sample_data):
     assert_same_rows(trials.import_csv(spark, folder), imported_by_hand(folder))
 
 
-def test_an_export_arrives_wholly_or_not_at_all_and_only_once(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [3, csv_pieces.PIECE_BYTES])
+def test_an_export_arrives_wholly_or_not_at_all_and_only_once(spark, tmp_path, piece_bytes):
     sound = [
         (2, "patients", 'h\nnew,second,\nstored,other,\n,a,\n,b,\n"","",2024-01-01 00:00:00'),
         (1, "patients", "h\rnew,first,\r"),
@@ -145,9 +156,9 @@ def test_an_export_arrives_wholly_or_not_at_all_and_only_once(spark, tmp_path):
     write_tables(tmp_path, {**stored, CONDITIONS: [(7, "stored", "Gout", day(0))], EXPORTS: files})
     before, store = Store(spark, tmp_path), Store(spark, tmp_path)
     with dying_after(CONDITIONS):
-        import_exports(store.read(EXPORTS), store)
+        import_exports(store.read(EXPORTS), store, piece_bytes)
     for _ in range(2):
-        import_exports(store.read(EXPORTS), store)
+        import_exports(store.read(EXPORTS), store, piece_bytes)
 
     expected = [("patients", "new", "first", None), ("patients", "", "", day(0))]
     expected += [("patients", None, gender, None) for gender in "ab"]
@@ -157,3 +168,39 @@ def test_an_export_arrives_wholly_or_not_at_all_and_only_once(spark, tmp_path):
     assert_same_rows(store.read(CONDITIONS).select("id"), [(7,), (8,), (9,)])
     failed = store.read(EXPORT_LOG).where("reason > ''").drop("reason").distinct()
     assert_same_rows(failed, [(n, n + 2) for n in range(3, 9)])
+
+
+def tricky_file(n_records):
+    """Made-up records whose quoted stretches look like records themselves."""
+    chance = random.Random(n_records)
+    texts = ["Goût", '"a,b"', '"\r\np,x,\n"', '""', 'cut 2" x\r 3"', '"say ""no"""', '"' + "p,long,\n" * 40 + '"']
+    ends = ["\n", "\r\n", "\r"]
+    return '"a\nheader"\n' + "".join(f"p{n},{chance.choice(texts)},{chance.choice(ends)}" for n in range(n_records))
+
+
+def test_a_file_with_quoted_line_breaks_is_parsed_by_several_tasks_and_keeps_its_order(spark, tmp_path):
+    content = tricky_file(2000)
+    (tmp_path / "conditions-1.csv").write_bytes(content.encode())
+    (tmp_path / "patients.csv").touch()
+    files, store = folder_export(spark, str(tmp_path), 1), Store(spark, tmp_path / "store")
+    assert len(csv_pieces.parse_in_pieces(files, 101).inputFiles()) > 1
+    import_exports(files, store, piece_bytes=101)
+    assert_same_rows(store.read(CONDITIONS), numbered(foreign_records("conditions", content)))
+
+
+def test_a_fault_in_any_piece_fails_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MAX_PIECE_BYTES", 5000)
+    # Deliberately broken records.
+    faults = {
+        "invalid time": b"p,x,never\n",
+        "not UTF-8": b"p,\xff,\n",
+        "record too long": b'p,"' + b"x\n" * 3000 + b'",\n',
+        "unclosed quote": b'p,"x,\n',
+        "wrong number of fields": b"p,x,\n\n",
+    }
+    for reason, record in faults.items():
+        (tmp_path / f"conditions-{reason}.csv").write_bytes(tricky_file(200).encode() + record + b"p,x,\n" * 200)
+    files, store = folder_export(spark, str(tmp_path), 0), Store(spark, tmp_path / "store")
+    import_exports(files.withColumn("export_id", files.file_id), store, piece_bytes=500)
+    assert_same_rows(store.read(EXPORT_LOG).drop("export_id"), numbered((reason,) for reason in faults))
+    assert not store.has_rows(CONDITIONS)

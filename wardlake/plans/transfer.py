@@ -11,6 +11,9 @@ from wardlake.operators.numbering import in_order, number_rows
 from wardlake.operators.records import all_rows, for_bulk_load
 from wardlake.session import checkpoint, run_together, scratch_table, work_folder
 from wardlake.sources.csv_files import parse_files, read_csv, read_lines, write_csv
+from wardlake.sources.csv_pieces import PIECE_BYTES, parse_in_pieces
+from wardlake.sources.fetch import list_folder
+from wardlake.sources.folders import Folder
 from wardlake.sources.store import Batch, Store
 from wardlake.tables import STORED_TABLES, TRANSFERS, FactTable, StoredTable, Table
 
@@ -20,6 +23,8 @@ TRANSFER_LOG = Table("transfer_log", "transfer_id BIGINT, table_name STRING, rea
 # One row per attempt to import an export. File and reason are null if it was imported, else those of its first fault.
 EXPORT_LOG = Table("export_log", "export_id BIGINT, bad_file_id BIGINT, reason STRING")
 
+PIECE_ORDER = ("export_id", "file_id", "start")
+
 # The stored tables with one more column, which says where a bulk-loaded row came from.
 TRACED_TABLES = tuple(replace(table, schema=f"{table.schema}, transfer_id BIGINT") for table in STORED_TABLES)
 
@@ -82,25 +87,40 @@ def load_transfers(files: DataFrame, store: Store) -> None:
         run_together(store.spark, [*appends, partial(batch.append, TRANSFER_LOG, parsed)])
 
 
-def import_exports(files: DataFrame, store: Store) -> None:
+def folder_export(spark: SparkSession, path: str, export_id: int) -> DataFrame:
+    """The CSV files in a folder as one export, in order of name. Up to a dot or hyphen, that is the table's."""
+    url = Folder(spark, path).url
+    listed = scratch_table(list_folder(spark, url).where("type = 'file' AND endswith(name, '.csv')"))
+    return number_rows(in_order(listed, "name"), first_id=1).select(
+        F.lit(export_id).cast("bigint").alias("export_id"),
+        F.col("id").alias("file_id"),
+        F.regexp_extract("name", "^[^.-]*", 0).alias("table_name"),
+        F.concat(F.lit(f"{url}/"), "name").alias("url"),
+        "size",
+    )
+
+
+def import_exports(files: DataFrame, store: Store, piece_bytes: int = PIECE_BYTES) -> None:
     """Append other stores' exports from ``export_files``, by export, file and record, all in one batch.
 
     An export with any bad file adds nothing, and is logged with that file and the reason. Of the others all facts
     are appended, under new ids, and patients and ledger rows unless their non-null key is stored or came before.
     An export that was imported earlier is passed over, and a failed one is tried again.
+
+    The files may also be a :func:`folder_export`. Either way, one of over ``piece_bytes`` is parsed by several tasks.
     """
     store.create_tables([*STORED_TABLES, EXPORT_LOG])
-    parsed = scratch_table(parse_files(files, foreign=True))
+    parsed = parse_in_pieces(files, piece_bytes)
     first_fault = F.expr("min(struct(file_id AS bad_file_id, reason)) FILTER (WHERE reason IS NOT NULL) AS fault")
     verdicts = parsed.groupBy("export_id").agg(first_fault).select("export_id", "fault.*")
     verdicts = scratch_table(verdicts.join(store.read(EXPORT_LOG).where("reason IS NULL"), "export_id", "left_anti"))
     accepted = broadcast_if_small(verdicts.where("reason IS NULL").select("export_id"))
-    sound = in_order(parsed.join(accepted, "export_id", "left_semi"), "export_id", "file_id")
+    sound = in_order(parsed.join(accepted, "export_id", "left_semi"), *PIECE_ORDER)
     with store.batch() as batch:
 
         def append(table: StoredTable) -> None:
             listed = sound.where(F.col("table_name") == table.name).selectExpr("*", "posexplode(records)")
-            rows = _named_for(table, listed.select("export_id", "file_id", "pos", "col.*"))
+            rows = _named_for(table, listed.select(*PIECE_ORDER, "pos", "col.*"))
             _append_numbered(batch, table, rows if isinstance(table, FactTable) else _with_new_keys(rows, table, store))
 
         appends = [partial(append, table) for table in STORED_TABLES]
@@ -109,7 +129,7 @@ def import_exports(files: DataFrame, store: Store) -> None:
 
 def _with_new_keys(rows: DataFrame, table: StoredTable, store: Store) -> DataFrame:
     """A null key equals no other, so all rows without one count as new."""
-    first = first_per_key(rows.where(F.isnotnull(table.key)), [table.key], ["export_id", "file_id", "pos"])
+    first = first_per_key(rows.where(F.isnotnull(table.key)), [table.key], [*PIECE_ORDER, "pos"])
     stored = mentioned_by(store.read(table), rows, table.key)
     return first.join(stored, table.key, "left_anti").unionByName(rows.where(F.isnull(table.key)))
 

@@ -79,6 +79,7 @@ def parse_files(files: DataFrame, foreign: bool = False) -> DataFrame:
             "transform(typed, r -> struct(r.item, r.detail, r.ingested_at)) AS records",
             rf"""CASE
                 WHEN width IS NULL THEN 'unknown table'
+                WHEN NOT is_valid_utf8(content) THEN 'not UTF-8'
                 WHEN {not foreign} AND contains(substring_index(content, '\r\n', 1), '\n')
                     THEN 'line ends are not CRLF'
                 WHEN NOT quotes_close THEN 'unclosed quote'
