@@ -49,6 +49,20 @@ def test_watch_compact_merge_and_status(run, tmp_path):
     assert "patient_id" in run("status", database)
 
 
+def test_import_look_up_hand_over_and_erase(run, tmp_path):
+    (tmp_path / "patients.csv").write_text("h\na,female,\nb,male,\n")
+    (tmp_path / "conditions.csv").write_text("h\na,Gout,\nb,Gout,\nnobody,Gout,\n")
+    store = tmp_path / "store"
+    run("import-files", store, tmp_path, "--export-id", 1)
+    run("arrange", store)
+    run("bucket", store)
+    answers = map(json.loads, run("look-up", store, "--patient", "a", "--file", "a.json").splitlines())
+    assert sorted(answer.get("detail", "") for answer in answers) == ["", "", "Gout", "female"]
+    assert "'conditions': 1" in run("export-bundles", store, tmp_path / "bundles")
+    assert "/buckets/" in run("erase", store, tmp_path / "summaries", "--patient", "a")
+    assert json.loads(run("drill-down", store, "condition", "Gout"))["labels"] == ["male"]
+
+
 def test_a_model_is_told_where_to_split(run, awkward_data, tmp_path, capsys, caplog):
     with pytest.raises(SystemExit):
         main(["job", "estimate_missing_gender", awkward_data, str(tmp_path)])
