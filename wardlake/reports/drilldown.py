@@ -3,9 +3,10 @@
 The text asked for is compared exactly with the stored, cleaned texts; it is not cleaned itself. Where it is
 optional, the default is the most frequent one, the chart's first bar.
 
-Where the store has a current bucketed copy (:mod:`~wardlake.sources.buckets`), cohorts are joined from that.
+Where the store has a bucketed copy (:mod:`~wardlake.sources.buckets`), cohorts are joined from that.
 """
 
+from functools import partial
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,10 @@ def gender_by_medication(spark: SparkSession, path: str, text: str | None = None
 
 
 def _cohort(store: Store, table: FactTable, text: str | None) -> DataFrame:
+    having_text = partial(_having, store=store, table=table, text=text)
     if buckets := current_buckets(store):
-        of_kind = buckets.memberships.where(F.col("kind") == table.kind).withColumnRenamed("fact_text", table.detail)
-        return buckets.cohort(_having(of_kind, store, table, text))
-    return cohort(store.read(PATIENTS), _having(store.read(table), store, table, text))
+        return buckets.cohort(table, having_text)
+    return cohort(store.read(PATIENTS), having_text(store.read(table)))
 
 
 def _having(rows: DataFrame, store: Store, table: FactTable, text: str | None) -> DataFrame:

@@ -4,66 +4,85 @@
 with very many of them, such as a placeholder id, is cut into *pieces* by text, which fall into different buckets; in
 ``patients`` each piece has a copy of the patient's rows. A text lies in just one piece, so no one is counted twice.
 
-The copy is named after the folders that it was made from. It is used for as long as those are the store's tables.
+The copy stays in use while loads append to the store: the patients whom those touch are left out of its join, and are
+looked up by key in the tables themselves. It is no longer used once a table has been rewritten.
 """
 
 import hashlib
+import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.cohorts import patient_texts
-from wardlake.operators.keyed import broadcast_if_small, lookup
-from wardlake.operators.records import all_facts
+from wardlake.operators.cohorts import cohort, gender_splits, patient_texts
+from wardlake.operators.keyed import broadcast_if_small, lookup, narrowing_to, union_all
+from wardlake.operators.records import Records, all_facts
 from wardlake.session import run_together, scratch_table
-from wardlake.sources.store import Store
-from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, PATIENTS, Table
+from wardlake.sources.store import Store, scan
+from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, PATIENTS, FactTable, Table
 
 BUCKETED_BY = ["patient_id", "piece"]
 PATIENT_PIECES = Table("patients", f"{PATIENTS.schema}, piece INT")
 MEMBERSHIPS = Table("memberships", "patient_id STRING, kind STRING, fact_text STRING, piece INT")
+BUCKETED_TABLES = (PATIENT_PIECES, MEMBERSHIPS)
 ROWS_PER_BUCKET, TEXTS_PER_PIECE = 10_000_000, 100_000
-N_BUCKETS_FILE = "n_buckets"
+# In a copy's folder: its number of buckets, and from how many of each table's oldest locations it was made.
+DESCRIPTION = "description.json"
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """The two tables, which Spark knows to be partitioned alike."""
+    """The two tables, which Spark knows to be partitioned alike, and all rows of the patients ``touched`` since."""
 
     patients: DataFrame
     memberships: DataFrame
+    touched: Records | None
 
-    def cohort(self, memberships: DataFrame) -> DataFrame:
-        """The patients' rows for some of the memberships, all of one kind and text."""
-        return self.patients.join(memberships, BUCKETED_BY, "left_semi").select(*PATIENTS.columns)
+    def cohort(self, table: FactTable, having_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of the patients with the one text to which ``having_text`` narrows rows of a fact table."""
+        of_kind = self.memberships.where(F.col("kind") == table.kind).withColumnRenamed("fact_text", table.detail)
+        parts = [self.patients.join(having_text(of_kind), BUCKETED_BY, "left_semi").select(*PATIENTS.columns)]
+        if self.touched:
+            parts.append(cohort(self.touched[PATIENTS], having_text(self.touched[table])))
+        return union_all(parts)
 
     def gender_splits(self) -> DataFrame:
         """``(kind, fact_text, gender, count)`` for the cohort of every text."""
-        return self.memberships.join(self.patients, BUCKETED_BY).groupBy("kind", "fact_text", "gender").count()
+        parts = [self.memberships.join(self.patients, BUCKETED_BY).withColumn("count", F.lit(1))]
+        if self.touched:
+            parts.append(gender_splits(self.touched[PATIENTS], all_facts(self.touched)))
+        return union_all(parts).groupBy("kind", "fact_text", "gender").agg(F.expr("sum(count) AS count"))
 
 
 def current_buckets(store: Store) -> Buckets | None:
-    """The bucketed copy of the store's tables as they are now, if one was made."""
-    name = _folder_name(store)
-    if not store.folder.exists(name):
+    """The latest bucketed copy, if the store's tables have at most been appended to since it was made."""
+    if not (usable := _usable_copy(store)):
         return None
-    n_buckets = int(store.folder.read_text(f"{name}/{N_BUCKETS_FILE}"))
-    read = partial(_read, store.spark, f"{store.path}/{name}", n_buckets)
-    return Buckets(read(PATIENT_PIECES), read(MEMBERSHIPS))
+    name, n_buckets, sizes = usable
+    patients, memberships = (_read(store.spark, f"{store.path}/{name}", n_buckets, table) for table in BUCKETED_TABLES)
+    later = {table: store.locations(table)[: -sizes[table.name]] for table in CLINICAL_TABLES}
+    if not any(later.values()):
+        return Buckets(patients, memberships, None)
+    ids = union_all(scan(store.spark, table, folders).select("patient_id") for table, folders in later.items())
+    narrow = narrowing_to(ids, "patient_id")
+    untouched = patients.join(broadcast_if_small(ids.distinct()), "patient_id", "left_anti")
+    return Buckets(untouched, memberships, {table: narrow(store.read(table)) for table in CLINICAL_TABLES})
 
 
 def write_buckets(store: Store, n_buckets: int | None = None, texts_per_piece: int = TEXTS_PER_PIECE) -> None:
-    """Make that copy, unless there is one. It appears whole or not at all. By default more rows get more buckets."""
-    spark, name, staged = store.spark, _folder_name(store), f"staging/{uuid.uuid4().hex}"
+    """Copy the tables as they are now, unless that is done, wholly or not at all. More rows get more buckets."""
+    sizes = {table.name: len(store.locations(table)) for table in CLINICAL_TABLES}
+    spark, name, staged = store.spark, _folder_name(store, sizes), f"staging/{uuid.uuid4().hex}"
     if store.folder.exists(name):
         return
     texts = scratch_table(patient_texts(all_facts(store.read_all(FACT_TABLES))))
     n_buckets = n_buckets or max(spark.sparkContext.defaultParallelism, texts.count() // ROWS_PER_BUCKET)
-    sizes = texts.groupBy("patient_id").agg(F.expr(f"int(ceil(count(*) / {texts_per_piece:d})) AS pieces"))
-    large = broadcast_if_small(scratch_table(sizes.where("pieces > 1")))
+    pieces = texts.groupBy("patient_id").agg(F.expr(f"int(ceil(count(*) / {texts_per_piece:d})) AS pieces"))
+    large = broadcast_if_small(scratch_table(pieces.where("pieces > 1")))
     patients = store.read(PATIENTS).where("patient_id IS NOT NULL")
 
     def write(table: Table, rows: DataFrame, piece: str, *order: str) -> None:
@@ -81,17 +100,28 @@ def write_buckets(store: Store, n_buckets: int | None = None, texts_per_piece: i
             partial(write, MEMBERSHIPS, texts, "int(pmod(xxhash64(fact_text), pieces))", "fact_text", "kind"),
         ],
     )
-    store.folder.write_text(f"{staged}/{N_BUCKETS_FILE}", str(n_buckets))
+    store.folder.write_text(f"{staged}/{DESCRIPTION}", json.dumps([n_buckets, sizes]))
     store.folder.rename(staged, name)
 
 
 def outdated_buckets(store: Store) -> list[str]:
     """The folders of copies that are no longer used."""
-    return [f"{store.path}/{name}" for name in store.folder.find("buckets/*") if name != _folder_name(store)]
+    used, *_ = _usable_copy(store) or [None]
+    return [f"{store.path}/{name}" for name in store.folder.find("buckets/*") if name != used]
 
 
-def _folder_name(store: Store) -> str:
-    locations = [location.removeprefix(store.path) for table in CLINICAL_TABLES for location in store.locations(table)]
+def _usable_copy(store: Store) -> tuple[str, int, dict[str, int]] | None:
+    """The folder and description of the copy that has the most of the present tables."""
+    described = ((name, store.folder.read_text(f"{name}/{DESCRIPTION}")) for name in store.folder.find("buckets/*"))
+    copies = ((name, *json.loads(description)) for name, description in described)
+    usable = (copy for copy in copies if copy[0] == _folder_name(store, copy[2]))
+    return max(usable, key=lambda copy: sum(copy[2].values()), default=None)
+
+
+def _folder_name(store: Store, sizes: dict[str, int]) -> str:
+    """A copy is named after the locations that it was made from."""
+    oldest = (location for table in CLINICAL_TABLES for location in store.locations(table)[-sizes[table.name] :])
+    locations = [location.removeprefix(store.path) for location in oldest]
     # Batches never change, but another process may add files to the tables that a store started with.
     plain = [f"{name} {store.folder.stamp(name)}" for name in (place[1:] for place in locations) if "/" not in name]
     return f"buckets/{_digest(*locations, *plain)}"
