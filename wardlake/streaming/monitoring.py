@@ -90,7 +90,7 @@ def stream_fetch_delay(spark: SparkSession, path: str, output: str | None = None
     def match(events: DataFrame, mark: str) -> None:
         reduced = scratch_table(events.groupBy("file_name", "arrived_at").agg(F.expr("min(listed_at) AS listed_at")))
         loaded = mentioned_by(source.read(LEDGER), reduced, "file_name")
-        earlier = history_of(store, FILE_EVENTS, reduced)
+        earlier = scratch_table(history_of(store, FILE_EVENTS, reduced))
         with store.batch(mark) as batch:
             new = batch.append(FILE_EVENTS, pending_files(reduced, loaded))
             DELAYS.update(batch, _delays(earlier.unionByName(new)))

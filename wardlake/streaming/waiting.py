@@ -55,13 +55,15 @@ def advance_horizon(batch: Batch, present: DataFrame, read_parts: DataFrame) ->
     """
     spark, known = batch.store.spark, FEED_PARTS.read(batch.store)
     listed = spark.createDataFrame(pa.table({"url": pa.array(present.inputFiles(), pa.string())}))
-    new = listed.select(part_name("url"), "url").join(union_all([known, read_parts]), "part", "left_anti")
+    listed = listed.select(part_name("url"), "url")
+    new = listed.join(union_all([known, read_parts]), "part", "left_anti")
     urls = [unquote(row.url) for row in new.select("url").collect()]
     keys = scan(spark, DELIVERIES, urls).select(part_name("_metadata.file_path"), _turn().alias("first_turn"))
     noted = union_all([keys, new.select("part"), read_parts]).groupBy("part")
     changes = checkpoint(noted.agg(F.expr("min(first_turn) AS first_turn")))
     FEED_PARTS.update(batch, changes)
-    horizon = known.join(changes, "part", "left_anti").unionByName(changes).selectExpr("min(first_turn)").first()[0]
+    still_there = known.join(listed, "part", "left_semi").join(changes, "part", "left_anti")
+    horizon = still_there.unionByName(changes).selectExpr("min(first_turn)").first()[0]
     return horizon and tuple(horizon)
 
 
