@@ -47,7 +47,7 @@ def plan_of(capsys):
 )
 def test_extraction_parses_in_one_scan_and_sends_python_only_what_the_jvm_refuses(spark, large, plan_of, query):
     plan = plan_of(query(spark, large))
-    assert re.findall(r"parseJson\(([a-zA-Z]+)", plan) == ["parts", "concat"]
+    assert re.findall(r"parseJson\(([a-zA-Z]+)", plan) == ["concat"] and plan.count("from_json") == 1
     [sent] = re.findall(r"ArrowEvalPython \[parse_refused\((.*?)\)#", plan)
     assert re.fullmatch(r"refused#\d+|if \(is_json#\d+\) null else content#\d+", sent)
     assert plan.count("FileScan") == 1 and "Exchange" not in plan

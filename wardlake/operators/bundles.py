@@ -64,9 +64,11 @@ def _parse_in_jvm(files: DataFrame) -> DataFrame:
 
 
 def _parse_refused(parsed: DataFrame) -> DataFrame:
+    """Only ``from_json`` lets a string be longer than usual, and only inside a struct."""
+    parts = f"""from_json(concat('{{"v":', parts, '}}'), 'v VARIANT', map('maxStringLen', '{2**31 - 1}')).v"""
     return parsed.withColumn("parts", readable_parts("refused")).selectExpr(
         "* EXCEPT (document, is_json, refused, parts)",
-        "if(is_json, document, try_parse_json(parts)) AS document",
+        f"if(is_json, document, {parts}) AS document",
         "is_json OR parts IS NOT NULL AS is_json",
     )
 
