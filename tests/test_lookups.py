@@ -2,7 +2,10 @@
 
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests import by_hand
@@ -78,6 +81,8 @@ def test_loading_one_file_reads_a_few_pages_and_its_rows_are_found_with_the_old_
         assert ingest(FolderSource(spark, str(tmp_path)), store, RUN_TIME).processed == 1
     for table in (LEDGER, PATIENTS):
         assert 0 < rows_read(n_read, table) <= 2 * ROWS_PER_PAGE
+    # The highest id comes as one row from each file's footer.
+    assert rows_read(n_read, CONDITIONS) == 4
 
     with scanning(spark) as n_read:
         found = rows_of(look_up(store, "8new.json", known).select("table_name", "found", "id", "detail"))
@@ -104,3 +109,15 @@ def test_arranged_files_hold_separate_ranges_and_share_a_hot_key(spark, large):
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
     assert ranges.count(("8", "8")) > 1
     assert store.count(CONDITIONS) == 400_000
+
+
+def test_the_next_id_comes_from_footers_or_else_from_the_rows(spark, tmp_path):
+    for name, has_statistics in (("sound footer", True), ("silent footer", False)):
+        (tmp_path / name).mkdir()
+        file = tmp_path / name / "conditions.parquet"
+        pq.write_table(pa.table({"id": range(1000)}), file, write_statistics=has_statistics)
+        if has_statistics:
+            # The rows are destroyed on purpose.
+            file.write_bytes(b"PAR1" + bytes(100) + file.read_bytes()[104:])
+        assert Store(spark, tmp_path / name).next_id(CONDITIONS) == 1000
+    assert SparkSession.active() is spark

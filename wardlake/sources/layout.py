@@ -6,10 +6,15 @@ keys spare it even the last two, for all but one file.
 """
 
 import math
+from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.sources.folders import escape_glob
 from wardlake.tables import Table
 
 FILE_BYTES = 128 << 20
@@ -45,3 +50,24 @@ def files_needed(scanned: DataFrame, file_bytes: int) -> int:
 def in_key_ranges(table: Table, scanned: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     """One partition per file to write, each a range of keys. A key with very many rows spreads over several."""
     return scanned.repartitionByRange(files_needed(scanned, file_bytes), table.looked_up_by, F.xxhash64(*table.columns))
+
+
+def highest_id(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """The highest ``id`` in some Parquet files and folders. Rows are read only if a footer does not tell."""
+
+    def ask(session: SparkSession) -> int | None:
+        return session.read.schema("id BIGINT").parquet(*map(escape_glob, paths)).selectExpr("max(id)").first()[0]
+
+    try:
+        return ask(_answering_from_footers(spark))
+    except (Py4JJavaError, PySparkException):
+        return ask(spark)
+
+
+@lru_cache(maxsize=1)
+def _answering_from_footers(spark: SparkSession) -> SparkSession:
+    """A session of its own, so that the caller's settings stay as they are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.session import run_together, work_folder
 from wardlake.sources.folders import Folder, escape_glob
-from wardlake.sources.layout import keyed_writer
+from wardlake.sources.layout import highest_id, keyed_writer
 from wardlake.tables import STORED_TABLES, FactTable, KeyedTable, Table
 
 # Opening a store lists at most this many batches, however long its history is.
@@ -72,7 +72,7 @@ class Store:
         locations, n_newest, highest = self.locations(table), 0, None
         while highest is None and n_newest < len(locations):
             n_newest = 4 * n_newest + 1
-            highest = scan(self.spark, table, locations[:n_newest]).selectExpr("max(id)").first()[0]
+            highest = highest_id(self.spark, locations[:n_newest])
         return (highest or 0) + 1
 
     def has_mark(self, label: str) -> bool:
