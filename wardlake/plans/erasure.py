@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +10,31 @@ from pyspark.sql import functions as F
 from wardlake.functions.times import TRIAL_TIME
 from wardlake.operators.keyed import broadcast_if_small, lookup, narrowing_to, union_all
 from wardlake.operators.records import Records, all_rows, identified_rows, summary_rows
-from wardlake.plans.ingest import LOAD_LOG
+from wardlake.plans.ingest import LOAD_LOG, raw_archive
 from wardlake.plans.lookups import Keys, as_keys
 from wardlake.plans.publish import Target, publish
 from wardlake.plans.upkeep import unused_folders
-from wardlake.session import scratch_table
+from wardlake.session import literal_rows, run_together, scratch_table
 from wardlake.sources.store import Store
-from wardlake.tables import CLINICAL_TABLES, STORED_TABLES, SUMMARY_TABLES, TARGET_TABLES
+from wardlake.tables import CLINICAL_TABLES, STORED_TABLES, SUMMARY_TABLES, TARGET_TABLES, Table
 
 TRIAL_CUT_OFF = datetime(2024, 4, 1, tzinfo=UTC)
 
+# The names of the files from which erased patients were loaded. The ledger keeps these names anyway.
+ERASED_FILES = Table("erased_files", "file_name STRING")
+
 
 @dataclass(frozen=True)
 class ErasureReport:
-    """The rows erased per table, and the folders that are no longer read but may still hold such rows."""
+    """The rows erased per table, and where traces of this and earlier erasures lie until you remove them.
+
+    ``to_remove`` are the folders that are no longer read. ``archived`` has ``(file_name, archive_file)`` for the raw
+    bundles of erased patients; those files also hold other bundles.
+    """
 
     erased: dict[str, int]
     to_remove: list[str]
+    archived: DataFrame
 
 
 def erase(
@@ -41,8 +50,7 @@ def erase(
     without an id stay, and so does the ledger, so no file is loaded again. The tables switch together, so a run that
     stops loses nothing. The summaries are then upserted from what remains, also by a run that finds nothing to erase.
 
-    The library deletes no file. Erasure is for good once the reported folders are removed, and with them any archived
-    bundles of these patients.
+    The library deletes no file. Erasure is for good once what the report lists is removed.
     """
     if patient_ids is None and cut_off is None:
         raise ValueError("Name the patients to erase, or a cut-off.")
@@ -51,17 +59,11 @@ def erase(
     totals = (f"coalesce(sum({table.name}), 0) AS {table.name}" for table in records)
     erased = doomed.selectExpr(*totals).first().asDict()
     if any(erased.values()):
-        ids = broadcast_if_small(doomed.selectExpr("patient_id", "true AS is_erased"))
-        versions = {table: lookup(rows, ids, ["patient_id"], "left_anti") for table, rows in records.items()}
-        versions = {table: rows for table, rows in versions.items() if erased[table.name]}
-        if store.exists(LOAD_LOG):
-            blanked = {column: F.expr(f"if(is_erased, NULL, {column})") for column in ("patient_id", "gender")}
-            versions[LOAD_LOG] = lookup(store.read(LOAD_LOG), ids, ["patient_id"]).withColumns(blanked)
-        store.replace(versions)
+        _rewrite_without(store, doomed, [table for table in records if erased[table.name]])
     remaining = store.read_all(CLINICAL_TABLES)
     is_same = isinstance(summaries, Store) and summaries.path == store.path
     publish(remaining, store if is_same else summaries, run_time)
-    return ErasureReport(erased, unused_folders(store))
+    return ErasureReport(erased, unused_folders(store), _archived(store))
 
 
 def erase_patients(
@@ -88,3 +90,23 @@ def _doomed(records: Records, patient_ids: Keys | None, cut_off: datetime | None
     by_id = all_rows(records).where("item IS NOT NULL").groupBy(F.col("item").alias("patient_id"))
     found = by_id.agg(F.expr("max(ingested_at) AS latest"), *sizes)
     return found if cut_off is None else found.where(F.col("latest") < cut_off)
+
+
+def _rewrite_without(store: Store, doomed: DataFrame, tables: list[Table]) -> None:
+    ids = broadcast_if_small(doomed.selectExpr("patient_id", "true AS is_erased"))
+    with store.batch() as batch:
+        versions = {table: lookup(store.read(table), ids, ["patient_id"], "left_anti") for table in tables}
+        if store.exists(LOAD_LOG):
+            logged = lookup(store.read(LOAD_LOG), ids, ["patient_id"])
+            blanked = {column: F.expr(f"if(is_erased, NULL, {column})") for column in ("patient_id", "gender")}
+            versions[LOAD_LOG] = logged.withColumns(blanked)
+            batch.append(ERASED_FILES, logged.where("is_erased"))
+        run_together(store.spark, [partial(batch.replace, *version) for version in versions.items()])
+
+
+def _archived(store: Store) -> DataFrame:
+    archive = raw_archive(store)
+    if not (store.exists(ERASED_FILES) and archive.folder.exists("")):
+        return literal_rows(store.spark, [], "file_name STRING, archive_file STRING")
+    kept = archive.read().selectExpr("file_name", "_metadata.file_path AS archive_file")
+    return kept.join(store.read(ERASED_FILES), "file_name", "left_semi").distinct()

@@ -151,6 +151,11 @@ def load_by_day(deliveries: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def raw_archive(store: Store) -> Archive:
+    """Where the runs into a store keep the bytes that they fetched."""
+    return Archive(store.spark, f"{store.path}/raw")
+
+
 def run_log(store: Store, *run_ids: str) -> DataFrame:
     """The rows that the given runs wrote into the load log."""
     return store.read(LOAD_LOG).where(F.col("run_id").isin(list(run_ids)))
@@ -180,8 +185,7 @@ def _list_pending(source: BundleSource, store: Store) -> DataFrame:
 
 
 def _load_pending(pending: DataFrame, source: BundleSource, store: Store, run_time: datetime) -> IngestReport:
-    archive = Archive(store.spark, f"{store.path}/raw")
-    fetched = archive.keep_run(source.deliver(pending, run_time), run_time).where("error IS NULL")
+    fetched = raw_archive(store).keep_run(source.deliver(pending, run_time), run_time).where("error IS NULL")
     run_id = load_deliveries(fetched, store, run_time)
     totals = run_totals(file_states(pending, run_log(store, run_id), pending.limit(0))).drop("listed")
     report = IngestReport(run_id, **totals.first().asDict())
