@@ -37,6 +37,11 @@ def model(table, labels):
     return train(table([*EXAMPLES, *EXAMPLES[:9], (None, "no id"), (601, None), (602, "")]), labels, TRAINING)
 
 
+@pytest.fixture(scope="module")
+def embeddings(model):
+    return np.concatenate([vectors for _, vectors in sorted(model.vectors(), key=lambda piece: piece[0].start)])
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_data):
     folder = sample_data / "sf0.1"
     truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
@@ -77,18 +82,18 @@ def test_a_stem_is_learned_from_two_texts_that_inflect_it_but_not_from_two_that_
     assert_same_rows(drop_toxic(new, learned).select("doc_id"), [(2,)])
 
 
-def test_a_score_is_the_softmax_of_the_averaged_embeddings(table, model):
+def test_a_score_is_the_softmax_of_the_averaged_embeddings(table, model, embeddings):
     text = f"{prose('new', 60)} grozzle"
     rows = [END, *buckets_of(*text.split())]
-    exact = ToxicityModel(*(numbers.astype(float) for numbers in (model.weights, model.embeddings, model.output)))
-    odds = np.exp(np.average(exact.embeddings[rows], axis=0, weights=exact.weights[rows]) @ exact.output)
+    exact = ToxicityModel(model.weights.astype(float), model.embeddings, model.output.astype(float))
+    odds = np.exp(np.average(embeddings[rows], axis=0, weights=exact.weights[rows]) @ exact.output)
     assert_same_rows(table([(1, text)]).select(exact.score("text")), [(odds[1] / odds.sum(),)])
 
 
-def test_every_n_gram_of_the_examples_has_a_vector_of_its_own(model):
+def test_every_n_gram_of_the_examples_has_a_vector_of_its_own(embeddings):
     rows = sorted(set(buckets_of(*EXAMPLES[0][1].split())))
-    unseen = model.embeddings[buckets_of("żżżżżżż")[-1]]
-    assert (model.embeddings[rows] != unseen).any(axis=1).mean() > 0.9
+    unseen = embeddings[buckets_of("żżżżżżż")[-1]]
+    assert (embeddings[rows] != unseen).any(axis=1).mean() > 0.9
 
 
 def test_hundreds_of_rare_insults_are_all_learned(table):

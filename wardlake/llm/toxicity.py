@@ -39,7 +39,7 @@ MIN_TELLING_WEIGHT = 0.02
 MAX_VOTES = 4
 VOTES = "bucket long, clean long, toxic long, clean_votes double, toxic_votes double"
 LEARNING_RATE = 0.3
-SCORING_BYTES, TRAINING_BYTES, NUMBERS_PER_BATCH = 2 << 20, 128 << 10, 1 << 20
+SCORING_BYTES, TRAINING_BYTES, ROWS_PER_PIECE = 2 << 20, 128 << 10, 1 << 18
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,18 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` and ``embeddings`` have a row for each hash bucket, and then the row ``END``."""
+    """There is a weight and an embedding for each hash bucket, and then for ``END``. The latter are a saved table."""
 
     weights: np.ndarray
-    embeddings: np.ndarray
+    embeddings: DataFrame
     output: np.ndarray
 
+    def vectors(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The embeddings, a few megabytes at a time, with their rows."""
+        for start, numbers in self.embeddings.toLocalIterator():
+            vectors = np.frombuffer(numbers, np.float32).reshape(-1, len(self.output))
+            yield slice(start, start + len(vectors)), vectors
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from the text alone. A table of 32 MB is broadcast.
 
@@ -75,7 +81,8 @@ class ToxicityModel:
         """
         # The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors.
         values = np.repeat(self.weights[:, np.newaxis], 2, axis=1)
-        values[:, 0] *= self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        for rows, vectors in self.vectors():
+            values[rows, 0] *= vectors @ (self.output[:, 1] - self.output[:, 0])
         table = SparkSession.active().sparkContext.broadcast(values)
 
         @F.arrow_udf("double")
@@ -150,10 +157,9 @@ def train(
     # With an empty, clean text there is always an example.
     examples = union_all([examples, literal_rows(docs.sparkSession, [("", 0)], "text STRING, toxic INT")])
     fitted = examples.repartition(1).sortWithinPartitions("id").mapInArrow(fit, "start long, numbers binary")
-    numbers = np.empty((END + 3, training.dimension), np.float32)
-    for start, piece in fitted.repartition(numbers.size // NUMBERS_PER_BATCH + 1).toLocalIterator():
-        numbers.reshape(-1)[start : start + NUMBERS_PER_BATCH] = np.frombuffer(piece, np.float32)
-    return ToxicityModel(weights, numbers[:-2], numbers[-2:].T)
+    fitted = scratch_table(fitted.repartition(BUCKETS // ROWS_PER_PIECE))
+    output = np.frombuffer(fitted.where("start IS NULL").collect()[0].numbers, np.float32).reshape(-1, 2)
+    return ToxicityModel(weights, fitted.where("start IS NOT NULL"), output)
 
 
 def drop_toxic(
@@ -205,19 +211,19 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit(
     weights: Broadcast, class_weights: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The whole table of embeddings and then the two output vectors, as consecutive single-precision numbers."""
+    """The table of embeddings in pieces, each with the row at which it starts, and without one the output layer."""
     examples = pa.Table.from_batches(batches)
     bags, labels = Bags(examples["text"].combine_chunks()), examples["toxic"].to_numpy()
     pa.default_memory_pool().release_unused()
     importance = np.maximum(class_weights, 1)[labels]
     objective = Objective(bags, weights.value, labels, importance / importance.mean(), training.decay)
     own, common, end, output = _minimise(objective, training)
-    table = np.empty((END + 3, training.dimension), np.float32)
-    np.outer(MIN_WEIGHT / weights.value[:END], common, out=table[:END])
+    table = np.outer(MIN_WEIGHT / weights.value, common)
     table[bags.buckets] += own
-    table[END:] = end, *output.T
-    for start in range(0, table.size, NUMBERS_PER_BATCH):
-        yield pa.record_batch({"start": [start], "numbers": [table.flat[start : start + NUMBERS_PER_BATCH].tobytes()]})
+    table[END] = end
+    pieces = {start: table[start : start + ROWS_PER_PIECE] for start in range(0, len(table), ROWS_PER_PIECE)}
+    for start, numbers in (pieces | {None: output}).items():
+        yield pa.record_batch({"start": pa.array([start], pa.int64()), "numbers": [numbers.tobytes()]})
 
 
 def _minimise(objective: Objective, training: Training) -> list[np.ndarray]:
