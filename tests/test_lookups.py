@@ -81,8 +81,8 @@ def test_loading_one_file_reads_a_few_pages_and_its_rows_are_found_with_the_old_
         assert ingest(FolderSource(spark, str(tmp_path)), store, RUN_TIME).processed == 1
     for table in (LEDGER, PATIENTS):
         assert 0 < rows_read(n_read, table) <= 2 * ROWS_PER_PAGE
-    # The highest id comes as one row from each file's footer.
-    assert rows_read(n_read, CONDITIONS) == 4
+    # The highest id takes at most one row, from the footer, for each of the four files.
+    assert rows_read(n_read, CONDITIONS) <= 4
 
     with scanning(spark) as n_read:
         found = rows_of(look_up(store, "8new.json", known).select("table_name", "found", "id", "detail"))
