@@ -173,8 +173,10 @@ def scanning(spark):
     # Adaptive execution would drop a scan from the plan afterwards, if nothing came of its rows.
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"}):
         yield n_read
+    deadline = time.monotonic() + 60
     for number in range(first, latest() + 1):
         while executions.execution(number).get().completionTime().isEmpty():
+            assert time.monotonic() < deadline, "Spark has not reported the end of a query."
             time.sleep(0.01)
         drawn = executions.planGraph(number).makeDotFile(executions.executionMetrics(number))
         for n_rows, paths in re.findall(r"Scan parquet.*?output rows: ([\d,]+).*?paths\)\[(.*?)\]", drawn):
