@@ -100,6 +100,17 @@ def test_bloom_filters_answer_for_absent_keys_without_reading_a_row(spark, large
     assert n_read and rows_read(n_read, LEDGER) == 0
 
 
+def test_many_names_that_begin_alike_read_only_their_stretch_of_the_ledger(spark, large):
+    store, n_names = large[0].branch([LEDGER]), 3 * keyed.MAX_PUSHED_KEYS
+    dated = spark.range(n_names).selectExpr("concat('2025-01-11_é%', id) AS file_name", "now() AS ingested_at", "id")
+    store.append(LEDGER, dated.where("id % 2 = 0"))
+    with scanning(spark) as n_read:
+        found = rows_of(keyed.mentioned_by(store.read(LEDGER), dated, "file_name").select("file_name"))
+    assert_same_rows(found, [(f"2025-01-11_é%{n}",) for n in range(0, n_names, 2)])
+    # Each of the four large files has one page within whose range the names would lie.
+    assert 0 < rows_read(n_read, LEDGER) <= len(found) + 4 * ROWS_PER_PAGE
+
+
 def test_arranged_files_hold_separate_ranges_and_share_a_hot_key(spark, large):
     store = large[0].branch([CONDITIONS])
     store.append(CONDITIONS, store.read(CONDITIONS).selectExpr("* EXCEPT (patient_id)", "'8' AS patient_id"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 # Up to this many keys, of this size together, are written into the filter of a scan.
 MAX_PUSHED_KEYS, MAX_PUSHED_BYTES = 1000, 256 << 10
+# Of more keys, the filter holds up to this many characters with which they all begin.
+MAX_PUSHED_PREFIX = 200
 # A key with more pairs of rows than this is joined in several pieces.
 PAIRS_PER_PIECE = 1_000_000
 
@@ -78,15 +81,21 @@ def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]
     """Measure the keys of a saved batch, and return the cheapest way to narrow any table to them.
 
     A few become a filter, by which a scan skips most of a table that is laid out for that key. More are broadcast, so
-    that the table is read but not shuffled. Beyond that bound there is a shuffle.
+    that the table is read but not shuffled. Beyond that bound there is a shuffle. If many keys all begin alike, as one
+    day's dated or numbered names do, the scan still skips what begins otherwise.
     """
     keys = batch.select(key).dropna().distinct()
-    n_keys, size, n_garbled = keys.select(F.count("*"), _size(), F.count_if(~F.is_valid_utf8(key))).first()
+    start = F.substring(F.try_validate_utf8(key), 1, MAX_PUSHED_PREFIX)
+    measures = F.count("*"), _size(), F.count_if(start.isNull()), F.min(start), F.max(start)
+    n_keys, size, n_garbled, *extremes = keys.select(*measures).first()
     # Parquet's filters take Java strings, which would change bytes that are not UTF-8.
     if n_keys <= MAX_PUSHED_KEYS and size <= MAX_PUSHED_BYTES and not n_garbled:
         listed = ", ".join(f"string(X'{value}')" for (value,) in keys.select(F.hex(key)).collect())
         return lambda stored: stored.where(f"{key} IN ({listed})" if n_keys else "false")
-    return lambda stored: lookup(stored, F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys, [key], "left_semi")
+    prefix = "" if n_garbled else commonprefix(extremes)
+    begins_alike = F.col(key).startswith(prefix) if prefix else F.lit(True)
+    keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    return lambda stored: lookup(stored.where(begins_alike), keys, [key], "left_semi")
 
 
 def pair_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
