@@ -30,7 +30,7 @@ from wardlake.sources.layout import ROWS_PER_PAGE
 from wardlake.sources.store import Store
 from wardlake.streaming import monitoring, results, summaries
 from wardlake.streaming.ingest import stream_ingest
-from wardlake.streaming.runner import Pace
+from wardlake.streaming.runner import Pace, Stream
 from wardlake.streaming.waiting import HOLDS, WAITING
 from wardlake.tables import CONDITIONS, DELIVERIES, FACT_TABLES, LEDGER, LISTING, MEDICATIONS, PATIENTS
 
@@ -205,12 +205,39 @@ def test_a_micro_batch_writes_only_its_own_keys_until_the_changes_are_folded(spa
         assert Store(spark, output).read_added([table], since=before)[table].count() == n_written
 
 
-def test_a_backlog_is_held_once_and_the_keys_of_each_file_are_scanned_once(spark, tmp_path):
-    # The stream takes the oldest file first. These lift the horizon step by step, through the middle of each hold.
-    days, feed = [(9, 5, 3, 0), (1, 8), (4, 7), (6,)], tmp_path / "feed"
-    for age, part in enumerate(days):
+def write_backlog(feed, days, first_age=0):
+    """One file for each tuple of days, which a stream takes in this order."""
+    for age, part in enumerate(days, start=first_age):
         write_tables(feed, {DELIVERIES: [(n, f"{n}.json", day(n), bundle(patient("same"))) for n in part]})
-        os.utime(max(feed.rglob("*/*.parquet"), key=os.path.getmtime), (10**9 + age, 10**9 + age))
+        os.utime(newest := max(feed.rglob("*/*.parquet"), key=os.path.getmtime), (10**9 + age, 10**9 + age))
+    return newest
+
+
+def test_a_file_that_was_listed_but_is_gone_before_its_turn_holds_no_delivery_back(spark, tmp_path, monkeypatch):
+    feed, present, arrived_later = tmp_path / "feed", Stream.present, []
+    write_backlog(feed, [(5,)])
+
+    def list_while_files_arrive(stream, table):
+        if not arrived_later:
+            arrived_later.extend(write_backlog(feed, [(n,)], first_age=n) for n in (1, 3))
+        return present(stream, table)
+
+    def withdraw_one_after(stream, *arguments, run=Stream.run):
+        n_batches = run(stream, *arguments)
+        arrived_later[0].unlink(missing_ok=True)
+        return n_batches
+
+    monkeypatch.setattr(Stream, "present", list_while_files_arrive)
+    monkeypatch.setattr(Stream, "run", withdraw_one_after)
+    loaded = stream_ingest(spark, str(feed), str(tmp_path / "store"))
+    assert_same_rows(loaded, [("3.json", 3, "same", True, 0, 0), ("5.json", 5, "same", False, 0, 0)])
+
+
+def test_a_backlog_is_listed_and_held_once_and_the_keys_of_each_file_are_scanned_once(spark, tmp_path, monkeypatch):
+    # The stream takes the oldest file first. These lift the horizon step by step, through the middle of each hold.
+    write_backlog(feed := tmp_path / "feed", [(9, 5, 3, 0), (1, 8), (4, 7), (6,)])
+    listings, present = [], Stream.present
+    monkeypatch.setattr(Stream, "present", lambda stream, table: listings.append(table) or present(stream, table))
     with scanning(spark) as n_read:
         loaded = stream_ingest(spark, str(feed), str(tmp_path / "store"), Pace(max_files=1))
     assert_same_rows(loaded, [(f"{n}.json", n, "same", n == 0, 0, 0) for n in (0, 1, 3, 4, 5, 6, 7, 8, 9)])
@@ -219,6 +246,7 @@ def test_a_backlog_is_held_once_and_the_keys_of_each_file_are_scanned_once(spark
     assert sorted(written["delivery_id"].to_pylist()) == [3, 5, 7, 8, 9]
     # Each file is read by its micro-batch, and before that, if it has to wait its turn, for its keys.
     assert rows_read(n_read, DELIVERIES) <= 2 * 9 + 5
+    assert listings == [DELIVERIES]
     store = Store(spark, tmp_path / "store")
     assert not store.has_rows(HOLDS) and not store.has_rows(WAITING)
 

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans.ingest import LOAD_LOG, LOADER_TABLES, judge_deliveries, load_verdicts
+from wardlake.session import checkpoint
 from wardlake.sources.store import Store, spread
 from wardlake.streaming.runner import UNTIL_DONE, Pace, Stream
-from wardlake.streaming.waiting import HOLDS, WAITING_TABLES, advance_horizon, part_name, release
+from wardlake.streaming.waiting import HOLDS, WAITING_TABLES, advance_horizon, are_noted, part_name, release
 from wardlake.tables import DELIVERIES
 
 
@@ -24,15 +25,23 @@ def stream_ingest(spark: SparkSession, path: str, output: str | None = None, pac
     store = Store(spark, output) if output else source.branch()
     store.create_tables([*LOADER_TABLES, *WAITING_TABLES])
     stream = Stream("ingest", source, store, pace)
+    while _load_feed(stream) and store.has_rows(HOLDS):
+        pass
+    loaded = store.read(LOAD_LOG).where("status = 'ok'")
+    return loaded.select("file_name", "delivery_id", "patient_id", "new_patient", "n_conditions", "n_medications")
+
+
+def _load_feed(stream: Stream) -> int:
+    """Run the stream until it ends. Returns the number of micro-batches."""
+    store, is_listed = stream.output, False
 
     def load(deliveries: DataFrame, mark: str) -> None:
+        nonlocal is_listed
         verdicts = judge_deliveries(spread(deliveries, DELIVERIES.key))
+        parts = checkpoint(deliveries.select("part").distinct())
+        present = None if is_listed and are_noted(store, parts) else stream.present(DELIVERIES)
         with store.batch(mark) as batch:
-            horizon = advance_horizon(batch, stream.present(DELIVERIES), deliveries.select("part").distinct())
-            load_verdicts(release(batch, verdicts, horizon), batch, datetime.now(UTC))
+            load_verdicts(release(batch, verdicts, advance_horizon(batch, parts, present)), batch, datetime.now(UTC))
+        is_listed = True
 
-    feed = stream.follow(DELIVERIES, part_name("_metadata.file_path"))
-    while stream.run(feed, load) and store.has_rows(HOLDS):
-        pass
-    loaded = store.read(LOAD_LOG).where("status = 'ok'")
-    return loaded.select("file_name", "delivery_id", "patient_id", "new_patient", "n_conditions", "n_medications")
+    return stream.run(stream.follow(DELIVERIES, part_name("_metadata.file_path")), load)

@@ -3,6 +3,8 @@
 The first turn of each feed file is noted once, when the file appears. The earliest among the unread files is the
 *horizon*. What a micro-batch brings from beyond it is appended to the store as one *hold*, sorted, and never written
 again. As the horizon moves on, only the stretch of a hold that it has passed is read back.
+
+The feed is listed only when a stream starts or meets a file that is not noted yet, so a backlog is listed once.
 """
 
 from collections import defaultdict
@@ -48,22 +50,18 @@ def part_name(url: Column | str) -> Column:
     return F.regexp_replace(url, "^[^/]*(//[^/]*)?", "").alias("part")
 
 
-def advance_horizon(batch: Batch, present: DataFrame, read_parts: DataFrame) -> Turn | None:
-    """Note the new ones of the ``present`` files and tick off those just read. Returns the earliest unread turn.
+def are_noted(store: Store, parts: DataFrame) -> bool:
+    """Whether an earlier listing of the feed has shown all of these files."""
+    return parts.join(store.read(FEED_PARTS), "part", "left_anti").isEmpty()
 
-    Only the paths of new files are collected, and only their key columns are scanned.
-    """
-    spark, known = batch.store.spark, FEED_PARTS.read(batch.store)
-    listed = spark.createDataFrame(pa.table({"url": pa.array(present.inputFiles(), pa.string())}))
-    listed = listed.select(part_name("url"), "url")
-    new = listed.join(union_all([known, read_parts]), "part", "left_anti")
-    urls = [unquote(row.url) for row in new.select("url").collect()]
-    keys = scan(spark, DELIVERIES, urls).select(part_name("_metadata.file_path"), _turn().alias("first_turn"))
-    noted = union_all([keys, new.select("part"), read_parts]).groupBy("part")
-    changes = checkpoint(noted.agg(F.expr("min(first_turn) AS first_turn")))
+
+def advance_horizon(batch: Batch, read_parts: DataFrame, present: DataFrame | None) -> Turn | None:
+    """Tick off the files just read, and note the ``present`` ones if given. Returns the earliest unread turn."""
+    known, changes = FEED_PARTS.read(batch.store), read_parts.withColumn("first_turn", F.lit(None).cast(TURN_TYPE))
+    if present is not None:
+        changes = checkpoint(changes.unionByName(_new_and_vanished(present, known, read_parts)))
     FEED_PARTS.update(batch, changes)
-    still_there = known.join(listed, "part", "left_semi").join(changes, "part", "left_anti")
-    horizon = still_there.unionByName(changes).selectExpr("min(first_turn)").first()[0]
+    horizon = known.join(changes, "part", "left_anti").unionByName(changes).selectExpr("min(first_turn)").first()[0]
     return horizon and tuple(horizon)
 
 
@@ -89,6 +87,22 @@ def release(batch: Batch, verdicts: DataFrame, horizon: Turn | None) -> DataFram
     return due.drop("turn")
 
 
+def _new_and_vanished(present: DataFrame, known: DataFrame, read_parts: DataFrame) -> DataFrame:
+    """The unread files that are new, with their first turn, and without one those that are gone and so hold nobody up.
+
+    Only the paths of new files are collected, and only their key columns are scanned.
+    """
+    spark = present.sparkSession
+    listed = spark.createDataFrame(pa.table({"url": pa.array(present.inputFiles(), pa.string())}))
+    listed = listed.select(part_name("url"), "url")
+    new = listed.join(union_all([known, read_parts]), "part", "left_anti")
+    vanished = known.where("first_turn IS NOT NULL").join(union_all([listed, read_parts]), "part", "left_anti")
+    urls = [unquote(row.url) for row in new.select("url").collect()]
+    keys = scan(spark, DELIVERIES, urls).select(part_name("_metadata.file_path"), _turn().alias("first_turn"))
+    noted = union_all([keys, new.select("part"), vanished.select("part")]).groupBy("part")
+    return noted.agg(F.expr("min(first_turn) AS first_turn"))
+
+
 def _held(store: Store, holds: list[Hold]) -> list[DataFrame]:
     """What still waits of these holds. The filter on the time alone is what lets a scan skip pages."""
     appends, alike = store.locations(WAITING)[::-1], defaultdict(list)
