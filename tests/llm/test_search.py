@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import prose, words_of
-from tests.support import assert_matches_sql, assert_same_rows, settings, sql_of
+from tests.support import as_tuples, assert_matches_sql, assert_same_rows, scanning, settings, sql_of
 from wardlake.llm import search as searching
 from wardlake.llm import signatures
 from wardlake.llm.queries import ranked_documents, read_table
@@ -60,15 +61,34 @@ def test_odd_rows_and_a_third_of_tied_copies(spark, table, monkeypatch, max_broa
         assert_same_rows(search(table(docs), table(queries, ITEMS), Ranking(k=5)), by_hand(docs, queries, 5))
 
 
-def test_crowded_signatures_and_small_blocks_change_no_rank(spark, table, monkeypatch, tmp_path):
+def test_crowded_signatures_and_small_blocks_change_no_rank_and_add_no_scan(spark, table, monkeypatch, tmp_path):
     monkeypatch.setattr(signatures, "BITS_PER_ENTRY", 2)
     monkeypatch.setattr(signatures, "MAX_BLOCK_DOCUMENTS", 50)
     monkeypatch.setattr(searching, "CELLS_AT_ONCE", 500)
     docs, queries = skewed_texts(1, [1 + n * n % 300 for n in range(400)]), skewed_texts(2, range(1, 20))
-    build_index(table(docs)).write.parquet(str(tmp_path / "index"))
+    build_index(texts := table(docs)).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    found = search(table(docs), table(queries, ITEMS), Ranking(k=7, block_terms=80), index)
+    with scanning(spark) as n_read:
+        found = search(texts, table(queries, ITEMS), Ranking(k=7, block_terms=80), index)
     assert_same_rows(found, by_hand(docs, queries, 7))
+    assert n_read[texts.inputFiles()[0].replace("///", "/").rpartition("/")[0]] == 2 * len(docs)
+
+
+def test_the_indexes_of_two_parts_together_serve_the_whole_corpus(table):
+    docs, queries = skewed_texts(4, range(120)), skewed_texts(5, range(1, 8))
+    index = build_index(table(docs[:90])).union(build_index(table(docs[90:])))
+    assert_same_rows(search(table(docs), table(queries, ITEMS), Ranking(k=7), index), by_hand(docs, queries, 7))
+
+
+@pytest.mark.parametrize("n_different_scores", [1, 3, 2000])
+def test_a_task_sends_on_its_true_leaders_and_few_of_the_copies_that_tie_with_them(n_different_scores):
+    chance, n_docs, k = np.random.default_rng(1), 20_000, 10
+    ids, scores = chance.permutation(n_docs) - 100, chance.integers(1, n_different_scores + 1, (4, n_docs))
+    queries = SimpleNamespace(numbers=np.arange(4), ranking=Ranking(k=k))
+    steps = ((pa.array(ids[start : start + 16]), scores[:, start : start + 16]) for start in range(0, n_docs, 16))
+    sent = as_tuples(pa.Table.from_batches(searching._leaders(queries, np.ones(4, np.int64), steps)))
+    leaders = {(query, ids[n], row[n]) for query, row in enumerate(scores) for n in np.lexsort((ids, -row))[:k]}
+    assert leaders <= set(sent) and len(sent) < scores.size / 100
 
 
 def test_signatures_never_underestimate_a_count_and_seldom_invent_a_term():

@@ -13,12 +13,13 @@ they do not depend on the order of summing. With ``N`` documents that have a ter
 
 There are no posting lists, so a frequent term is no hot key. Queries go to the signatures in blocks of bounded size,
 each task sends on ``k`` rows per query, and texts are shuffled only if those to be scored are too many to broadcast.
+However many blocks there are, they fetch their texts together, in two scans of the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -47,6 +48,8 @@ INDEX = pa.schema(
 TEXT_BYTES_AT_ONCE = 8 << 20
 # The cells, by term or query and document, of the matrices that a task works on.
 CELLS_AT_ONCE = 2 << 20
+FOUND = "query long, doc long, score long"
+LAST_ID = np.iinfo(np.int64).max
 
 # Some documents, and the score or bound of each query for each of them.
 type Scored = Iterator[tuple[pa.Array, np.ndarray]]
@@ -95,7 +98,10 @@ class QueryBlock:
 
 
 def build_index(docs: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
-    """The saved signatures and term statistics of all documents. They serve any queries, and can be kept as Parquet."""
+    """The saved signatures and term statistics of all documents. They serve any queries, and can be kept as Parquet.
+
+    When a corpus grows, index only the new documents: the union of two indexes is that of all their documents.
+    """
     return scratch_table(_keyed(docs, ranking).drop("id").mapInArrow(_index_rows, from_arrow_schema(INDEX)))
 
 
@@ -112,18 +118,27 @@ def search(
     if ranking.k < 1 or ranking.saturation < 0 or not 0 <= ranking.slope <= 100:
         raise ValueError("k must be positive, the saturation not negative, and the slope from 0 to 100.")
     index = build_index(docs, ranking) if index is None else index
-    blocks = index.where("slices IS NOT NULL").select("keys", "lengths", "slices")
+    signatures = index.where("slices IS NOT NULL").select("keys", "lengths", "slices")
     totals = index.selectExpr("explode(lengths) AS n").selectExpr("count(*)", "coalesce(sum(n), 1)").first()
     asked = _weighted(queries, index, totals[0], ranking)
     n_blocks = math.ceil(asked.selectExpr("coalesce(sum(size(weighted)), 1)").first()[0] / ranking.block_terms)
 
-    def best_for(number: int) -> DataFrame:
-        block = asked.where(F.pmod(F.xxhash64("query"), F.lit(n_blocks)) == number).select("query", "weighted")
-        return _best(_keyed(docs, ranking), blocks, QueryBlock(block.toArrow(), *totals, ranking))
+    @lru_cache(maxsize=1)
+    def block(number: int) -> QueryBlock:
+        chosen = asked.where(F.pmod(F.xxhash64("query"), F.lit(n_blocks)) == number).select("query", "weighted")
+        return QueryBlock(chosen.toArrow(), *totals, ranking)
 
-    best = union_all(map(best_for, range(n_blocks))).join(asked.select("query", "query_id"), "query")
+    numbers, keyed = range(n_blocks), _keyed(docs, ranking)
+    seeds = [_most_promising(signatures, block(number)) for number in numbers]
+    best = [_ranked(_scored(texts, block(number)), ranking) for number, texts in enumerate(_fetch(keyed, seeds))]
+    rivals = [_rivals(signatures, block(number), best[number], seeds[number]) for number in numbers]
+    for number, texts in enumerate(_fetch(keyed, rivals)):
+        found = _scored(texts, block(number), best[number])
+        best[number] = _ranked(best[number].drop("position").union(found), ranking)
+
+    answers = union_all(best).join(asked.select("query", "query_id"), "query")
     named = ranking.query_id_column, "rank", ranking.id_column, "score"
-    return best.select("query_id", "position", "doc", "score").toDF(*named)
+    return answers.select("query_id", "position", "doc", "score").toDF(*named)
 
 
 def _keyed(docs: DataFrame, ranking: Ranking) -> DataFrame:
@@ -144,25 +159,45 @@ def _weighted(queries: DataFrame, index: DataFrame, n_docs: int, ranking: Rankin
     return scratch_table(weighted.withColumn("query", F.monotonically_increasing_id()))
 
 
-def _best(docs: DataFrame, blocks: DataFrame, queries: QueryBlock) -> DataFrame:
-    """``(query, doc, score, position)`` for the best documents of one block of queries."""
-    k, found = queries.ranking.k, "query long, doc long, score long"
+def _most_promising(signatures: DataFrame, queries: QueryBlock) -> DataFrame:
+    """The ``key`` of each document that has one of the ``k`` highest bounds of some query."""
+    floors = _floors(queries, None)
+    bounded = signatures.mapInArrow(lambda batches: _leaders(queries, floors, _bounds(queries, batches)), FOUND)
+    return _ranked(bounded, queries.ranking).selectExpr("doc AS key").distinct()
+
+
+def _rivals(signatures: DataFrame, queries: QueryBlock, best: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``key`` of each other document than the ``seeds`` that the ``best`` of those do not exclude."""
+    remaining = signatures.mapInArrow(partial(_not_excluded, queries, _floors(queries, best)), "key long")
+    return scratch_table(remaining.join(seeds, "key", "left_anti").distinct())
+
+
+def _fetch(docs: DataFrame, wanted: Sequence[DataFrame]) -> list[DataFrame]:
+    """The documents with the keys in each saved table. Several tables share one scan of the corpus."""
 
-    def ranked(rows: DataFrame) -> DataFrame:
-        return scratch_table(top_per_group(rows, ["query"], [F.desc("score"), F.asc_nulls_last("doc")], k))
+    def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(keys), "key", "left_semi")
 
-    def scored(keys: DataFrame, floors: np.ndarray) -> DataFrame:
-        chosen = docs.join(broadcast_if_small(keys), "key", "left_semi").drop("key")
-        return chosen.mapInArrow(lambda batches: _leaders(queries, floors, _scores(queries, batches)), found)
+    if len(wanted) > 1:
+        docs = scratch_table(having(docs, union_all(wanted).distinct()))
+    return [having(docs, keys).drop("key") for keys in wanted]
 
-    above_zero = np.ones(len(queries.numbers), np.int64)
-    promising = blocks.mapInArrow(lambda batches: _leaders(queries, above_zero, _bounds(queries, batches)), found)
-    seeds = ranked(promising).selectExpr("doc AS key").distinct()
-    best_seeds = ranked(scored(seeds, above_zero))
-    reached = dict(best_seeds.where(F.col("position") == k).select("query", "score").collect())
-    floors = np.array([reached.get(number, 1) for number in queries.numbers.tolist()], np.int64)
-    remaining = blocks.mapInArrow(partial(_not_excluded, queries, floors), "key long").join(seeds, "key", "left_anti")
-    return ranked(best_seeds.drop("position").union(scored(scratch_table(remaining.distinct()), floors)))
+
+def _scored(docs: DataFrame, queries: QueryBlock, best: DataFrame | None = None) -> DataFrame:
+    """The exact scores that may belong among a query's first ``k``, given its ``best`` so far."""
+    floors = _floors(queries, best)
+    return docs.mapInArrow(lambda batches: _leaders(queries, floors, _scores(queries, batches)), FOUND)
+
+
+def _ranked(found: DataFrame, ranking: Ranking) -> DataFrame:
+    return scratch_table(top_per_group(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc")], ranking.k))
+
+
+def _floors(queries: QueryBlock, best: DataFrame | None) -> np.ndarray:
+    """For each query its ``k``-th best score so far, or 1 while it has fewer."""
+    last = [] if best is None else best.where(F.col("position") == queries.ranking.k).select("query", "score").collect()
+    reached = dict(last)
+    return np.array([reached.get(number, 1) for number in queries.numbers.tolist()], np.int64)
 
 
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,12 +238,22 @@ def _scores(queries: QueryBlock, batches: Iterator[pa.RecordBatch]) -> Scored:
 
 
 def _leaders(queries: QueryBlock, floors: np.ndarray, scored: Scored) -> Iterator[pa.RecordBatch]:
-    """What reaches its query's floor and, so far in this task, is among its best ``k`` or tied with them."""
+    """What reaches its query's floor and, so far in this task, may be among its best ``k``.
+
+    Copies of a text tie, and there may be millions. So while a query's ``k``-th best score stays the same, the ``k``
+    smallest ids that have it are remembered, and a larger one is not sent on.
+    """
     k = queries.ranking.k
     best = np.repeat(floors[:, np.newaxis], k, axis=1)
+    first_tied = np.full_like(best, LAST_ID)
     for docs, scores in scored:
-        best = np.partition(np.hstack([best, scores]), -k, axis=1)[:, -k:]
-        query, doc = np.nonzero(scores >= best[:, :1])
+        before, best = best[:, 0], np.partition(np.hstack([best, scores]), -k, axis=1)[:, -k:]
+        has_risen, is_tied, ids = best[:, 0] > before, scores == best[:, :1], docs.fill_null(LAST_ID).to_numpy()
+        first_tied[has_risen] = LAST_ID
+        crowded = np.flatnonzero(~has_risen & is_tied.any(axis=1))
+        contenders = np.hstack([first_tied[crowded], np.where(is_tied[crowded], ids, LAST_ID)])
+        first_tied[crowded] = np.partition(contenders, k - 1, axis=1)[:, :k]
+        query, doc = np.nonzero((scores > best[:, :1]) | (is_tied & (ids <= first_tied[:, -1:])))
         yield pa.record_batch({"query": queries.numbers[query], "doc": docs.take(doc), "score": scores[query, doc]})
 
 
