@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tests.llm.support import prose
 from tests.support import assert_same_rows, rows_of
 from wardlake.llm import tokenizing
 from wardlake.llm.queries import TOKENIZER_FILE, installed_vocabulary, tokenized_documents
-from wardlake.llm.token_files import Shard, read_token_files, write_token_files
+from wardlake.llm.token_files import Corpus, read_token_files, write_token_files
 
 SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
 FRAGMENTS = [*SPACES, "  ", "a", "The", "'s", "'", "12", "?!", "à", "日本", "😀", "<|endoftext|>"]
@@ -80,7 +81,12 @@ def test_odd_rows_lie_in_flat_files_that_numpy_maps(spark, table, file, encode,
         starts += (shard.first_token + np.memmap(folder / f"{shard.name}.offsets", "<u8", "r")[:-1]).tolist()
         tokens += np.memmap(folder / f"{shard.name}.tokens", token_type, "r").tolist()
     assert [part.tolist() for part in np.split(np.array(tokens), starts[1:])] == expected
-    assert Shard(str(folder), shard.name, token_type)[-1].tolist() == expected[-1]
+    whole = Corpus(str(folder))
+    assert [ids.tolist() for ids in whole] == expected and whole[-1].tolist() == expected[-1]
+    for start, stop in combinations(sorted({*starts, 3, len(tokens) - 1, len(tokens)}), 2):
+        assert whole.tokens(start, stop).tolist() == tokens[start:stop]
+    with pytest.raises(IndexError):
+        whole.tokens(0, len(tokens) + 1)
 
     # The leftover of a lost task, made up for the test.
     (folder / "lost.tokens").write_bytes(b"\1\2\3")
@@ -99,13 +105,22 @@ def test_a_row_with_very_many_copies_spreads_over_shards_and_reruns_agree(spark,
     assert_same_rows(first, rows_of(second))
 
 
-def test_a_file_that_was_cut_off_is_refused(table, file, tmp_path):
+def test_long_texts_with_neighbouring_ids_spread_over_shards(table, file, tmp_path):
+    docs = table([(n, "a long book " * 2000 if n < 100 else "a short note") for n in range(5000)])
+    shards = write_token_files(docs, str(tmp_path), file, 0, shard_text_bytes=200_000).collect()
+    assert sum(shard.n_docs for shard in shards) == 5000
+    assert max(shard.n_tokens for shard in shards) < sum(shard.n_tokens for shard in shards) / 4
+
+
+@pytest.mark.parametrize(("suffix", "content"), [("tokens", b"\0\0"), ("offsets", b""), ("docs", b"")])
+def test_a_file_that_was_cut_off_is_refused(table, file, tmp_path, suffix, content):
     shard = write_token_files(table([(1, "some words")]), str(tmp_path), file, 0).first()
-    (tmp_path / f"{shard.name}.tokens").write_bytes(b"\0\0")
+    (tmp_path / f"{shard.name}.{suffix}").write_bytes(content)
     with pytest.raises(ValueError, match="do not fit"):
-        Shard(str(tmp_path), shard.name, shard.token_type)
+        list(Corpus(str(tmp_path)))
 
 
 def test_no_documents(spark, table, file, tmp_path):
     assert_same_rows(write_token_files(table([]), str(tmp_path), file, 0), [])
     assert_same_rows(read_token_files(spark, str(tmp_path)), [])
+    assert list(Corpus(str(tmp_path))) == []

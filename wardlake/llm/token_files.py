@@ -9,6 +9,7 @@
 
 All numbers are little-endian, and no file has a header. Each shard is a range of document ids, encoded and written by
 one task, which needs to know nothing of the others. A prefix sum over the shards' sizes then gives each its base.
+The ranges hold about equally many bytes, also where a source of long texts has neighbouring ids.
 
 Every attempt of a task writes under a name of its own. Spark commits the manifest last, and readers go by it alone,
 so the files of a task that was lost or ran twice are never read.
@@ -17,14 +18,16 @@ so the files of a task that was lost or ran twice are never read.
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,15 +44,18 @@ from wardlake.sources.folders import Folder, escape_glob
 MANIFEST = "manifest.parquet"
 SHARD_TEXT_BYTES = 128 << 20
 ENCODED_BYTES_AT_ONCE, TOKENS_AT_ONCE = 8 << 20, 2 << 20
-WRITTEN = "name string, token_type string, n_docs long, n_tokens long"
+# What a document costs besides its text, in bytes.
+ROW_BYTES = 64
+OPEN_SHARDS = 8
+WRITTEN = "name string, token_type string, n_docs long, n_doc_ids long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class Shard:
-    """One shard's files as arrays. They are memory-mapped where the file system allows it, and otherwise read."""
+    """The files of one row of the manifest as arrays: memory-mapped where the file system allows it, or else read."""
 
-    def __init__(self, folder: str, name: str, token_type: str):
-        files, location = open_folder(folder)
+    def __init__(self, folder: str, listed: Mapping[str, Any]):
+        (files, location), name = open_folder(folder), listed["name"]
         if isinstance(files, fs.LocalFileSystem):
             files = fs.LocalFileSystem(use_mmap=True)
 
@@ -57,10 +63,11 @@ class Shard:
             with files.open_input_file(f"{location}/{name}.{suffix}") as file:
                 return np.frombuffer(file.read_buffer(), number_type)
 
-        self.tokens, self.doc_ids = mapped("tokens", token_type), mapped("docs", "<i8")
+        self.tokens, self.doc_ids = mapped("tokens", listed["token_type"]), mapped("docs", "<i8")
         self.offsets = mapped("offsets", "<u8")
-        if self.offsets[-1] != len(self.tokens):
-            raise ValueError(f"The offsets of {folder}/{name} do not fit its tokens.")
+        sizes = {"n_docs": len(self.offsets) - 1, "n_doc_ids": len(self.doc_ids), "n_tokens": len(self.tokens)}
+        if any(listed[column] != size for column, size in sizes.items()) or self.offsets[-1] != len(self.tokens):
+            raise ValueError(f"The files of {folder}/{name} do not fit the manifest or each other.")
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -70,6 +77,34 @@ class Shard:
         return self.tokens[self.offsets[:-1][place] : self.offsets[1:][place]]
 
 
+class Corpus:
+    """All shards of a folder as one sequence of documents, for a trainer. The shards' bases lead to the right file."""
+
+    def __init__(self, folder: str):
+        files, location = open_folder(folder)
+        listed = pq.read_table(f"{location}/{MANIFEST}", filesystem=files).sort_by("shard")
+        self.n_docs, self.n_tokens = (int(listed[column].to_numpy().sum()) for column in ("n_docs", "n_tokens"))
+        self._first_doc, self._first_token = listed["first_doc"].to_numpy(), listed["first_token"].to_numpy()
+        self._shard = lru_cache(OPEN_SHARDS)(lambda place: Shard(folder, listed.slice(place, 1).to_pylist()[0]))
+
+    def __len__(self) -> int:
+        return self.n_docs
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        """The token ids of the document at this place in the order of the ids."""
+        number = range(self.n_docs)[number]
+        place = np.searchsorted(self._first_doc, number, "right") - 1
+        return self._shard(place)[number - self._first_doc[place]]
+
+    def tokens(self, start: int, stop: int) -> np.ndarray:
+        """The token ids from position ``start`` up to ``stop``, across documents and shards."""
+        if not 0 <= start < stop <= self.n_tokens:
+            raise IndexError(f"The corpus has no tokens from {start} to {stop}.")
+        first, last = np.searchsorted(self._first_token, [start, stop - 1], "right") - 1
+        bases = enumerate(self._first_token[first : last + 1], start=first)
+        return np.concatenate([self._shard(place).tokens[max(start - base, 0) : stop - base] for place, base in bases])
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -94,13 +129,11 @@ def write_token_files(
     token_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    n_docs, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0) + 16 * count(*)").first()
+    n_docs, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    n_bytes += ROW_BYTES * n_docs
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / shard_text_bytes))
-    order = F.asc_nulls_last("id"), "digest", "serial"
-    keyed = texts.withColumns({"digest": F.xxhash64("text"), "serial": F.monotonically_increasing_id()})
-    ordered = keyed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     write = partial(_write_shard, spark.sparkContext.broadcast(definition), end_id, token_type, target.url)
-    shards = ordered.select("id", whole_text("text").alias("text")).mapInArrow(write, WRITTEN)
+    shards = _in_even_ranges(texts, n_shards, max(n_bytes // max(n_docs, 1), 1)).mapInArrow(write, WRITTEN)
     shards = scratch_table(shards.select(F.spark_partition_id().alias("shard"), "*"))
     if (n_written := shards.selectExpr("coalesce(sum(n_docs), 0)").first()[0]) != n_docs:
         raise RuntimeError(f"The documents changed while they were written: {n_written} instead of {n_docs}.")
@@ -128,13 +161,26 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
     return one_each.mapInArrow(read, DOCUMENTS + ", ids array<long>" * with_ids)
 
 
+def _in_even_ranges(texts: DataFrame, n_shards: int, mean_bytes: int) -> DataFrame:
+    """Sorted partitions, each with at most about twice its share of the bytes, or one long text more.
+
+    Spark cuts ranges by rows. So a text is followed by a row with a null text for each time it holds the mean size.
+    """
+    order = F.asc_nulls_last("id"), "digest", "serial"
+    keyed = texts.withColumns({"digest": F.xxhash64("text"), "serial": F.monotonically_increasing_id()})
+    n_fillers = f"int(coalesce(octet_length(text), 0) DIV {mean_bytes:d})"
+    padded = keyed.selectExpr("*", f"explode(sequence(0, {n_fillers})) AS filler")
+    padded = padded.select("id", "digest", "serial", F.when(F.col("filler") == 0, whole_text("text")).alias("text"))
+    return padded.repartitionByRange(n_shards, *order).sortWithinPartitions(*order).select("id", "text")
+
+
 def _write_shard(
     definition: Broadcast, end_id: int, token_type: str, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    remaining = portions(batches, ENCODED_BYTES_AT_ONCE)
+    remaining = portions((batch.filter(batch["text"].is_valid()) for batch in batches), ENCODED_BYTES_AT_ONCE)
     if (first := next(remaining, None)) is None:
         return
-    encoder, name, n_docs, n_tokens = Encoder(definition.value), uuid.uuid4().hex, 0, 0
+    encoder, name, n_docs, n_doc_ids, n_tokens = Encoder(definition.value), uuid.uuid4().hex, 0, 0, 0
     files, location = open_folder(folder)
     files.create_dir(location)
     with ExitStack() as opened:
@@ -149,12 +195,14 @@ def _write_shard(
             offsets.write((ends + np.arange(1, len(ends) + 1) + n_tokens).astype("<u8"))
             doc_ids.write(portion["id"].drop_null().to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + len(ends), n_tokens + len(ids) + len(ends)
-    yield pa.record_batch({"name": [name], "token_type": [token_type], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+            n_doc_ids += len(ends) - portion["id"].null_count
+    sizes = {"n_docs": n_docs, "n_doc_ids": n_doc_ids, "n_tokens": n_tokens}
+    yield pa.RecordBatch.from_pylist([{"name": name, "token_type": token_type, **sizes}])
 
 
 def _read_shards(folder: str, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in (row for batch in batches for row in batch.to_pylist()):
-        shard = Shard(folder, listed["name"], listed["token_type"])
+        shard = Shard(folder, listed)
         offsets = shard.offsets.astype(np.int64)
         sizes = np.diff(offsets)
         doc_ids = pa.concat_arrays([pa.array(shard.doc_ids), pa.nulls(len(shard) - len(shard.doc_ids), pa.int64())])
