@@ -31,7 +31,9 @@ from wardlake.operators.integrity import REPEAT_REASON, split_valid
 from wardlake.operators.reconcile import compare_by_day
 from wardlake.operators.records import all_rows, for_bulk_load, summary_rows
 from wardlake.plans import trials
+from wardlake.plans.erasure import erase
 from wardlake.plans.ingest import ingest
+from wardlake.plans.lookups import arrange_by_key
 from wardlake.plans.migration import (
     MIGRATION_REPORT,
     SET_ASIDE,
@@ -50,9 +52,11 @@ from wardlake.plans.publish import publish
 from wardlake.plans.refresh import TALLIES, carry_over, refresh
 from wardlake.plans.upkeep import compact
 from wardlake.reports.inventory import target_status
+from wardlake.reports.quality import validate_tables
 from wardlake.session import checkpoint
 from wardlake.sources.bundle_sources import FolderSource, RecordedSource
 from wardlake.sources.database import Database
+from wardlake.sources.layout import ROWS_PER_PAGE
 from wardlake.sources.store import Store
 from wardlake.tables import (
     CLINICAL_TABLES,
@@ -361,13 +365,20 @@ def test_a_routine_refresh_reads_no_seen_fact_and_takes_back_adopted_orphans(spa
     patients = [("late", None, day(9)), ("a", "female", day(9)), (None, "male", day(9))]
     facts = [(60, "a", "Gout", day(0)), (61, "late", "Gout", day(9)), (62, "", "Gout", day(9)), (63, "x", "X", day(9))]
     append({PATIENTS: patients, CONDITIONS: facts, LEDGER: [("a.json", day(9)), ("b.json", day(9))]})
+    verdict = rows_of(validate_tables(spark, store.path))
     with scanning(spark) as n_read:
+        assert_same_rows(validate_tables(spark, store.path, target), verdict)
         assert not carry_over(store, target, day(9))
+        assert_same_rows(validate_tables(spark, store.path, target), verdict)
     assert rows_read(n_read, CONDITIONS) > 0
     assert not [paths for paths in n_read if re.search("(conditions|medications|processed_files).parquet", paths)]
     assert_as_if_filled_afresh(target, store)
     assert_same_rows(target.read(SUMMARY_OF[CONDITIONS]), [("Gout", 52, day(8)), ("Two\nlines", 2, day(9))])
 
+    append({PATIENTS: [("late", "male", day(10))], MEDICATIONS: [(70, "never", "Salve", day(10))]})
+    carry_over(store, target, day(10))
+    assert_as_if_filled_afresh(target, store)
+
 
 def test_a_refresh_doubles_nothing_after_a_stop_a_catch_up_or_a_compaction(growing, folder):
     def stop():
@@ -383,3 +394,49 @@ def test_a_refresh_doubles_nothing_after_a_stop_a_catch_up_or_a_compaction(growi
         carry_over(store, folder, RUN_TIME)
         assert folder.count(CONDITIONS) == 51 + number
     assert_as_if_filled_afresh(folder, store)
+
+
+def test_a_refresh_after_rewrites_reads_neither_the_rewritten_facts_nor_the_set_aside_rows(spark, growing, folder):
+    store, append = growing
+    append({CONDITIONS: [(100 + n, f"lost {n}" if n % 3 else None, "Gout", day(1)) for n in range(6 * ROWS_PER_PAGE)]})
+    carry_over(store, folder, day(8))
+    compact(store)
+    arrange_by_key(store)
+    append({PATIENTS: [("lost", "male", day(9))], CONDITIONS: [(10**6, "stray", "Gout", day(9))]})
+    before = Store(spark, folder.path)
+    with scanning(spark) as n_read:
+        carry_over(store, folder, day(9))
+    assert not [paths for paths in n_read if re.search("/(conditions|medications|processed_files).whole", paths)]
+    assert rows_read(n_read, SET_ASIDE) <= ROWS_PER_PAGE
+    assert_same_rows(folder.read_added([SET_ASIDE], since=before)[SET_ASIDE].select("item"), [("stray",)])
+    assert_as_if_filled_afresh(folder, store)
+
+
+def test_a_refresh_notices_a_file_that_another_process_put_into_an_initial_table(growing, folder, tmp_path):
+    store, _ = growing
+    carry_over(store, folder, day(8))
+    write_tables(tmp_path / "store", {PATIENTS: [("late", "female", day(9))]})
+    carry_over(store, folder, day(9))
+    assert_as_if_filled_afresh(folder, store)
+
+
+def test_an_erasure_reaches_the_target_also_when_it_has_stopped_once(growing, target):
+    store, append = growing
+    owners = "two\nlines", "a ", "stays"
+    facts = [(60 + n, owner, f"Note {n}", day(9)) for n, owner in enumerate(owners)]
+    append({PATIENTS: [(owner, "male", day(9)) for owner in owners], CONDITIONS: facts, MEDICATIONS: facts})
+    carry_over(store, target, day(9))
+    named = ["a", "two\nlines", "never", ""]
+    with dying_after(MEDICATIONS):
+        erase(store, target, day(10), named, from_target=True)
+    report = erase(store, target, day(10), named, from_target=True)
+
+    kept, set_aside = admissible(store.read_all(STORED_TABLES), target)
+    assert_same_rows(target.read(PATIENTS).select("patient_id"), [("a ",), ("stays",)])
+    assert_holds(target, kept)
+    assert_same_rows(target.read(SET_ASIDE), rows_of(set_aside))
+    assert not target.has_rows(TALLIES)
+    if isinstance(target, Store):
+        assert [path for path in report.to_remove if path.startswith(target.path) and "/conditions." in path]
+    carry_over(store, target, day(11))
+    assert_as_if_filled_afresh(target, store)

@@ -1,12 +1,14 @@
 """The key checks that a relational target enforces and Parquet does not."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import bulk_safe
-from wardlake.operators.keyed import first_per_key, lookup, mentioned_by, top_per_group, union_all
+from wardlake.operators.keyed import broadcast_if_small, first_per_key, lookup, mentioned_by, top_per_group, union_all
 from wardlake.operators.merge import surplus
-from wardlake.operators.records import Records, all_rows, rows_per_patient
+from wardlake.operators.records import Records, all_rows, as_records, rows_per_patient
 from wardlake.session import literal_rows, scratch_table
 from wardlake.tables import FACT_TABLES, LEDGER, PATIENTS
 
@@ -32,6 +34,17 @@ MAX_BROADCAST_BYTES = 200 * 1024 * 1024
 OVERHEAD_BYTES_PER_ID = 150
 
 
+class Arrivals(NamedTuple):
+    """The rows that pass from now on, the new ones that do not, and the earlier ones that still do not.
+
+    ``still_aside`` is None if those are all of the earlier ones, which then need not be written again.
+    """
+
+    kept: Records
+    set_aside: DataFrame
+    still_aside: DataFrame | None
+
+
 def violations(records: Records) -> DataFrame:
     """``(check_name, patient_id, n_rows)`` for each id that fails a check. One aggregation, no join."""
     checks = ", ".join(f"'{name}', if({fails}, {n_rows}, 0)" for name, (fails, n_rows) in CHECKS.items())
@@ -95,27 +108,30 @@ def split_valid(records: Records) -> tuple[Records, DataFrame]:
     return kept, _with_reason(all_rows(others))
 
 
-def split_arrivals(arrived: Records, patients: DataFrame, set_aside: DataFrame) -> tuple[Records, DataFrame]:
+def split_arrivals(arrived: Records, patients: DataFrame, set_aside: DataFrame) -> Arrivals:
     """Carry :func:`split_valid` forward over newly appended rows, given all ``patients`` and its earlier other rows.
 
-    Returns the rows that pass from now on, among them earlier orphans whose patient has arrived, and all the others.
-    No earlier fact is read, and of the patients only those that a new fact names and no new patient is.
+    Earlier orphans whose patient has arrived now pass. No other earlier fact is read: those orphans are looked up by
+    key, and so are the patients whom a new fact names.
     """
     newcomers = arrived[PATIENTS].where(f"NOT {INVALID_ID}")
     new_facts = all_rows({table: arrived[table] for table in FACT_TABLES})
     named = new_facts.selectExpr("item AS patient_id").where(f"NOT {INVALID_ID}").distinct()
     stored = mentioned_by(patients, scratch_table(named.join(newcomers, "patient_id", "left_anti")), "patient_id")
     known = stored.unionByName(newcomers).selectExpr("patient_id AS item", "true AS is_known").distinct()
+    facts = scratch_table(lookup(new_facts, known, ["item"]))
 
-    is_fact = F.col("table_name").isin([table.name for table in FACT_TABLES])
-    facts = scratch_table(lookup(new_facts.unionByName(set_aside.where(is_fact).drop("reason")), known, ["item"]))
-    kept = {**arrived, PATIENTS: newcomers}
-    for table in FACT_TABLES:
-        passing = facts.where("is_known").where(F.col("table_name") == table.name)
-        kept[table] = passing.select("item", "detail", "ingested_at").toDF(*table.value_columns)
+    orphans = set_aside.where(F.col("reason") == ORPHAN_REASON).drop("reason")
+    adopted = scratch_table(mentioned_by(orphans, newcomers.selectExpr("patient_id AS item"), "item"))
+    still_aside = None
+    if not adopted.isEmpty():
+        keys = broadcast_if_small(adopted.select("table_name", "item").distinct())
+        still_aside = lookup(set_aside, keys, keys.columns, "left_anti")
+
+    passing = as_records(union_all([facts.where("is_known"), adopted]), FACT_TABLES)
     invalid = all_rows({PATIENTS: arrived[PATIENTS].where(INVALID_ID)})
     others = facts.where("is_known IS NULL").drop("is_known").unionByName(invalid)
-    return kept, _with_reason(others).unionByName(set_aside.where(~is_fact))
+    return Arrivals({**arrived, PATIENTS: newcomers, **passing}, _with_reason(others), still_aside)
 
 
 def split_repeats(records: Records, for_bulk_load: bool) -> tuple[Records, DataFrame]:

@@ -1,6 +1,6 @@
 """Views that treat several of the stored tables alike."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,12 @@ def all_rows(records: Records, *leading: str) -> DataFrame:
     )
 
 
+def as_records(rows: DataFrame, tables: Iterable[StoredTable]) -> Records:
+    """The given clinical tables, without ids, out of rows in the form of :func:`all_rows`."""
+    values = "item", "detail", "ingested_at"
+    return {t: rows.where(F.col("table_name") == t.name).select(*values).toDF(*t.value_columns) for t in tables}
+
+
 def identified_rows(records: Records) -> DataFrame:
     """As :func:`all_rows`, after the ``id`` of each fact, which is null for other rows."""
     return union_all(

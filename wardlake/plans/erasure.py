@@ -7,14 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.text import bulk_safe
 from wardlake.functions.times import TRIAL_TIME
 from wardlake.operators.keyed import broadcast_if_small, lookup, narrowing_to, union_all
 from wardlake.operators.records import Records, all_rows, identified_rows, summary_rows
 from wardlake.plans.ingest import LOAD_LOG, raw_archive
 from wardlake.plans.lookups import Keys, as_keys
+from wardlake.plans.migration import OFFERED, SET_ASIDE
 from wardlake.plans.publish import Target, publish
+from wardlake.plans.refresh import TALLIES
 from wardlake.plans.upkeep import unused_folders
 from wardlake.session import literal_rows, run_together, scratch_table
+from wardlake.sources.database import Database
 from wardlake.sources.store import Store
 from wardlake.tables import CLINICAL_TABLES, STORED_TABLES, SUMMARY_TABLES, TARGET_TABLES, Table
 
@@ -39,31 +43,39 @@ class ErasureReport:
 
 def erase(
     store: Store,
-    summaries: Target,
+    target: Target,
     run_time: datetime,
     patient_ids: Keys | None = None,
     cut_off: datetime | None = None,
+    from_target: bool = False,
 ) -> ErasureReport:
     """Erase the given patients, or those with no row loaded at or after ``cut_off``; with both, those who meet both.
 
     All rows with such an id leave the three clinical tables, and the load log forgets the id and its gender. Rows
     without an id stay, and so does the ledger, so no file is loaded again. The tables switch together, so a run that
-    stops loses nothing. The summaries are then upserted from what remains, also by a run that finds nothing to erase.
+    stops loses nothing. The target's summaries are then upserted from what remains, also if nothing was to erase.
+
+    With ``from_target``, the patients first leave the tables that were copied to the target, and its set-aside rows.
+    Ids that differ only as line breaks do from spaces are one id there; the next refresh restores the one that stays.
 
     The library deletes no file. Erasure is for good once what the report lists is removed.
     """
     if patient_ids is None and cut_off is None:
         raise ValueError("Name the patients to erase, or a cut-off.")
     records = store.read_all(CLINICAL_TABLES)
-    doomed = scratch_table(_doomed(records, patient_ids, cut_off))
+    named = None if patient_ids is None else as_keys(store.spark, patient_ids, "patient_id")
+    doomed = scratch_table(_doomed(records, named, cut_off))
     totals = (f"coalesce(sum({table.name}), 0) AS {table.name}" for table in records)
     erased = doomed.selectExpr(*totals).first().asDict()
+    if isinstance(target, Store) and target.path == store.path:
+        target = store
+    elif from_target:
+        _erase_copies(target, doomed if cut_off else named)
     if any(erased.values()):
         _rewrite_without(store, doomed, [table for table in records if erased[table.name]])
-    remaining = store.read_all(CLINICAL_TABLES)
-    is_same = isinstance(summaries, Store) and summaries.path == store.path
-    publish(remaining, store if is_same else summaries, run_time)
-    return ErasureReport(erased, unused_folders(store), _archived(store))
+    publish(store.read_all(CLINICAL_TABLES), target, run_time)
+    in_target = unused_folders(target) if from_target and isinstance(target, Store) else []
+    return ErasureReport(erased, sorted({*unused_folders(store), *in_target}), _archived(store))
 
 
 def erase_patients(
@@ -80,11 +92,10 @@ def erase_patients(
     return rows.select("table_name", "id", "item", "detail", "count", "ingested_at")
 
 
-def _doomed(records: Records, patient_ids: Keys | None, cut_off: datetime | None) -> DataFrame:
+def _doomed(records: Records, named: DataFrame | None, cut_off: datetime | None) -> DataFrame:
     """Each id to erase, with its number of rows under the name of each table."""
-    if patient_ids is not None:
-        spark = next(iter(records.values())).sparkSession
-        narrow = narrowing_to(as_keys(spark, patient_ids, "patient_id"), "patient_id")
+    if named is not None:
+        narrow = narrowing_to(named, "patient_id")
         records = {table: narrow(rows) for table, rows in records.items()}
     sizes = (F.expr(f"count_if(table_name = '{table.name}') AS {table.name}") for table in records)
     by_id = all_rows(records).where("item IS NOT NULL").groupBy(F.col("item").alias("patient_id"))
@@ -104,6 +115,27 @@ def _rewrite_without(store: Store, doomed: DataFrame, tables: list[Table]) -> No
         run_together(store.spark, [partial(batch.replace, *version) for version in versions.items()])
 
 
+def _erase_copies(target: Target, patients: DataFrame) -> None:
+    """The target also forgets how far it was refreshed, and its counts, in which a patient's own notes may stand."""
+    spellings = F.explode(F.array("patient_id", bulk_safe("patient_id"))).alias("patient_id")
+    ids = scratch_table(patients.select(spellings).dropna().distinct())
+    if ids.isEmpty():
+        return
+    contents = {t: literal_rows(target.spark, [], t.schema) for t in (OFFERED, TALLIES) if target.exists(t)}
+    if target.exists(SET_ASIDE):
+        keys = ids.select(F.explode(F.lit([t.name for t in CLINICAL_TABLES])), "patient_id").toDF("table_name", "item")
+        contents[SET_ASIDE] = lookup(target.read(SET_ASIDE), broadcast_if_small(keys), keys.columns, "left_anti")
+    if isinstance(target, Database):
+        target.replace(contents)
+        target.delete_patients(ids)
+        return
+    narrow, unwanted = narrowing_to(ids, "patient_id"), broadcast_if_small(ids)
+    for table, rows in target.read_all(filter(target.exists, CLINICAL_TABLES)).items():
+        if not narrow(rows).isEmpty():
+            contents[table] = lookup(rows, unwanted, ["patient_id"], "left_anti")
+    target.replace(contents)
+
+
 def _archived(store: Store) -> DataFrame:
     archive = raw_archive(store)
     if not (store.exists(ERASED_FILES) and archive.folder.exists("")):

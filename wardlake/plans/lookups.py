@@ -12,6 +12,7 @@ from wardlake.operators.records import identified_rows
 from wardlake.session import literal_rows, run_together
 from wardlake.sources.layout import FILE_BYTES, in_key_ranges
 from wardlake.sources.store import Store
+from wardlake.sources.versions import lay_out_anew
 from wardlake.tables import CLINICAL_TABLES, DELIVERIES, LEDGER, STORED_TABLES, StoredTable, Table
 
 # Some keys, or a saved DataFrame with a column of them that is named as in the tables.
@@ -36,7 +37,7 @@ def arrange_by_key(store: Store, tables: Iterable[Table] = STORED_TABLES, file_b
     with store.batch() as batch:
 
         def rewrite(table: Table) -> None:
-            batch.replace(table, in_key_ranges(table, store.read(table), file_bytes))
+            lay_out_anew(batch, table, in_key_ranges(table, store.read(table), file_bytes))
 
         run_together(store.spark, [partial(rewrite, table) for table in filter(store.exists, tables)])
 

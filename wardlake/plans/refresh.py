@@ -1,8 +1,9 @@
 """The whole flow behind one call, at a cost that follows what is new.
 
 Beside its tables, a target keeps how far it has been offered the store's, the rows that were set aside, and the count
-of every text and gender. A routine run reads just those and the store's unseen rows. The ids of unseen facts are looked
-up by key, and an orphan whose patient has now arrived is taken back from the set-aside rows, copied and counted.
+of every text and gender. A routine run reads just those counts and the store's unseen rows. The ids of unseen facts are
+looked up by key, and so is an orphan whose patient has now arrived: it is taken back from the set-aside rows, copied
+and counted. Only such a run writes the set-aside rows anew; any other appends to them.
 """
 
 from dataclasses import dataclass
@@ -12,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import bulk_safe
-from wardlake.operators.integrity import REPEAT_REASON, split_arrivals, split_repeats
+from wardlake.operators.integrity import REPEAT_REASON, Arrivals, split_arrivals, split_repeats
 from wardlake.operators.keyed import lookup, mentioned_by, union_all
-from wardlake.operators.records import Records, all_rows
+from wardlake.operators.records import Records, all_rows, as_records
 from wardlake.plans.ingest import IngestReport, ingest
 from wardlake.plans.migration import OFFERED, SET_ASIDE, admissible, append_rows, copy_missing, fill, is_migrated
 from wardlake.plans.publish import Target, merged_summaries
 from wardlake.session import literal_rows, scratch_table
+from wardlake.sources.buckets import renew_buckets
 from wardlake.sources.bundle_sources import BundleSource
 from wardlake.sources.database import Database
 from wardlake.sources.store import Store, scan
+from wardlake.sources.versions import appended_since, current_versions
 from wardlake.tables import CLINICAL_TABLES, LEDGER, PATIENTS, STORED_TABLES, TARGET_TABLES, Table
 
 # How many of the kept rows have each gender and text, as the store spells it.
@@ -40,62 +43,75 @@ def refresh(source: BundleSource, store: Store, target: Target, run_time: dateti
     """Load the pending files, copy the valid rows to the target and publish the summaries there.
 
     A stage that fails raises and so stops the later ones. Running again finishes the work, and changes
-    nothing once it is done.
+    nothing once it is done. The store's bucketed copy, if it has one, is renewed when that is due.
     """
     loaded = ingest(source, store, run_time)
-    return RefreshReport(loaded, first_migration=carry_over(store, target, run_time))
+    is_first = carry_over(store, target, run_time)
+    renew_buckets(store)
+    return RefreshReport(loaded, is_first)
 
 
 def carry_over(store: Store, target: Target, run_time: datetime) -> bool:
     """Bring a target's tables, set-aside rows and summaries up to date. Returns whether it had to be filled first.
 
     All rows are compared only if the target cannot tell what it has seen: after a run that stopped, after another
-    job has added to it, and after the store's tables were rewritten.
+    job has added to it, and after the store's tables have changed otherwise than by appending. Compacting or arranging
+    them is no such change, provided that the target was up to date then.
     """
-    unseen, versions = _unseen(store, target), {}
+    offered = literal_rows(store.spark, current_versions(store, STORED_TABLES).items(), OFFERED.schema)
+    unseen, contents = _unseen(store, target), {OFFERED: offered}
     is_first = unseen is None and not is_migrated(target)
     if unseen is None:
-        kept, set_aside = admissible(store.read_all(STORED_TABLES), target)
+        kept, contents[SET_ASIDE] = admissible(store.read_all(STORED_TABLES), target)
         counted = [_counts(kept)]
         target.create_tables(TARGET_TABLES)
         if is_first:
-            versions = fill(kept, target)
+            contents |= fill(kept, target)
         else:
             copy_missing(kept, target)
     else:
-        kept, set_aside = _admit(unseen, store, target)
+        kept, set_aside, still_aside = _admit(unseen, store, target)
         counted = [_counts(kept), target.read(TALLIES)]
         append_rows(kept, target)
+        if still_aside is not None:
+            contents[SET_ASIDE] = still_aside.unionByName(set_aside)
+        elif not set_aside.isEmpty():
+            target.append(SET_ASIDE, set_aside)
 
     tallies = scratch_table(union_all(counted).groupBy("table_name", "detail").agg(F.expr("sum(count) AS count")))
     counts = {
         table: tallies.where(F.col("table_name") == table.name).selectExpr(f"detail AS {table.detail}", "count")
         for table in CLINICAL_TABLES
     }
-    newest = [(table.name, store.locations(table)[0]) for table in STORED_TABLES]
-    versions |= {OFFERED: literal_rows(store.spark, newest, OFFERED.schema), SET_ASIDE: set_aside, TALLIES: tallies}
-    target.replace(versions | merged_summaries(counts, target, run_time))
+    target.replace(contents | {TALLIES: tallies} | merged_summaries(counts, target, run_time))
     return is_first
 
 
+def rows_to_validate(store: Store, target: Target) -> Records:
+    """Rows in which the integrity checks find just what they would find in the whole store. Neither side is changed.
+
+    These are the rows that a refresh would leave set aside, or all rows if the target cannot tell what it has seen.
+    """
+    if (unseen := _unseen(store, target)) is None:
+        return store.read_all(CLINICAL_TABLES)
+    earlier = target.read(SET_ASIDE)
+    _, set_aside, still_aside = split_arrivals(unseen, store.read(PATIENTS), earlier)
+    return as_records(set_aside.unionByName(earlier if still_aside is None else still_aside), CLINICAL_TABLES)
+
+
 def _unseen(store: Store, target: Target) -> Records | None:
     """The rows appended since the target was last brought up to date, or None if it cannot tell."""
     offered = dict(target.read(OFFERED).collect()) if target.exists(OFFERED) else {}
-    unseen = {}
-    for table in STORED_TABLES:
-        locations = store.locations(table)
-        if offered.get(table.name) not in locations:
-            return None
-        unseen[table] = scan(store.spark, table, locations[: locations.index(offered[table.name])])
-    return unseen
-
-
-def _admit(unseen: Records, store: Store, target: Target) -> tuple[Records, DataFrame]:
-    """The rows to add to the target, and all that are set aside from now on."""
-    kept, set_aside = split_arrivals(unseen, store.read(PATIENTS), target.read(SET_ASIDE))
+    gained = appended_since(store, STORED_TABLES, offered)
+    return None if gained is None else {table: scan(store.spark, table, folders) for table, folders in gained.items()}
+
+
+def _admit(unseen: Records, store: Store, target: Target) -> Arrivals:
+    """What becomes of the unseen rows. A database also has no room for a key that it holds already."""
+    arrivals = split_arrivals(unseen, store.read(PATIENTS), target.read(SET_ASIDE))
     if not isinstance(target, Database):
-        return kept, set_aside
-    kept, repeats = split_repeats(kept, for_bulk_load=True)
+        return arrivals
+    kept, repeats = split_repeats(arrivals.kept, for_bulk_load=True)
     taken = {}
     for table in (PATIENTS, LEDGER):
         keyed = kept[table].withColumn("key", bulk_safe(table.key))
@@ -103,7 +119,8 @@ def _admit(unseen: Records, store: Store, target: Target) -> tuple[Records, Data
         present = mentioned_by(present, keyed, "key").union(present.where("key IS NULL"))
         flagged = scratch_table(lookup(keyed, present.distinct(), ["key"]))
         kept[table], taken[table] = flagged.where("is_taken IS NULL"), flagged.where("is_taken")
-    return kept, union_all([set_aside, repeats, all_rows(taken).withColumn("reason", F.lit(REPEAT_REASON))])
+    set_aside = union_all([arrivals.set_aside, repeats, all_rows(taken).withColumn("reason", F.lit(REPEAT_REASON))])
+    return Arrivals(kept, scratch_table(set_aside), arrivals.still_aside)
 
 
 def _counts(records: Records) -> DataFrame:

@@ -13,6 +13,7 @@ from wardlake.sources.buckets import outdated_buckets
 from wardlake.sources.folders import escape_glob
 from wardlake.sources.layout import FILE_BYTES, files_needed
 from wardlake.sources.store import Store
+from wardlake.sources.versions import lay_out_anew
 from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, STORED_TABLES, StoredTable
 
 N_SHARDS = 16
@@ -98,7 +99,7 @@ def compact(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
         n_before, n_wanted = len(rows.inputFiles()), files_needed(rows, file_bytes)
         if n_wanted < n_before:
             by_time = rows.repartitionByRange(n_wanted, "ingested_at", F.xxhash64(*table.columns))
-            rows = batch.replace(table, by_time)
+            rows = lay_out_anew(batch, table, by_time)
         return table.name, n_before, len(rows.inputFiles())
 
     with store.batch() as batch:

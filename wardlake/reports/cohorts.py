@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import percentage
-from wardlake.operators.cohorts import gender_splits, patient_genders
+from wardlake.operators.cohorts import patient_genders
 from wardlake.operators.keyed import lookup, top_per_group, union_all
 from wardlake.operators.ranking import TOP_K, top_texts, with_rank
 from wardlake.operators.records import all_facts
 from wardlake.session import checkpoint, literal_rows
+from wardlake.sources.buckets import all_gender_splits
 from wardlake.sources.store import Store
 from wardlake.tables import FACT_TABLES, PATIENTS
 
@@ -32,9 +33,8 @@ QUADRANTS = {
 
 def gender_share(spark: SparkSession, path: str) -> DataFrame:
     """``(kind, fact_text, gender, count, total, pct)``: the pie chart of every cohort."""
-    patients, facts = _patients_and_facts(spark, path)
     return (
-        gender_splits(patients, facts)
+        all_gender_splits(Store(spark, path))
         .withColumn("total", F.sum("count").over(Window.partitionBy("kind", "fact_text")))
         .withColumn("pct", percentage(F.col("count"), F.col("total")))
     )
@@ -86,11 +86,12 @@ def gender_skewed_facts(spark: SparkSession, path: str) -> DataFrame:
 
     A half is added to each cell of the two-by-two table, so that a text of one gender has finite odds.
     """
-    patients, facts = _patients_and_facts(spark, path)
-    known = patients.where("patient_id IS NOT NULL AND gender IN ('female', 'male')")
+    store = Store(spark, path)
+    known = store.read(PATIENTS).where("patient_id IS NOT NULL")
     n_female, n_male = known.selectExpr("count_if(gender = 'female')", "count_if(gender = 'male')").first()
     return (
-        gender_splits(known, facts)
+        all_gender_splits(store)
+        .where("gender IN ('female', 'male')")
         .groupBy("kind", "fact_text")
         .agg(*(F.expr(f"sum(if(gender = '{gender}', count, 0)) AS {gender}") for gender in ("female", "male")))
         .where(f"female + male >= {MIN_COHORT_FOR_ODDS}")

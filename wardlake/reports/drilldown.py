@@ -12,11 +12,11 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.cohorts import chart_payloads, cohort, gender_splits
+from wardlake.operators.cohorts import chart_payloads, cohort
 from wardlake.operators.keyed import lookup
 from wardlake.operators.ranking import top_values
 from wardlake.operators.records import all_facts
-from wardlake.sources.buckets import current_buckets
+from wardlake.sources.buckets import all_gender_splits, current_buckets
 from wardlake.sources.store import Store
 from wardlake.tables import CONDITIONS, FACT_TABLES, MEDICATIONS, PATIENTS, REQUESTS, FactTable, fact_table
 
@@ -36,10 +36,7 @@ def cohort_payload(spark: SparkSession, path: str) -> DataFrame:
     400 and no payload; one for an unknown text gets status 200 and an empty payload.
     """
     store = Store(spark, path)
-    if buckets := current_buckets(store):
-        splits = buckets.gender_splits()
-    else:
-        splits = gender_splits(store.read(PATIENTS), all_facts(store.read_all(FACT_TABLES)))
+    splits = all_gender_splits(store)
     requests = store.read(REQUESTS).select("request_id", "kind", "fact_text").distinct()
     answered = lookup(requests, chart_payloads(splits, "kind", "fact_text"), ["kind", "fact_text"])
     return answered.withColumn("is_valid", F.col("kind").isin([table.kind for table in FACT_TABLES])).selectExpr(

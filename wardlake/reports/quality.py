@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.integrity import INVALID_ID, INVALID_ID_REASON, check_summaries, violations
+from wardlake.plans.publish import Target
+from wardlake.plans.refresh import rows_to_validate
 from wardlake.sources.store import Store
 from wardlake.tables import CLINICAL_TABLES, CONDITIONS, MEDICATIONS, PATIENTS, FactTable
 
 
-def validate_tables(spark: SparkSession, path: str) -> DataFrame:
-    """The three integrity checks, each with its sample and whether it ``passed``, and the verdict ``may_migrate``."""
-    checks = violation_sample(spark, path).selectExpr("*", "violations = 0 AS passed")
+def validate_tables(spark: SparkSession, path: str, target: Target | None = None) -> DataFrame:
+    """The three integrity checks, each with its sample and whether it ``passed``, and the verdict ``may_migrate``.
+
+    Given a ``target`` that is refreshed from this store, the facts which it has taken are not read again.
+    """
+    store = Store(spark, path)
+    records = store.read_all(CLINICAL_TABLES) if target is None else rows_to_validate(store, target)
+    checks = check_summaries(records).selectExpr("*", "violations = 0 AS passed")
     verdict = checks.selectExpr("collect_list(struct(*)) AS checks", "bool_and(passed) AS may_migrate")
     return verdict.selectExpr("inline(sort_array(checks))", "may_migrate")
 

@@ -5,7 +5,8 @@ with very many of them, such as a placeholder id, is cut into *pieces* by text,
 ``patients`` each piece has a copy of the patient's rows. A text lies in just one piece, so no one is counted twice.
 
 The copy stays in use while loads append to the store: the patients whom those touch are left out of its join, and are
-looked up by key in the tables themselves. It is no longer used once a table has been rewritten.
+looked up by key in the tables themselves. It is no longer used once a table has changed in another way. Each refresh
+sees to it that a store which has been bucketed has a copy with most of its rows.
 """
 
 import hashlib
@@ -14,15 +15,17 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.cohorts import cohort, gender_splits, patient_texts
 from wardlake.operators.keyed import broadcast_if_small, lookup, narrowing_to, union_all
-from wardlake.operators.records import Records, all_facts
+from wardlake.operators.records import Records, all_facts, all_rows
 from wardlake.session import run_together, scratch_table
 from wardlake.sources.store import Store, scan
+from wardlake.sources.versions import appended_since, current_versions
 from wardlake.tables import CLINICAL_TABLES, FACT_TABLES, PATIENTS, FactTable, Table
 
 BUCKETED_BY = ["patient_id", "piece"]
@@ -30,10 +33,21 @@ PATIENT_PIECES = Table("patients", f"{PATIENTS.schema}, piece INT")
 MEMBERSHIPS = Table("memberships", "patient_id STRING, kind STRING, fact_text STRING, piece INT")
 BUCKETED_TABLES = (PATIENT_PIECES, MEMBERSHIPS)
 ROWS_PER_BUCKET, TEXTS_PER_PIECE = 10_000_000, 100_000
-# In a copy's folder: its number of buckets, and from how many of each table's oldest locations it was made.
+# A copy is made anew once the tables have grown by this share, so all copying stays in proportion to the rows loaded.
+MAX_GROWTH = 0.1
+# In a copy's folder: its number of buckets, and the number of rows and the versions of the tables it was made from.
 DESCRIPTION = "description.json"
 
 
+class Copy(NamedTuple):
+    """A usable copy's folder in the store and its sizes, and the folders that each table has gained since."""
+
+    name: str
+    n_buckets: int
+    n_rows: int
+    later: dict[Table, list[str]]
+
+
 @dataclass(frozen=True)
 class Buckets:
     """The two tables, which Spark knows to be partitioned alike, and all rows of the patients ``touched`` since."""
@@ -58,16 +72,22 @@ class Buckets:
         return union_all(parts).groupBy("kind", "fact_text", "gender").agg(F.expr("sum(count) AS count"))
 
 
+def all_gender_splits(store: Store) -> DataFrame:
+    """``(kind, fact_text, gender, count)`` for the cohort of every text, from the bucketed copy if there is one."""
+    if buckets := current_buckets(store):
+        return buckets.gender_splits()
+    return gender_splits(store.read(PATIENTS), all_facts(store.read_all(FACT_TABLES)))
+
+
 def current_buckets(store: Store) -> Buckets | None:
     """The latest bucketed copy, if the store's tables have at most been appended to since it was made."""
-    if not (usable := _usable_copy(store)):
+    if not (copy := _usable_copy(store)):
         return None
-    name, n_buckets, sizes = usable
-    patients, memberships = (_read(store.spark, f"{store.path}/{name}", n_buckets, table) for table in BUCKETED_TABLES)
-    later = {table: store.locations(table)[: -sizes[table.name]] for table in CLINICAL_TABLES}
-    if not any(later.values()):
+    folder = f"{store.path}/{copy.name}"
+    patients, memberships = (_read(store.spark, folder, copy.n_buckets, table) for table in BUCKETED_TABLES)
+    if not any(copy.later.values()):
         return Buckets(patients, memberships, None)
-    ids = union_all(scan(store.spark, table, folders).select("patient_id") for table, folders in later.items())
+    ids = _later_ids(store.spark, copy)
     narrow = narrowing_to(ids, "patient_id")
     untouched = patients.join(broadcast_if_small(ids.distinct()), "patient_id", "left_anti")
     return Buckets(untouched, memberships, {table: narrow(store.read(table)) for table in CLINICAL_TABLES})
@@ -75,8 +95,8 @@ def current_buckets(store: Store) -> Buckets | None:
 
 def write_buckets(store: Store, n_buckets: int | None = None, texts_per_piece: int = TEXTS_PER_PIECE) -> None:
     """Copy the tables as they are now, unless that is done, wholly or not at all. More rows get more buckets."""
-    sizes = {table.name: len(store.locations(table)) for table in CLINICAL_TABLES}
-    spark, name, staged = store.spark, _folder_name(store, sizes), f"staging/{uuid.uuid4().hex}"
+    versions = current_versions(store, CLINICAL_TABLES)
+    spark, name, staged = store.spark, f"buckets/{_digest(*versions.values())}", f"staging/{uuid.uuid4().hex}"
     if store.folder.exists(name):
         return
     texts = scratch_table(patient_texts(all_facts(store.read_all(FACT_TABLES))))
@@ -100,31 +120,39 @@ def write_buckets(store: Store, n_buckets: int | None = None, texts_per_piece: i
             partial(write, MEMBERSHIPS, texts, "int(pmod(xxhash64(fact_text), pieces))", "fact_text", "kind"),
         ],
     )
-    store.folder.write_text(f"{staged}/{DESCRIPTION}", json.dumps([n_buckets, sizes]))
+    n_rows = all_rows(store.read_all(CLINICAL_TABLES)).count()
+    store.folder.write_text(f"{staged}/{DESCRIPTION}", json.dumps([n_buckets, n_rows, versions]))
     store.folder.rename(staged, name)
 
 
+def renew_buckets(store: Store) -> None:
+    """Make a new copy if the last is unusable or lacks too many rows. A store that never had one gets none."""
+    if not store.folder.exists("buckets"):
+        return
+    copy = _usable_copy(store)
+    if copy is None or _later_ids(store.spark, copy).count() > MAX_GROWTH * copy.n_rows:
+        write_buckets(store)
+
+
 def outdated_buckets(store: Store) -> list[str]:
     """The folders of copies that are no longer used."""
     used, *_ = _usable_copy(store) or [None]
     return [f"{store.path}/{name}" for name in store.folder.find("buckets/*") if name != used]
 
 
-def _usable_copy(store: Store) -> tuple[str, int, dict[str, int]] | None:
-    """The folder and description of the copy that has the most of the present tables."""
-    described = ((name, store.folder.read_text(f"{name}/{DESCRIPTION}")) for name in store.folder.find("buckets/*"))
-    copies = ((name, *json.loads(description)) for name, description in described)
-    usable = (copy for copy in copies if copy[0] == _folder_name(store, copy[2]))
-    return max(usable, key=lambda copy: sum(copy[2].values()), default=None)
+def _usable_copy(store: Store) -> Copy | None:
+    """The copy that has the most of the present tables."""
+    usable = []
+    for name in store.folder.find("buckets/*"):
+        n_buckets, n_rows, versions = json.loads(store.folder.read_text(f"{name}/{DESCRIPTION}"))
+        if (later := appended_since(store, CLINICAL_TABLES, versions)) is not None:
+            usable.append(Copy(name, n_buckets, n_rows, later))
+    return min(usable, key=lambda copy: sum(map(len, copy.later.values())), default=None)
 
 
-def _folder_name(store: Store, sizes: dict[str, int]) -> str:
-    """A copy is named after the locations that it was made from."""
-    oldest = (location for table in CLINICAL_TABLES for location in store.locations(table)[-sizes[table.name] :])
-    locations = [location.removeprefix(store.path) for location in oldest]
-    # Batches never change, but another process may add files to the tables that a store started with.
-    plain = [f"{name} {store.folder.stamp(name)}" for name in (place[1:] for place in locations) if "/" not in name]
-    return f"buckets/{_digest(*locations, *plain)}"
+def _later_ids(spark: SparkSession, copy: Copy) -> DataFrame:
+    """The ``patient_id`` of each row that the copy lacks."""
+    return union_all(scan(spark, table, folders).select("patient_id") for table, folders in copy.later.items())
 
 
 def _read(spark: SparkSession, folder: str, n_buckets: int, table: Table) -> DataFrame:
