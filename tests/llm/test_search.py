@@ -61,7 +61,7 @@ def test_odd_rows_and_a_third_of_tied_copies(spark, table, monkeypatch, max_broa
         assert_same_rows(search(table(docs), table(queries, ITEMS), Ranking(k=5)), by_hand(docs, queries, 5))
 
 
-def test_crowded_signatures_and_small_blocks_change_no_rank_and_add_no_scan(spark, table, monkeypatch, tmp_path):
+def test_crowded_signatures_and_small_blocks_cost_no_rank_or_scan(spark, table, monkeypatch, tmp_path):
     monkeypatch.setattr(signatures, "BITS_PER_ENTRY", 2)
     monkeypatch.setattr(signatures, "MAX_BLOCK_DOCUMENTS", 50)
     monkeypatch.setattr(searching, "CELLS_AT_ONCE", 500)
