@@ -31,6 +31,7 @@ def test_load_ask_and_migrate(run, tmp_path):
 
     database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     assert [run("migrate", store, database) for _ in range(2)] == ["migrated\n", "skipped\n"]
+    assert "orphan_conditions: 0 []" in run("validate", store, "--target", database)
 
     run("migrate", database, tmp_path / "back")
     run("job", "export_csv", tmp_path / "back", tmp_path / "export")
@@ -38,6 +39,9 @@ def test_load_ask_and_migrate(run, tmp_path):
     run("report", "top_medications", copy, "--output", tmp_path / "top")
     assert pq.read_table(tmp_path / "top").to_pylist() == [{"medication_text": "Salve", "count": 1}]
 
+    run("erase", store, database, "--before", "2999-01-01", "--from-target")
+    run("status", database, status=EXIT_NOT_MIGRATED)
+
 
 def test_watch_compact_merge_and_status(run, tmp_path):
     (tmp_path / "a.json").write_bytes(bundle(patient("a", "female"), condition("Gout"), prescription("Salve")))
