@@ -1,15 +1,16 @@
 """The files hold exactly the ids that the tokenizer gives for each whole text, in the order of the documents."""
 
+import json
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tests.llm.support import prose
 from tests.support import assert_same_rows, rows_of
@@ -19,6 +20,7 @@ from wardlake.llm.token_files import Corpus, read_token_files, write_token_files
 
 SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
 FRAGMENTS = [*SPACES, "  ", "a", "The", "'s", "'", "12", "?!", "à", "日本", "😀", "<|endoftext|>"]
+FRAGMENTS += ["\n\n", ".", "'re", "ÿ", "Ġ", "×", "λόγος", "слово", "\N{EM DASH}", "\0"]
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,24 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, encode, text
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == list(map(encode, texts))
 
 
+def test_every_short_row_of_letters_signs_and_white_space_is_cut_without_changing_its_ids(encoder, encode):
+    texts = ["".join(row) for row in product([" ", "\n", "\xa0", "s", "'", ".", "é"], repeat=5)]
+    texts += [f"a{chr(code)}b {chr(code)}" for code in range(0x500)]
+    ids, ends = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == list(map(encode, texts))
+
+
+@pytest.mark.parametrize("added", ["e.g", "ell", ".\n", AddedToken("[x]", single_word=True), None], ids=repr)
+def test_added_tokens_and_words_that_skip_the_merges_keep_their_ids(file, added):
+    definition = json.loads(file.read_text())
+    definition["model"]["ignore_merges"] = added is None
+    definition["model"]["vocab"]["Ġunmerged"] = len(definition["model"]["vocab"])
+    tokenizer, text = Tokenizer.from_str(json.dumps(definition)), "Hello, e.g. a[x] or [x] unmerged.\nThe end"
+    tokenizer.add_tokens([added] if added else [])
+    ids, _ = tokenizing.Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_an_encoder_that_has_to_forget_its_words_gives_the_same_ids(file, encode, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 30_000)
     encoder = tokenizing.Encoder(file.read_text())

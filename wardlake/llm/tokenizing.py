@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from itertools import chain
 
 import numpy as np
@@ -12,17 +14,23 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlake.llm.batches import byte_offsets, concatenated, cut_at, slabs
 
-# By byte, whether a character that ends in it is sure not to be white space.
-ENDS_WORD = ~np.isin(range(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+# What the split pattern leaves in one piece in any version of Unicode: Latin, Greek and Cyrillic letters after a space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЁ-џ]+$"
+# By byte, its character in a byte-level vocabulary: itself if that is visible, or else the next one from U+0100 on.
+VISIBLE = np.array([chr(code).isprintable() and code != ord(" ") for code in range(256)])
+SYMBOLS = np.where(VISIBLE, np.arange(256), 255 + np.cumsum(~VISIBLE)).astype("<u2")
+# No UTF-8 text holds this byte.
+SEPARATOR = 0xFF
 # An encoder starts afresh when the words that it remembers, and their ids, take more than this.
 REMEMBERED_BYTES = 96 << 20
 BYTES_PER_CALL = 4096
 
 
-def ends_tokens_at_spaces(definition: dict) -> bool:
-    """Whether a text gives the same ids whole as cut before each space that follows a word.
+def encodes_words_alone(definition: dict) -> bool:
+    """Whether a text gives the same ids whole as cut by a :class:`Cutter`, and a plain word needs only the merges.
 
-    That holds for byte-level BPE with the usual split pattern, which joins no space to the word before it.
+    That holds for byte-level BPE with the usual split pattern, which joins no space or sign to the word before it.
     """
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
@@ -31,12 +39,43 @@ def ends_tokens_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and sum(chr(SEPARATOR) in token for token in model["vocab"]) == 1
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(re.search(rf"\s|{PLAIN_WORD}", token["content"]) for token in added)
     )
 
 
+class Cutter:
+    """Finds places in UTF-8 bytes at which the split pattern is sure to end a piece, and no added token goes on.
+
+    They lie before white space that follows something else, between a letter and a sign, and after a lone line break.
+    """
+
+    def __init__(self, definition: dict):
+        signs = set(string.punctuation).difference(*(token["content"] for token in definition["added_tokens"]))
+        # Two bytes are cut apart if the first one's bits share one with the second one's.
+        before = ~_among(bytes(space[-1] for space in WHITE_SPACE)) + 2 * _among(string.ascii_letters.encode())
+        after = _among(b" \t\r\n") + 2 * _among("".join(signs).encode())
+        self._bits = [bits.astype(np.uint8).tobytes() for bits in (before, after)]
+        self._starts_no_space = ~_among(bytes(space[0] for space in WHITE_SPACE))
+
+    def cuts(self, content: bytes, bounds: np.ndarray) -> np.ndarray:
+        """These places in ascending order, together with the ``bounds`` of the texts."""
+        before, after = (np.frombuffer(content.translate(bits), np.uint8) for bits in self._bits)
+        codes, is_cut = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
+        is_cut[1:-1] = before[:-1] & after[1:]
+        # The last byte of "é" is also that of some white space, so the letters of Latin-1 are told by both of theirs.
+        accented = np.flatnonzero(codes[:-2] == "é".encode()[0])
+        accented = accented[~np.isin(codes[accented + 1], list("×÷".encode()))]
+        is_cut[accented + 2] = after[accented + 2]
+        is_cut[bounds] = True
+        breaks = np.flatnonzero(codes[:-1] == ord("\n"))
+        is_cut[breaks + 1] |= is_cut[breaks] & self._starts_no_space[codes[breaks + 1]]
+        return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """A tokenizer, from the content of its JSON file. It neither truncates nor pads, and adds no special tokens."""
 
@@ -46,20 +85,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(parsed) if ends_tokens_at_spaces(parsed := json.loads(definition)) else None
+        self._cutter = None
+        if encodes_words_alone(parsed := json.loads(definition)):
+            self._cutter, self._token_bytes = Cutter(parsed), _token_bytes(parsed)
+            self._merger = Tokenizer(self._tokenizer.model)
+            self._separator_id = parsed["model"]["vocab"][chr(SEPARATOR)]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these texts in a row, and where those of each text end."""
-        if self._token_bytes is None:
+        if self._cutter is None:
             encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             ids = [found.ids for found in encoded]
             return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum(list(map(len, ids)))
         content, bounds = concatenated(texts), byte_offsets(texts)
-        codes, is_cut = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = (codes[1:] == ord(" ")) & ENDS_WORD[codes[:-1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cutter.cuts(content, bounds)
         words = cut_at(content, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
@@ -74,13 +114,27 @@ class Encoder:
         present = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[present[present >= 0]] = np.flatnonzero(present >= 0)
-        new = words.filter(pa.array(places < 0))
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = slabs(pc.binary_length(new).to_numpy(), BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode_each(new[call]) for call in calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        self._ids = pa.concat_arrays([self._ids, self._merge_each(plain), *map(self._encode_each, _in_calls(others))])
+        self._words = pa.concat_arrays([self._words, plain, others])
         return self._ids.take(places)
 
+    def _merge_each(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the library's model, many as one, with a byte between them that no merge takes."""
+        bounds = byte_offsets(words)
+        spelled = SYMBOLS[np.insert(np.frombuffer(concatenated(words), np.uint8), bounds[1:], SEPARATOR)]
+        starts, found = bounds + np.arange(len(bounds)), [np.empty(0, np.uint32)]
+        for call in slabs(np.diff(starts), BYTES_PER_CALL):
+            row = spelled[starts[call.start] : starts[call.stop]].tobytes().decode("utf-16-le")
+            found.append(np.array(self._merger.encode_batch_fast([row], add_special_tokens=False)[0].ids, np.uint32))
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(ids == self._separator_id)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, ends))
+
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
         """The library returns one row of ids. They spell the words byte for byte, which shows where each ends."""
         [found] = self._tokenizer.encode_batch_fast([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
@@ -89,6 +143,15 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+def _in_calls(words: pa.Array) -> list[pa.Array]:
+    return [words[call] for call in slabs(pc.binary_length(words).to_numpy(), BYTES_PER_CALL)]
+
+
+def _among(chosen: bytes) -> np.ndarray:
+    """By byte, whether it is one of these."""
+    return np.isin(range(256), list(chosen))
+
+
 def _token_bytes(definition: dict) -> np.ndarray:
     """By id, the bytes of text that a token stands for. A byte-level vocabulary has one character for each."""
     sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
