@@ -24,7 +24,7 @@ from tests.support import (
 )
 from wardlake.operators import keyed
 from wardlake.plans.ingest import ingest
-from wardlake.plans.lookups import arrange_by_key, look_up, lookup_records
+from wardlake.plans.lookups import arrange_by_key, as_keys, look_up, lookup_records
 from wardlake.sources.bundle_sources import FolderSource
 from wardlake.sources.layout import ROWS_PER_PAGE
 from wardlake.sources.store import Store
@@ -111,6 +111,20 @@ def test_many_names_that_begin_alike_read_only_their_stretch_of_the_ledger(spark
     assert 0 < rows_read(n_read, LEDGER) <= len(found) + 4 * ROWS_PER_PAGE
 
 
+def test_names_from_several_sources_and_a_few_old_ones_still_skip_most_of_the_ledger(spark, large):
+    store, n_names = large[0].branch([LEDGER]), 3 * keyed.MAX_PUSHED_KEYS
+    name = "concat(elt(int(id % 3) + 1, '2024-12-31_', '2025-01-01_', 'lab\\'s ${x}%'), md5(string(id))) AS file_name"
+    dated = spark.range(n_names).selectExpr(name, "now() AS ingested_at", "id")
+    store.append(LEDGER, dated.where("id % 2 = 0"))
+    retried = as_keys(spark, [f"{large[1]}.json", "never loaded.json", "z"], "file_name")
+    with scanning(spark) as n_read:
+        found = keyed.mentioned_by(store.read(LEDGER), keyed.union_all([dated, retried]), "file_name")
+        found = rows_of(found.select("file_name"))
+    assert_same_rows(found, [*rows_of(dated.where("id % 2 = 0").select("file_name")), (f"{large[1]}.json",)])
+    # In each of the four large files, one page for the dates and one for the old name.
+    assert 0 < rows_read(n_read, LEDGER) <= len(found) + 8 * ROWS_PER_PAGE
+
+
 def test_arranged_files_hold_separate_ranges_and_share_a_hot_key(spark, large):
     store = large[0].branch([CONDITIONS])
     store.append(CONDITIONS, store.read(CONDITIONS).selectExpr("* EXCEPT (patient_id)", "'8' AS patient_id"))

@@ -16,8 +16,10 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 # Up to this many keys, of this size together, are written into the filter of a scan.
 MAX_PUSHED_KEYS, MAX_PUSHED_BYTES = 1000, 256 << 10
-# Of more keys, the filter holds up to this many characters with which they all begin.
-MAX_PUSHED_PREFIX = 200
+# Of more keys, the filter holds up to this many beginnings, of up to this many characters.
+MAX_PUSHED_PREFIXES, MAX_PREFIX_LENGTH = 100, 200
+# The lengths at which the keys' different beginnings are counted. Shorter ones would rule out little.
+PREFIX_LENGTHS = (4, 7, 10, 13, 16, 20, 24, 32, 48, 64, 128)
 # A key with more pairs of rows than this is joined in several pieces.
 PAIRS_PER_PIECE = 1_000_000
 
@@ -81,19 +83,21 @@ def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]
     """Measure the keys of a saved batch, and return the cheapest way to narrow any table to them.
 
     A few become a filter, by which a scan skips most of a table that is laid out for that key. More are broadcast, so
-    that the table is read but not shuffled. Beyond that bound there is a shuffle. If many keys all begin alike, as one
-    day's dated or numbered names do, the scan still skips what begins otherwise.
+    that the table is read but not shuffled. Beyond that bound there is a shuffle. If many keys begin in few ways, as
+    do a day's dated names from several sources and some old ones that are tried again, the scan still skips the rest.
     """
     keys = batch.select(key).dropna().distinct()
-    start = F.substring(F.try_validate_utf8(key), 1, MAX_PUSHED_PREFIX)
-    measures = F.count("*"), _size(), F.count_if(start.isNull()), F.min(start), F.max(start)
-    n_keys, size, n_garbled, *extremes = keys.select(*measures).first()
+    start = F.substring(F.try_validate_utf8(key), 1, MAX_PREFIX_LENGTH)
+    ways = F.expr(f"array({', '.join(f'approx_count_distinct(left({key}, {n}), 0.1)' for n in PREFIX_LENGTHS)})")
+    measures = F.count("*"), _size(), F.count_if(start.isNull()), ways, F.min(start), F.max(start)
+    n_keys, size, n_garbled, n_ways, *extremes = keys.select(*measures).first()
     # Parquet's filters take Java strings, which would change bytes that are not UTF-8.
     if n_keys <= MAX_PUSHED_KEYS and size <= MAX_PUSHED_BYTES and not n_garbled:
         listed = ", ".join(f"string(X'{value}')" for (value,) in keys.select(F.hex(key)).collect())
         return lambda stored: stored.where(f"{key} IN ({listed})" if n_keys else "false")
-    prefix = "" if n_garbled else commonprefix(extremes)
-    begins_alike = F.col(key).startswith(prefix) if prefix else F.lit(True)
+    prefixes = [] if n_garbled else _few_beginnings(keys, start, n_ways) or [commonprefix(extremes)]
+    tests = (f"startswith({key}, string(X'{prefix.encode().hex()}'))" for prefix in prefixes)
+    begins_alike = " OR ".join(tests) if prefixes and all(prefixes) else "true"
     keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
     return lambda stored: lookup(stored.where(begins_alike), keys, [key], "left_semi")
 
@@ -141,6 +145,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def _few_beginnings(keys: DataFrame, start: Column, n_ways: Sequence[int]) -> list[str]:
+    """Long beginnings that cover all keys, or none, given about how many ``start`` has at each of ``PREFIX_LENGTHS``.
+
+    The estimates only choose the length. The beginnings themselves come from all keys, so none is missed.
+    """
+    lengths = [length for length, n in zip(PREFIX_LENGTHS, n_ways, strict=True) if n <= MAX_PUSHED_PREFIXES]
+    for length in reversed(lengths):
+        groups = keys.groupBy(F.substring(start, 1, length)).agg(F.min(start), F.max(start))
+        if len(found := groups.take(MAX_PUSHED_PREFIXES + 1)) <= MAX_PUSHED_PREFIXES:
+            return [commonprefix(extremes) for _, *extremes in found]
+    return []
+
+
 def _size() -> Column:
     """Aggregate: about the bytes that the rows would take as a hash table."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES), F.lit(0))
