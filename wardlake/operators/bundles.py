@@ -45,7 +45,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     its own hash as the second element: only a file with exactly one value leaves that hash in place.
 
     The files that it refuses, and no others, go on to a second parser in the same scan. If one of them is sound after
-    all, ``document`` holds the parts of it that the library reads, or null if even those exceed 128 MiB.
+    all, ``document`` holds the parts of it that the library reads, or null if even the stored ones exceed 128 MiB.
 
     Of repeated keys the last wins. Spark offers that only as a session setting, which is switched on here.
     """

@@ -3,6 +3,9 @@
 Most of them are broken. But that parser also gives up on a long string, key or number, on deep nesting and on more
 than 128 MiB, even in a part that nobody reads. So Python checks each refused file just as strictly, without any such
 limit, and passes on the parts that the library reads in a form that Spark accepts.
+
+Even those may be too much, as with a Patient who has many photos. Then attachments are left out, and if need be all
+that the loader does not read. Neither changes a file's status, its patient or its facts.
 """
 
 import json
@@ -17,6 +20,10 @@ from pyspark.sql import functions as F
 MAX_STRING_UNITS, MAX_KEY_UNITS, MAX_NUMBER_UNITS = 20_000_000, 50_000, 1000
 # What is nested this deep is checked, and passed on as an empty array. Nothing that is read lies so deep.
 MAX_DEPTH = 200
+# The size of the largest variant, and the most that one of its values takes beyond its JSON text.
+MAX_VARIANT_BYTES, VALUE_OVERHEAD_BYTES = 128 << 20, 16
+# Where room is short, a longer string that is not stored counts as an attachment.
+ATTACHMENT_UNITS = 10_000
 
 # What the library reads of every resource, and what else of some types. A Patient is kept whole.
 COMMON_FIELDS = ("resourceType", "id", "subject", "valueQuantity")
@@ -34,6 +41,8 @@ STORED_PATHS = {
     ("Condition", "code", "text"),
     ("MedicationRequest", "medicationCodeableConcept", "text"),
 }
+# These and the objects around them: the places whose shape decides a file's status.
+JUDGED_PATHS = STORED_PATHS | {path[:2] for path in STORED_PATHS}
 
 STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<opens>[\[{])|(?P<closes>[\]}])', re.DOTALL)
 
@@ -63,9 +72,11 @@ def _read_file(content: pa.Buffer) -> str | None:
     if not isinstance(root.get("entry"), list):
         return '[{"entry":null}]' if "entry" in root else "[{}]"
     resources = [entry.get("resource", {}) if isinstance(entry, dict) else None for entry in root["entry"]]
-    owner = next((found for found in resources if _type_of(found) == "Patient"), None)
-    entries = (f'{{"resource":{_read_resource(found, owner)}}}' for found in resources)
-    return f'[{{"entry":[{",".join(entries)}]}}]'
+    for max_units in (MAX_STRING_UNITS, ATTACHMENT_UNITS):
+        parts = _read_resources(resources, max_units)
+        if len(parts) + VALUE_OVERHEAD_BYTES * sum(map(parts.count, ",[{")) <= MAX_VARIANT_BYTES:
+            return parts
+    return _read_resources([_judged(found, (_type_of(found),)) for found in resources], ATTACHMENT_UNITS)
 
 
 def _parse(text: str) -> object:
@@ -94,32 +105,49 @@ def _type_of(resource: object) -> str | None:
     return found if isinstance(found, str) else None
 
 
-def _read_resource(resource: object, owner: dict | None) -> str:
+def _judged(value: object, path: tuple) -> object:
+    """Of the value at ``path``, just the type, what is stored, and the shape of whatever stands in its place."""
+    if not isinstance(value, dict):
+        return [] if isinstance(value, list) else value
+    kept = (name for name in value if (*path, name) in JUDGED_PATHS or (name == "resourceType" and len(path) == 1))
+    return {name: _judged(value[name], (*path, name)) for name in kept}
+
+
+def _read_resources(resources: list, max_units: int) -> str:
+    owner = next((found for found in resources if _type_of(found) == "Patient"), None)
+    entries = (f'{{"resource":{_read_resource(found, owner, max_units)}}}' for found in resources)
+    return f'[{{"entry":[{",".join(entries)}]}}]'
+
+
+def _read_resource(resource: object, owner: dict | None, max_units: int) -> str:
     if not isinstance(resource, dict):
         return "null"
     if resource is owner:
-        return _written(resource, ("Patient",))
+        return _written(resource, ("Patient",), max_units)
     kind = _type_of(resource)
     read = {name: resource[name] for name in (*COMMON_FIELDS, *FIELDS_BY_TYPE.get(kind, ())) if name in resource}
-    return _written(read, (kind if kind in FIELDS_BY_TYPE else None,))
+    return _written(read, (kind if kind in FIELDS_BY_TYPE else None,), max_units)
 
 
-def _written(value: object, path: tuple) -> str:
-    """The value at ``path`` as JSON, without the strings and keys that are too long for Spark and never stored."""
+def _written(value: object, path: tuple, max_units: int) -> str:
+    """The value at ``path`` as JSON, without overlong keys and those strings over ``max_units`` that are not stored."""
     if len(path) >= MAX_DEPTH:
         return "[]"
+    if not _fits(value, max_units) and path not in STORED_PATHS:
+        return "null"
     if isinstance(value, list):
-        return f"[{','.join(_written(inner, (*path, None)) if _fits(inner) else 'null' for inner in value)}]"
+        return f"[{','.join(_written(inner, (*path, None), max_units) for inner in value)}]"
     if isinstance(value, dict):
-        kept = (name for name, inner in value.items() if _fits(inner) or (*path, name) in STORED_PATHS)
+        kept = (name for name, inner in value.items() if _fits(inner, max_units) or (*path, name) in JUDGED_PATHS)
         kept = (name for name in kept if _fits(name, MAX_KEY_UNITS))
-        return f"{{{','.join(f'{json.dumps(name)}:{_written(value[name], (*path, name))}' for name in kept)}}}"
+        members = (f"{json.dumps(name)}:{_written(value[name], (*path, name), max_units)}" for name in kept)
+        return f"{{{','.join(members)}}}"
     if not isinstance(value, Number) or (len(value) > MAX_NUMBER_UNITS and path[0] == "Patient"):
         return json.dumps(value)
     return value if len(value) <= MAX_NUMBER_UNITS else repr(float(value)).replace("inf", "1e999")
 
 
-def _fits(value: object, max_units: int = MAX_STRING_UNITS) -> bool:
+def _fits(value: object, max_units: int) -> bool:
     if type(value) is not str or 2 * len(value) <= max_units:
         return True
     return len(value) <= max_units and len(value.encode("utf-16-le", "surrogatepass")) <= 2 * max_units
