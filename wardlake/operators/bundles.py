@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean_text
 from wardlake.functions.variants import strict_get
-from wardlake.operators.refused import readable_parts
+from wardlake.operators.refused import INEXACT_ID, readable_parts
 from wardlake.session import checkpoint
 from wardlake.tables import FACT_TABLES, PATIENTS
 
@@ -53,12 +53,13 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
 
 def _parse_in_jvm(files: DataFrame) -> DataFrame:
-    """The bytes of a file that is no JSON to this parser go on as ``refused``."""
+    """The bytes of a file that is no JSON to this parser, or has an id that it would round, go on as ``refused``."""
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     others = [column for column in files.columns if column != "content"]
+    is_readable = f"is_valid_utf8(text) AND text NOT RLIKE r'{INEXACT_ID}'"
     return (
         files.selectExpr("*", "string(content) AS text", "xxhash64(content) AS seal")
-        .selectExpr("*", "if(is_valid_utf8(text), try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document")
+        .selectExpr("*", f"if({is_readable}, try_parse_json(concat('[', text, ',', seal, ']')), NULL) AS document")
         .selectExpr("*", "try_variant_get(document, '$[1]', 'bigint') <=> seal AS is_json")
         .selectExpr(*others, "document", "is_json", "if(is_json, NULL, content) AS refused")
     )

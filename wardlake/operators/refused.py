@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 # The most that Spark's parser accepts in one string, key and number, in UTF-16 units.
 MAX_STRING_UNITS, MAX_KEY_UNITS, MAX_NUMBER_UNITS = 20_000_000, 50_000, 1000
+# It would round a longer integer, and so give different patients one id. A file with such an id counts as refused.
+MAX_EXACT_DIGITS = 38
+INEXACT_ID = rf'"id"\s*+:\s*+-?\d{{{MAX_EXACT_DIGITS + 1}}}'
 # What is nested this deep is checked, and passed on as an empty array. Nothing that is read lies so deep.
 MAX_DEPTH = 200
 # The size of the largest variant, and the most that one of its values takes beyond its JSON text.
@@ -144,6 +147,8 @@ def _written(value: object, path: tuple, max_units: int) -> str:
         return f"{{{','.join(members)}}}"
     if not isinstance(value, Number) or (len(value) > MAX_NUMBER_UNITS and path[0] == "Patient"):
         return json.dumps(value)
+    if path == ("Patient", "id") and len(value.lstrip("-")) > MAX_EXACT_DIGITS:
+        return json.dumps(value)
     return value if len(value) <= MAX_NUMBER_UNITS else repr(float(value)).replace("inf", "1e999")
 
 
