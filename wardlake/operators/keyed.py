@@ -16,8 +16,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 # Up to this many keys, of this size together, are written into the filter of a scan.
 MAX_PUSHED_KEYS, MAX_PUSHED_BYTES = 1000, 256 << 10
-# Of more keys, the filter holds up to this many beginnings, of up to this many characters.
-MAX_PUSHED_PREFIXES, MAX_PREFIX_LENGTH = 100, 200
+# Of more keys, the filter holds beginnings up to this length. Each is tried in turn, and so counts as several keys.
+MAX_PREFIX_LENGTH, KEYS_PER_PREFIX = 200, 10
 # The lengths at which the keys' different beginnings are counted. Shorter ones would rule out little.
 PREFIX_LENGTHS = (4, 7, 10, 13, 16, 20, 24, 32, 48, 64, 128)
 # A key with more pairs of rows than this is joined in several pieces.
@@ -150,10 +150,11 @@ def _few_beginnings(keys: DataFrame, start: Column, n_ways: Sequence[int]) -> li
 
     The estimates only choose the length. The beginnings themselves come from all keys, so none is missed.
     """
-    lengths = [length for length, n in zip(PREFIX_LENGTHS, n_ways, strict=True) if n <= MAX_PUSHED_PREFIXES]
+    most = MAX_PUSHED_KEYS // KEYS_PER_PREFIX
+    lengths = [length for length, n in zip(PREFIX_LENGTHS, n_ways, strict=True) if n <= most]
     for length in reversed(lengths):
         groups = keys.groupBy(F.substring(start, 1, length)).agg(F.min(start), F.max(start))
-        if len(found := groups.take(MAX_PUSHED_PREFIXES + 1)) <= MAX_PUSHED_PREFIXES:
+        if len(found := groups.take(most + 1)) <= most:
             return [commonprefix(extremes) for _, *extremes in found]
     return []
 
