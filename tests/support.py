@@ -186,3 +186,17 @@ def scanning(spark):
 def rows_read(n_read, table):
     """Of what :func:`scanning` has counted, the rows of one table."""
     return sum(n_rows for paths, n_rows in n_read.items() if f"/{table.name}." in paths)
+
+
+def rows_shuffled(spark, action):
+    """Run ``action``, and give its result with the number of rows that its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, f"counted-{time.monotonic_ns()}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), spark._jsc.sc().statusStore().lastStageAttempt
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, sum(metrics(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.baskets import count_patients
-from wardlake.operators.keyed import lookup, union_all
+from wardlake.operators.keyed import broadcast_if_small, distinct_by_key, lookup, union_all
 from wardlake.operators.records import all_facts
 from wardlake.operators.together import Pairing
 from wardlake.session import run_together, scratch_table
@@ -38,14 +38,15 @@ def unusual_prescriptions(spark: SparkSession, path: str) -> DataFrame:
     prescriptions = store.read(MEDICATIONS).drop("ingested_at")
     genders = store.read(PATIENTS).selectExpr("patient_id", "'gender' AS kind", "gender AS fact_text")
     facts = union_all([all_facts(store.read_all(FACT_TABLES)), genders.where("fact_text IS NOT NULL")])
-    distinct = facts.select("patient_id", "kind", "fact_text").distinct()
-    traits = scratch_table(distinct.withColumn("trait", F.xxhash64("kind", "fact_text")))
+    facts = facts.withColumn("trait", F.xxhash64("kind", "fact_text"))
+    traits = scratch_table(distinct_by_key(facts.select("patient_id", "kind", "trait"), "patient_id"))
+    sizes = traits.groupBy("trait").agg(F.expr("count(patient_id) AS n"))
     taken = traits.where("kind = 'medication'").selectExpr("patient_id", "trait AS a")
     n_patients, cohorts, pairing = run_together(
         spark,
         [
             partial(count_patients, traits),
-            partial(scratch_table, traits.groupBy("trait", "kind", "fact_text").agg(F.expr("count(patient_id) AS n"))),
+            partial(scratch_table, facts.select("trait", "kind", "fact_text").distinct().join(sizes, "trait")),
             partial(Pairing, taken, traits.selectExpr("patient_id", "trait AS b"), MIN_PRECEDENTS + 1),
         ],
     )
@@ -54,32 +55,31 @@ def unusual_prescriptions(spark: SparkSession, path: str) -> DataFrame:
     medications = cohorts.where("kind = 'medication'")
     overall = medications.selectExpr("trait AS a", "fact_text AS medication_text", overall_rate)
     explanations = scratch_table(_explanations(pairing.counts(), cohorts, overall))
-    scored = (
-        union_all([taken, pairing.holders(explanations)])
-        .groupBy("patient_id", "a")
-        .agg(F.expr("max(struct(rate, b)) AS best"))
-        .withColumn("trait", F.col("best.b"))
-        .join(overall, "a")
-        .join(cohorts, "trait", "left")
+    best = pairing.holders(explanations).groupBy("patient_id", "a").agg(F.expr("max(struct(rate, b)) AS best"))
+    best = best.selectExpr("patient_id", "a", "best.rate", "best.b AS trait")
+
+    scored = prescriptions.selectExpr("*", "xxhash64('medication', medication_text) AS a")
+    scored = lookup(scored, best, ["patient_id", "a"])
+    scored = lookup(scored, broadcast_if_small(overall.drop("a")), ["medication_text"])
+    return (
+        lookup(scored, broadcast_if_small(cohorts), ["trait"])
         .selectExpr(
-            "patient_id",
-            "medication_text",
+            *prescriptions.columns,
             "kind AS explained_by_kind",
             "fact_text AS explained_by",
-            "coalesce(best.rate, overall_rate) AS expected_rate",
+            "coalesce(rate, overall_rate) AS expected_rate",
         )
         .selectExpr("*", "-log2(expected_rate) AS surprise")
     )
-    return lookup(prescriptions, scored, ["patient_id", "medication_text"])
 
 
 def _explanations(together: DataFrame, cohorts: DataFrame, overall: DataFrame) -> DataFrame:
-    """``(a, b, rate)`` for each medication and each trait that explains it."""
+    """``(a, b, n_both, rate)`` for each medication and each trait that explains it."""
     return (
         together.where("a != b")
-        .join(cohorts.selectExpr("trait AS b", "n"), "b")
-        .join(overall, "a")
+        .join(broadcast_if_small(cohorts.selectExpr("trait AS b", "n")), "b")
+        .join(broadcast_if_small(overall.select("a", "overall_rate")), "a")
         .selectExpr("*", f"(n_both - 1) / (n - 1 + {PRIOR_PATIENTS}) AS rate")
         .where(f"rate > overall_rate + {MIN_DEVIATIONS} * sqrt(overall_rate / n)")
-        .select("a", "b", "rate")
+        .select("a", "b", "n_both", "rate")
     )

@@ -22,6 +22,10 @@ MAX_PREFIX_LENGTH, KEYS_PER_PREFIX = 200, 10
 PREFIX_LENGTHS = (4, 7, 10, 13, 16, 20, 24, 32, 48, 64, 128)
 # A key with more pairs of rows than this is joined in several pieces.
 PAIRS_PER_PIECE = 1_000_000
+# About this many rows, or pairs that a join makes of them, fit into a task's memory, however well they compress.
+ROWS_PER_TASK, PAIRS_PER_TASK = 1_000_000, 6_000_000
+# The most rows of one key that are gathered in a single task.
+MAX_GATHERED_ROWS = 100_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -29,12 +33,22 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to multiply over all cores.
+def deal_out(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
+    """Spread rows that are about to multiply over all cores, and over at least ``min_tasks`` partitions.
 
     The number of partitions is fixed, since adaptive execution would merge them for their small present size.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks), *keys)
+
+
+def distinct_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, with those of a ``key`` next to each other unless it is hot.
+
+    Files and later shuffles then spend the bytes of a long key about once, instead of once for each of its rows.
+    """
+    hot = broadcast_if_small(scratch_table(rows.groupBy(key).count().where(f"count > {MAX_GATHERED_ROWS}").select(key)))
+    gathered = deal_out(lookup(rows, hot, [key], "left_anti"), key, min_tasks=rows.count() // ROWS_PER_TASK)
+    return gathered.distinct().sortWithinPartitions(key).unionByName(lookup(rows, hot, [key], "left_semi").distinct())
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -112,16 +126,21 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> Data
     """An inner join in which a key may have many rows on both sides.
 
     Adaptive execution sees only the small input of such a key, not its large output. So its left rows are dealt
-    into pieces by the column ``spread_by``, and each piece meets a copy of its right rows.
+    into pieces by the column ``spread_by``, and each piece meets a copy of its right rows. For the same reason, the
+    number of tasks follows the number of pairs.
     """
-    sizes = pair_sizes(left, right, key).selectExpr(key, f"least(n_left, ceil(n_pairs / {PAIRS_PER_PIECE})) AS pieces")
-    large = scratch_table(sizes.where("pieces > 1"))
-    if large.isEmpty():
+    sizes = pair_sizes(left, right, key).selectExpr("*", f"least(n_left, ceil(n_pairs / {PAIRS_PER_PIECE})) AS pieces")
+    sizes = sizes.withColumn(key, F.expr(f"if(pieces > 1, {key}, NULL)"))
+    sizes = scratch_table(sizes.groupBy(key, "pieces").agg(F.expr("sum(n_pairs) AS n_pairs")))
+    n_large, n_pairs = sizes.selectExpr("count_if(pieces > 1)", "coalesce(sum(n_pairs), 0)").first()
+    tasks = int(n_pairs // PAIRS_PER_TASK)
+    if not n_large:
+        left, right = (deal_out(side, key, min_tasks=tasks) if tasks else side for side in (left, right))
         return left.join(right, key)
-    large = broadcast_if_small(large)
+    large = broadcast_if_small(sizes.where("pieces > 1").drop("n_pairs"))
     dealt = lookup(left, large, [key]).withColumn("piece", F.expr(f"pmod(xxhash64({spread_by}), coalesce(pieces, 1))"))
     copied = lookup(right, large, [key]).withColumn("piece", F.expr("explode(sequence(0, coalesce(pieces, 1) - 1))"))
-    dealt, copied = (deal_out(side.drop("pieces"), key, "piece") for side in (dealt, copied))
+    dealt, copied = (deal_out(side.drop("pieces"), key, "piece", min_tasks=tasks) for side in (dealt, copied))
     return dealt.join(copied, [key, "piece"]).drop("piece")
 
 

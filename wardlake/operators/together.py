@@ -9,9 +9,19 @@ they are only asked about the pairs that other patients have. Any further large
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.keyed import broadcast_if_small, pair_sizes, pair_up, union_all
+from wardlake.operators.keyed import (
+    MAX_BROADCAST_WORDS,
+    broadcast_if_small,
+    pair_sizes,
+    pair_up,
+    select_by_id,
+    union_all,
+)
 from wardlake.session import scratch_table
 
+# Of the pairs whose holders are asked for, this many of the commonest are broadcast.
+MAX_BROADCAST_PAIRS = 400_000
+
 
 class Pairing:
     """The pairs that at least ``min_patients`` have, of saved tables ``(patient_id, a)`` and ``(patient_id, b)``.
@@ -24,19 +34,38 @@ class Pairing:
         sizes = pair_sizes(left, right, "patient_id").orderBy(F.desc("n_pairs"), "patient_id")
         is_giant = F.col("patient_id").isin([row.patient_id for row in sizes.take(min_patients - 1)])
         self._min_patients = min_patients
-        self._giants = left.where(is_giant), right.where(is_giant)
+        self._giants = _holders_of("a", left.where(is_giant)), _holders_of("b", right.where(is_giant))
         self._others = pair_up(left.where(~is_giant), right.where(~is_giant), "patient_id", spread_by="a")
 
     def counts(self) -> DataFrame:
         """``(a, b, n_both)``, with the exact number of patients."""
-        seen = scratch_table(self._others.groupBy("a", "b").agg(F.expr("count(*) AS n_both")))
-        totals = union_all([seen, self._of_giants(seen.withColumn("n_both", F.lit(1)))]).groupBy("a", "b")
-        return totals.agg(F.expr("sum(n_both) AS n_both")).where(F.col("n_both") >= self._min_patients)
+        seen = self._with_giants(self._others.groupBy("a", "b").agg(F.expr("count(*) AS n_both")))
+        totals = seen.selectExpr("a", "b", "n_both + coalesce(array_size(giants), 0) AS n_both")
+        return totals.where(F.col("n_both") >= self._min_patients)
 
     def holders(self, pairs: DataFrame) -> DataFrame:
-        """Each row of a saved selection of the counted pairs, once for each ``patient_id`` that has the pair."""
-        return self._others.join(broadcast_if_small(pairs), ["a", "b"]).unionByName(self._of_giants(pairs))
+        """Each row of a saved selection of :meth:`counts`, once for each ``patient_id`` that has the pair.
+
+        The patients' pairs are too many to shuffle. So the commonest of the selection, which have most of the holders,
+        are broadcast. Of the rest a bitmap of hashes is, and only the pairs that it lets through are shuffled.
+        """
+        found = [self._with_giants(pairs).withColumn("patient_id", F.explode("giants")).drop("giants")]
+        if (n_pairs := pairs.count()) > MAX_BROADCAST_PAIRS:
+            [bar] = pairs.select(F.percentile_approx("n_both", 1 - MAX_BROADCAST_PAIRS / n_pairs)).first()
+            pairs, rare = pairs.where(F.col("n_both") > bar), pairs.where(F.col("n_both") <= bar)
+            slot = F.pmod(F.xxhash64("a", "b"), F.lit(64 * min(n_pairs, MAX_BROADCAST_WORDS)))
+            likely = select_by_id(self._others.withColumn("slot", slot), rare.withColumn("slot", slot), "slot")
+            found.append(likely.drop("slot").join(rare, ["a", "b"]))
+        return union_all([self._others.join(broadcast_if_small(pairs), ["a", "b"]), *found])
 
-    def _of_giants(self, pairs: DataFrame) -> DataFrame:
+    def _with_giants(self, pairs: DataFrame) -> DataFrame:
+        """Add ``giants``: the ids of the largest records that have the pair, empty or null if none has."""
         left, right = self._giants
-        return pairs.join(left, "a").join(right, ["patient_id", "b"])
+        both = F.array_intersect("holders_of_a", "holders_of_b").alias("giants")
+        return pairs.join(left, "a", "left").join(right, "b", "left").select(*pairs.columns, both)
+
+
+def _holders_of(side: str, rows: DataFrame) -> DataFrame:
+    """For each text that one of a few patients has, the ids of those who have it."""
+    holders = rows.groupBy(side).agg(F.collect_list("patient_id").alias(f"holders_of_{side}"))
+    return broadcast_if_small(scratch_table(holders))
