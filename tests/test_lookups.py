@@ -93,6 +93,17 @@ def test_loading_one_file_reads_a_few_pages_and_its_rows_are_found_with_the_old_
         assert 0 < rows_read(n_read, table) <= 3 * ROWS_PER_PAGE
 
 
+def test_rows_that_compress_well_are_not_all_sorted_in_one_task(spark, tmp_path, monkeypatch):
+    sort_bytes, text_bytes, n_rows = 1 << 20, 1000, 8000
+    monkeypatch.setattr("wardlake.sources.layout.SORT_BYTES", sort_bytes, raising=False)
+    rows = [(n, f"p{n}" if n % 2 else "hot", "x" * text_bytes, day(0)) for n in range(n_rows)]
+    store = Store(spark, write_tables(tmp_path, {CONDITIONS: rows}))
+    arrange_by_key(store, [CONDITIONS], file_bytes=sort_bytes)
+    per_file = rows_of(store.read(CONDITIONS).groupBy(F.col("_metadata.file_path")).count())
+    assert max(n for _, n in per_file) * text_bytes < 1.5 * sort_bytes
+    assert_same_rows(store.read(CONDITIONS), rows)
+
+
 def test_bloom_filters_answer_for_absent_keys_without_reading_a_row(spark, large):
     with scanning(spark) as n_read:
         found = rows_of(look_up(large[0], [f"{n:x} absent.json" for n in range(40)]).select("found"))

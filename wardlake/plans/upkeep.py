@@ -87,7 +87,7 @@ def find_replays(facts: DataFrame) -> DataFrame:
 
 
 def compact(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Rewrite the stored tables, which gain files with every run, into files of about ``file_bytes``.
+    """Rewrite the stored tables, which gain files with every run, into files of up to about ``file_bytes``.
 
     Each file holds a range of load times, sorted by key, so that a catch-up skips most files and a look-up most
     of each. A table that already has few enough is left alone. The tables switch together; superseded files stay

@@ -18,6 +18,8 @@ from wardlake.sources.folders import escape_glob
 from wardlake.tables import Table
 
 FILE_BYTES = 128 << 20
+# What the rows of one file may take in memory while they are sorted, and what a value takes there besides its text.
+SORT_BYTES, VALUE_OVERHEAD_BYTES = 256 << 20, 24
 ROWS_PER_GROUP, ROWS_PER_PAGE = 250_000, 5000
 # Low enough for a filter to rule out most row groups also when a thousand keys are asked for at once.
 FALSE_POSITIVE_RATE = 0.0001
@@ -42,9 +44,18 @@ def keyed_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
 
 
 def files_needed(scanned: DataFrame, file_bytes: int) -> int:
-    """How many files of this size would hold the files of a scan; at least one."""
-    sizes = scanned.select("_metadata.file_path", "_metadata.file_size").distinct()
-    return math.ceil((sizes.selectExpr("sum(file_size)").first()[0] or 1) / file_bytes)
+    """How many files of at most about this size would hold the files of a scan; at least one.
+
+    One task sorts each file, and rows take many times more room in memory than on disk. So there are also enough files
+    that none holds more than ``SORT_BYTES`` of decoded rows, or ``file_bytes`` if that is more.
+    """
+    texts = [name for name, kind in scanned.dtypes if kind in ("string", "binary")]
+    overhead = F.lit(VALUE_OVERHEAD_BYTES * len(scanned.columns)).cast("bigint")
+    decoded = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), overhead)
+    rows = scanned.select("_metadata.file_path", "_metadata.file_size", decoded.alias("decoded"))
+    sizes = rows.groupBy("file_path", "file_size").agg(F.expr("sum(decoded) AS decoded"))
+    on_disk, in_memory = (size or 1 for size in sizes.selectExpr("sum(file_size)", "sum(decoded)").first())
+    return math.ceil(max(on_disk / file_bytes, in_memory / max(SORT_BYTES, file_bytes)))
 
 
 def in_key_ranges(table: Table, scanned: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
