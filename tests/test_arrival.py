@@ -5,6 +5,7 @@ import io
 import tracemalloc
 import urllib.error
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -100,6 +101,20 @@ def test_a_folder_is_listed_in_bounded_memory(tmp_path, monkeypatch):
     assert peak_bytes < 100_000
 
 
+def test_files_are_fetched_in_a_few_megabytes_of_memory(tmp_path):
+    names, size = [f"{number}.json" for number in range(400)], 100_000
+    for name in names:
+        (tmp_path / name).write_bytes(b" " * size)
+    asked = pa.record_batch({"file_name": names})
+    tracemalloc.start()
+    fetched = fetch._fetch_batches(f"file:{tmp_path}", [asked])
+    sizes = [content.as_buffer().size for batch in fetched for content in batch["content"]]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [size] * len(names)
+    assert peak_bytes < 8 << 20
+
+
 def test_a_remote_folder_is_listed_a_page_at_a_time(spark, tmp_path, monkeypatch):
     # A mount table, which only Hadoop's client can read, stands in for the remote file system.
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./inbox", tmp_path.as_uri())

@@ -23,7 +23,8 @@ from wardlake.sources.folders import Folder, escape_glob
 
 ENTRIES = "name STRING, type STRING, size BIGINT"
 FILES_PER_TASK = 10_000
-BYTES_PER_BATCH = 32 * 1024 * 1024
+# A Python worker needs about six times this much to turn a batch of files into Arrow, and does not give it back.
+BYTES_PER_BATCH = 2 * 1024 * 1024
 HTTP_TIMEOUT_SECONDS = 30
 HTTP_RETRY_PAUSES_SECONDS = (1, 4)
 
@@ -110,7 +111,7 @@ def _fetch_batches(base_url: str, batches: Iterator[pa.RecordBatch], nested: boo
                 held_bytes += len(rows[-1]["content"])
             except (OSError, ValueError, http.client.HTTPException) as failure:
                 rows.append({"file_name": name, "error": f"{type(failure).__name__}: {failure}"})
-            if held_bytes >= BYTES_PER_BATCH:
+            if held_bytes >= BYTES_PER_BATCH or len(rows) >= FILES_PER_TASK:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, held_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
