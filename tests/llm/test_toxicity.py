@@ -90,6 +90,14 @@ def test_a_score_is_the_softmax_of_the_averaged_embeddings(table, model, embeddi
     assert_same_rows(table([(1, text)]).select(exact.score("text")), [(odds[1] / odds.sum(),)])
 
 
+def test_scoring_fetches_no_embedding_into_the_spark_driver(table, model, monkeypatch):
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toLocalIterator", "toPandas"):
+            patch.setattr(type(model.embeddings), action, lambda *_: pytest.fail("Rows were fetched."))
+        kept = drop_toxic(table([(1, prose("new", 30)), (2, f"{prose('new', 30)} {INSULTS[0]}")]), model)
+    assert_same_rows(kept.select("doc_id"), [(1,)])
+
+
 def test_every_n_gram_of_the_examples_has_a_vector_of_its_own(embeddings):
     rows = sorted(set(buckets_of(*EXAMPLES[0][1].split())))
     unseen = embeddings[buckets_of("żżżżżżż")[-1]]

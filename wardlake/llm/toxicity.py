@@ -12,12 +12,14 @@ shuffles nothing.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import portions, text_slabs
@@ -38,6 +40,7 @@ MIN_TELLING_WEIGHT = 0.02
 # A text votes for an n-gram once per different word that has it, up to this many, so a long text cannot outvote all.
 MAX_VOTES = 4
 VOTES = "bucket long, clean long, toxic long, clean_votes double, toxic_votes double"
+PIECES = "start long, numbers binary"
 LEARNING_RATE = 0.3
 SCORING_BYTES, TRAINING_BYTES, ROWS_PER_PIECE = 2 << 20, 128 << 10, 1 << 18
 
@@ -75,27 +78,45 @@ class ToxicityModel:
             yield slice(start, start + len(vectors)), vectors
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic, from the text alone. A table of 32 MB is broadcast.
+        """The probability that a text is toxic, from the text alone. Each task reads a saved table of 32 MB.
 
         Null and empty texts are just an end of text, and all get the same low score. Long texts are read whole.
         """
-        # The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors.
-        values = np.repeat(self.weights[:, np.newaxis], 2, axis=1)
-        for rows, vectors in self.vectors():
-            values[rows, 0] *= vectors @ (self.output[:, 1] - self.output[:, 0])
-        table = SparkSession.active().sparkContext.broadcast(values)
+        table = ScoringTable(self)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
             for slab in text_slabs(texts, SCORING_BYTES):
-                total, weight = (subword_sums(texts[slab], table.value) + table.value[END]).T
+                total, weight = (subword_sums(texts[slab], table.values) + table.values[END]).T
                 scores[slab] = (1 + np.tanh(total / weight / 2)) / 2
             return pa.array(scores)
 
         return toxicity(whole_text(text))
 
 
+class ScoringTable:
+    """The weighted logit and the weight of each row of a model.
+
+    Tasks work it out into the shared folder and read it from there, so no embedding passes through Spark's driver.
+    """
+
+    def __init__(self, model: ToxicityModel):
+        weights = model.embeddings.sparkSession.sparkContext.broadcast(model.weights)
+        weigh = partial(_weighted_logits, weights, model.output[:, 1] - model.output[:, 0])
+        self._files = scratch_table(model.embeddings.mapInArrow(weigh, PIECES)).inputFiles()
+        self._n_rows, self._dtype = len(model.weights), model.weights.dtype
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        values = np.empty((self._n_rows, 2), self._dtype)
+        for files, path in map(fs.FileSystem.from_uri, self._files):
+            with files.open_input_file(path) as file:
+                for start, rows in _pieces(pq.ParquetFile(file).iter_batches(1, use_threads=False), self._dtype, 2):
+                    values[start : start + len(rows)] = rows
+        return values
+
+
 class Objective:
     """The cross-entropy on some labelled bags, each counted with its ``importance``, plus weight decay.
 
@@ -156,7 +177,7 @@ def train(
     fit = partial(_fit, docs.sparkSession.sparkContext.broadcast(weights), available / np.maximum(sampled, 1), training)
     # With an empty, clean text there is always an example.
     examples = union_all([examples, literal_rows(docs.sparkSession, [("", 0)], "text STRING, toxic INT")])
-    fitted = examples.repartition(1).sortWithinPartitions("id").mapInArrow(fit, "start long, numbers binary")
+    fitted = examples.repartition(1).sortWithinPartitions("id").mapInArrow(fit, PIECES)
     fitted = scratch_table(fitted.repartition(BUCKETS // ROWS_PER_PIECE))
     output = np.frombuffer(fitted.where("start IS NULL").collect()[0].numbers, np.float32).reshape(-1, 2)
     return ToxicityModel(weights, fitted.where("start IS NOT NULL"), output)
@@ -226,6 +247,23 @@ def _fit(
         yield pa.record_batch({"start": pa.array([start], pa.int64()), "numbers": [numbers.tobytes()]})
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], dtype: np.dtype, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The pieces of a saved table of numbers, each with the row at which it starts."""
+    for batch in batches:
+        for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"], strict=True):
+            yield start, np.frombuffer(numbers.as_buffer(), dtype).reshape(-1, width)
+
+
+def _weighted_logits(
+    weights: Broadcast, direction: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The softmax is linear, so averaging each vector's logit equals the logit of the averaged vectors."""
+    for start, vectors in _pieces(batches, np.float32, len(direction)):
+        values = np.repeat(weights.value[start : start + len(vectors), np.newaxis], 2, axis=1)
+        values[:, 0] *= vectors @ direction
+        yield pa.record_batch({"start": [start], "numbers": [values.tobytes()]})
+
+
 def _minimise(objective: Objective, training: Training) -> list[np.ndarray]:
     """Move embeddings and output layer at once, by Adam on all examples, in steps that shrink to nothing."""
     size = training.dimension
