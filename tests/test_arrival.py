@@ -63,6 +63,14 @@ def test_a_download_escapes_the_name_and_outlasts_a_busy_server(web):
     assert web.asked == ["https://files.invalid/data/Jos%C3%A9%201%25%2B%23.json"] * 3
 
 
+def test_a_file_is_asked_for_in_its_subfolder_and_keeps_its_name(web):
+    web.script = [200, 200]
+    asked = pa.record_batch({"file_name": ["a 1.json", "b.json"], "subfolder": ["2025/é", None]})
+    [fetched] = fetch._fetch_batches("https://files.invalid/", [asked])
+    assert web.asked == ["https://files.invalid/2025/%C3%A9/a%201.json", "https://files.invalid/b.json"]
+    assert fetched["file_name"] == asked["file_name"]
+
+
 def test_a_missing_file_is_not_asked_for_again(web):
     web.script = [404, 200]
     with pytest.raises(urllib.error.HTTPError):

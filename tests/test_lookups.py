@@ -136,6 +136,26 @@ def test_names_from_several_sources_and_a_few_old_ones_still_skip_most_of_the_le
     assert 0 < rows_read(n_read, LEDGER) <= len(found) + 8 * ROWS_PER_PAGE
 
 
+@pytest.mark.parametrize(("max_words", "most_others"), [(keyed.MAX_BROADCAST_WORDS, 3000), (100, 100_000)])
+def test_a_filter_of_many_keys_loses_no_match_even_when_it_is_full(large, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_WORDS", max_words)
+    odd = large[0].spark.sql("SELECT -2L AS id, explode(array('', 'é', string(X'FF'), NULL)) AS patient_id")
+    stored = large[0].read(CONDITIONS).select("id", "patient_id").union(odd)
+    found = keyed.possible_matches(stored, stored.where("id % 2 = 0"), "patient_id")
+    n_matches, n_others = found.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert n_matches == 100_003 and n_others <= most_others
+
+
+def test_a_filter_of_many_names_that_begin_alike_still_skips_the_rest_of_the_ledger(spark, large):
+    store, n_names = large[0].branch([LEDGER]), keyed.MAX_UNHASHED_KEYS + 1
+    dated = spark.range(n_names).selectExpr("concat('2025-01-11_', id) AS file_name", "now() AS ingested_at", "id")
+    store.append(LEDGER, dated.where("id % 100 = 0"))
+    with scanning(spark) as n_read:
+        found = rows_of(keyed.possible_matches(store.read(LEDGER), dated, "file_name").select("file_name"))
+    assert_same_rows(found, [(f"2025-01-11_{n}",) for n in range(0, n_names, 100)])
+    assert 0 < rows_read(n_read, LEDGER) <= len(found) + 4 * ROWS_PER_PAGE
+
+
 def test_arranged_files_hold_separate_ranges_and_share_a_hot_key(spark, large):
     store = large[0].branch([CONDITIONS])
     store.append(CONDITIONS, store.read(CONDITIONS).selectExpr("* EXCEPT (patient_id)", "'8' AS patient_id"))

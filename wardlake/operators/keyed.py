@@ -20,6 +20,8 @@ MAX_PUSHED_KEYS, MAX_PUSHED_BYTES = 1000, 256 << 10
 MAX_PREFIX_LENGTH, KEYS_PER_PREFIX = 200, 10
 # The lengths at which the keys' different beginnings are counted. Shorter ones would rule out little.
 PREFIX_LENGTHS = (4, 7, 10, 13, 16, 20, 24, 32, 48, 64, 128)
+# Ahead of a join, more keys than this are broadcast as a Bloom filter, in which each sets a few bits of one word.
+MAX_UNHASHED_KEYS, KEYS_PER_WORD, BITS_PER_KEY = 50_000, 6, 4
 # A key with more pairs of rows than this is joined in several pieces.
 PAIRS_PER_PIECE = 1_000_000
 # About this many rows, or pairs that a join makes of them, fit into a task's memory, however well they compress.
@@ -93,6 +95,25 @@ def mentioned_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return narrowing_to(batch, key)(stored)
 
 
+def possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`mentioned_by` and perhaps some others, for a join with the batch that will tell them apart.
+
+    A large batch's keys are then neither shuffled nor broadcast. A Bloom filter of them lets through about two in a
+    hundred of the other stored rows, and more only once it has reached the size of the largest bitmap.
+    """
+    keys = batch.select(key).dropna()
+    n_keys, n_ways = keys.select(F.count("*"), _count_beginnings(key, PREFIX_LENGTHS[0])).first()
+    if n_keys <= MAX_UNHASHED_KEYS:
+        return mentioned_by(stored, batch, key)
+    if n_ways <= MAX_PUSHED_KEYS // KEYS_PER_PREFIX:
+        stored = stored.where(_begins_alike(keys, key, *keys.select(*_measure_beginnings(key)).first()))
+    word = f"pmod(xxhash64({key}), {min(n_keys // KEYS_PER_WORD + 1, MAX_BROADCAST_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(BITS_PER_KEY))
+    words = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    passes = F.expr(f"{word} = filter_word AND (({bits}) & ~filter_bits) = 0")
+    return stored.where(F.isnotnull(key)).join(F.broadcast(words), passes, "left_semi")
+
+
 def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """Measure the keys of a saved batch, and return the cheapest way to narrow any table to them.
 
@@ -101,17 +122,12 @@ def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]
     do a day's dated names from several sources and some old ones that are tried again, the scan still skips the rest.
     """
     keys = batch.select(key).dropna().distinct()
-    start = F.substring(F.try_validate_utf8(key), 1, MAX_PREFIX_LENGTH)
-    ways = F.expr(f"array({', '.join(f'approx_count_distinct(left({key}, {n}), 0.1)' for n in PREFIX_LENGTHS)})")
-    measures = F.count("*"), _size(), F.count_if(start.isNull()), ways, F.min(start), F.max(start)
-    n_keys, size, n_garbled, n_ways, *extremes = keys.select(*measures).first()
+    n_keys, size, n_garbled, *beginnings = keys.select(F.count("*"), _size(), *_measure_beginnings(key)).first()
     # Parquet's filters take Java strings, which would change bytes that are not UTF-8.
     if n_keys <= MAX_PUSHED_KEYS and size <= MAX_PUSHED_BYTES and not n_garbled:
         listed = ", ".join(f"string(X'{value}')" for (value,) in keys.select(F.hex(key)).collect())
         return lambda stored: stored.where(f"{key} IN ({listed})" if n_keys else "false")
-    prefixes = [] if n_garbled else _few_beginnings(keys, start, n_ways) or [commonprefix(extremes)]
-    tests = (f"startswith({key}, string(X'{prefix.encode().hex()}'))" for prefix in prefixes)
-    begins_alike = " OR ".join(tests) if prefixes and all(prefixes) else "true"
+    begins_alike = _begins_alike(keys, key, n_garbled, *beginnings)
     keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
     return lambda stored: lookup(stored.where(begins_alike), keys, [key], "left_semi")
 
@@ -164,6 +180,28 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def _start(key: str) -> Column:
+    """The longest beginning of a key that a filter may hold; null if the key is not UTF-8."""
+    return F.substring(F.try_validate_utf8(key), 1, MAX_PREFIX_LENGTH)
+
+
+def _count_beginnings(key: str, length: int) -> Column:
+    return F.expr(f"approx_count_distinct(left({key}, {length}), 0.1)")
+
+
+def _measure_beginnings(key: str) -> list[Column]:
+    """Aggregates: what :func:`_begins_alike` has to know about the keys."""
+    start, ways = _start(key), F.array(*(_count_beginnings(key, length) for length in PREFIX_LENGTHS))
+    return [F.count_if(start.isNull()), ways, F.min(start), F.max(start)]
+
+
+def _begins_alike(keys: DataFrame, key: str, n_garbled: int, n_ways: Sequence[int], *extremes: str) -> str:
+    """SQL for a filter on the beginning of ``key`` that all the keys pass."""
+    prefixes = [] if n_garbled else _few_beginnings(keys, _start(key), n_ways) or [commonprefix(extremes)]
+    tests = (f"startswith({key}, string(X'{prefix.encode().hex()}'))" for prefix in prefixes)
+    return " OR ".join(tests) if prefixes and all(prefixes) else "true"
+
+
 def _few_beginnings(keys: DataFrame, start: Column, n_ways: Sequence[int]) -> list[str]:
     """Long beginnings that cover all keys, or none, given about how many ``start`` has at each of ``PREFIX_LENGTHS``.
 

@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SPLITS_PER_CORE = 6
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Any other session gives the same results."""
@@ -38,6 +41,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of the block."""
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of the block, a large scan has several splits per core.
+
+    Documents compress so well that one usual split is minutes of work, and most cores would wait for the last few.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    wanted = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return setting(spark, name, max(wanted, int(spark.conf.get(name, None) or 0)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

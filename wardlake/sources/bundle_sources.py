@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import run_timestamp
@@ -60,16 +60,20 @@ class FolderSource:
 
 @dataclass(frozen=True)
 class RemoteSource:
-    """Files served at ``base_url`` plus their name, of which ``polls`` is the listing or fetches it anew."""
+    """Files served at ``base_url`` plus their name, of which ``polls`` is the listing or fetches it anew.
+
+    If the host spreads its files over subfolders, ``subfolder`` derives each one's from its ``file_name``.
+    """
 
     polls: DataFrame | Callable[[], DataFrame]
     base_url: str
+    subfolder: Column | None = None
 
     def listing(self) -> DataFrame:
         return self.polls if isinstance(self.polls, DataFrame) else self.polls()
 
     def deliver(self, names: DataFrame, run_time: datetime) -> DataFrame:
-        return _as_deliveries(fetch(names, self.base_url), run_time)
+        return _as_deliveries(fetch(names, self.base_url, subfolder=self.subfolder), run_time)
 
 
 def _as_deliveries(fetched: DataFrame, run_time: datetime) -> DataFrame:

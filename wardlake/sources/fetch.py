@@ -16,7 +16,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardlake.session import work_folder
 from wardlake.sources.folders import Folder, escape_glob
@@ -46,11 +46,13 @@ def list_folder(spark: SparkSession, url: str) -> DataFrame:
     return entries.selectExpr("*", "current_timestamp() AS listed_at")
 
 
-def fetch(names: DataFrame, base_url: str, as_written: bool = False) -> DataFrame:
+def fetch(names: DataFrame, base_url: str, as_written: bool = False, subfolder: Column | None = None) -> DataFrame:
     """Download each ``file_name`` from a folder or web address, as ``(file_name, content, error)``.
 
     A file that cannot be fetched in full has a null ``content`` and an ``error``, and stops nothing.
 
+    If the source spreads its files over subfolders, ``subfolder`` derives each one's from its ``file_name``.
+
     With ``as_written``, the names are a writer's own record of its files. They may then lead into subfolders, and keep
     their partitions and their order, so that a disk is read in the order in which it was written.
     """
@@ -58,6 +60,8 @@ def fetch(names: DataFrame, base_url: str, as_written: bool = False) -> DataFram
     if not as_written:
         tasks = max(names.sparkSession.sparkContext.defaultParallelism, names.count() // FILES_PER_TASK)
         names = names.repartition(tasks, "file_name")
+    if subfolder is not None:
+        names = names.withColumn("subfolder", subfolder.cast("string"))
     read = partial(_fetch_batches, base_url, nested=as_written)
     return names.mapInArrow(read, "file_name STRING, content BINARY, error STRING")
 
@@ -69,8 +73,10 @@ def open_folder(url: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(url.rstrip("/"))
 
 
-def download(base_url: str, name: str) -> bytes:
+def download(base_url: str, name: str, subfolder: str | None = None) -> bytes:
     """Get one file from a web server, trying again after a failure that may pass."""
+    if subfolder:
+        base_url = f"{base_url.rstrip('/')}/{urllib.parse.quote(subfolder)}"
     address = f"{base_url.rstrip('/')}/{urllib.parse.quote(name, safe='')}"
     for pause in HTTP_RETRY_PAUSES_SECONDS:
         try:
@@ -87,14 +93,14 @@ def _get(address: str) -> bytes:
         return response.read()
 
 
-def _read_file(files: fs.FileSystem, folder: str, nested: bool, name: str) -> bytes:
+def _read_file(files: fs.FileSystem, folder: str, nested: bool, name: str, subfolder: str | None) -> bytes:
     if "/" in name and not nested:
         raise ValueError("not a plain file name")
-    with files.open_input_file(f"{folder}/{name}") as stream:
+    with files.open_input_file(f"{folder}/{subfolder}/{name}" if subfolder else f"{folder}/{name}") as stream:
         return stream.read()
 
 
-def _reader(base_url: str, nested: bool) -> Callable[[str], bytes]:
+def _reader(base_url: str, nested: bool) -> Callable[[str, str | None], bytes]:
     if base_url.startswith(("http://", "https://")):
         return partial(download, base_url)
     return partial(_read_file, *open_folder(base_url), nested)
@@ -105,9 +111,10 @@ def _fetch_batches(base_url: str, batches: Iterator[pa.RecordBatch], nested: boo
     schema = pa.schema({"file_name": pa.string(), "content": pa.binary(), "error": pa.string()})
     rows, held_bytes = [], 0
     for batch in batches:
-        for name in batch["file_name"].to_pylist():
+        subfolders = batch["subfolder"].to_pylist() if "subfolder" in batch.schema.names else [None] * len(batch)
+        for name, subfolder in zip(batch["file_name"].to_pylist(), subfolders, strict=True):
             try:
-                rows.append({"file_name": name, "content": read(name)})
+                rows.append({"file_name": name, "content": read(name, subfolder)})
                 held_bytes += len(rows[-1]["content"])
             except (OSError, ValueError, http.client.HTTPException) as failure:
                 rows.append({"file_name": name, "error": f"{type(failure).__name__}: {failure}"})
